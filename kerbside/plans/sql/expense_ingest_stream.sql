@@ -1,0 +1 @@
+SELECT * FROM expense_current(expense_raw := expense_decode)

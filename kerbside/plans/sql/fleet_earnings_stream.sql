@@ -1,0 +1 @@
+SELECT * FROM fleet_earnings(telemetry_clean := topic_events)

@@ -1,0 +1 @@
+SELECT * FROM reconcile_all_days QUALIFY report_date = max(report_date) OVER ()
