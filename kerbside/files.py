@@ -1,4 +1,4 @@
-"""The few folder operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from dataclasses import dataclass
 
@@ -30,6 +30,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         system, path = self._open()
         if not system.mkdirs(path):

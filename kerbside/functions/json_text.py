@@ -11,7 +11,11 @@ _FAITHFUL = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
-_NOT_A_STRING = r"(?s)\A(?:true|false|-?\d+(?:\.\d+)?(?:E-?\d+)?|\{.*\}|\[.*\])\z"
+
+# Pieces of valid JSON: any string, and a field name that spells no ASCII letter as an escape.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_NAME = r'"(?:[^"\\]++|\\(?!u00[4-7]).)*+"'
+_MAX_COPIED_DEPTH = 6
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -36,28 +40,39 @@ def encode_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _FAITHFUL)
 
 
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
 def without_fields(text: Column, names: Sequence[str]) -> Column:
-    """The JSON object in `text` without the named top-level fields and without its null ones.
+    """The valid JSON object in `text` without the named top-level fields and its null ones.
 
-    Read as strings, values keep their spelling (10.0 stays 10.0) but "7" looks like 7. Read as
-    variants, they keep their type but not their spelling. So both are read, side by side.
+    The other fields are copied as they stand, which is fast and leaves 10.0 as 10.0. An object that
+    is too deeply nested for that, or that hides a name behind escapes, is decoded and written anew.
     """
-    spelled = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
-    typed = F.map_values(F.from_json(text, "map<string,variant>", _STRICT))
-
-    def member(entry: Column, variant: Column) -> Column:
-        name, value = entry["key"], entry["value"]
-        # An object that repeats a nested key has no variant form; its values go by their looks.
-        is_string = F.coalesce(
-            F.schema_of_variant(variant) == "STRING", ~value.rlike(_NOT_A_STRING)
-        )
-        written = F.when(is_string, _quoted(value)).otherwise(value)
-        wanted = value.isNotNull() & ~name.isin(*names)
-        return F.when(wanted, F.concat(_quoted(name), F.lit(":"), written))
-
-    members = F.zip_with(spelled, F.coalesce(typed, F.array()), member)
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    return F.coalesce(_copied_without(text, names), _rewritten_without(text, names))
+
+
+def _value_pattern() -> str:
+    nested = _STRING
+    for _ in range(_MAX_COPIED_DEPTH):
+        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    return rf"(?:{nested}|[\w.+-]++)"
+
+
+def _copied_without(text: Column, names: Sequence[str]) -> Column:
+    """Match field after field. The result is null unless that leads up to the closing brace."""
+    value, colon, lead = _value_pattern(), r"\s*+:\s*+", r"[{,]\s*+"
+    dropped = rf'{lead}(?:"(?:{"|".join(names)})"{colon}{value}|{_STRING}{colon}null)'
+    kept = rf"{lead}{_PLAIN_NAME}{colon}{value}"
+    pieces = F.regexp_extract_all(text, F.lit(rf"\G\s*+(?:{dropped}|({kept}|\}}))"))
+
+    def joined(found: Column) -> Column:
+        fields = F.substr(F.array_join(F.array_remove(found, "}"), ""), F.lit(2))
+        whole = F.concat(F.lit("{"), F.ltrim(fields), F.lit("}"))
+        return F.when(F.array_contains(found, "}"), whole)
+
+    return F.transform(F.array(pieces), joined)[0]
+
+
+def _rewritten_without(text: Column, names: Sequence[str]) -> Column:
+    def wanted(name: Column, value: Column) -> Column:
+        return ~name.isin(*names) & ~F.is_variant_null(value)
+
+    return F.to_json(F.map_filter(F.from_json(text, "map<string,variant>", _STRICT), wanted))

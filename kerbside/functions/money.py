@@ -4,67 +4,67 @@ In floating point 0.1 + 0.2 exceeds 0.3, which would turn a day that broke even
 sum depends on the order in which tasks finish. So each amount is taken in its shortest decimal
 form, the arithmetic is exact, and only the result becomes a double again. Amounts that are too
 large or too small for the decimal type are added in floating point instead of failing the job.
+
+Amounts are given as column names.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(33,18)"
-_SMALLEST, _LARGEST = 1e-9, 1e14
+_DECIMAL = "DECIMAL(33, 18)"
+_SMALLEST, _LARGEST = "1e-9", "1e14"
 _MILLIONTHS = 1_000_000
 
 
-def _column(amount: Column | str) -> Column:
-    return F.col(amount) if isinstance(amount, str) else amount
-
-
-def fits_decimal(amount: Column) -> Column:
-    return (amount == 0) | F.abs(amount).between(_SMALLEST, _LARGEST)
+def _fits(amount: str) -> str:
+    return f"{amount} = 0 OR (abs({amount}) >= {_SMALLEST} AND abs({amount}) <= {_LARGEST})"
 
 
-def _exact(amount: Column) -> Column:
-    return F.when(fits_decimal(amount), amount.try_cast(_DECIMAL))
+def _exact(amount: str) -> str:
+    return f"if({_fits(amount)}, try_cast({amount} AS {_DECIMAL}), NULL)"
 
 
-def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+def total(amount: str, over: WindowSpec | None = None) -> Column:
     """The exact sum of a group, or of a window frame. It is 0 without amounts."""
-    amount = _column(amount)
     sums = [
-        F.try_sum(_exact(amount)),
-        F.sum(F.when(fits_decimal(amount), 0.0).otherwise(amount)),
-        F.sum(amount),
+        F.expr(f"try_sum({_exact(amount)})"),
+        F.expr(f"sum(if({_fits(amount)}, 0, {amount}))"),
+        F.expr(f"sum({amount})"),
     ]
     exact, outsized, rough = sums if over is None else [part.over(over) for part in sums]
-    return F.coalesce(exact.cast("double") + outsized, rough, F.lit(0.0))
+    return F.coalesce(exact + outsized, rough, F.lit(0.0))
+
+
+def _combined(left: str, sign: str, right: str) -> Column:
+    exact = f"double({_exact(left)} {sign} {_exact(right)})"
+    return F.expr(f"coalesce({exact}, {left} {sign} {right})")
 
 
-def add(left: Column | str, right: Column | str) -> Column:
-    left, right = _column(left), _column(right)
-    return F.coalesce((_exact(left) + _exact(right)).cast("double"), left + right)
+def add(left: str, right: str) -> Column:
+    return _combined(left, "+", right)
 
 
-def subtract(left: Column | str, right: Column | str) -> Column:
-    return add(left, -_column(right))
+def subtract(left: str, right: str) -> Column:
+    return _combined(left, "-", right)
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: str, whole: str) -> Column:
     """100 * part / whole, or null if whole is 0.
 
     Both sides become whole millionths first, so the one division is the only inexact step: a margin
     of exactly 10 or 12.345 comes out as that number, and compares and rounds as it should.
     """
-    part, whole = _column(part), _column(whole)
-    numerator = (_exact(part) * (100 * _MILLIONTHS)).cast("double")
-    denominator = (_exact(whole) * _MILLIONTHS).cast("double")
-    return F.coalesce(F.try_divide(numerator, denominator), F.try_divide(part, whole) * 100)
+    numerator = f"double({_exact(part)} * {100 * _MILLIONTHS})"
+    denominator = f"double({_exact(whole)} * {_MILLIONTHS})"
+    rough = f"try_divide({part}, {whole}) * 100"
+    return F.expr(f"coalesce(try_divide({numerator}, {denominator}), {rough})")
 
 
-def to_cents(amount: Column | str) -> Column:
+def to_cents(amount: str) -> Column:
     """Two decimals, halves away from zero."""
-    return F.round(amount, 2)
+    return F.expr(f"round({amount}, 2)")
 
 
-def cents_text(amount: Column | str) -> Column:
+def cents_text(amount: str) -> Column:
     """`to_cents` as text with both decimals and without an exponent, where the amount allows."""
-    amount = _column(amount)
-    return F.coalesce(amount.try_cast("decimal(38,2)").cast("string"), amount.cast("string"))
+    return F.expr(f"coalesce(string(try_cast({amount} AS DECIMAL(38, 2))), string({amount}))")

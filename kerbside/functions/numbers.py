@@ -1,7 +1,5 @@
 """Checks and summaries of measured numbers."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +9,14 @@ PERCENTILE_ACCURACY = 2000
 _NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
-def is_finite(number: Column) -> Column:
+def is_finite(number: str) -> Column:
     """False for NaN too, which Spark sorts above infinity."""
-    return (number > -math.inf) & (number < math.inf)
+    return F.expr(f"{number} > double('-Infinity') AND {number} < double('Infinity')")
 
 
-def is_quantity(number: Column) -> Column:
+def is_quantity(number: str) -> Column:
     """Finite and not negative, as a speed, an amount or a duration has to be."""
-    return (number >= 0) & (number < math.inf)
+    return F.expr(f"{number} >= 0 AND {number} < double('Infinity')")
 
 
 def parse_number(text: Column) -> Column:

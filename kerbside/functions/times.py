@@ -51,14 +51,14 @@ def parse_date(text: Column) -> Column:
 
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """Which period of that length, counted from the epoch, the instant lies in."""
-    elapsed, size = F.unix_micros(instant), F.lit(micros(length))
-    return F.call_function("div", elapsed - F.pmod(elapsed, size), size)
+    since_epoch, size = F.unix_micros(instant), F.lit(micros(length))
+    return F.call_function("div", since_epoch - F.pmod(since_epoch, size), size)
 
 
 def period_start(instant: Column | str, length: timedelta) -> Column:
     """The beginning of the epoch-aligned period of that length that holds the instant."""
-    elapsed = F.unix_micros(instant)
-    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(length))))
+    since_epoch = F.unix_micros(instant)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(length))))
 
 
 def shifted(instant: Column | str, by: timedelta) -> Column:
@@ -88,8 +88,11 @@ def within(start: Column | str, end: Column | str, limit: timedelta) -> Column:
     return F.unix_micros(end) - F.unix_micros(start) <= micros(limit)
 
 
-def time_of_day(instant: Column | str) -> Column:
+def time_of_day(instant: str) -> Column:
     """The part of the UTC day: morning_peak, midday, evening_peak or night."""
-    hour = utc_hour(instant)
-    parts = [F.when((hour >= first) & (hour < after), label) for label, first, after in DAY_PARTS]
-    return F.coalesce(*parts, F.lit(NIGHT))
+    hour = f"pmod(unix_micros({instant}), {micros(DAY)}) div {micros(HOUR)}"
+    parts = [
+        f"WHEN {hour} >= {first} AND {hour} < {after} THEN '{label}'"
+        for label, first, after in DAY_PARTS
+    ]
+    return F.expr(f"CASE {' '.join(parts)} ELSE '{NIGHT}' END")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.journal import BATCH
 from kerbside.operators import expenses
-from kerbside.session import cached, materialized
+from kerbside.session import cached, materialized, side_by_side
 from kerbside.sources.topics import Topic
 from kerbside.warehouse import Warehouse
 
@@ -14,28 +14,33 @@ def send_out(claims: DataFrame, warehouse: Warehouse, topic: Topic) -> DataFrame
     """Write each day's CSV export of the current claims and publish them. Returns the messages."""
     exports = warehouse.expense_exports
     with cached(claims):
-        days = claims.groupBy("expense_date").agg(
+        per_day = claims.groupBy("expense_date").agg(
             F.count("*").alias("records"),
             F.count_if(expenses.needs_service()).alias("service_required"),
         )
-        summaries = [day.asDict() for day in sorted(days.collect())]
-
-        exports.write(exports.named(claims).hint("rebalance", "export"))
-        for summary in summaries:
-            path = exports.path(summary["expense_date"])
-            BATCH.info("ingestion", "expense_file_written", path=path, **summary)
-
-        published = topic.publish(expenses.encode(claims))
-        for summary in summaries:
-            BATCH.info("ingestion", "expenses_published", **summary)
+        days, published, _ = side_by_side(
+            warehouse.spark,
+            per_day.collect,
+            lambda: topic.publish(expenses.encode(claims)),
+            lambda: exports.write(exports.named(claims).hint("rebalance", "export")),
+        )
+    for day in sorted(days):
+        path = exports.path(day["expense_date"])
+        BATCH.info("ingestion", "expense_file_written", path=path, **day.asDict())
+        BATCH.info("ingestion", "expenses_published", **day.asDict())
     export_name = exports.name().alias("export_name")
     return published.select("expense_date", "msg_key", export_name, "msg_value")
 
 
 def store(claims: DataFrame, warehouse: Warehouse) -> None:
     """Upsert accepted claims into the expense table."""
-    counts = warehouse.expenses.upsert(claims)
-    BATCH.info("storage", "expenses_stored", days=len(counts), rows=sum(counts.values()))
+    tally = warehouse.expenses.upsert(claims)
+    BATCH.info("storage", "expenses_stored", days=len(tally.partitions), rows=tally.rows)
+
+
+def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Store the valid claims in the numbered lines of the depots' CSV files."""
+    store(expenses.accepted(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE), warehouse)
 
 
 def merge(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -46,7 +51,7 @@ def merge(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, key = warehouse.expenses, list(expenses.CLAIM_KEY)
     table.recover()
     with cached(claims):
-        stored = table.read(table.count_by_partition(claims))
+        stored = table.read(table.tally(claims).partitions)
         matches = stored.select(*key, F.lit("updated").alias("merge_action"))
         actions = claims.select(*key).join(matches, key, "left")
         actions = materialized(actions.fillna("inserted", ["merge_action"]))

@@ -11,7 +11,7 @@ from kerbside.jobs import claims as claim_jobs
 from kerbside.jobs import reconciliation
 from kerbside.journal import BATCH
 from kerbside.operators import expenses, profitability, reports
-from kerbside.session import cached, materialized
+from kerbside.session import cached, materialized, side_by_side
 from kerbside.sources.topics import Topic
 from kerbside.warehouse import Warehouse
 
@@ -28,13 +28,19 @@ def close_days(
 ) -> DataFrame:
     """Send out and store the current `claims`, then `report_complete_days`.
 
-    Every step handles all days at once, so closing a year takes as many Spark jobs as closing a day.
+    Every step handles all days at once, so a year takes no more Spark jobs than a day.
     """
+
+    @BATCH.task("send_out_expenses")
+    def send_out() -> None:
+        claim_jobs.send_out(claims, warehouse, topic)
+
+    @BATCH.task("store_expenses")
+    def store() -> None:
+        claim_jobs.store(claims, warehouse)
+
     with cached(claims):
-        with BATCH.task("send_out_expenses"):
-            claim_jobs.send_out(claims, warehouse, topic)
-        with BATCH.task("store_expenses"):
-            claim_jobs.store(claims, warehouse)
+        side_by_side(warehouse.spark, send_out, store)
     return report_complete_days(events_of, roster, warehouse, days)
 
 

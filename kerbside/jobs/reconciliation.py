@@ -1,6 +1,6 @@
 """Storing reconciled days, restating them, and delivering their reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from kerbside.domain import PROFITABILITY_STATUSES, UNPROFITABLE
 from kerbside.functions import money, times
 from kerbside.journal import BATCH
 from kerbside.operators import expenses, profitability, reports
-from kerbside.session import cached, materialized
+from kerbside.session import cached, materialized, side_by_side
 from kerbside.warehouse import Warehouse
 
 # A day is first reconciled this long after it ends.
@@ -21,29 +21,25 @@ NAMED_IN_LOG = 50
 
 
 def stamped(days: DataFrame) -> DataFrame:
+    """Reconciled rows with the time of writing, as the profitability table holds them."""
     return days.withColumn("calculated_at", F.current_timestamp())
 
 
-def from_stored(warehouse: Warehouse, days: Sequence[object] | None = None) -> DataFrame:
+def from_stored(warehouse: Warehouse, days: Collection[object] | None = None) -> DataFrame:
     """Reconcile from the stored events and claims, reading only those days' partitions."""
     return profitability.reconcile(warehouse.events.read(days), warehouse.expenses.read(days))
 
 
 def store(days: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert reconciled rows, and log each day's rows and the status counts that it now has."""
-    table = warehouse.profitability
-    written = table.upsert(stamped(days))
-    stored = table.read(written).groupBy("report_date").agg(*reports.status_counts())
-    for day, *counts in sorted(stored.collect()):
-        BATCH.info(
-            "processing",
-            "profitability_reconciled",
-            report_date=day,
-            rows=written[str(day)],
-            status_counts=dict(zip(PROFITABILITY_STATUSES, counts, strict=True)),
-        )
-    if not written:
-        BATCH.info("processing", "profitability_reconciled", rows=0, status_counts={})
+    """Upsert reconciled rows, and log their days, their number and the count per status."""
+    tally = warehouse.profitability.upsert(stamped(days), *reports.status_counts())
+    BATCH.info(
+        "processing",
+        "profitability_reconciled",
+        report_dates=tally.partitions,
+        rows=tally.rows,
+        status_counts={s: tally.figures.get(s.lower(), 0) for s in PROFITABILITY_STATUSES},
+    )
 
 
 def as_first_closed(
@@ -78,8 +74,11 @@ def export_reports(days: DataFrame, warehouse: Warehouse, expected: Sequence[dat
     exports = warehouse.reports
     with cached(days):
         ordered = exports.named(days).orderBy("export", *reports.REPORT_ORDER)
-        exports.write(ordered.withColumns({n: money.cents_text(n) for n in reports.FIGURES}))
-        summaries = {row["report_date"]: row.asDict() for row in _summaries(days).collect()}
+        lines = ordered.withColumns({name: money.cents_text(name) for name in reports.FIGURES})
+        summary_rows, _ = side_by_side(
+            warehouse.spark, _summaries(days).collect, lambda: exports.write(lines)
+        )
+    summaries = {row["report_date"]: row.asDict() for row in summary_rows}
     for day in set(expected) - set(summaries):
         exports.write_empty(day)
         summaries[day] = dict(report_date=day, vehicles=0, unprofitable_count=0, unprofitable=[])

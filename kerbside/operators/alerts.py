@@ -45,12 +45,8 @@ def _chosen_by(selector: str, choices: dict, *arguments: Column) -> Column:
     return F.coalesce(*cases)
 
 
-def conditions(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each alert's `observed` value at every scrape, and whether it `breached` the threshold.
-
-    A plain rule follows each label set on its own; the other kinds sum over all label sets.
-    Repeated samples count once and NaN counts as absent.
-    """
+def _operand_sums(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per alert and scrape, the `first` and `second` sum: of the rule's metric and of its other."""
     operands = rules.select(
         "rule_name",
         "rule_kind",
@@ -60,7 +56,7 @@ def conditions(samples: DataFrame, rules: DataFrame) -> DataFrame:
     wanted = F.isnull("label_filter") | (F.col("label_filter") == F.col("label_set"))
     followed = F.when(F.col("rule_kind") == PLAIN, F.col("label_set")).otherwise("")
     value = F.col("sample_value")
-    sums = (
+    return (
         samples.where(~F.isnan(value))
         .join(operands, "metric")
         .where(wanted)
@@ -72,10 +68,19 @@ def conditions(samples: DataFrame, rules: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("operand") == 1, value)).alias("second"),
         )
     )
+
+
+def conditions(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each alert's `observed` value at every scrape, and whether it `breached` the threshold.
+
+    A plain rule follows each label set on its own; the other kinds sum over all label sets.
+    Repeated samples count once and NaN counts as absent.
+    """
     observed = _chosen_by("rule_kind", RULE_KINDS, F.col("first"), F.col("second"))
     breached = _chosen_by("comparator", COMPARATORS, F.col("observed"), F.col("threshold"))
     return (
-        sums.join(rules.select("rule_name", "rule_kind", "comparator", "threshold"), "rule_name")
+        _operand_sums(samples, rules)
+        .join(rules, "rule_name")
         .withColumn("observed", observed)
         .where(F.isnotnull("observed") & ~F.isnan("observed"))
         .select(*ALERT_KEY, "sampled_at", "observed", breached.eqNullSafe(True).alias("breached"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP
 from kerbside.functions import times
 from kerbside.functions.numbers import percentiles
-from kerbside.operators.rows import aggregate_by_id, union_all
-from kerbside.operators.sequences import before, with_previous
+from kerbside.operators.rows import union_all
+from kerbside.operators.sequences import before, steps, sum_steps
 from kerbside.operators.telemetry import ARRIVAL_ORDER, EVENT_ORDER
 from kerbside.operators.timelines import SLICE
 from kerbside.operators.trips import trip_events
@@ -33,11 +33,11 @@ def late_events(
     lateness: a running maximum over the whole feed. It is first taken over slices of arrival time.
     Inside a slice, only the events that might be late or might raise it need to be put in order.
     """
-    arrivals = events.select(
-        *ARRIVAL_ORDER,
-        "vehicle_id",
-        "event_timestamp",
-        times.period_number("received_at", slice_length).alias("slice"),
+    arrivals = (
+        events.groupBy(*ARRIVAL_ORDER, "vehicle_id")
+        .agg(F.max("event_timestamp").alias("event_timestamp"))
+        .withColumn("slice", times.period_number("received_at", slice_length))
+        .where(F.isnotnull("slice"))
     )
     slices = (
         arrivals.groupBy("slice")
@@ -52,8 +52,6 @@ def late_events(
     return (
         arrivals.join(slices, "slice")
         .where(might_raise | (window_end() <= highest_watermark))
-        .drop("newest_inside")
-        .distinct()
         .select(
             "message_id",
             "vehicle_id",
@@ -80,15 +78,11 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     """The event ids that occur more than once.
 
     More rows than messages means replays, several messages mean resends, and several variants mean
-    conflicting readings. Most events are unique; counting short hashes of the ids rules those out
-    before the exact counts are taken.
+    conflicting readings.
     """
-    hashed = events.withColumn("id_hash", F.xxhash64("event_id"))
-    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1)
     reading = F.struct("driver_id", "latitude", "longitude", "speed", "fare")
     return (
-        hashed.join(repeated, "id_hash", "left_semi")
-        .groupBy("event_id")
+        events.groupBy("event_id")
         .agg(
             F.min("vehicle_id").alias("vehicle_id"),
             F.count("*").alias("row_count"),
@@ -113,9 +107,10 @@ def offset_gaps(topics: dict[str, DataFrame], slice_size: int = OFFSETS_PER_SLIC
     offsets = messages.groupBy(*keys, "topic_offset").agg(
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
     )
-    lower, higher = F.col("previous.topic_offset"), F.col("topic_offset")
+    slice_of = F.floor(F.col("topic_offset") / slice_size)
+    lower, higher = F.col("previous.topic_offset"), F.col("current.topic_offset")
     return (
-        with_previous(offsets, keys, ["topic_offset"], F.floor(higher / slice_size))
+        steps(offsets, keys, ["topic_offset"], slice_of)
         .where(lower + 1 < higher)
         .select(
             *keys,
@@ -123,33 +118,38 @@ def offset_gaps(topics: dict[str, DataFrame], slice_size: int = OFFSETS_PER_SLIC
             (higher - 1).alias("last_missing"),
             F.try_subtract(higher - 1, lower).alias("missing_messages"),
             F.col("previous.last_at").alias("before_at"),
-            F.col("first_at").alias("after_at"),
+            F.col("current.first_at").alias("after_at"),
         )
     )
 
 
+def _faults(previous: Column, current: Column) -> dict[str, Column]:
+    went_back = (previous["status"] == ON_TRIP) & (current["status"] == ENROUTE)
+    return {
+        "fare_drops": (current["fare"] < previous["fare"]).cast("bigint"),
+        "status_reversals": went_back.cast("bigint"),
+    }
+
+
 def broken_trips(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
     """The trips whose meter fell, whose status went backwards, or that used several vehicles."""
-    readings = trip_events(events).select("trip_id", *EVENT_ORDER, "vehicle_id", "status", "fare")
+    on_trips = trip_events(events)
+    readings = on_trips.select("trip_id", *EVENT_ORDER, "status", "fare").distinct()
     slice_of = times.period_number("event_timestamp", slice_length)
-    steps = with_previous(readings.distinct(), ["trip_id"], EVENT_ORDER, slice_of)
-
-    went_back = (F.col("previous.status") == ON_TRIP) & (F.col("status") == ENROUTE)
-    per_vehicle = aggregate_by_id(
-        steps,
-        ["trip_id", "vehicle_id"],
-        F.count_if(F.col("fare") < F.col("previous.fare")).alias("fare_drops"),
-        F.count_if(went_back).alias("status_reversals"),
-        F.max("fare").alias("max_fare"),
-        F.max(F.struct(*EVENT_ORDER, "fare")).alias("last"),
+    highest = F.max("current.fare").alias("max_fare")
+    meters = (
+        sum_steps(readings, ["trip_id"], EVENT_ORDER, slice_of, _faults, [highest])
+        .groupBy("trip_id")
+        .agg(
+            F.sum("fare_drops").alias("fare_drops"),
+            F.sum("status_reversals").alias("status_reversals"),
+            F.max("max_fare").alias("max_fare"),
+            F.max_by("last.fare", "last.event_timestamp").alias("last_fare"),
+        )
     )
-    per_trip = aggregate_by_id(
-        per_vehicle,
-        ["trip_id"],
-        F.sum("fare_drops").alias("fare_drops"),
-        F.sum("status_reversals").alias("status_reversals"),
-        F.count("*").alias("vehicles"),
-        F.max("max_fare").alias("max_fare"),
-        F.max("last")["fare"].alias("last_fare"),
+    vehicles = on_trips.groupBy("trip_id").agg(F.count_distinct("vehicle_id").alias("vehicles"))
+    return (
+        meters.join(vehicles, "trip_id")
+        .where("fare_drops > 0 OR status_reversals > 0 OR vehicles > 1")
+        .select("trip_id", "fare_drops", "status_reversals", "vehicles", "max_fare", "last_fare")
     )
-    return per_trip.where("fare_drops > 0 OR status_reversals > 0 OR vehicles > 1")

@@ -1,4 +1,4 @@
-"""Daily cost claims: reading them from three feeds, validating them, and picking the one that counts.
+"""Daily cost claims: reading them from three feeds, validating them, picking the one that counts.
 
 Ids are compared exactly. A padded or re-cased vehicle id is another vehicle.
 """
@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def validate(raw: DataFrame) -> DataFrame:
     """Type every raw claim. `reject_reason` names the first column at fault, or is null."""
     rules = {name: F.isnotnull(name) for name in ("expense_id", "vehicle_id", "expense_date")}
-    rules |= {name: is_quantity(F.col(name)) for name in AMOUNTS}
+    rules |= {name: is_quantity(name) for name in AMOUNTS}
     faults = [F.when(rule, None).otherwise(name) for name, rule in rules.items()]
     return with_parsed(raw, "expense_date", times.parse_date(F.col("expense_date"))).withColumns(
         {
@@ -80,9 +80,9 @@ def validate(raw: DataFrame) -> DataFrame:
 
 
 def accepted(raw: DataFrame, feed: Feed = Feed.ARCHIVE) -> DataFrame:
-    """The valid claims with their origin, as the expense table stores them. Also runs on a stream."""
+    """The valid claims with their origin, as the expense table stores them. Runs on streams too."""
     origin = {
-        name: F.lit(None).cast(kind)
+        name: F.expr(f"CAST(NULL AS {kind})")
         for name, kind in schemas.types(schemas.CLAIM_ORIGIN).items()
         if name not in raw.columns
     }

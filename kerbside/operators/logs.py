@@ -62,7 +62,10 @@ def records_of(lines: DataFrame, events: Sequence[str], **fields: str) -> DataFr
 
 
 def _stripped_line() -> Column:
-    return F.btrim("line_text", F.lit(" \t\n\v\f\r"))
+    """The line without outer white space. Trimming is slow, so it is only done where needed."""
+    text = F.col("line_text")
+    is_bare = text.startswith("{") & text.endswith("}")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(" \t\n\v\f\r")))
 
 
 def _details() -> Column:

@@ -41,15 +41,6 @@ def _totals(*names: str) -> list[Column]:
     return [money.total(name).alias(name) for name in names]
 
 
-def _latest_date(days: DataFrame) -> Column:
-    return days.agg(F.max("report_date")).scalar()
-
-
-def latest_day(days: DataFrame) -> DataFrame:
-    """The rows of the latest reconciled day."""
-    return days.where(F.col("report_date") == _latest_date(days))
-
-
 def in_cents(days: DataFrame) -> DataFrame:
     """The rows with their figures at two decimals. The status stays as it was decided."""
     return days.withColumns({name: money.to_cents(name) for name in FIGURES})
@@ -83,15 +74,14 @@ def consolidated(days: DataFrame) -> DataFrame:
     The totals add the amounts as `detail` shows them, so that the two agree to the cent. The two
     lists live in one row; for a fleet too large for that, `detail` has the same facts as rows.
     """
-    earnings = money.total(money.to_cents("earnings"))
-    cost = money.total(money.to_cents("operating_cost"))
     counts = [F.count_if(has_status(status)) for status in PROFITABILITY_STATUSES]
     return (
-        days.groupBy("report_date")
+        days.withColumns({name: money.to_cents(name) for name in ("earnings", "operating_cost")})
+        .groupBy("report_date")
         .agg(
             F.count("*").alias("vehicles"),
-            earnings.alias("fleet_earnings"),
-            cost.alias("fleet_operating_cost"),
+            money.total("earnings").alias("fleet_earnings"),
+            money.total("operating_cost").alias("fleet_operating_cost"),
             F.array(*counts).alias("counts"),
             worst_first(UNPROFITABLE).alias("unprofitable_vehicles"),
             worst_first(AT_RISK).alias("at_risk_vehicles"),
@@ -150,6 +140,7 @@ def scorecard(totals: DataFrame) -> DataFrame:
 
 def losing_streaks(days: DataFrame, min_days: int = 2) -> DataFrame:
     """Runs of consecutive calendar days on which a vehicle lost money."""
+    latest_date = days.agg(F.max("report_date")).scalar()
     losses_so_far = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("report_date"))
     return (
         days.where(has_status(UNPROFITABLE))
@@ -164,7 +155,7 @@ def losing_streaks(days: DataFrame, min_days: int = 2) -> DataFrame:
         )
         .where(F.col("days") >= min_days)
         .drop("streak")
-        .withColumn("ongoing", F.col("last_date") == _latest_date(days))
+        .withColumn("ongoing", F.col("last_date") == latest_date)
     )
 
 

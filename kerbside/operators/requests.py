@@ -27,14 +27,13 @@ def from_logs(lines: DataFrame) -> DataFrame:
         status=logs.INTEGER,
         duration_ms=logs.NUMBER,
     )
-    duration = F.col("duration_ms")
     return logged.select(
         "site",
         "ts",
         "method",
         "path",
         F.col("status").try_cast("int").alias("status"),
-        F.when(is_quantity(duration), duration).alias("duration_ms"),
+        F.when(is_quantity("duration_ms"), F.col("duration_ms")).alias("duration_ms"),
     ).dropna(subset=["method", "path", "status"])
 
 

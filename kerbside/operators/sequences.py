@@ -2,11 +2,11 @@
 
 A window over `partitionBy(key)` sorts all rows of a key in one task, and one vehicle id, site or
 topic partition can hold a third of a table. These operators cut each key's rows into slices along
-their order, for example ten minutes each, and work on the slices in parallel. A second window then
+their order, for example an hour each, and work on the slices in parallel. A second window then
 carries what is needed across the borders; it sees only one or two rows per slice.
 
 `slice_of` may be any expression that never falls as the order rises. It changes how the work is
-spread, never the result.
+spread, never the result. Keys and slices must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,48 +25,131 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_previous(
+def _slice_key(keys: Sequence[str]) -> list[str]:
+    """What names a slice. The leading hash settles most comparisons of the sort in eight bytes."""
+    return ["_hash", *keys, "_slice"]
+
+
+def _inside(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*_slice_key(keys)).orderBy("current")
+
+
+def _across(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_slice")
+
+
+def _linked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
 ) -> DataFrame:
-    """Add `previous`: the other columns of the key's row before, as a struct; null for its first."""
-    row = F.struct(*[name for name in rows.columns if name not in keys])
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-
-    linked = rows.withColumn("_slice", slice_of).select(
-        *rows.columns,
-        F.lag(row).over(inside).alias("previous"),
-        F.lead(F.lit(False), default=True).over(inside).alias("_closes"),
+    """Each row as the struct `current`, beside the `previous` one of its slice.
+
+    Whatever is built on top reads the same columns under the same filter. That lets Spark shuffle
+    the rows once for two branches, instead of computing `rows` for each.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    sliced = rows.select(
+        F.xxhash64(*keys, slice_of).alias("_hash"),
+        *keys,
+        slice_of.alias("_slice"),
+        F.struct(*order, *others).alias("current"),
+    ).where(" AND ".join(f"{name} IS NOT NULL" for name in _slice_key(keys)))
+    return sliced.withColumn("previous", F.lag("current").over(_inside(keys)))
+
+
+def _ends_of_slices(linked: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    ends = F.min("current").alias("first"), F.max("current").alias("last")
+    return linked.groupBy(*_slice_key(keys)).agg(*ends, *aggregates)
+
+
+def steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+) -> DataFrame:
+    """Every pair of neighbouring rows of a key, as the structs `previous` and `current`."""
+    opens = F.isnull("previous")
+    closes = F.lead(F.lit(False), default=True).over(_inside(keys))
+    linked = _linked(rows, keys, order, slice_of)
+    over_border = F.lag("current").over(Window.partitionBy(*keys).orderBy("current"))
+    border_steps = (
+        linked.withColumn("_closes", closes)
+        .where(opens | F.col("_closes"))
+        .select(*keys, F.when(opens, over_border).alias("previous"), "current")
     )
-    opens = F.col("previous").isNull()
-    openers = (
-        linked.where(opens | F.col("_closes"))
-        .select(*rows.columns, F.lag(row).over(across).alias("previous"), opens.alias("_opens"))
-        .where("_opens")
+    return linked.select(*keys, "previous", "current").union(border_steps).where(~opens)
+
+
+def sum_steps(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_of: Column,
+    measure: Callable[[Column, Column], dict[str, Column]],
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per key and slice: its `first` and `last` row, and sums over the steps that end in it.
+
+    `measure(previous, current)` gets two neighbouring rows as structs and names the numbers to add
+    up; `previous` is null for a key's first row. `aggregates` may summarise `current` further.
+    """
+    inner = measure(F.col("previous"), F.col("current"))
+    entering = measure(F.col("previous"), F.col("first"))
+    sums = [F.sum(number).alias(name) for name, number in inner.items()]
+    return (
+        _ends_of_slices(_linked(rows, keys, order, slice_of), keys, *sums, *aggregates)
+        .withColumn("previous", F.lag("last").over(_across(keys)))
+        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(entering[name]) for name in inner})
+        .drop("_hash", "_slice", "previous")
+    )
+
+
+def with_run_start(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    slice_of: Column,
+    continues: Callable[[Column, Column], Column],
+    start: str,
+) -> DataFrame:
+    """Add `run_start`: the `start` value of the first row of the run that each row belongs to.
+
+    `continues(previous, current)` gets two neighbouring rows as structs and tells whether they are
+    in one run. A key has one row per `time`, and `start` never falls as `time` rises.
+    """
+    previous, current, first = F.col("previous"), F.col("current"), F.col("first")
+    opens_a_run = previous.isNotNull() & ~continues(previous, current)
+    marked = _linked(rows, keys, [time], slice_of).withColumn(
+        "_opened", F.when(opens_a_run, current[start])
+    )
+
+    carries_on = continues(F.lag("last").over(_across(keys)), first).eqNullSafe(True)
+    opened_earlier = F.max(F.coalesce("_opened", "_opened_first")).over(before(_across(keys)))
+    inherited = (
+        _ends_of_slices(marked, keys, F.max("_opened").alias("_opened"))
+        .withColumn("_opened_first", F.when(~carries_on, first[start]))
+        .select(*_slice_key(keys), F.coalesce("_opened_first", opened_earlier).alias("_inherited"))
+    )
+    return (
+        marked.withColumn("_own", F.max("_opened").over(so_far(_inside(keys))))
+        .join(inherited, _slice_key(keys))
+        .select(*keys, "current.*", F.coalesce("_own", "_inherited").alias("run_start"))
     )
-    return linked.where(~opens).drop("_closes").unionByName(openers.drop("_opens"))
 
 
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, amount: str
 ) -> DataFrame:
-    """Add `total_before`: the sum of `amount` over the key's earlier rows. Keys are not null."""
+    """Add `total_before`: the sum of `amount` over the key's earlier rows."""
     sliced = rows.withColumn("_slice", slice_of)
-    across = before(Window.partitionBy(*keys).orderBy("_slice"))
     inside = before(Window.partitionBy(*keys, "_slice").orderBy(*order))
-
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.sum(amount).alias("_total"))
-        .select(*keys, "_slice", F.sum("_total").over(across).alias("_carried"))
+        .select(*keys, "_slice", F.sum("_total").over(before(_across(keys))).alias("_carried"))
     )
+    total = F.zeroifnull("_carried") + F.zeroifnull("_inside")
     return (
         sliced.withColumn("_inside", F.sum(amount).over(inside))
         .join(carried, [*keys, "_slice"])
-        .select(
-            *rows.columns,
-            (F.zeroifnull("_carried") + F.zeroifnull("_inside")).alias("total_before"),
-        )
+        .select(*rows.columns, total.alias("total_before"))
     )
 
 
@@ -83,47 +166,3 @@ def with_rank(rows: DataFrame, number: str, name: str) -> DataFrame:
         number, (F.col("total_before") + 1).alias(name)
     )
     return rows.join(ranks, number).select(*rows.columns, name)
-
-
-def with_run_start(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    slice_of: Column,
-    continues: Callable[[Column, Column], Column],
-    start: str,
-) -> DataFrame:
-    """Add `run_start`: the `start` value of the first row of the run that each row belongs to.
-
-    `continues(previous, current)` gets two neighbouring rows as structs and tells whether they are
-    in one run. A key has one row per `time`, and `start` never falls as `time` rises.
-    """
-    row = F.struct(time, *[name for name in rows.columns if name not in (*keys, time)])
-    inside = Window.partitionBy(*keys, "_slice").orderBy(time)
-    across = Window.partitionBy(*keys).orderBy("_slice")
-
-    marked = (
-        rows.withColumn("_slice", slice_of)
-        .withColumn("_previous", F.lag(row).over(inside))
-        .withColumn(
-            "_opened",
-            F.when(F.isnotnull("_previous") & ~continues(F.col("_previous"), row), F.col(start)),
-        )
-    )
-    carries_on = F.coalesce(continues(F.lag("_last").over(across), F.col("_first")), F.lit(False))
-    opened_earlier = F.max(F.coalesce("_opened", "_opened_first")).over(before(across))
-    inherited = (
-        marked.groupBy(*keys, "_slice")
-        .agg(
-            F.min(row).alias("_first"),
-            F.max(row).alias("_last"),
-            F.max("_opened").alias("_opened"),
-        )
-        .withColumn("_opened_first", F.when(~carries_on, F.col("_first")[start]))
-        .select(*keys, "_slice", F.coalesce("_opened_first", opened_earlier).alias("_inherited"))
-    )
-    return (
-        marked.withColumn("_own", F.max("_opened").over(so_far(inside)))
-        .join(inherited, [*keys, "_slice"])
-        .select(*rows.columns, F.coalesce("_own", "_inherited").alias("run_start"))
-    )

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
 from kerbside.functions.numbers import is_finite
-from kerbside.operators.sequences import with_previous
+from kerbside.operators.sequences import sum_steps
 
 REQUEST_COUNTER = "api_requests_total"
 RATE_WINDOW = timedelta(minutes=5)
@@ -25,12 +25,21 @@ def per_minute(samples: DataFrame) -> DataFrame:
             F.count("*").alias("samples"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.avg(F.when(is_finite(value), value)).alias("mean_value"),
+            F.avg(F.when(is_finite("sample_value"), value)).alias("mean_value"),
             F.max_by(value, "sampled_at").alias("latest_value"),
         )
     )
 
 
+def _growth(previous: Column, current: Column) -> dict[str, Column]:
+    earlier, value = previous["sample_value"], current["sample_value"]
+    was_reset = value < earlier
+    return {
+        "increase": F.when(was_reset, value).otherwise(value - earlier),
+        "resets": was_reset.cast("bigint"),
+    }
+
+
 def counter_rates(
     samples: DataFrame, counter: str = REQUEST_COUNTER, window: timedelta = RATE_WINDOW
 ) -> DataFrame:
@@ -38,18 +47,17 @@ def counter_rates(
 
     A counter that fell was reset by a restart, and has grown by its whole new value since.
     """
-    value, earlier = F.col("sample_value"), F.col("previous.sample_value")
     series = ["site", "label_set"]
-    window_start = times.period_start("sampled_at", window)
     readings = (
-        samples.where((F.col("metric") == counter) & is_finite(value))
-        .select(*series, "sampled_at", value)
+        samples.where((F.col("metric") == counter) & is_finite("sample_value"))
+        .select(*series, "sampled_at", "sample_value")
         .distinct()
     )
-    step = F.when(value < earlier, value).otherwise(F.zeroifnull(value - earlier))
-    return (
-        with_previous(readings, series, ["sampled_at"], window_start)
-        .groupBy(*series, window_start.alias("window_start"))
-        .agg(F.sum(step).alias("increase"), F.count_if(value < earlier).alias("resets"))
-        .withColumn("per_second", F.col("increase") / window.total_seconds())
+    window_number = times.period_number("sampled_at", window)
+    return sum_steps(readings, series, ["sampled_at"], window_number, _growth).select(
+        *series,
+        times.period_start("first.sampled_at", window).alias("window_start"),
+        "increase",
+        "resets",
+        (F.col("increase") / window.total_seconds()).alias("per_second"),
     )

@@ -20,6 +20,11 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 
 _READINGS = [name for name in schemas.names(schemas.TELEMETRY_MESSAGE) if name != "timestamp"]
 
+# The cleaned vehicle and status of a raw row, and the text that its event id is a hash of.
+_VEHICLE = "trim(vehicle_id)"
+_STATUS = "lower(trim(status))"
+_IDENTITY = f"concat_ws('|', {_VEHICLE}, event_time, coalesce(trip_id, ''), {_STATUS})"
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """One raw row per topic message. A broken message gives null in all nine fields."""
@@ -31,29 +36,25 @@ def decode(messages: DataFrame) -> DataFrame:
 def encode(raw: DataFrame) -> DataFrame:
     """One message per archived message id, keyed by vehicle; `decode` gives the raw row back."""
     value = json_text.encode_object(*_READINGS, F.col("event_time").alias("timestamp"))
-    return raw.select(
+    return raw.dropDuplicates(["message_id"]).select(
         "message_id", F.col("vehicle_id").alias("msg_key"), value.alias("msg_value")
-    ).distinct()
+    )
 
 
 def _with_event_timestamp(raw: DataFrame) -> DataFrame:
     return with_parsed(raw, "event_timestamp", times.parse_instant(F.col("event_time")))
 
 
-def _status() -> Column:
-    return F.lower(F.trim("status"))
-
-
 def _rules() -> dict[str, Column]:
     """What each raw column has to satisfy. A rule that evaluates to null has failed."""
     return {
-        "vehicle_id": F.trim("vehicle_id") != "",
-        "event_time": F.isnotnull("event_timestamp"),
-        "status": _status().isin(*VEHICLE_STATUSES),
-        "lat": F.col("lat").between(-90, 90),
-        "lon": F.col("lon").between(-180, 180),
-        "speed": F.isnull("speed") | is_quantity(F.col("speed")),
-        "fare": F.isnull("fare") | is_quantity(F.col("fare")),
+        "vehicle_id": F.expr(f"{_VEHICLE} != ''"),
+        "event_time": F.expr("event_timestamp IS NOT NULL"),
+        "status": F.expr(f"{_STATUS} IN {VEHICLE_STATUSES}"),
+        "lat": F.expr("lat BETWEEN -90 AND 90"),
+        "lon": F.expr("lon BETWEEN -180 AND 180"),
+        "speed": F.isnull("speed") | is_quantity("speed"),
+        "fare": F.isnull("fare") | is_quantity("fare"),
     }
 
 
@@ -67,38 +68,57 @@ def clean(raw: DataFrame, area: ServiceArea = COLOMBO) -> DataFrame:
     The event id is a hash of the vehicle, the time as the tracker spelled it, the trip and the
     status, so a resent message gets the same id wherever and whenever it is processed.
     """
-    vehicle, status = F.trim("vehicle_id"), _status()
-    identity = F.concat_ws("|", vehicle, "event_time", F.ifnull("trip_id", F.lit("")), status)
-    derived = {
-        "event_id": F.sha2(identity, 256),
-        "driver_id": F.trim("driver_id"),
-        "vehicle_id": vehicle,
-        "latitude": F.col("lat"),
-        "longitude": F.col("lon"),
-        "speed": F.zeroifnull("speed"),
-        "status": status,
-        "fare": F.zeroifnull("fare"),
+    labels = {
         "zone": geo.zone(F.col("lat"), F.col("lon"), area),
         "time_of_day": times.time_of_day("event_timestamp"),
     }
-    columns = [derived.get(name, F.col(name)).alias(name) for name in schemas.names(schemas.EVENT)]
-    return _with_event_timestamp(raw).where(_is_valid()).select(*columns)
+    return (
+        _with_event_timestamp(raw)
+        .where(_is_valid())
+        .withColumns(labels)
+        .selectExpr(
+            "message_id",
+            "received_at",
+            f"sha2({_IDENTITY}, 256) AS event_id",
+            "trip_id",
+            "trim(driver_id) AS driver_id",
+            f"{_VEHICLE} AS vehicle_id",
+            "lat AS latitude",
+            "lon AS longitude",
+            "coalesce(speed, 0) AS speed",
+            f"{_STATUS} AS status",
+            "coalesce(fare, 0) AS fare",
+            *labels,
+            "event_timestamp",
+        )
+    )
 
 
 def clean_days(raw: DataFrame, days: Sequence[date], area: ServiceArea = COLOMBO) -> DataFrame:
     """The clean events of some UTC days.
 
     An offset moves the date that a tracker wrote by at most one day, so rows that are further away
-    are dropped by their text, before any time is parsed.
+    are dropped by their text, in the scan, before any time is parsed.
     """
     if not days:
         return clean(raw.limit(0), area)
-    earliest = F.date_sub(F.lit(min(days)), 1).cast("string")
-    latest = F.least(F.date_add(F.lit(max(days)), 1), F.lit(date.max)).cast("string")
-    nearby = raw.where(F.substring(F.ltrim("event_time"), 1, 10).between(earliest, latest))
+    earliest = date.fromordinal(max(min(days).toordinal() - 1, date.min.toordinal()))
+    latest = date.fromordinal(min(max(days).toordinal() + 1, date.max.toordinal()))
+    text = F.col("event_time")
+    nearby = raw.where(text.between(f"{earliest}", f"{latest}T24") | text.startswith(" "))
     return clean(nearby, area).where(times.utc_date("event_timestamp").isin(*days))
 
 
+def possibly_repeated(raw: DataFrame) -> DataFrame:
+    """The raw rows that may share their event id with another row.
+
+    Most events are unique. Counting short hashes rules those out before anything is cleaned.
+    """
+    hashed = raw.withColumn("id_hash", F.expr(f"xxhash64({_IDENTITY})"))
+    repeated = hashed.groupBy("id_hash").count().where("count > 1")
+    return hashed.join(repeated, "id_hash", "left_semi").drop("id_hash")
+
+
 def rejects(raw: DataFrame) -> DataFrame:
     """The rows that `clean` drops, unchanged, with `reasons` naming every column at fault."""
     faults = [F.when(rule, None).otherwise(name) for name, rule in _rules().items()]
@@ -124,7 +144,7 @@ def throughput(raw: DataFrame) -> DataFrame:
         .groupBy(
             times.period_start("received_at", times.MINUTE).alias("minute_start"),
             "message_id",
-            F.when(_is_valid(), _status()).alias("stored_as"),
+            F.when(_is_valid(), F.expr(_STATUS)).alias("stored_as"),
         )
         .agg(F.count("*").alias("copies"))
     )

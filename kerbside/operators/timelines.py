@@ -6,26 +6,34 @@ task. Each works on short slices of time and joins the slices up afterwards.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.domain import IDLE, IDLE_ALERT_MINUTES, MAX_SILENCE, ON_TRIP, VEHICLE_STATUSES
 from kerbside.functions import geo, times
 from kerbside.operators.rows import aggregate_by_id
-from kerbside.operators.sequences import before, so_far, with_previous
+from kerbside.operators.sequences import before, so_far, sum_steps
 from kerbside.operators.telemetry import EVENT_ORDER
+from kerbside.operators.trips import report_date
 from kerbside.operators.vehicles import check_idle_threshold
 
-SLICE = timedelta(minutes=30)
+SLICE = timedelta(hours=1)
 MAX_PLAUSIBLE_KMH = 200
 OVERCLAIM_FACTOR = 1.5
 
 
-def _steps(instants: DataFrame, slice_length: timedelta) -> DataFrame:
-    """Each instant at which a vehicle reported, with the `previous` one if no silence parts them."""
-    slice_of = times.period_number("event_timestamp", slice_length)
-    linked = with_previous(instants, ["vehicle_id"], ["event_timestamp"], slice_of)
-    return linked.where(times.within("previous.event_timestamp", "event_timestamp", MAX_SILENCE))
+def _time_held(previous: Column, current: Column) -> dict[str, Column]:
+    """The microseconds for which a status held, on the step's last day and on the day before."""
+    began, ended = previous["event_timestamp"], current["event_timestamp"]
+    start, end = F.unix_micros(began), F.unix_micros(ended)
+    cut = F.greatest(start, F.unix_micros(times.period_start(ended, times.DAY)))
+    held = F.when(times.within(began, ended, MAX_SILENCE), previous["status_number"])
+    parts = {"": end - cut, "_the_day_before": cut - start}
+    return {
+        status + suffix: F.when(held == number, length)
+        for number, status in enumerate(VEHICLE_STATUSES, start=1)
+        for suffix, length in parts.items()
+    }
 
 
 def time_in_status(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
@@ -33,29 +41,38 @@ def time_in_status(events: DataFrame, slice_length: timedelta = SLICE) -> DataFr
 
     A status holds until the vehicle's next event. A silence counts as no status at all.
     """
+    if times.DAY % slice_length:
+        raise ValueError(f"a day is not a whole number of slices of {slice_length}")
+    slice_of = times.period_number("event_timestamp", slice_length)
     status_number = F.array_position(F.lit(list(VEHICLE_STATUSES)), F.col("status"))
     instants = events.groupBy("vehicle_id", "event_timestamp").agg(
         F.max_by(status_number, "message_id").alias("status_number")
     )
-
-    start, end = F.col("previous.event_timestamp"), F.col("event_timestamp")
-    cut = F.greatest(start, times.period_start(end, times.DAY))
-    spans = (
-        _steps(instants, slice_length)
-        .select("vehicle_id", "previous.status_number", F.stack(F.lit(2), start, cut, cut, end))
-        .toDF("vehicle_id", "status_number", "start", "end")
-        .where(F.col("start") < F.col("end"))
+    same_day = ["report_date", *VEHICLE_STATUSES]
+    day_before = [F.date_sub("report_date", 1), *[f"{s}_the_day_before" for s in VEHICLE_STATUSES]]
+    days = (
+        sum_steps(instants, ["vehicle_id"], ["event_timestamp"], slice_of, _time_held)
+        .withColumn("report_date", times.utc_date("first.event_timestamp"))
+        .select("vehicle_id", F.stack(F.lit(2), *same_day, *day_before).alias(*same_day))
+        .groupBy("vehicle_id", "report_date")
+        .agg(*[F.sum(status).alias(status) for status in VEHICLE_STATUSES])
+    )
+    counted, minute = sum(map(F.col, VEHICLE_STATUSES)), times.micros(times.MINUTE)
+    return days.where(counted > 0).select(
+        "vehicle_id",
+        "report_date",
+        *[(F.col(status) / minute).alias(f"{status}_minutes") for status in VEHICLE_STATUSES],
+        (F.col(ON_TRIP) / counted).alias("utilization"),
     )
 
-    length = F.unix_micros("end") - F.unix_micros("start")
-    spent = {
-        status: F.sum(F.when(F.col("status_number") == number, length).otherwise(0))
-        for number, status in enumerate(VEHICLE_STATUSES, start=1)
-    }
-    return spans.groupBy("vehicle_id", times.utc_date("start").alias("report_date")).agg(
-        *[(spent[s] / times.micros(times.MINUTE)).alias(f"{s}_minutes") for s in VEHICLE_STATUSES],
-        (spent[ON_TRIP] / F.sum(length)).alias("utilization"),
+
+def _leg_driven(previous: Column, current: Column) -> dict[str, Column]:
+    start, end = previous["event_timestamp"], current["event_timestamp"]
+    km = geo.great_circle_km(
+        previous["last_lat"], previous["last_lon"], current["first_lat"], current["first_lon"]
     )
+    plausible = km <= MAX_PLAUSIBLE_KMH * times.elapsed(start, end, times.HOUR)
+    return {"km": km * (times.within(start, end, MAX_SILENCE) & plausible).cast("int")}
 
 
 def tracked_distance(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
@@ -63,28 +80,16 @@ def tracked_distance(events: DataFrame, slice_length: timedelta = SLICE) -> Data
 
     A leg over a silence or over midnight is left out, and so is a jump that no car could drive.
     """
-    instants = events.groupBy("vehicle_id", "event_timestamp").agg(
+    vehicle_day = ["vehicle_id", "report_date"]
+    instants = events.groupBy("vehicle_id", report_date(), "event_timestamp").agg(
         F.min_by("latitude", "message_id").alias("first_lat"),
         F.min_by("longitude", "message_id").alias("first_lon"),
         F.max_by("latitude", "message_id").alias("last_lat"),
         F.max_by("longitude", "message_id").alias("last_lon"),
     )
-    legs = with_previous(
-        instants.withColumn("report_date", times.utc_date("event_timestamp")),
-        ["vehicle_id", "report_date"],
-        ["event_timestamp"],
-        times.period_number("event_timestamp", slice_length),
-    )
-    ends = map(F.col, ["previous.last_lat", "previous.last_lon", "first_lat", "first_lon"])
-    start, end = "previous.event_timestamp", "event_timestamp"
-    driven = times.within(start, end, MAX_SILENCE) & (
-        F.col("km") <= MAX_PLAUSIBLE_KMH * times.elapsed(start, end, times.HOUR)
-    )
-    return (
-        legs.withColumn("km", geo.great_circle_km(*ends))
-        .groupBy("vehicle_id", "report_date")
-        .agg(F.sum(F.when(driven, F.col("km")).otherwise(0.0)).alias("tracked_km"))
-    )
+    slice_of = times.period_number("event_timestamp", slice_length)
+    slices = sum_steps(instants, vehicle_day, ["event_timestamp"], slice_of, _leg_driven)
+    return slices.groupBy(*vehicle_day).agg(F.sum("km").alias("tracked_km"))
 
 
 def distance_check(events: DataFrame, claims: DataFrame) -> DataFrame:

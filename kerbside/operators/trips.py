@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import METRICS_WINDOW, ON_TRIP, UNKNOWN
 from kerbside.functions import money, times
 from kerbside.functions.numbers import percentiles
-from kerbside.operators.rows import aggregate_by_id, last_per_key
+from kerbside.operators.rows import aggregate_by_id, last_per_key, union_all
 from kerbside.operators.telemetry import EVENT_ORDER
 
 # The reading that counts for a trip is the greatest in this order.
@@ -26,7 +26,8 @@ def report_date() -> Column:
     return times.utc_date("event_timestamp").alias("report_date")
 
 
-def _trips_and_earnings(prefix: str = "") -> list[Column]:
+def trips_and_earnings(prefix: str = "") -> list[Column]:
+    """Aggregates that count and add up `fare`, given one row per trip."""
     return [F.count("fare").alias(f"{prefix}trips"), money.total("fare").alias(f"{prefix}earnings")]
 
 
@@ -44,7 +45,7 @@ def final_fares(events: DataFrame) -> DataFrame:
 
 def earnings_by(events: DataFrame, *labels: str) -> DataFrame:
     """Trips and unrounded earnings by columns of the event that holds each trip's final fare."""
-    return best_readings(events, *labels).groupBy(*labels).agg(*_trips_and_earnings())
+    return best_readings(events, *labels).groupBy(*labels).agg(*trips_and_earnings())
 
 
 def fleet_earnings(events: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     A day stands on its own: a trip over midnight counts on both days, each with that day's highest
     reading. Grouping by trip first spreads a hot vehicle id over all tasks.
     """
-    return _daily_fares(events).groupBy("vehicle_id", "report_date").agg(*_trips_and_earnings())
+    return _daily_fares(events).groupBy("vehicle_id", "report_date").agg(*trips_and_earnings())
 
 
 def _hour_start() -> Column:
@@ -83,7 +84,7 @@ def _hour_start() -> Column:
 
 def hourly_demand(events: DataFrame) -> DataFrame:
     """Trips and earnings per hour and zone in which final fares were recorded."""
-    return best_readings(events, "zone").groupBy(_hour_start(), "zone").agg(*_trips_and_earnings())
+    return best_readings(events, "zone").groupBy(_hour_start(), "zone").agg(*trips_and_earnings())
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
@@ -195,27 +196,35 @@ def driver_days(events: DataFrame) -> DataFrame:
     )
     return per_trip.groupBy("driver_id", "report_date").agg(
         F.count_distinct("vehicle_id").alias("vehicles"),
-        *_trips_and_earnings(),
+        *trips_and_earnings(),
         *span,
         F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_trip_speed"),
     )
 
 
 def grain_comparison(events: DataFrame) -> DataFrame:
-    """Each day's trips and earnings as window metrics, final fares and daily revenue count them."""
-    window = times.period_number("event_timestamp", METRICS_WINDOW)
-    by_window = events.groupBy(report_date(), window, "zone", "trip_id").agg(
-        F.max(F.when(F.isnotnull("trip_id"), F.col("fare"))).alias("fare")
+    """Each day's trips and earnings as window metrics, final fares and daily revenue count them.
+
+    All three start from one pass over the events, which keeps the highest reading of each window.
+    """
+    window = times.period_number("event_timestamp", METRICS_WINDOW).alias("window")
+    has_trip = F.isnotnull("trip_id")
+    vehicle = F.when(has_trip, F.col("vehicle_id")).alias("vehicle_id")
+    finest = events.groupBy(report_date(), window, "zone", vehicle, "trip_id").agg(
+        F.max(F.when(has_trip, F.col("fare"))).alias("fare")
+    )
+    by_window = finest.groupBy("report_date", "window", "zone", "trip_id").agg(
+        F.max("fare").alias("fare")
+    )
+    by_day = finest.groupBy("report_date", "vehicle_id", "trip_id").agg(
+        F.max(F.when(F.col("trip_id") != "", F.col("fare"))).alias("fare")
     )
-    by_day = _daily_fares(events)
     by_trip = last_per_key(by_day.drop("vehicle_id"), ["trip_id"], ["fare", "report_date"])
 
     def per_day(fares: DataFrame, prefix: str) -> DataFrame:
-        return fares.groupBy("report_date").agg(*_trips_and_earnings(prefix))
+        return fares.groupBy("report_date").agg(*trips_and_earnings(prefix))
 
-    return (
-        per_day(by_window, "window_")
-        .join(per_day(by_trip, "final_"), "report_date", "left")
-        .join(per_day(by_day, "daily_"), "report_date", "left")
-        .fillna(0)
-    )
+    grains = [per_day(by_window, "window_"), per_day(by_trip, "final_"), per_day(by_day, "daily_")]
+    stacked = union_all(grains)
+    figures = [F.zeroifnull(F.max(name)).alias(name) for name in stacked.columns[1:]]
+    return stacked.groupBy("report_date").agg(*figures)

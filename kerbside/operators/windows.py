@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import METRICS_WINDOW
 from kerbside.functions import money, times
+from kerbside.operators.rows import aggregate_by_id
 from kerbside.operators.telemetry import EVENT_ORDER, count_by_status
 
 METRICS_KEY = ("window_start", "window_end", "zone", "time_of_day")
@@ -22,19 +23,14 @@ def members(events: DataFrame, length: timedelta = METRICS_WINDOW) -> DataFrame:
     is_trip = F.col("is_trip")
     roles = F.when(F.isnull("trip_id"), F.lit([False])).otherwise(F.lit([False, True]))
     member = F.when(is_trip, F.col("trip_id")).otherwise(F.col("vehicle_id"))
-    return (
-        events.withColumn("is_trip", F.explode(roles))
-        .groupBy(
-            F.window("event_timestamp", times.interval(length)),
-            "zone",
-            "time_of_day",
-            "is_trip",
-            member.alias("member"),
-        )
-        .agg(
-            F.max(F.when(~is_trip, F.struct(*EVENT_ORDER, "status")))["status"].alias("status"),
-            F.max(F.when(is_trip, F.col("fare"))).alias("fare"),
-        )
+    sightings = events.withColumn("is_trip", F.explode(roles)).withColumns(
+        {"member": member, "window": F.window("event_timestamp", times.interval(length))}
+    )
+    return aggregate_by_id(
+        sightings,
+        ["window", "zone", "time_of_day", "is_trip", "member"],
+        F.max(F.when(~is_trip, F.struct(*EVENT_ORDER, "status")))["status"].alias("status"),
+        F.max(F.when(is_trip, F.col("fare"))).alias("fare"),
     )
 
 

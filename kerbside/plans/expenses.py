@@ -43,16 +43,15 @@ def expense_file_load(
 ) -> DataFrame:
     """Load the lines of the depots' CSV drops into the expense table, and return that table."""
     store = Warehouse.at(spark, warehouse)
-    raw = expenses.parse_lines(Archive(spark, data_dir).table("expense_files"))
-    claim_jobs.store(expenses.accepted(raw, Feed.DEPOT_FILE), store)
+    claim_jobs.load_lines(Archive(spark, data_dir).table("expense_files"), store)
     return store.expenses.read().select(*CLAIM_COLUMNS, "file_name", "line_no")
 
 
 def expense_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the archived claims, merge the topic's into them, and tell what happened to each row."""
+    """Store the archived claims, merge the topic's into them, and tell what became of each row."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     claim_jobs.store(expenses.accepted(archive.table("expense_raw")), store)
-    incoming = expenses.current(expenses.decode(archive.table("expense_topic")), Feed.TOPIC)
+    incoming = expenses.current(expenses.decode(archive.json_table("expense_topic")), Feed.TOPIC)
     return claim_jobs.merge(incoming, store)
 
 

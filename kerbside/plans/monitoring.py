@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs import snapshot
-from kerbside.operators import alerts, expenses, gauges, series, vehicles
+from kerbside.operators import alerts, expenses, gauges, series
 from kerbside.plans import period
 from kerbside.session import materialized
 from kerbside.sources.archive import Archive
@@ -14,8 +14,7 @@ from kerbside.warehouse import Warehouse
 
 def profitability_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and margin per vehicle and the fleet's totals on the latest day, as metric samples."""
-    archive = Archive(spark, data_dir)
-    return gauges.profitability(materialized(archive.profitability(archive.latest_days())))
+    return gauges.profitability(materialized(Archive(spark, data_dir).latest_profitability()))
 
 
 def data_freshness(
@@ -25,7 +24,7 @@ def data_freshness(
     archive = Archive(spark, data_dir)
     claims = expenses.accepted(archive.table("expense_raw"))
     stored_at, reconciled_at = archive.events().select("received_at"), claims.select("received_at")
-    return gauges.freshness(stored_at, reconciled_at, now)
+    return snapshot.freshness(stored_at, reconciled_at, now)
 
 
 def metrics_snapshot(
@@ -36,16 +35,11 @@ def metrics_snapshot(
 ) -> DataFrame:
     """Replace the stored vehicle, earnings, profitability and freshness gauges, and return them."""
     archive = Archive(spark, data_dir)
-
-    def vehicle_gauges() -> DataFrame:
-        return gauges.vehicle_states(materialized(vehicles.idle_times(archive.events())))
-
-    groups = {
-        "vehicles": vehicle_gauges,
-        "earnings": lambda: gauges.earnings(archive.events()),
-        "profitability": lambda: profitability_gauges(spark, data_dir),
-        "freshness": lambda: gauges.from_columns(data_freshness(spark, data_dir, now)),
-    }
+    groups = snapshot.fleet_groups(
+        events=archive.events,
+        latest_day=archive.latest_profitability,
+        ages=lambda: data_freshness(spark, data_dir, now),
+    )
     return snapshot.refresh(groups, Warehouse.at(spark, warehouse))
 
 

@@ -54,8 +54,8 @@ def daily_close(
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     days = [report_date] if report_date else None
     destination = topic_at(topic or store.folder("expense_topic").path)
-    roster = archive.table("fleet_roster")
-    return closing.close_days(archive.claims(days), archive.events, roster, store, destination, days)
+    claims, roster = archive.claims(days), archive.table("fleet_roster")
+    return closing.close_days(claims, archive.events, roster, store, destination, days)
 
 
 def profitability_restatement(
@@ -83,15 +83,13 @@ def profitability_listing(
 
 def daily_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The consolidated report of the latest day. Each vehicle's detail goes to the warehouse."""
-    archive = Archive(spark, data_dir)
-    latest = archive.profitability(archive.latest_days())
+    latest = Archive(spark, data_dir).latest_profitability()
     return reconciliation.deliver_report(latest, Warehouse.at(spark, warehouse))
 
 
 def daily_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's line of the latest day's report, in cents."""
-    archive = Archive(spark, data_dir)
-    return reports.detail(archive.profitability(archive.latest_days()))
+    return reports.detail(Archive(spark, data_dir).latest_profitability())
 
 
 def attention_list(spark: SparkSession, data_dir: str) -> DataFrame:

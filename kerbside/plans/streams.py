@@ -19,7 +19,6 @@ from kerbside.operators.rows import literal_rows, union_all
 from kerbside.plans import period
 from kerbside.sources.archive import Archive
 from kerbside.sources.replay import Replay
-from kerbside.sources.topics import FolderTopic
 from kerbside.streaming import earnings, ingest, profitability, states
 from kerbside.streaming.runner import Stream, run
 from kerbside.warehouse import Warehouse
@@ -31,13 +30,9 @@ StreamBuilder = Callable[[DataFrame, Warehouse], Stream]
 _TOPICS = ("telemetry_topic", "expense_topic")
 
 
-def _backlog(archive: Archive, topic: str) -> DataFrame:
-    return FolderTopic(archive.path(topic)).stream(archive.spark)
-
-
 def _drain(build: StreamBuilder, archive: Archive, topic: str, warehouse: str | None) -> Warehouse:
     store = Warehouse.at(archive.spark, warehouse)
-    run([build(_backlog(archive, topic), store)], store.checkpoints)
+    run([build(archive.backlog(topic), store)], store.checkpoints)
     return store
 
 
@@ -50,7 +45,8 @@ def _replay(build: StreamBuilder, replay: Replay, warehouse: str | None) -> Ware
 
 
 def _telemetry_in(batches: int, spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.evenly(Archive(spark, data_dir).table("telemetry_topic"), "received_at", batches)
+    messages = Archive(spark, data_dir).json_table("telemetry_topic")
+    return Replay.evenly(messages, "received_at", batches)
 
 
 def telemetry_ingest_stream(
@@ -122,7 +118,7 @@ def profitability_stream(
     claims = expenses.accepted(archive.table("expense_raw"))
     profitability.load_history(archive.events(), claims, store)
 
-    replays = [Replay.evenly(archive.table(topic), "received_at", batches) for topic in _TOPICS]
+    replays = [Replay.evenly(archive.json_table(t), "received_at", batches) for t in _TOPICS]
     stream = profitability.profitability_stream(*(replay.stream() for replay in replays), store)
     for _ in zip(*(replay.deliveries() for replay in replays), strict=True):
         run([stream], replays[0].checkpoints)
@@ -135,8 +131,8 @@ def topics_to_profitability(
     """Rebuild events, expenses, profitability and reports from nothing but the two topics."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     streams = [
-        ingest.event_stream(_backlog(archive, "telemetry_topic"), store),
-        ingest.expense_stream(_backlog(archive, "expense_topic"), store),
+        ingest.event_stream(archive.backlog("telemetry_topic"), store),
+        ingest.expense_stream(archive.backlog("expense_topic"), store),
     ]
     run(streams, store.checkpoints)
     reconciliation.store(reconciliation.from_stored(store, store.expenses.partitions()), store)
@@ -156,7 +152,7 @@ def fleet_metrics_late_data(
     Windows that were open carry on, and those that were closed stay as they were stored.
     """
     store = Warehouse.at(spark, warehouse)
-    messages = Archive(spark, data_dir).table("telemetry_topic")
+    messages = Archive(spark, data_dir).json_table("telemetry_topic")
     replay = Replay.cut_at(messages, "received_at", [restart_at])
     stream = ingest.metrics_stream(replay.stream(), store)
     (first_run,), _ = [run([stream], replay.checkpoints) for _ in replay.deliveries()]
@@ -181,7 +177,7 @@ def streaming_service_restart(
     new, so it has to equal the second.
     """
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
-    replays = [Replay.cut_at(archive.table(t), "received_at", [restart_at]) for t in _TOPICS]
+    replays = [Replay.cut_at(archive.json_table(t), "received_at", [restart_at]) for t in _TOPICS]
     streams = ingest.service_streams(*(replay.stream() for replay in replays), store)
     deliveries = zip(*(replay.deliveries() for replay in replays), strict=True)
 

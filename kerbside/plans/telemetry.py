@@ -10,7 +10,7 @@ from kerbside.warehouse import Warehouse
 
 def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's JSON messages as typed fields; a broken message gives a row of nulls."""
-    return telemetry.decode(Archive(spark, data_dir).table("telemetry_topic"))
+    return telemetry.decode(Archive(spark, data_dir).json_table("telemetry_topic"))
 
 
 def telemetry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events stored more than once, telling replays and resends from conflicting readings."""
-    return audits.duplicate_events(Archive(spark, data_dir).events())
+    suspects = telemetry.possibly_repeated(Archive(spark, data_dir).table("telemetry_raw"))
+    return audits.duplicate_events(telemetry.clean(suspects))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ REPORT_DETAIL = """
 
 FARE_ENTRY = """
     trip_id string, fare double, event_timestamp timestamp, message_id bigint, zone string,
-    time_of_day string, old_fare double, old_zone string, old_time_of_day string"""
+    time_of_day string, report_date date"""
 
-EARNINGS = "zone string, time_of_day string, is_exact boolean, trips bigint, earnings double"
+EARNINGS = "report_date date, zone string, time_of_day string, trips bigint, earnings double"
 
 VEHICLE_STATE = """
     vehicle_id string, zone string, status string, last_seen_at timestamp,

@@ -1 +1 @@
-"""Where results go: partitioned Parquet tables and CSV exports. Every write is safe to repeat."""
+"""Where results go: partitioned Parquet tables, CSV exports and a relational database."""

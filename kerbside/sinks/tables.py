@@ -1,8 +1,8 @@
-"""Partitioned Parquet tables with writes that are safe to repeat. A table has one writer at a time."""
+"""Partitioned Parquet tables with writes that are safe to repeat. A table has one writer."""
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,13 +17,6 @@ _STAGING_PREFIX = "_staging-"
 _READY, _APPLIED = "_ready", "_applied"
 
 
-def _counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Write rows and count them in the same pass."""
-    observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get.get("rows", 0)
-
-
 @dataclass(frozen=True)
 class Partitioning:
     """The column that names a table's partitions, and how to compute it if rows don't have it."""
@@ -33,6 +26,19 @@ class Partitioning:
     computed_as: Column | None = None
 
 
+@dataclass(frozen=True)
+class Tally:
+    """How many rows came for a table, for which partitions, and any other figures asked for."""
+
+    rows: int = 0
+    partitions: Sequence[str] = ()
+    figures: dict[str, object] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, rows: int = 0, partitions: Sequence[str] = (), **figures: object) -> "Tally":
+        return cls(rows, sorted(partitions), figures)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema and one folder per partition."""
@@ -42,21 +48,42 @@ class Table:
     schema: str
     partitioning: Partitioning
 
-    @property
-    def _types(self) -> dict[str, str]:
-        return schemas.types(self.schema) | {self.partitioning.column: self.partitioning.kind}
-
-    def _partition_folder(self, value: object) -> Folder:
-        return self.folder / f"{self.partitioning.column}={value}"
-
     def partitions(self) -> list[str]:
-        """The partition values that are stored, as text."""
+        """The partition values that are stored, as sorted text."""
         prefix = f"{self.partitioning.column}="
         return [n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of some. The others' files are not even listed."""
-        return self._read_with_partition(partitions).select(*schemas.names(self.schema))
+        return self._read_with_partition(partitions).selectExpr(*schemas.names(self.schema))
+
+    def tally(self, rows: DataFrame, *figures: Column) -> Tally:
+        """Count rows that are meant for this table, without writing them."""
+        return Tally.of(**self._conform(rows).agg(*self._tallied(), *figures).first().asDict())
+
+    def append_load(self, rows: DataFrame, load: str) -> Tally:
+        """Add rows under a name, in one pass without a shuffle.
+
+        Writing the same load again replaces it, and no rows leave no files.
+        """
+        named = self._conform(rows).withColumn("load", F.lit(load))
+        return self._tally_while(lambda seen: self._overwrite(seen, "load"), named)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall into, and leave the others alone."""
+        self._overwrite(self._balanced(self._conform(rows)))
+
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make `rows` the content of one partition, even if there are none."""
+        content = rows.select(*[name for name in self._types if name != self.partitioning.column])
+        content.write.parquet(self._partition_folder(value).path, "overwrite")
+
+    @property
+    def _types(self) -> dict[str, str]:
+        return schemas.types(self.schema) | {self.partitioning.column: self.partitioning.kind}
+
+    def _partition_folder(self, value: object) -> Folder:
+        return self.folder / f"{self.partitioning.column}={value}"
 
     def _read_with_partition(self, partitions: Iterable[object] | None) -> DataFrame:
         stored = self.partitions()
@@ -71,58 +98,32 @@ class Table:
             return spark.range(1).selectExpr(*nulls).limit(0)
         schema = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
         reader = spark.read.schema(schema).option("basePath", base.path)
-        return reader.parquet(*[folder.path for folder in folders]).select(*self._types)
+        return reader.parquet(*[folder.path for folder in folders])
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, including the partition column."""
         if self.partitioning.computed_as is not None:
             rows = rows.withColumn(self.partitioning.column, self.partitioning.computed_as)
-        return rows.select(*self._types)
+        return rows.selectExpr(*self._types)
 
-    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of these conforming rows fall into each partition."""
-        return dict(rows.groupBy(F.col(self.partitioning.column).cast("string")).count().collect())
+    def _tallied(self) -> list[Column]:
+        partitions = F.collect_set(self.partitioning.column).cast("array<string>")
+        return [F.count("*").alias("rows"), partitions.alias("partitions")]
 
-    def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
-        writer = rows.write.partitionBy(self.partitioning.column, *subfolders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
+    def _tally_while(
+        self, write: Callable[[DataFrame], None], rows: DataFrame, *figures: Column
+    ) -> Tally:
+        observation = Observation()
+        write(rows.observe(observation, *self._tallied(), *figures))
+        return Tally.of(**observation.get)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits the large ones over several tasks."""
         return rows.hint("rebalance", self.partitioning.column)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into, and leave the others alone."""
-        self._overwrite(self._balanced(self.conform(rows)))
-
-    def replace_partition(self, value: object, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition, even if there are none."""
-        self._content(rows).write.parquet(self._partition_folder(value).path, "overwrite")
-
-    def add_partition(self, value: object, rows: DataFrame) -> int:
-        """Add a partition that appears whole or not at all, unless it is empty. Returns its rows."""
-        staging = self._new_staging()
-        try:
-            count = _counted(self._content(rows), lambda seen: seen.write.parquet(staging.path))
-            if count:
-                staging.move_to(self._partition_folder(value))
-        finally:
-            staging.discard()
-        return count
-
-    def append_load(self, rows: DataFrame, load: str) -> int:
-        """Add rows under a name, in one pass without a shuffle, and return their number.
-
-        Writing the same load again replaces it, and no rows leave no files.
-        """
-        named = self.conform(rows).withColumn("load", F.lit(load))
-        return _counted(named, lambda seen: self._overwrite(seen, "load"))
-
-    def _content(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[name for name in self._types if name != self.partitioning.column])
-
-    def _new_staging(self) -> Folder:
-        return self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
+    def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
+        writer = rows.write.partitionBy(self.partitioning.column, *subfolders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,21 @@ class KeyedTable(Table):
     keys: Sequence[str]
     precedence: Sequence[str] = ()
 
+    def upsert(self, rows: DataFrame, *figures: Column) -> Tally:
+        """Insert or replace rows by key, and tally them with the aggregates in `figures`.
+
+        Only the partitions that they fall into are read and rewritten. No rows leave no files.
+        """
+        self.recover()
+        incoming = self._conform(rows)
+        if not self.partitions():
+            return self._tally_while(self._merge, incoming, *figures)
+        with cached(incoming):
+            tally = self.tally(incoming, *figures)
+            if tally.rows:
+                self._merge(incoming, set(tally.partitions) & set(self.partitions()))
+        return tally
+
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new, without rewriting anything.
 
@@ -143,39 +159,31 @@ class KeyedTable(Table):
         """
         staging = self._new_staging()
         try:
-            self._stage(self._balanced(self.conform(rows)), staging)
-            for value in replace(self, folder=staging).partitions():
-                source = staging / f"{self.partitioning.column}={value}"
-                target = self._partition_folder(value)
-                target.create()
-                for name in source.names():
-                    (source / name).move_to(target / name)
+            self._stage(self._balanced(self._conform(rows)), staging)
+            for partition in [name for name in staging.names() if "=" in name]:
+                (self.folder / partition).create()
+                for name in (staging / partition).names():
+                    (staging / partition / name).move_to(self.folder / partition / name)
         finally:
             staging.discard()
 
-    def _stage(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.partitionBy(self.partitioning.column).parquet(folder.path)
-
-    def upsert(self, rows: DataFrame) -> dict[str, int]:
-        """Insert or replace rows by key, and return how many came for each partition.
+    def recover(self) -> None:
+        """Finish an upsert that was interrupted while it replaced partitions.
 
-        Only those partitions are read and rewritten, and no rows means no write.
+        The staging folder belongs to the earlier run, so it is marked as applied and left there.
         """
-        self.recover()
-        with cached(self.conform(rows)) as incoming:
-            counts = self.count_by_partition(incoming)
-            if counts:
-                at_stake = counts.keys() & set(self.partitions())
-                write = self._replace_safely if at_stake else self._overwrite
-                write(self._merged(self._read_with_partition(at_stake), incoming))
-        return counts
-
-    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-            incoming.withColumn("_incoming", F.lit(True))
-        )
-        winners = last_per_key(both, self.keys, [*self.precedence, "_incoming"])
-        return self._balanced(winners.drop("_incoming"))
+        for name in self.folder.names():
+            if name.startswith(_STAGING_PREFIX) and (self.folder / name / _READY).exists():
+                self._apply(self.folder / name)
+
+    def _merge(self, incoming: DataFrame, at_stake: Iterable[str] = ()) -> None:
+        """Write the winner of each key among `incoming` and the stored partitions `at_stake`."""
+        rows = incoming.withColumn("_incoming", F.lit(True))
+        if at_stake:
+            rows = rows.unionByName(self._read_with_partition(at_stake), allowMissingColumns=True)
+        winners = last_per_key(rows, self.keys, [*self.precedence, "_incoming"])
+        write = self._replace_safely if at_stake else self._overwrite
+        write(self._balanced(winners.drop("_incoming")))
 
     def _replace_safely(self, merged: DataFrame) -> None:
         """Replace partitions by way of a staging folder, which stays until the table has them.
@@ -193,15 +201,12 @@ class KeyedTable(Table):
         self._apply(staging)
         staging.discard()
 
+    def _new_staging(self) -> Folder:
+        return self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
+
+    def _stage(self, rows: DataFrame, folder: Folder) -> None:
+        rows.write.partitionBy(self.partitioning.column).parquet(folder.path)
+
     def _apply(self, staging: Folder) -> None:
         self._overwrite(self._scan(staging / "rows", [staging / "rows"]))
         (staging / _READY).move_to(staging / _APPLIED)
-
-    def recover(self) -> None:
-        """Finish an upsert that was interrupted while it replaced partitions.
-
-        The staging folder belongs to the earlier run, so it is marked as applied and left there.
-        """
-        for name in self.folder.names():
-            if name.startswith(_STAGING_PREFIX) and (self.folder / name / _READY).exists():
-                self._apply(self.folder / name)

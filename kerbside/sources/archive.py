@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
+from kerbside.files import Folder
 from kerbside.operators import expenses, profitability, telemetry
+from kerbside.sources.topics import FolderTopic
+
+# Spark gives a task at least this many bytes of a file, but compressed JSON takes so long to parse
+# that far fewer are worth a task.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_JSON_WORTH_A_TASK = 96 * 1024
 
 
 @dataclass(frozen=True)
@@ -27,6 +34,14 @@ class Archive:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.path(table))
 
+    def json_table(self, table: str) -> DataFrame:
+        """A table of messages or log lines that are about to be parsed."""
+        return self._on_all_cores(self.table(table), table)
+
+    def backlog(self, topic: str) -> DataFrame:
+        """A recorded topic as a stream, with all of its messages waiting at the start."""
+        return self._on_all_cores(FolderTopic(self.path(topic)).stream(self.spark), topic)
+
     def events(self, days: Sequence[date] | None = None) -> DataFrame:
         """The clean telemetry events."""
         raw = self.table("telemetry_raw")
@@ -41,8 +56,15 @@ class Archive:
         """The reconciled vehicle-days."""
         return profitability.reconcile(self.events(days), self.claims(days))
 
-    def latest_days(self) -> list[date]:
-        """The latest day with an accepted claim, as a list that is empty if there is none."""
+    def latest_profitability(self) -> DataFrame:
+        """The reconciled rows of the latest day with an accepted claim. No other day is parsed."""
         accepted = expenses.accepted(self.table("expense_raw"))
         (latest,) = accepted.agg(F.max("expense_date")).first()
-        return [latest] if latest else []
+        return self.profitability([latest] if latest else [])
+
+    def _on_all_cores(self, rows: DataFrame, table: str) -> DataFrame:
+        """Deal out a table with fewer splits than there are cores. A large one is not shuffled."""
+        size = Folder(self.spark, self.path(table)).size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_WORTH_A_TASK)
+        splits = size // _SMALLEST_SPLIT + 1
+        return rows.repartition(tasks, rows.columns[0]) if splits < tasks else rows

@@ -1,19 +1,17 @@
 """Live trips and earnings by zone and time of day, while the meters are still running.
 
-A trip counts at its best reading so far, so a new reading has to take the old one back. Each batch
-appends a step to a ledger, with one entry per trip that it improved: the new reading and the one it
-replaces. The totals then move by just that step. Old events are never read again and nothing is
-ever rewritten. A replayed batch improves no trip, so it adds nothing.
+A trip counts at its best reading so far, so a better one has to take it out of the group where it
+was. The stream's state holds each trip's best reading and the days on which it was seen. A batch
+appends its trips' readings to a ledger, under each of those days, and adds up those days again. So
+old events are never read again, and a batch costs the same however long the history is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions import money
+from kerbside.functions import money, times
 from kerbside.operators import trips
-from kerbside.operators.rows import last_per_key, union_all
-from kerbside.session import cached
-from kerbside.sinks.tables import Table
+from kerbside.operators.rows import aggregate_by_id, last_per_key
 from kerbside.streaming.ingest import events_in
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
@@ -22,67 +20,40 @@ _PLACE = ("zone", "time_of_day")
 
 
 def earnings_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
-    """Post each batch to the fare ledger and bring the totals up to date."""
-    ledger, totals = warehouse.fare_ledger, warehouse.earnings_totals
+    """Post each batch to the fare ledger and bring the totals of its days up to date."""
+    ledger, totals = warehouse.fare_ledger, warehouse.daily_earnings
+    entries = aggregate_by_id(
+        trips.trip_events(events_in(messages)),
+        ["trip_id"],
+        F.max(F.struct(*trips.FARE_ORDER, *_PLACE)).alias("best"),
+        F.collect_set(times.utc_date("event_timestamp")).alias("days"),
+    ).select("trip_id", "best.*", F.explode("days").alias("report_date"))
 
     def store(batch: Batch) -> None:
-        batch.logged("write", ledger.name, lambda: _post(batch.rows, ledger))
-        _catch_up(totals, ledger)
+        days = batch.append(ledger, batch.rows).partitions
+        if days:
+            totals.replace_partitions(_daily_totals(ledger.read(days)))
 
-    return Stream("fleet_earnings", trips.trip_events(events_in(messages)), store)
+    return Stream("fleet_earnings", entries, store, output_mode="update")
 
 
-def current_earnings(warehouse: Warehouse) -> DataFrame:
-    """The stored totals as of the last finished batch, in cents."""
-    totals = warehouse.earnings_totals
+def _daily_totals(entries: DataFrame) -> DataFrame:
+    """A trip counts on the day of its best reading. A day that lost all its trips shows zeros."""
+    counts_here = times.utc_date("event_timestamp") == F.col("report_date")
     return (
-        totals.read([_last_step(totals)])
-        .groupBy(*_PLACE)
-        .agg(
-            F.sum("trips").alias("trips"),
-            money.to_cents(money.total("earnings")).alias("earnings"),
-        )
+        last_per_key(entries, ["trip_id", "report_date"], trips.FARE_ORDER)
+        .withColumn("fare", F.when(counts_here, F.col("fare")))
+        .groupBy("report_date", *_PLACE)
+        .agg(*trips.trips_and_earnings())
     )
 
 
-def _last_step(table: Table) -> int:
-    return max(map(int, table.partitions()), default=0)
-
-
-def _post(events: DataFrame, ledger: Table) -> int:
-    reading = F.struct(*trips.FARE_ORDER, *_PLACE)
-    with cached(trips.best_readings(events, *_PLACE)) as offered:
-        history = ledger.read().select(*offered.columns).join(offered, "trip_id", "left_semi")
-        held = last_per_key(history, ["trip_id"], trips.FARE_ORDER)
-        improved = (
-            offered.join(held.select("trip_id", reading.alias("old")), "trip_id", "left")
-            .where(F.isnull("old") | (reading > F.col("old")))
-            .withColumns({f"old_{name}": F.col("old")[name] for name in ("fare", *_PLACE)})
-        )
-        return ledger.add_partition(_last_step(ledger) + 1, improved)
-
-
-def _catch_up(totals: Table, ledger: Table) -> None:
-    """Add the ledger steps that the totals lack; after a crash that is more than this batch's."""
-    counted, posted = _last_step(totals), _last_step(ledger)
-    if counted == posted:
-        return
-    entries = ledger.read(range(counted + 1, posted + 1))
-
-    def movements(prefix: str, sign: int) -> DataFrame:
-        fare = F.col(f"{prefix}fare")
-        # Absurd fares are summed apart, so that taking one back leaves the other amounts exact.
-        return entries.where(fare.isNotNull()).select(
-            *[F.col(f"{prefix}{name}").alias(name) for name in _PLACE],
-            money.fits_decimal(fare).alias("is_exact"),
-            F.lit(sign).alias("trips"),
-            (sign * fare).alias("earnings"),
-        )
-
-    updated = (
-        union_all([totals.read([counted]), movements("", 1), movements("old_", -1)])
-        .groupBy(*_PLACE, "is_exact")
-        .agg(F.sum("trips").alias("trips"), money.total("earnings").alias("earnings"))
+def current_earnings(warehouse: Warehouse) -> DataFrame:
+    """The stored totals over all days as of the last finished batch, in cents."""
+    return (
+        warehouse.daily_earnings.read()
         .where(F.col("trips") > 0)
+        .groupBy(*_PLACE)
+        .agg(F.sum("trips").alias("trips"), money.total("earnings").alias("earnings"))
+        .withColumn("earnings", money.to_cents("earnings"))
     )
-    totals.add_partition(posted, updated)

@@ -10,7 +10,8 @@ from kerbside.functions import times
 from kerbside.operators import expenses, telemetry, windows
 from kerbside.operators.rows import first_per_key
 from kerbside.session import cached, materialized
-from kerbside.sinks.tables import KeyedTable
+from kerbside.sinks.database import Database
+from kerbside.sinks.tables import KeyedTable, Tally
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
 
@@ -23,26 +24,38 @@ def claims_in(messages: DataFrame) -> DataFrame:
     return expenses.accepted(expenses.decode(messages), expenses.Feed.TOPIC)
 
 
-def append_events(events: DataFrame, load: str, warehouse: Warehouse) -> int:
-    """Add clean events to the event table, stamped with the time of storing."""
-    return warehouse.events.append_load(events.withColumn("processed_at", F.now()), load)
-
-
-def store_events(batch: Batch, events: DataFrame, warehouse: Warehouse) -> None:
-    """`append_events` for a batch, which replaces its own rows when it is replayed."""
-    table = warehouse.events.name
-    batch.logged("write", table, lambda: append_events(events, batch.label, warehouse))
+def stamped(events: DataFrame) -> DataFrame:
+    """Events with the time of storing, as the event table holds them."""
+    return events.withColumn("processed_at", F.current_timestamp())
 
 
 def event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     """Append every valid message to the event table, however late it is."""
 
     def store(batch: Batch) -> None:
-        store_events(batch, batch.rows, warehouse)
+        batch.append(warehouse.events, stamped(batch.rows))
 
     return Stream("telemetry_events", events_in(messages), store)
 
 
+def database_stream(
+    messages: DataFrame, database: Database, table: str = "telemetry_events"
+) -> Stream:
+    """Copy every valid message to a database table, at least once."""
+
+    def copy(events: DataFrame) -> Tally:
+        with cached(events):
+            tally = Tally(events.count())
+            if tally.rows:
+                database.append(stamped(events), table)
+        return tally
+
+    def store(batch: Batch) -> None:
+        batch.logged("write", f"database.{table}", lambda: copy(batch.rows))
+
+    return Stream("database_events", events_in(messages), store)
+
+
 def metrics_stream(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -96,17 +109,17 @@ def distinct_event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     return Stream("distinct_events", events_in(messages), store)
 
 
-def _add_first_arrivals(events: DataFrame, table: KeyedTable) -> int:
+def _add_first_arrivals(events: DataFrame, table: KeyedTable) -> Tally:
     """Append the unknown events. A partition is rewritten only for a message that was overtaken."""
     arrival = F.struct(*telemetry.ARRIVAL_ORDER)
     table.recover()
-    with cached(table.conform(events)) as incoming:
-        days = table.count_by_partition(incoming)
+    with cached(events):
+        days = table.tally(events).partitions
         if not days:
-            return 0
+            return Tally()
         known = table.read(days).select("event_id", arrival.alias("known"))
         news = materialized(
-            first_per_key(incoming, ["event_id"], telemetry.ARRIVAL_ORDER)
+            first_per_key(events, ["event_id"], telemetry.ARRIVAL_ORDER)
             .join(known, "event_id", "left")
             .where(F.isnull("known") | (arrival < F.col("known")))
         )
@@ -115,4 +128,4 @@ def _add_first_arrivals(events: DataFrame, table: KeyedTable) -> int:
         table.upsert(news.where(F.isnotnull("known")))
     if written > overtaken:
         table.insert(news.where(F.isnull("known")))
-    return written
+    return Tally(written, days)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions import times
 from kerbside.jobs import claims as claim_jobs
 from kerbside.jobs import reconciliation
 from kerbside.operators.rows import union_all
-from kerbside.session import cached
+from kerbside.session import cached, side_by_side
 from kerbside.streaming import ingest
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
@@ -15,8 +14,11 @@ from kerbside.warehouse import Warehouse
 
 def load_history(events: DataFrame, claims: DataFrame, warehouse: Warehouse) -> None:
     """Fill the event, expense and profitability tables from the archives."""
-    ingest.append_events(events, "archive", warehouse)
-    claim_jobs.store(claims, warehouse)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.events.append_load(ingest.stamped(events), "archive"),
+        lambda: claim_jobs.store(claims, warehouse),
+    )
     reconciliation.store(reconciliation.from_stored(warehouse), warehouse)
 
 
@@ -29,25 +31,27 @@ def profitability_stream(
     be overwritten by one that started before it.
     """
 
-    def wrapped(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*rows.columns).alias(name))
-
-    def unwrapped(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.isnotnull(name)).select(f"{name}.*")
-
     def store(batch: Batch) -> None:
-        day = F.coalesce("claim.expense_date", times.utc_date("event.event_timestamp"))
         with cached(batch.rows) as news:
-            touched = [text for (text,) in news.select(day.cast("string")).distinct().collect()]
-            if not touched:
-                return
-            ingest.store_events(batch, unwrapped(news, "event"), warehouse)
-            batch.upsert(warehouse.expenses, unwrapped(news, "claim"))
-        reconciled = reconciliation.from_stored(warehouse, touched)
-        batch.upsert(warehouse.profitability, reconciliation.stamped(reconciled))
-
-    news = [
-        wrapped(ingest.events_in(telemetry_messages), "event"),
-        wrapped(ingest.claims_in(expense_messages), "claim"),
+            events, claims = side_by_side(
+                warehouse.spark,
+                lambda: batch.append(warehouse.events, ingest.stamped(_unwrapped(news, "event"))),
+                lambda: batch.upsert(warehouse.expenses, _unwrapped(news, "claim")),
+            )
+        if touched := {*events.partitions, *claims.partitions}:
+            reconciled = reconciliation.from_stored(warehouse, touched)
+            batch.upsert(warehouse.profitability, reconciliation.stamped(reconciled))
+
+    both = [
+        _wrapped(ingest.events_in(telemetry_messages), "event"),
+        _wrapped(ingest.claims_in(expense_messages), "claim"),
     ]
-    return Stream("vehicle_profitability", union_all(news), store)
+    return Stream("vehicle_profitability", union_all(both), store)
+
+
+def _wrapped(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(F.struct("*").alias(name))
+
+
+def _unwrapped(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(F.isnotnull(name)).select(f"{name}.*")

@@ -12,11 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions import times
 from kerbside.journal import STREAMING
 from kerbside.operators.diagnostics import JOB_STARTED
-from kerbside.sinks.tables import KeyedTable
+from kerbside.session import is_local
+from kerbside.sinks.tables import KeyedTable, Table, Tally
 from kerbside.streaming.progress import ProgressLog
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.5
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# On a cluster, state is kept on the executors' disks, so that it may outgrow their memory.
+ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, Spark's usual way of renaming a checkpoint file starts several processes.
+ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -32,21 +46,26 @@ class Batch:
         """The same for a replayed batch, and never the same for two checkpoints."""
         return f"{self.stream_id}-{self.number}"
 
-    def logged(self, action: str, table: str, write: Callable[[], int]) -> None:
-        """Run a write that returns its number of rows, and log it unless there were none."""
+    def logged(self, action: str, table: str, write: Callable[[], Tally]) -> Tally:
+        """Run a write and log its rows and its time, or its failure. An empty one isn't logged."""
         about = {"table": table, "batch_id": self.number}
         began = time.monotonic()
         try:
-            rows = write()
+            tally = write()
         except Exception as failure:
             STREAMING.error("storage", f"table_{action}_failed", failure, **about)
             raise
-        if rows:
+        if tally.rows:
             took = int(1000 * (time.monotonic() - began))
-            STREAMING.info("storage", f"table_{action}", rows=rows, write_ms=took, **about)
+            STREAMING.info("storage", f"table_{action}", rows=tally.rows, write_ms=took, **about)
+        return tally
 
-    def upsert(self, table: KeyedTable, rows: DataFrame) -> None:
-        self.logged("upsert", table.name, lambda: sum(table.upsert(rows).values()))
+    def append(self, table: Table, rows: DataFrame) -> Tally:
+        """Add rows to a table. When the batch is replayed, they replace those it added before."""
+        return self.logged("write", table.name, lambda: table.append_load(rows, self.label))
+
+    def upsert(self, table: KeyedTable, rows: DataFrame) -> Tally:
+        return self.logged("upsert", table.name, lambda: table.upsert(rows))
 
 
 @dataclass(frozen=True)
@@ -88,7 +107,7 @@ def run(
         spark.streams.addListener(log)
         cleanup.callback(spark.streams.removeListener, log)
         cleanup.callback(log.flush)
-        with _one_partition_per_core(spark):
+        with _stream_defaults(spark):
             for stream in streams:
                 queries.append(stream.start(checkpoints, every))
                 cleanup.callback(queries[-1].stop)
@@ -99,16 +118,17 @@ def run(
 
 
 @contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A checkpoint keeps for good the number of state partitions that it started with.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started in this block, wherever the session names none.
 
-    Unless the session names a number, size it by the cluster rather than take Spark's fixed 200.
+    A checkpoint keeps for good the number of state partitions that it started with, so that is
+    sized by the cluster rather than left at Spark's fixed 200.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults |= ON_ONE_MACHINE if is_local(spark) else ON_A_CLUSTER
+    with ExitStack() as restore:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)

@@ -20,6 +20,8 @@ from kerbside.sinks.tables import KeyedTable, Partitioning, Table
 # State tables have no date to be partitioned by. The number of shards is fixed once one has rows.
 STATE_SHARDS = 4
 
+_BY_REPORT_DATE = Partitioning("report_date", "date")
+
 
 def _by_day_of(instant: str, name: str) -> Partitioning:
     return Partitioning(name, "date", times.utc_date(instant))
@@ -94,18 +96,13 @@ class Warehouse:
 
     @property
     def profitability(self) -> KeyedTable:
-        return self._keyed(
-            "vehicle_profitability",
-            f"{schemas.PROFITABILITY}, calculated_at timestamp",
-            Partitioning("report_date", "date"),
-            keys=VEHICLE_DAY,
-        )
+        schema = f"{schemas.PROFITABILITY}, calculated_at timestamp"
+        return self._keyed("vehicle_profitability", schema, _BY_REPORT_DATE, keys=VEHICLE_DAY)
 
     @property
     def report_detail(self) -> Table:
         """Each vehicle's line of the consolidated daily report."""
-        by_day = Partitioning("report_date", "date")
-        return self._table("daily_report_detail", schemas.REPORT_DETAIL, by_day)
+        return self._table("daily_report_detail", schemas.REPORT_DETAIL, _BY_REPORT_DATE)
 
     @property
     def vehicle_state(self) -> KeyedTable:
@@ -119,13 +116,13 @@ class Warehouse:
 
     @property
     def fare_ledger(self) -> Table:
-        """Every change of a trip's best reading, in numbered steps."""
-        return self._table("fare_ledger", schemas.FARE_ENTRY, Partitioning("step", "bigint"))
+        """Each trip's best reading after every batch, under every day on which it was seen."""
+        return self._table("fare_ledger", schemas.FARE_ENTRY, _BY_REPORT_DATE)
 
     @property
-    def earnings_totals(self) -> Table:
-        """The sum of the fare ledger up to each of its steps."""
-        return self._table("earnings_totals", schemas.EARNINGS, Partitioning("step", "bigint"))
+    def daily_earnings(self) -> Table:
+        """The trips and earnings of each day of the fare ledger."""
+        return self._table("daily_earnings", schemas.EARNINGS, _BY_REPORT_DATE)
 
     @property
     def gauges(self) -> Table:
