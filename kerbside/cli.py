@@ -75,7 +75,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     declared = parameter.annotation
     (kind,) = set(get_args(declared) or [declared]) - {NoneType}
     reading = {"type": _READERS.get(kind, kind)}
-    if get_origin(declared) is list:
+    if get_origin(declared) is Sequence:
         reading["nargs"] = "+"
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name, **reading)

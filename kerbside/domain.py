@@ -26,6 +26,9 @@ SERVICE_REQUIRED = "SERVICE_REQUIRED"
 
 UNKNOWN = "unknown"
 
+# What an installation calls itself in its own samples and logs.
+OWN_SITE = "local"
+
 METRICS_WINDOW = timedelta(minutes=5)
 ALLOWED_LATENESS = timedelta(minutes=10)
 IDLE_ALERT_MINUTES = 180
@@ -33,6 +36,9 @@ IDLE_ALERT_MINUTES = 180
 # A tracker that says nothing for longer than this is treated as switched off.
 MAX_SILENCE = timedelta(minutes=20)
 
+# The feed counts as down when no tracker at all is heard for longer than this.
+STALE_AFTER = timedelta(seconds=60)
+
 
 @dataclass(frozen=True)
 class ServiceArea:

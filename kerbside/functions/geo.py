@@ -1,4 +1,4 @@
-"""Zones and distances of positions given in degrees."""
+"""Zones and distances of positions, given as the names of columns in degrees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,21 +8,21 @@ from kerbside.domain import COLOMBO, ServiceArea
 EARTH_RADIUS_KM = 6371.0
 
 
-def zone(latitude: Column, longitude: Column, area: ServiceArea = COLOMBO) -> Column:
+def zone(latitude: str, longitude: str, area: ServiceArea = COLOMBO) -> Column:
     """The area's quadrant that holds a position. The borders belong to the north and the east."""
     northeast, northwest, southeast, southwest = area.zones
-    east = longitude >= area.longitude
+    east = F.expr(f"{longitude} >= {area.longitude}D")
     northern = F.when(east, northeast).otherwise(northwest)
     southern = F.when(east, southeast).otherwise(southwest)
-    return F.when(latitude >= area.latitude, northern).otherwise(southern)
+    return F.when(F.expr(f"{latitude} >= {area.latitude}D"), northern).otherwise(southern)
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """Distance on a sphere by the haversine formula, which stays accurate for short legs."""
 
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+    def haversine(a: str, b: str) -> str:
+        return f"pow(sin(radians({b} - {a}) / 2), 2)"
 
-    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * haversine(lon_b - lon_a)
-    half_chord = F.sqrt(F.least(haversine(lat_b - lat_a) + across, F.lit(1.0)))
-    return 2 * EARTH_RADIUS_KM * F.asin(half_chord)
+    across = f"cos(radians({lat_a})) * cos(radians({lat_b})) * {haversine(lon_a, lon_b)}"
+    half_chord = f"sqrt(least({haversine(lat_a, lat_b)} + {across}, 1))"
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin({half_chord})")

@@ -2,42 +2,52 @@
 
 In floating point 0.1 + 0.2 exceeds 0.3, which would turn a day that broke even into a loss, and a
 sum depends on the order in which tasks finish. So each amount is taken in its shortest decimal
-form, the arithmetic is exact, and only the result becomes a double again. Amounts that are too
-large or too small for the decimal type are added in floating point instead of failing the job.
+form, the arithmetic is exact, and only the result becomes a double again.
+
+Nearly all amounts are whole cents, and those are counted as integers. Only finer ones go through
+Spark's much slower decimal type. Amounts that are too large or too small for it are added in
+floating point instead of failing the job.
 
 Amounts are given as column names.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = "DECIMAL(33, 18)"
-_SMALLEST, _LARGEST = "1e-9", "1e14"
 _MILLIONTHS = 1_000_000
 
 
-def _fits(amount: str) -> str:
-    return f"{amount} = 0 OR (abs({amount}) >= {_SMALLEST} AND abs({amount}) <= {_LARGEST})"
+def _cents(amount: str) -> str:
+    return f"rint({amount} * 100)"
+
+
+def _is_whole_cents(*amounts: str) -> str:
+    return " AND ".join(f"abs({a}) < 1e11 AND {_cents(a)} / 100 = {a}" for a in amounts)
+
+
+def _fits_decimal(amount: str) -> str:
+    return f"{amount} = 0 OR (abs({amount}) >= 1e-9 AND abs({amount}) <= 1e14)"
 
 
-def _exact(amount: str) -> str:
-    return f"if({_fits(amount)}, try_cast({amount} AS {_DECIMAL}), NULL)"
+def _decimal(amount: str) -> str:
+    return f"if({_fits_decimal(amount)}, try_cast({amount} AS {_DECIMAL}), NULL)"
 
 
-def total(amount: str, over: WindowSpec | None = None) -> Column:
-    """The exact sum of a group, or of a window frame. It is 0 without amounts."""
-    sums = [
-        F.expr(f"try_sum({_exact(amount)})"),
-        F.expr(f"sum(if({_fits(amount)}, 0, {amount}))"),
-        F.expr(f"sum({amount})"),
-    ]
-    exact, outsized, rough = sums if over is None else [part.over(over) for part in sums]
-    return F.coalesce(exact + outsized, rough, F.lit(0.0))
+def total(amount: str, over: str = "") -> Column:
+    """The exact sum of a group, or of the frame of an OVER clause. It is 0 without amounts."""
+    cents = f"try_sum(if({_is_whole_cents(amount)}, bigint({_cents(amount)}), 0)) {over}"
+    finer = f"try_sum(if({_is_whole_cents(amount)}, NULL, {_decimal(amount)})) {over}"
+    outsized = f"sum(if({_fits_decimal(amount)}, 0, {amount})) {over}"
+    exact = f"coalesce(double({finer} + {cents} * 0.01), {cents} / 100) + {outsized}"
+    rough = f"sum({amount}) {over}"
+    return F.expr(f"coalesce(if(abs({rough}) < 1e13, {exact}, NULL), {rough}, 0)")
 
 
 def _combined(left: str, sign: str, right: str) -> Column:
-    exact = f"double({_exact(left)} {sign} {_exact(right)})"
-    return F.expr(f"coalesce({exact}, {left} {sign} {right})")
+    in_cents = f"({_cents(left)} {sign} {_cents(right)}) / 100"
+    finer = f"coalesce(double({_decimal(left)} {sign} {_decimal(right)}), {left} {sign} {right})"
+    return F.expr(f"if({_is_whole_cents(left, right)}, {in_cents}, {finer})")
 
 
 def add(left: str, right: str) -> Column:
@@ -51,13 +61,14 @@ def subtract(left: str, right: str) -> Column:
 def percent(part: str, whole: str) -> Column:
     """100 * part / whole, or null if whole is 0.
 
-    Both sides become whole millionths first, so the one division is the only inexact step: a margin
-    of exactly 10 or 12.345 comes out as that number, and compares and rounds as it should.
+    Both sides become whole numbers first, so the one division is the only inexact step: a margin of
+    exactly 10 or 12.345 comes out as that number, and compares and rounds as it should.
     """
-    numerator = f"double({_exact(part)} * {100 * _MILLIONTHS})"
-    denominator = f"double({_exact(whole)} * {_MILLIONTHS})"
-    rough = f"try_divide({part}, {whole}) * 100"
-    return F.expr(f"coalesce(try_divide({numerator}, {denominator}), {rough})")
+    in_cents = f"try_divide(100 * {_cents(part)}, {_cents(whole)})"
+    numerator = f"double({_decimal(part)} * {100 * _MILLIONTHS})"
+    denominator = f"double({_decimal(whole)} * {_MILLIONTHS})"
+    finer = f"coalesce(try_divide({numerator}, {denominator}), try_divide({part}, {whole}) * 100)"
+    return F.expr(f"if({_is_whole_cents(part, whole)}, {in_cents}, {finer})")
 
 
 def to_cents(amount: str) -> Column:

@@ -1,12 +1,16 @@
-"""Reading, cutting and subtracting instants in UTC, whatever the session's time zone is."""
+"""Reading, cutting and subtracting instants in UTC, whatever the session's time zone is.
 
-from datetime import timedelta
+Texts and instants are given as column names, or as SQL expressions.
+"""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.domain import DAY_PARTS, NIGHT
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -27,50 +31,71 @@ def interval(length: timedelta) -> str:
     return f"{micros(length)} microseconds"
 
 
-def parse_instant(text: Column) -> Column:
-    """Read an ISO-8601 date and time, as UTC if it has no offset. Anything else gives null.
+def parse_instant(text: str) -> Column:
+    """Read a column of ISO-8601 dates and times, as UTC without an offset. Anything else is null.
+
+    A bare cast would also accept a lone date, a lone time, one-digit fields or a zone name, so the
+    shape has to be checked.
+    """
+    return F.expr(f"coalesce({_utc_instant(text)}, {_any_instant(f'trim({text})')})")
+
+
+def _any_instant(text: str) -> str:
+    well_formed = rf"{text} RLIKE r'\A{_DATE}[T ]{_CLOCK}{_OFFSET}?\z'"
+    with_offset = f"if(substr({text}, 20) RLIKE '[Z+-]', {text}, {text} || 'Z')"
+    return f"if({well_formed}, try_cast({with_offset} AS timestamp), NULL)"
+
 
-    A bare cast would also accept a lone date, a lone time or a zone name, so the shape is checked
-    first. In a UTC session the usual "+00:00" is dropped, which saves a zone lookup per row.
+def _utc_instant(text: str) -> str:
+    """The usual spellings without a regular expression, which would double the cost of a scan.
+
+    With a four-digit year, the seconds only end at character 19 if every field has two digits. The
+    offset is swapped for zeros of the fraction, so that the cast refuses anything else after them.
     """
-    text = F.trim(text)
-    unambiguous = (
-        F.when(F.current_timezone().isin("UTC", "Etc/UTC"), F.replace(text, F.lit("+00:00")))
-        .when(text.rlike(rf"{_OFFSET}\z"), text)
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
-    well_formed = text.rlike(rf"\A{_DATE}[T ]{_CLOCK}{_OFFSET}?\z")
-    return F.when(well_formed, unambiguous.try_cast("timestamp"))
+    suffix = f"CASE WHEN endswith({text}, '+00:00') THEN 6 WHEN endswith({text}, 'Z') THEN 1 END"
+    length = f"octet_length({text}) - {suffix}"
+    has_fraction = f"{length} > 20 AND instr({text}, '.') = 20"
+    zeros = f"CASE WHEN {length} = 19 THEN '.0' WHEN {has_fraction} THEN '0000000' END"
+    zone = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
+    instant = f"try_cast(left({text}, {length}) || {zeros} || {zone} AS timestamp)"
+    return f"if({text} >= '1' AND instr({text}, '-') = 5, {instant}, NULL)"
+
 
+def parse_date(text: str) -> Column:
+    """Read a column of real yyyy-MM-dd dates, ignoring outer spaces. Anything else is null."""
+    return F.expr(rf"if({text} RLIKE r'\A *{_DATE} *\z', try_cast({text} AS date), NULL)")
 
-def parse_date(text: Column) -> Column:
-    """Read a real yyyy-MM-dd date, ignoring outer spaces. Anything else gives null."""
-    text = F.trim(text)
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
+def literal(moment: datetime) -> str:
+    """An instant as a SQL expression. It has to have a time zone."""
+    return f"timestamp_micros({micros(moment - EPOCH)})"
 
-def period_number(instant: Column | str, length: timedelta) -> Column:
+
+def _start(instant: str, length: timedelta) -> str:
+    return f"(unix_micros({instant}) - pmod(unix_micros({instant}), {micros(length)}))"
+
+
+def period_number(instant: str, length: timedelta) -> Column:
     """Which period of that length, counted from the epoch, the instant lies in."""
-    since_epoch, size = F.unix_micros(instant), F.lit(micros(length))
-    return F.call_function("div", since_epoch - F.pmod(since_epoch, size), size)
+    return F.expr(f"{_start(instant, length)} div {micros(length)}")
 
 
-def period_start(instant: Column | str, length: timedelta) -> Column:
+def period_start(instant: str, length: timedelta) -> Column:
     """The beginning of the epoch-aligned period of that length that holds the instant."""
-    since_epoch = F.unix_micros(instant)
-    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(length))))
+    return F.expr(f"timestamp_micros({_start(instant, length)})")
 
 
-def shifted(instant: Column | str, by: timedelta) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
+def period_end(instant: str, length: timedelta) -> Column:
+    """The beginning of the next period."""
+    return F.expr(f"timestamp_micros({_start(instant, length)} + {micros(length)})")
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return F.pmod(period_number(instant, HOUR), F.lit(24))
+def utc_date(instant: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({_start(instant, DAY)} div {micros(DAY)}))")
 
 
 def midnight(day: Column | str) -> Column:
@@ -78,14 +103,14 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY))
 
 
-def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
+def elapsed(start: str, end: str, unit: timedelta) -> Column:
     """The time from `start` to `end` in that unit, with fraction."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / float(micros(unit))
+    return F.expr(f"(unix_micros({end}) - unix_micros({start})) / {micros(unit)}")
 
 
-def within(start: Column | str, end: Column | str, limit: timedelta) -> Column:
+def within(start: str, end: str, limit: timedelta) -> Column:
     """Whether `end` comes at most `limit` after `start`."""
-    return F.unix_micros(end) - F.unix_micros(start) <= micros(limit)
+    return F.expr(f"unix_micros({end}) - unix_micros({start}) <= {micros(limit)}")
 
 
 def time_of_day(instant: str) -> Column:

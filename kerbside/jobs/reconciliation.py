@@ -52,7 +52,7 @@ def as_first_closed(
 
     return profitability.reconcile(
         events.where(in_time(times.utc_date("event_timestamp"))),
-        expenses.current(raw_claims.where(in_time(times.parse_date(F.col("expense_date"))))),
+        expenses.current(raw_claims.where(in_time(times.parse_date("expense_date")))),
     )
 
 
@@ -61,7 +61,8 @@ def restate(days: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.profitability
     table.recover()
     with cached(days):
-        changes = materialized(profitability.changes(table.read(), days))
+        stored = table.read(table.tally(stamped(days)).partitions)
+        changes = materialized(profitability.changes(stored, days))
         store(days, warehouse)
     return changes
 

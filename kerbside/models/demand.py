@@ -32,7 +32,7 @@ def forecast(
     """
     if learn_from >= forecast_from or hours < 1:
         raise ValueError("there must be at least one hour to learn from and one to forecast")
-    first = times.period_number(F.lit(learn_from), times.HOUR)
+    first = times.period_number(times.literal(learn_from), times.HOUR)
     learnt_hours = (forecast_from - learn_from) // times.HOUR
     grid = demand.sparkSession.range(learnt_hours + hours).select(
         (first + F.col("id")).alias("hour"),

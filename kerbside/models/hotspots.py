@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import COLOMBO, ServiceArea
 from kerbside.operators import trips
-from kerbside.operators.rows import literal_rows
+from kerbside.operators.rows import literal_rows, with_computed
 from kerbside.session import cached, materialized
 
 # The operating area reaches this many degrees from the city centre. Pickups beyond it are bad fixes.
@@ -36,9 +36,10 @@ def starting_grid(area: ServiceArea = COLOMBO) -> list[Position]:
     return [(area.latitude + north, area.longitude + east) for north in steps for east in steps]
 
 
-def _nearest(centres: list[Position]) -> Column:
-    squares = (f"pow(latitude - {lat!r}D, 2) + pow(longitude - {lon!r}D, 2)" for lat, lon in centres)
-    distances = F.expr(f"array({', '.join(squares)})")
+def _nearest(centres: int) -> Column:
+    """The number of the nearest of the positions in the column `centres`."""
+    square = "pow(latitude - centres[{0}][0], 2) + pow(longitude - centres[{0}][1], 2)"
+    distances = F.expr(f"array({', '.join(map(square.format, range(centres)))})")
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
@@ -50,13 +51,15 @@ def cluster(
     An iteration is one pass over the cached points, and only one row per centre leaves a task.
     Ties go to the lower number, and a centre without points stays where it is.
     """
-    sizes = [0] * len(centres)
+    sizes, nearest = [0] * len(centres), _nearest(len(centres))
+    summary = F.avg("latitude"), F.avg("longitude"), F.count("*")
     with cached(materialized(points)) as kept:
         for _ in range(max_iterations):
             moved, sizes = list(centres), [0] * len(centres)
-            means = kept.groupBy(_nearest(centres).alias("hotspot")).agg(
-                F.avg("latitude"), F.avg("longitude"), F.count("*")
-            )
+            # As a column rather than constants, so that all iterations share their compiled code.
+            positions = ", ".join(f"array({lat}D, {lon}D)" for lat, lon in centres)
+            placed = with_computed(kept, "centres", F.expr(f"array({positions})"))
+            means = placed.groupBy(nearest).agg(*summary)
             for hotspot, latitude, longitude, size in means.collect():
                 moved[hotspot], sizes[hotspot] = (latitude, longitude), size
             if moved == centres:

@@ -1,16 +1,20 @@
-"""What a running installation does: ingest its topics, close its days, and look into its logs."""
+"""What a running installation does: ingest its topics, close its days, and watch over itself."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside import schemas
-from kerbside.jobs import claims, closing, reconciliation
+from kerbside import schemas, serving
+from kerbside.domain import OWN_SITE
+from kerbside.jobs import claims, closing, reconciliation, snapshot
 from kerbside.operators import logs
 from kerbside.sinks.database import Database
 from kerbside.sources import text
+from kerbside.sources.rules import read_rules, standard_rules
 from kerbside.sources.topics import topic_at
 from kerbside.streaming import ingest, runner
+from kerbside.streaming.service import ESSENTIAL, choose_streams
 from kerbside.warehouse import Warehouse
 
 
@@ -19,23 +23,24 @@ def service(
     telemetry_topic: str,
     expense_topic: str,
     every: timedelta | None = None,
+    streams: Sequence[str] = ESSENTIAL,
     database_url: str | None = None,
 ) -> None:
-    """Stream both topics into the event, metrics and expense tables.
+    """Stream both topics into the event, metrics and expense tables, or run other `streams`.
 
     A topic is a folder or kafka://host:port/name. The streams resume where they stopped. They start
-    a batch `every` so often, or without that drain what is waiting and stop. With `database_url` a
-    fourth stream copies the events to that JDBC database.
+    a batch `every` so often, or without that drain what is waiting and stop. With `database_url`
+    one more stream copies the events to that JDBC database.
     """
     telemetry = topic_at(telemetry_topic).stream(warehouse.spark)
     expenses = topic_at(expense_topic).stream(warehouse.spark)
-    streams = ingest.service_streams(telemetry, expenses, warehouse)
+    chosen = choose_streams(telemetry, expenses, warehouse, streams)
     if database_url:
-        streams.append(ingest.database_stream(telemetry, Database(database_url)))
-    runner.run(streams, warehouse.checkpoints)
+        chosen.append(ingest.database_stream(telemetry, Database(database_url)))
+    runner.run(chosen, warehouse.checkpoints, every)
 
 
-def load_claims(warehouse: Warehouse, files: list[str]) -> None:
+def load_claims(warehouse: Warehouse, files: Sequence[str]) -> None:
     """Load the depots' CSV files into the expense table, dropping the lines that are invalid."""
     claims.load_lines(text.numbered_lines(warehouse.spark, files), warehouse)
 
@@ -53,16 +58,35 @@ def close(warehouse: Warehouse, roster: str, report_date: date | None = None) ->
     return closing.report_complete_days(warehouse.events.read, vehicles, warehouse, days)
 
 
+def monitor(
+    warehouse: Warehouse,
+    rules: str | None = None,
+    max_gap: timedelta = timedelta(minutes=2),
+    site: str = OWN_SITE,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Refresh the gauges, check the alert rules against them, and return the active alerts.
+
+    Run it on a schedule. Hold times carry on from the previous run, unless that was more than
+    `max_gap` ago. `rules` is a Parquet table to use in place of the standard rules.
+    """
+    spark, now = warehouse.spark, now or datetime.now(UTC)
+    checked = read_rules(spark, rules) if rules else standard_rules(spark)
+    serving.gauges(warehouse, now)
+    snapshot.evaluate_alerts(checked, warehouse, site, now, max_gap)
+    return serving.active_alerts(warehouse)
+
+
 def timeline(
     spark: SparkSession,
-    files: list[str],
+    files: Sequence[str],
     since: timedelta = logs.DEFAULT_SINCE,
     level: str = logs.LEVELS[0],
     service: str | None = None,
     stage: str | None = None,
     event: str | None = None,
     tail: int = logs.DEFAULT_TAIL,
-    site: str = "local",
+    site: str = OWN_SITE,
 ) -> DataFrame:
     """Merge log files into one timeline of the latest records."""
     lines = text.log_lines(spark, files, site)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
-from kerbside.operators.rows import aggregate_by_id, union_all
+from kerbside.operators.rows import union_all
 from kerbside.operators.sequences import with_run_start
 
 ALERT_KEY = ["site", "rule_name", "label_set"]
@@ -30,43 +30,46 @@ COMPARATORS = {
     "!=": operator.ne,
 }
 
-# What each kind of rule makes of the sums of its metric and of its other metric.
+# A plain rule follows one metric. The other kinds combine the sums of two.
 PLAIN = "plain"
-RULE_KINDS = {
-    PLAIN: lambda first, second: first,
+COMBINATIONS = {
     "percent": lambda first, second: F.try_divide(100 * first, second),
-    "difference": lambda first, second: first - second,
+    "difference": operator.sub,
 }
 
 
 def _chosen_by(selector: str, choices: dict, *arguments: Column) -> Column:
     """Apply the function that a column names. An unknown name gives null."""
-    cases = [F.when(F.col(selector) == name, f(*arguments)) for name, f in choices.items()]
+    cases = [F.when(F.expr(f"{selector} = '{name}'"), f(*arguments)) for name, f in choices.items()]
     return F.coalesce(*cases)
 
 
-def _operand_sums(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per alert and scrape, the `first` and `second` sum: of the rule's metric and of its other."""
-    operands = rules.select(
+def _seen_by(rules: DataFrame, samples: DataFrame) -> DataFrame:
+    wanted = "NOT isnan(sample_value) AND label_set = coalesce(label_filter, label_set)"
+    return samples.join(rules, "metric").where(wanted)
+
+
+def _plain_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    seen = _seen_by(rules.where(F.col("rule_kind") == PLAIN), samples)
+    return seen.selectExpr(*ALERT_KEY, "sampled_at", "sample_value AS observed").distinct()
+
+
+def _combined_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    operands = rules.where(F.col("rule_kind").isin(*COMBINATIONS)).selectExpr(
         "rule_name",
         "rule_kind",
         "label_filter",
-        F.posexplode(F.array("metric", "other_metric")).alias("operand", "metric"),
+        "posexplode(array(metric, other_metric)) AS (operand, metric)",
     )
-    wanted = F.isnull("label_filter") | (F.col("label_filter") == F.col("label_set"))
-    followed = F.when(F.col("rule_kind") == PLAIN, F.col("label_set")).otherwise("")
-    value = F.col("sample_value")
+    sums = [F.expr(f"sum(if(operand = {operand}, sample_value, NULL))") for operand in (0, 1)]
     return (
-        samples.where(~F.isnan(value))
-        .join(operands, "metric")
-        .where(wanted)
-        .select(*ALERT_KEY, followed.alias("followed"), "operand", "sampled_at", value)
+        _seen_by(operands, samples)
+        .selectExpr(*ALERT_KEY, "rule_kind", "operand", "sampled_at", "sample_value")
         .distinct()
-        .groupBy("site", "rule_name", F.col("followed").alias("label_set"), "sampled_at")
-        .agg(
-            F.sum(F.when(F.col("operand") == 0, value)).alias("first"),
-            F.sum(F.when(F.col("operand") == 1, value)).alias("second"),
-        )
+        .groupBy("site", "rule_name", "rule_kind", "sampled_at")
+        .agg(_chosen_by("rule_kind", COMBINATIONS, *sums).alias("observed"))
+        .where("observed IS NOT NULL AND NOT isnan(observed)")
+        .selectExpr("site", "rule_name", "'' AS label_set", "sampled_at", "observed")
     )
 
 
@@ -76,111 +79,133 @@ def conditions(samples: DataFrame, rules: DataFrame) -> DataFrame:
     A plain rule follows each label set on its own; the other kinds sum over all label sets.
     Repeated samples count once and NaN counts as absent.
     """
-    observed = _chosen_by("rule_kind", RULE_KINDS, F.col("first"), F.col("second"))
     breached = _chosen_by("comparator", COMPARATORS, F.col("observed"), F.col("threshold"))
     return (
-        _operand_sums(samples, rules)
+        union_all([_plain_values(samples, rules), _combined_values(samples, rules)])
         .join(rules, "rule_name")
-        .withColumn("observed", observed)
-        .where(F.isnotnull("observed") & ~F.isnan("observed"))
         .select(*ALERT_KEY, "sampled_at", "observed", breached.eqNullSafe(True).alias("breached"))
     )
 
 
-def _continues(previous: Column, current: Column) -> Column:
-    in_time = times.within(previous["sampled_at"], current["sampled_at"], MAX_SCRAPE_GAP)
-    return previous["breached"] & in_time
+def breaches(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """The breached `conditions`, each with its rule's threshold and severity."""
+    about = rules.select("rule_name", "comparator", "threshold", "severity")
+    return conditions(samples, rules).where("breached").drop("breached").join(about, "rule_name")
 
 
-def _with_states(checks: DataFrame, rules: DataFrame, slice_length: timedelta) -> DataFrame:
+def _checks(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    return conditions(samples, rules).selectExpr("*", "sampled_at AS since")
+
+
+def _with_states(
+    checks: DataFrame, rules: DataFrame, max_gap: timedelta, slice_length: timedelta
+) -> DataFrame:
     """Add `active_since`, `alert_state` and `run_start`, counting a new run from column `since`.
 
     The good sample that resolves a run still has that run's `run_start`.
     """
     slice_of = times.period_number("sampled_at", slice_length)
+    breached, taken = F.col("breached"), F.col("sampled_at")
+    reach = F.when(breached, times.shifted(taken, max_gap)).otherwise(taken)
+    runs = with_run_start(
+        checks.withColumn("reach", reach), ALERT_KEY, "sampled_at", slice_of, "reach", "since"
+    )
     held = times.elapsed("run_start", "sampled_at", times.SECOND) >= F.col("hold_seconds")
-    state = F.when(~F.col("breached"), INACTIVE).when(held, FIRING).otherwise(PENDING)
-    return (
-        with_run_start(checks, ALERT_KEY, "sampled_at", slice_of, _continues, start="since")
-        .join(rules.select("rule_name", "hold_seconds", "severity"), "rule_name")
-        .withColumn("active_since", F.when(F.col("breached"), F.col("run_start")))
-        .withColumn("alert_state", state)
+    return runs.join(rules.select("rule_name", "hold_seconds", "severity"), "rule_name").withColumns(
+        {
+            "active_since": F.when(breached, F.col("run_start")),
+            "alert_state": F.when(~breached, INACTIVE).when(held, FIRING).otherwise(PENDING),
+        }
     )
 
 
-def _checks(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    return conditions(samples, rules).withColumn("since", F.col("sampled_at"))
-
-
-def evaluate(samples: DataFrame, rules: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
+def evaluate(
+    samples: DataFrame,
+    rules: DataFrame,
+    max_gap: timedelta = MAX_SCRAPE_GAP,
+    slice_length: timedelta = SLICE,
+) -> DataFrame:
     """The state of every alert at every scrape: inactive, pending or firing."""
-    return _with_states(_checks(samples, rules), rules, slice_length).select(
+    return _with_states(_checks(samples, rules), rules, max_gap, slice_length).select(
         *ALERT_KEY, "sampled_at", "observed", "severity", "active_since", "alert_state"
     )
 
 
-def episodes(samples: DataFrame, rules: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
+def episodes(
+    samples: DataFrame,
+    rules: DataFrame,
+    max_gap: timedelta = MAX_SCRAPE_GAP,
+    slice_length: timedelta = SLICE,
+) -> DataFrame:
     """One row per run that fired. `resolved_at` is null unless a good sample followed in time."""
-    firing_at = F.when(F.col("alert_state") == FIRING, F.col("sampled_at"))
-    resolves = ~F.col("breached") & (F.col("run_start") < F.col("sampled_at"))
+    firing, resolves = f"alert_state = '{FIRING}'", "NOT breached AND run_start < sampled_at"
+    began, ended = (f"{pick}(if({firing}, sampled_at, NULL))" for pick in ("min", "max"))
     return (
-        _with_states(_checks(samples, rules), rules, slice_length)
-        .where(firing_at.isNotNull() | resolves)
+        _with_states(_checks(samples, rules), rules, max_gap, slice_length)
+        .where(f"({firing}) OR ({resolves})")
         .groupBy(*ALERT_KEY, F.col("run_start").alias("active_since"), "severity")
         .agg(
-            F.min(firing_at).alias("fired_at"),
-            F.max(firing_at).alias("last_firing_at"),
-            times.elapsed(F.min(firing_at), F.max(firing_at), times.SECOND).alias("firing_seconds"),
-            F.max(F.when(resolves, F.col("sampled_at"))).alias("resolved_at"),
+            F.expr(began).alias("fired_at"),
+            F.expr(ended).alias("last_firing_at"),
+            times.elapsed(began, ended, times.SECOND).alias("firing_seconds"),
+            F.expr(f"max(if({resolves}, sampled_at, NULL))").alias("resolved_at"),
         )
         .where(F.isnotnull("fired_at"))
     )
 
 
 def advance(
-    states: DataFrame, samples: DataFrame, rules: DataFrame, slice_length: timedelta = SLICE
+    states: DataFrame,
+    samples: DataFrame,
+    rules: DataFrame,
+    max_gap: timedelta = MAX_SCRAPE_GAP,
+    slice_length: timedelta = SLICE,
 ) -> DataFrame:
-    """The new state of every alert that has samples later than its row in `states`.
+    """The state of every alert after more samples. Alerts of rules that are gone drop out.
 
     A stored state enters the evaluation as one more check that remembers when its run began, so
     hold times carry on. Samples that a state already covers are ignored: a replay changes nothing.
     """
-    covered = states.select(*ALERT_KEY, "last_sampled_at")
     unseen = (
         _checks(samples, rules)
-        .join(covered, ALERT_KEY, "left")
-        .where(F.isnull("last_sampled_at") | (F.col("sampled_at") > F.col("last_sampled_at")))
+        .join(states.select(*ALERT_KEY, "last_sampled_at"), ALERT_KEY, "left")
+        .where("last_sampled_at IS NULL OR sampled_at > last_sampled_at")
         .drop("last_sampled_at")
     )
-    # A run that is firing already is counted again below, so it is taken off here.
-    ended_runs = F.col("times_fired") - (F.col("alert_state") == FIRING).cast("bigint")
-    remembered = states.select(
+    firing = f"alert_state = '{FIRING}'"
+    remembered = states.selectExpr(
         *ALERT_KEY,
-        F.col("last_sampled_at").alias("sampled_at"),
+        "last_sampled_at AS sampled_at",
         "observed",
-        F.isnotnull("active_since").alias("breached"),
-        F.coalesce("active_since", "last_sampled_at").alias("since"),
-        ended_runs.alias("fired_before"),
-        (F.col("alert_state") == FIRING).alias("was_firing"),
-    )
-    fired = (F.col("alert_state") == FIRING) | F.col("was_firing")
-    runs = aggregate_by_id(
-        _with_states(union_all([remembered, unseen]), rules, slice_length).withColumn(
-            "fired_run", F.when(fired, F.col("active_since"))
-        ),
-        [*ALERT_KEY, "fired_run"],
-        F.max(F.struct("sampled_at", "observed", "active_since", "alert_state")).alias("latest"),
-        F.max("fired_before").alias("fired_before"),
-        F.bool_or(F.isnull("fired_before")).alias("has_news"),
+        "active_since IS NOT NULL AS breached",
+        "coalesce(active_since, last_sampled_at) AS since",
+        f"{firing} AS was_firing",
+        # A run that is firing already is counted again below, so it is taken off here.
+        f"times_fired - bigint({firing}) AS fired_before",
     )
+    checks = _with_states(union_all([remembered, unseen]), rules, max_gap, slice_length)
     return (
-        runs.groupBy(*ALERT_KEY)
+        checks.groupBy(*ALERT_KEY)
         .agg(
-            F.max("latest").alias("latest"),
-            (F.zeroifnull(F.max("fired_before")) + F.count("fired_run")).alias("times_fired"),
-            F.bool_or("has_news").alias("has_news"),
+            F.max("sampled_at").alias("last_sampled_at"),
+            *[F.max_by(name, "sampled_at").alias(name) for name in ("observed", "active_since")],
+            F.expr(f"max_by({firing}, sampled_at) AS is_firing"),
+            F.expr(f"count(DISTINCT if({firing} OR was_firing, active_since, NULL)) AS fired"),
+            F.max("fired_before").alias("fired_before"),
+        )
+        .selectExpr(
+            *ALERT_KEY,
+            "last_sampled_at",
+            "observed",
+            "active_since",
+            f"if(is_firing, '{FIRING}', nvl2(active_since, '{PENDING}', '{INACTIVE}')) AS alert_state",
+            "zeroifnull(fired_before) + fired AS times_fired",
         )
-        .where("has_news")
-        .select(*ALERT_KEY, "latest.*", "times_fired")
-        .withColumnRenamed("sampled_at", "last_sampled_at")
     )
+
+
+def active(states: DataFrame) -> DataFrame:
+    """The alerts that were pending or firing at their site's latest scrape."""
+    scrapes = states.groupBy("site").agg(F.max("last_sampled_at").alias("last_sampled_at"))
+    alerting = states.where(F.col("alert_state") != INACTIVE)
+    return alerting.join(scrapes, ["site", "last_sampled_at"], "left_semi").select(*states.columns)

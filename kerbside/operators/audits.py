@@ -1,11 +1,11 @@
-"""Checks on the telemetry feed itself: lateness, duplicates, lost offsets and broken trips."""
+"""Checks on the telemetry feed itself: lateness, duplicates, lost data and broken trips."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP
+from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP, STALE_AFTER
 from kerbside.functions import times
 from kerbside.functions.numbers import percentiles
 from kerbside.operators.rows import union_all
@@ -19,7 +19,7 @@ OFFSETS_PER_SLICE = 100_000
 
 def window_end() -> Column:
     """The end of the metrics window that holds an event."""
-    return times.shifted(times.period_start("event_timestamp", METRICS_WINDOW), METRICS_WINDOW)
+    return times.period_end("event_timestamp", METRICS_WINDOW)
 
 
 def late_events(
@@ -123,22 +123,36 @@ def offset_gaps(topics: dict[str, DataFrame], slice_size: int = OFFSETS_PER_SLIC
     )
 
 
-def _faults(previous: Column, current: Column) -> dict[str, Column]:
-    went_back = (previous["status"] == ON_TRIP) & (current["status"] == ENROUTE)
-    return {
-        "fare_drops": (current["fare"] < previous["fare"]).cast("bigint"),
-        "status_reversals": went_back.cast("bigint"),
-    }
+def feed_outages(events: DataFrame, longer_than: timedelta = STALE_AFTER) -> DataFrame:
+    """The periods in which no valid event arrived from any vehicle, which distort that day's profit.
+
+    No such period fits inside a slice as long as the limit, so only the ends of each slice are put
+    in order: one row per minute by default, however large the fleet.
+    """
+    slices = events.groupBy(times.period_number("received_at", longer_than).alias("slice")).agg(
+        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_at")
+    )
+    return (
+        slices.withColumn("silent_since", F.lag("last_at").over(Window.orderBy("slice")))
+        .where(~times.within("silent_since", "resumed_at", longer_than))
+        .select("silent_since", "resumed_at")
+        .withColumn("silent_seconds", times.elapsed("silent_since", "resumed_at", times.SECOND))
+    )
 
 
 def broken_trips(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
     """The trips whose meter fell, whose status went backwards, or that used several vehicles."""
     on_trips = trip_events(events)
-    readings = on_trips.select("trip_id", *EVENT_ORDER, "status", "fare").distinct()
+    stages = [(F.col("status") == status).alias(status) for status in (ENROUTE, ON_TRIP)]
+    readings = on_trips.select("trip_id", *EVENT_ORDER, *stages, "fare").distinct()
     slice_of = times.period_number("event_timestamp", slice_length)
+    faults = {
+        "fare_drops": F.expr("bigint(current.fare < previous.fare)"),
+        "status_reversals": F.expr(f"bigint(previous.{ON_TRIP} AND current.{ENROUTE})"),
+    }
     highest = F.max("current.fare").alias("max_fare")
     meters = (
-        sum_steps(readings, ["trip_id"], EVENT_ORDER, slice_of, _faults, [highest])
+        sum_steps(readings, ["trip_id"], EVENT_ORDER, slice_of, faults, [highest])
         .groupBy("trip_id")
         .agg(
             F.sum("fare_drops").alias("fare_drops"),

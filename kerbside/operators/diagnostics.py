@@ -49,7 +49,7 @@ def stream_progress(lines: DataFrame) -> DataFrame:
         *logs.RECORD_ORDER,
         F.col("input_rows").alias("rows"),
         F.when((duration > 0) & is_finite("batch_duration_ms"), duration).alias("ms"),
-        times.parse_instant(F.col("watermark")).alias("watermark"),
+        times.parse_instant("watermark").alias("watermark"),
     )
     timed_rows = F.sum(F.when(F.isnotnull("ms"), F.col("rows").cast("double")))
     return (

@@ -12,7 +12,7 @@ from kerbside import schemas
 from kerbside.domain import SERVICE_REQUIRED
 from kerbside.functions import json_text, money, times
 from kerbside.functions.numbers import is_quantity, parse_number
-from kerbside.operators.rows import aggregate_by_id, last_per_key, with_parsed
+from kerbside.operators.rows import aggregate_by_id, last_per_key, with_computed
 from kerbside.operators.telemetry import ARRIVAL_ORDER
 
 CLAIM_KEY = ("vehicle_id", "expense_date")
@@ -43,7 +43,7 @@ def needs_service() -> Column:
 def decode(messages: DataFrame) -> DataFrame:
     """One raw claim per topic message. A broken message gives null in all eight fields."""
     body = json_text.parse_object(F.col("msg_value"), schemas.EXPENSE_MESSAGE)
-    return with_parsed(messages, "body", body).select("message_id", "received_at", "body.*")
+    return with_computed(messages, "body", body).select("message_id", "received_at", "body.*")
 
 
 def encode(claims: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     all_text = ", ".join(f"{name} string" for name in CLAIM_COLUMNS)
     candidates = lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(_CSV_CLAIM))
     return (
-        with_parsed(candidates, "fields", F.from_csv("line_text", all_text, {"escape": '"'}))
+        with_computed(candidates, "fields", F.from_csv("line_text", all_text, {"escape": '"'}))
         .select("fields.*", "file_name", "line_no")
         .withColumns({name: parse_number(F.col(name)) for name in AMOUNTS})
     )
@@ -71,9 +71,9 @@ def validate(raw: DataFrame) -> DataFrame:
     rules = {name: F.isnotnull(name) for name in ("expense_id", "vehicle_id", "expense_date")}
     rules |= {name: is_quantity(name) for name in AMOUNTS}
     faults = [F.when(rule, None).otherwise(name) for name, rule in rules.items()]
-    return with_parsed(raw, "expense_date", times.parse_date(F.col("expense_date"))).withColumns(
+    return with_computed(raw, "expense_date", times.parse_date("expense_date")).withColumns(
         {
-            "generated_at": times.parse_instant(F.col("generated_at")),
+            "generated_at": times.parse_instant("generated_at"),
             "reject_reason": F.coalesce(*faults),
         }
     )

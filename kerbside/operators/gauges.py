@@ -91,23 +91,24 @@ def freshness(stored_at: DataFrame, reconciled_at: DataFrame, now: datetime) ->
     Each frame has a single column of instants; those after `now` are ignored. Without any, an age
     is infinite, so that the stale-data alerts fire on a system that has never had data.
     """
-    moment, at, is_event = F.lit(now), F.col("at"), F.col("is_event")
-    moments = union_all(
-        instants.toDF("at").where(at <= moment).withColumn("is_event", F.lit(flag))
-        for instants, flag in ((stored_at, True), (reconciled_at, False))
-    )
+    moment = times.literal(now)
+    instants = union_all([stored_at.toDF("stored_at"), reconciled_at.toDF("reconciled_at")])
 
-    def age(among: Column) -> Column:
-        return F.coalesce(times.elapsed(F.max(F.when(among, at)), moment, times.SECOND), F.lit(inf))
+    def age(column: str) -> Column:
+        return F.coalesce(times.elapsed(f"max({column})", moment, times.SECOND), F.lit(inf))
 
-    recent = at > times.shifted(moment, -RECENT)
-    return moments.agg(
-        age(is_event).alias("telemetry_last_event_age_seconds"),
-        F.count_if(is_event & recent).alias("telemetry_events_last_minute"),
-        age(~is_event).alias("profitability_last_run_age_seconds"),
+    return instants.where(f"coalesce(stored_at, reconciled_at) <= {moment}").agg(
+        age("stored_at").alias("telemetry_last_event_age_seconds"),
+        F.count_if(F.col("stored_at") > F.lit(now - RECENT)).alias("telemetry_events_last_minute"),
+        age("reconciled_at").alias("profitability_last_run_age_seconds"),
     )
 
 
 def from_columns(row: DataFrame) -> DataFrame:
     """One unlabelled sample per column of a one-row frame, such as `freshness`."""
     return _per_row(row, *[_sample(name, F.col(name)) for name in row.columns])
+
+
+def as_samples(gauges: DataFrame, site: str, now: datetime) -> DataFrame:
+    """The gauges as one scrape of a site, which is what alert rules are evaluated on."""
+    return gauges.withColumns({"site": F.lit(site), "sampled_at": F.lit(now)})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import UNKNOWN
 from kerbside.functions import json_text, times
-from kerbside.operators.rows import with_parsed
+from kerbside.operators.rows import with_computed
 
 LABELS = ("level", "service", "stage", "event")
 RECORD_ORDER = ("ts", "line_id")
@@ -43,14 +43,14 @@ def records(lines: DataFrame, **fields: str) -> DataFrame:
     declared = dict.fromkeys(("ts", *LABELS), "string") | fields
     schema = ", ".join(f"`{name}` {kind}" for name, kind in declared.items())
     record = F.col("record")
-    parsed = with_parsed(lines, "record", json_text.parse_object(_stripped_line(), schema))
+    parsed = with_computed(lines, "record", json_text.parse_object(_stripped_line(), schema))
 
     def field(name: str) -> Column:
         value = json_text.string_value(record[name]) if declared[name] == TEXT else record[name]
         return value.alias(name)
 
     return (
-        with_parsed(parsed, "ts", times.parse_instant(record["ts"]))
+        with_computed(parsed, "ts", times.parse_instant("record.ts"))
         .where(F.isnotnull("ts") & record["event"].isNotNull())
         .select(*lines.columns, "ts", *[field(name) for name in (*LABELS, *fields)])
     )

@@ -15,7 +15,7 @@ from kerbside.domain import (
 )
 from kerbside.functions import money
 from kerbside.operators import expenses, trips
-from kerbside.operators.rows import last_per_key
+from kerbside.operators.rows import last_per_key, with_computed
 
 VEHICLE_DAY = ["vehicle_id", "report_date"]
 PROFITABILITY_COLUMNS = tuple(schemas.names(schemas.PROFITABILITY))
@@ -37,15 +37,17 @@ def reconcile(events: DataFrame, claims: DataFrame) -> DataFrame:
         .when(F.col("profit_margin") < AT_RISK_MARGIN, AT_RISK)
         .otherwise(PROFITABLE)
     )
-    return (
+    days = (
         _by_report_date(claims)
         .withColumns({"operating_cost": expenses.operating_cost(), "service_flag": flag})
         .join(trips.daily_revenue(events), VEHICLE_DAY, "left")
         .withColumn("earnings", F.zeroifnull("earnings"))
-        .withColumn("profit", money.subtract("earnings", "operating_cost"))
+    )
+    return (
+        with_computed(days, "profit", money.subtract("earnings", "operating_cost"))
         .withColumn("profit_margin", money.percent("profit", "earnings"))
         .withColumn("profitability_status", status)
-        .select(*PROFITABILITY_COLUMNS)
+        .selectExpr(*PROFITABILITY_COLUMNS)
     )
 
 
@@ -76,19 +78,14 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def unreconciled(events: DataFrame, claims: DataFrame, roster: DataFrame) -> DataFrame:
     """Vehicle-days with trips but no claim, and days with a claimed distance but no telemetry."""
-    observed = (
-        events.groupBy("vehicle_id", trips.report_date(), "trip_id")
-        .agg(F.max(F.when(F.col("trip_id") != "", F.col("fare"))).alias("fare"))
-        .groupBy(*VEHICLE_DAY)
-        .agg(F.count("fare").alias("trips"), money.total("fare").alias("earnings"))
-    )
     claimed = _by_report_date(claims).select(
         *VEHICLE_DAY, "distance_covered", expenses.operating_cost().alias("operating_cost")
     )
     no_expense = F.isnull("operating_cost") & (F.col("trips") > 0)
     no_telemetry = F.isnull("trips") & (F.col("distance_covered") > 0)
     return (
-        observed.join(claimed, VEHICLE_DAY, "full")
+        trips.daily_activity(events)
+        .join(claimed, VEHICLE_DAY, "full")
         .where(no_expense | no_telemetry)
         .join(roster.select("vehicle_id", F.lit(True).alias("listed")), "vehicle_id", "left")
         .select(

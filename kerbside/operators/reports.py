@@ -161,17 +161,14 @@ def losing_streaks(days: DataFrame, min_days: int = 2) -> DataFrame:
 
 def weekly_trend(days: DataFrame) -> DataFrame:
     """Each vehicle-day's rolling week beside the week before, marking turns from gain to loss."""
-    by_day = Window.partitionBy("vehicle_id").orderBy("day_number")
-    week, prior_week = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-13, -7)
-    prior_profit = F.when(F.count("*").over(prior_week) > 0, money.total("profit", prior_week))
+    by_day = "PARTITION BY vehicle_id ORDER BY unix_date(report_date)"
+    week = f"OVER ({by_day} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    prior_week = f"OVER ({by_day} RANGE BETWEEN 13 PRECEDING AND 7 PRECEDING)"
+    prior_profit = F.when(F.expr(f"count(*) {prior_week} > 0"), money.total("profit", prior_week))
     turning = (F.col("week_profit") < 0) & (F.col("prior_week_profit") >= 0)
-    return (
-        days.withColumn("day_number", F.unix_date("report_date"))
-        .select(
-            *VEHICLE_DAY,
-            F.count("*").over(week).alias("week_days"),
-            money.total("profit", week).alias("week_profit"),
-            prior_profit.alias("prior_week_profit"),
-        )
-        .withColumn("turning_unprofitable", turning.eqNullSafe(True))
-    )
+    return days.select(
+        *VEHICLE_DAY,
+        F.expr(f"count(*) {week}").alias("week_days"),
+        money.total("profit", week).alias("week_profit"),
+        prior_profit.alias("prior_week_profit"),
+    ).withColumn("turning_unprofitable", turning.eqNullSafe(True))

@@ -1,13 +1,13 @@
-"""Row-level building blocks: parsing once, and choosing one row per key."""
+"""Row-level building blocks: computing a column once, and choosing one row per key."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def with_parsed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a column whose costly expression is evaluated once per row.
 
     Spark copies a projected expression into every filter that mentions it. It leaves the output of
@@ -22,25 +22,26 @@ def aggregate_by_id(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -
     The sort compares the first eight bytes of the first key before it looks at whole rows, and ids
     such as "TRIP-..." hardly differ there. A leading hash of the keys settles most comparisons.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+    leading = F.expr(f"xxhash64({', '.join(keys)}) AS _hash")
+    return rows.groupBy(leading, *keys).agg(*aggregates).drop("_hash")
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    chosen = aggregate_by_id(rows, keys, pick(F.struct(*order, *others)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*rows.columns)
+    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    chosen = aggregate_by_id(rows, keys, F.expr(f"{pick}(struct({', '.join(fields)})) AS _row"))
+    return chosen.selectExpr(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row in `order`. A task sends one row per key, however hot the key is."""
-    return _one_per_key(rows, keys, order, F.max)
+    return _one_per_key(rows, keys, order, "max")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's smallest row in `order`."""
-    return _one_per_key(rows, keys, order, F.min)
+    return _one_per_key(rows, keys, order, "min")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +49,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that Spark knows to be empty, and so drops from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of computed figures as a frame that needs no Python worker to be read."""
     structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

@@ -9,7 +9,7 @@ carries what is needed across the borders; it sees only one or two rows per slic
 spread, never the result. Keys and slices must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,49 +30,49 @@ def _slice_key(keys: Sequence[str]) -> list[str]:
     return ["_hash", *keys, "_slice"]
 
 
-def _inside(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*_slice_key(keys)).orderBy("current")
-
-
 def _across(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice")
 
 
-def _linked(
+def _fields(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+
+
+def _sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
-) -> DataFrame:
-    """Each row as the struct `current`, beside the `previous` one of its slice.
+) -> tuple[DataFrame, WindowSpec]:
+    """The rows with the name of their slice, and the window that puts a slice in order.
 
-    Whatever is built on top reads the same columns under the same filter. That lets Spark shuffle
-    the rows once for two branches, instead of computing `rows` for each.
+    The window mentions every column, so whatever is built on top reads the same columns under the
+    same filter. That lets Spark shuffle the rows once for two branches.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    sliced = rows.select(
-        F.xxhash64(*keys, slice_of).alias("_hash"),
-        *keys,
-        slice_of.alias("_slice"),
-        F.struct(*order, *others).alias("current"),
-    ).where(" AND ".join(f"{name} IS NOT NULL" for name in _slice_key(keys)))
-    return sliced.withColumn("previous", F.lag("current").over(_inside(keys)))
+    sliced = rows.withColumns({"_hash": F.xxhash64(*keys, slice_of), "_slice": slice_of})
+    named = sliced.where(" AND ".join(f"{name} IS NOT NULL" for name in _slice_key(keys)))
+    return named, Window.partitionBy(*_slice_key(keys)).orderBy(*_fields(rows, keys, order))
 
 
-def _ends_of_slices(linked: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    ends = F.min("current").alias("first"), F.max("current").alias("last")
-    return linked.groupBy(*_slice_key(keys)).agg(*ends, *aggregates)
+def _linked(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+) -> DataFrame:
+    """Each row as the struct `current`, beside the `previous` one of its slice."""
+    sliced, inside = _sliced(rows, keys, order, slice_of)
+    row = F.struct(*_fields(rows, keys, order))
+    return sliced.select(
+        *_slice_key(keys),
+        row.alias("current"),
+        F.lag(row).over(inside).alias("previous"),
+        F.lead(F.lit(False), default=True).over(inside).alias("_closes"),
+    )
 
 
 def steps(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
 ) -> DataFrame:
     """Every pair of neighbouring rows of a key, as the structs `previous` and `current`."""
-    opens = F.isnull("previous")
-    closes = F.lead(F.lit(False), default=True).over(_inside(keys))
-    linked = _linked(rows, keys, order, slice_of)
+    linked, opens = _linked(rows, keys, order, slice_of), F.isnull("previous")
     over_border = F.lag("current").over(Window.partitionBy(*keys).orderBy("current"))
-    border_steps = (
-        linked.withColumn("_closes", closes)
-        .where(opens | F.col("_closes"))
-        .select(*keys, F.when(opens, over_border).alias("previous"), "current")
+    border_steps = linked.where(opens | F.col("_closes")).select(
+        *keys, F.when(opens, over_border).alias("previous"), "current"
     )
     return linked.select(*keys, "previous", "current").union(border_steps).where(~opens)
 
@@ -82,55 +82,60 @@ def sum_steps(
     keys: Sequence[str],
     order: Sequence[str],
     slice_of: Column,
-    measure: Callable[[Column, Column], dict[str, Column]],
+    measures: Mapping[str, Column],
     aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per key and slice: its `first` and `last` row, and sums over the steps that end in it.
+    """One row per key and slice: its `last` row, and sums over the steps that end in it.
 
-    `measure(previous, current)` gets two neighbouring rows as structs and names the numbers to add
-    up; `previous` is null for a key's first row. `aggregates` may summarise `current` further.
+    `measures` are the numbers to add up, in terms of the structs `previous` and `current`, and null
+    where there is no previous row. `aggregates` may summarise `current` further.
     """
-    inner = measure(F.col("previous"), F.col("current"))
-    entering = measure(F.col("previous"), F.col("first"))
-    sums = [F.sum(number).alias(name) for name, number in inner.items()]
+
+    def row_where(marker: str) -> Column:
+        fields = [f"max(if({marker}, current.{n}, NULL)) AS {n}" for n in _fields(rows, keys, order)]
+        return F.expr(f"struct({', '.join(fields)})")
+
     return (
-        _ends_of_slices(_linked(rows, keys, order, slice_of), keys, *sums, *aggregates)
+        _linked(rows, keys, order, slice_of)
+        .groupBy(*_slice_key(keys))
+        .agg(
+            row_where("previous IS NULL").alias("first"),
+            row_where("_closes").alias("last"),
+            *[F.sum(number).alias(name) for name, number in measures.items()],
+            *aggregates,
+        )
+        .withColumnRenamed("first", "current")
         .withColumn("previous", F.lag("last").over(_across(keys)))
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(entering[name]) for name in inner})
-        .drop("_hash", "_slice", "previous")
+        .withColumns({n: F.zeroifnull(n) + F.zeroifnull(step) for n, step in measures.items()})
+        .drop("_hash", "_slice", "previous", "current")
     )
 
 
 def with_run_start(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    slice_of: Column,
-    continues: Callable[[Column, Column], Column],
-    start: str,
+    rows: DataFrame, keys: Sequence[str], time: str, slice_of: Column, reach: str, start: str
 ) -> DataFrame:
     """Add `run_start`: the `start` value of the first row of the run that each row belongs to.
 
-    `continues(previous, current)` gets two neighbouring rows as structs and tells whether they are
-    in one run. A key has one row per `time`, and `start` never falls as `time` rises.
+    A row continues the run of the row before it unless its `time` is beyond that row's `reach`. A
+    key has one row per `time`, and `start` never falls as `time` rises.
     """
-    previous, current, first = F.col("previous"), F.col("current"), F.col("first")
-    opens_a_run = previous.isNotNull() & ~continues(previous, current)
-    marked = _linked(rows, keys, [time], slice_of).withColumn(
-        "_opened", F.when(opens_a_run, current[start])
-    )
+    sliced, inside = _sliced(rows, keys, [time], slice_of)
+    opens_a_run = F.col(time) > F.lag(reach).over(inside)
+    marked = sliced.withColumn("_opened", F.when(opens_a_run, F.col(start)))
 
-    carries_on = continues(F.lag("last").over(_across(keys)), first).eqNullSafe(True)
+    carries_on = F.col(time) <= F.lag(reach).over(_across(keys))
     opened_earlier = F.max(F.coalesce("_opened", "_opened_first")).over(before(_across(keys)))
     inherited = (
-        _ends_of_slices(marked, keys, F.max("_opened").alias("_opened"))
-        .withColumn("_opened_first", F.when(~carries_on, first[start]))
+        marked.groupBy(*_slice_key(keys))
+        .agg(F.min(time), F.min(start), F.max_by(reach, time), F.max("_opened"))
+        .toDF(*_slice_key(keys), time, start, reach, "_opened")
+        .withColumn("_opened_first", F.when(~carries_on.eqNullSafe(True), F.col(start)))
         .select(*_slice_key(keys), F.coalesce("_opened_first", opened_earlier).alias("_inherited"))
     )
     return (
-        marked.withColumn("_own", F.max("_opened").over(so_far(_inside(keys))))
+        marked.withColumn("_own", F.max("_opened").over(so_far(inside)))
         .join(inherited, _slice_key(keys))
-        .select(*keys, "current.*", F.coalesce("_own", "_inherited").alias("run_start"))
+        .select(*rows.columns, F.coalesce("_own", "_inherited").alias("run_start"))
     )
 
 

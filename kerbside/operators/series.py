@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
@@ -31,15 +31,6 @@ def per_minute(samples: DataFrame) -> DataFrame:
     )
 
 
-def _growth(previous: Column, current: Column) -> dict[str, Column]:
-    earlier, value = previous["sample_value"], current["sample_value"]
-    was_reset = value < earlier
-    return {
-        "increase": F.when(was_reset, value).otherwise(value - earlier),
-        "resets": was_reset.cast("bigint"),
-    }
-
-
 def counter_rates(
     samples: DataFrame, counter: str = REQUEST_COUNTER, window: timedelta = RATE_WINDOW
 ) -> DataFrame:
@@ -54,9 +45,14 @@ def counter_rates(
         .distinct()
     )
     window_number = times.period_number("sampled_at", window)
-    return sum_steps(readings, series, ["sampled_at"], window_number, _growth).select(
+    earlier, value = F.col("previous.sample_value"), F.col("current.sample_value")
+    growth = {
+        "increase": F.when(value < earlier, value).otherwise(value - earlier),
+        "resets": (value < earlier).cast("bigint"),
+    }
+    return sum_steps(readings, series, ["sampled_at"], window_number, growth).select(
         *series,
-        times.period_start("first.sampled_at", window).alias("window_start"),
+        times.period_start("last.sampled_at", window).alias("window_start"),
         "increase",
         "resets",
         (F.col("increase") / window.total_seconds()).alias("per_second"),

@@ -12,7 +12,7 @@ from kerbside import schemas
 from kerbside.domain import COLOMBO, VEHICLE_STATUSES, ServiceArea
 from kerbside.functions import geo, json_text, times
 from kerbside.functions.numbers import is_quantity
-from kerbside.operators.rows import with_parsed
+from kerbside.operators.rows import with_computed
 
 # The order in which things happened, and the order in which we heard of them.
 EVENT_ORDER = ("event_timestamp", "message_id")
@@ -29,7 +29,7 @@ _IDENTITY = f"concat_ws('|', {_VEHICLE}, event_time, coalesce(trip_id, ''), {_ST
 def decode(messages: DataFrame) -> DataFrame:
     """One raw row per topic message. A broken message gives null in all nine fields."""
     body = json_text.parse_object(F.col("msg_value"), schemas.TELEMETRY_MESSAGE)
-    fields = with_parsed(messages, "body", body).select("message_id", "received_at", "body.*")
+    fields = with_computed(messages, "body", body).select("message_id", "received_at", "body.*")
     return fields.withColumnRenamed("timestamp", "event_time")
 
 
@@ -42,7 +42,7 @@ def encode(raw: DataFrame) -> DataFrame:
 
 
 def _with_event_timestamp(raw: DataFrame) -> DataFrame:
-    return with_parsed(raw, "event_timestamp", times.parse_instant(F.col("event_time")))
+    return with_computed(raw, "event_timestamp", times.parse_instant("event_time"))
 
 
 def _rules() -> dict[str, Column]:
@@ -69,7 +69,7 @@ def clean(raw: DataFrame, area: ServiceArea = COLOMBO) -> DataFrame:
     status, so a resent message gets the same id wherever and whenever it is processed.
     """
     labels = {
-        "zone": geo.zone(F.col("lat"), F.col("lon"), area),
+        "zone": geo.zone("lat", "lon", area),
         "time_of_day": times.time_of_day("event_timestamp"),
     }
     return (

@@ -21,13 +21,14 @@ SLICE = timedelta(hours=1)
 MAX_PLAUSIBLE_KMH = 200
 OVERCLAIM_FACTOR = 1.5
 
+_BEGAN, _ENDED = "previous.event_timestamp", "current.event_timestamp"
 
-def _time_held(previous: Column, current: Column) -> dict[str, Column]:
+
+def _time_held() -> dict[str, Column]:
     """The microseconds for which a status held, on the step's last day and on the day before."""
-    began, ended = previous["event_timestamp"], current["event_timestamp"]
-    start, end = F.unix_micros(began), F.unix_micros(ended)
-    cut = F.greatest(start, F.unix_micros(times.period_start(ended, times.DAY)))
-    held = F.when(times.within(began, ended, MAX_SILENCE), previous["status_number"])
+    start, end = F.unix_micros(_BEGAN), F.unix_micros(_ENDED)
+    cut = F.greatest(start, F.unix_micros(times.period_start(_ENDED, times.DAY)))
+    held = F.when(times.within(_BEGAN, _ENDED, MAX_SILENCE), F.col("previous.status_number"))
     parts = {"": end - cut, "_the_day_before": cut - start}
     return {
         status + suffix: F.when(held == number, length)
@@ -51,8 +52,8 @@ def time_in_status(events: DataFrame, slice_length: timedelta = SLICE) -> DataFr
     same_day = ["report_date", *VEHICLE_STATUSES]
     day_before = [F.date_sub("report_date", 1), *[f"{s}_the_day_before" for s in VEHICLE_STATUSES]]
     days = (
-        sum_steps(instants, ["vehicle_id"], ["event_timestamp"], slice_of, _time_held)
-        .withColumn("report_date", times.utc_date("first.event_timestamp"))
+        sum_steps(instants, ["vehicle_id"], ["event_timestamp"], slice_of, _time_held())
+        .withColumn("report_date", times.utc_date("last.event_timestamp"))
         .select("vehicle_id", F.stack(F.lit(2), *same_day, *day_before).alias(*same_day))
         .groupBy("vehicle_id", "report_date")
         .agg(*[F.sum(status).alias(status) for status in VEHICLE_STATUSES])
@@ -66,13 +67,12 @@ def time_in_status(events: DataFrame, slice_length: timedelta = SLICE) -> DataFr
     )
 
 
-def _leg_driven(previous: Column, current: Column) -> dict[str, Column]:
-    start, end = previous["event_timestamp"], current["event_timestamp"]
+def _leg_driven() -> dict[str, Column]:
     km = geo.great_circle_km(
-        previous["last_lat"], previous["last_lon"], current["first_lat"], current["first_lon"]
+        "previous.last_lat", "previous.last_lon", "current.first_lat", "current.first_lon"
     )
-    plausible = km <= MAX_PLAUSIBLE_KMH * times.elapsed(start, end, times.HOUR)
-    return {"km": km * (times.within(start, end, MAX_SILENCE) & plausible).cast("int")}
+    plausible = km <= MAX_PLAUSIBLE_KMH * times.elapsed(_BEGAN, _ENDED, times.HOUR)
+    return {"km": km * (times.within(_BEGAN, _ENDED, MAX_SILENCE) & plausible).cast("int")}
 
 
 def tracked_distance(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
@@ -88,7 +88,7 @@ def tracked_distance(events: DataFrame, slice_length: timedelta = SLICE) -> Data
         F.max_by("longitude", "message_id").alias("last_lon"),
     )
     slice_of = times.period_number("event_timestamp", slice_length)
-    slices = sum_steps(instants, vehicle_day, ["event_timestamp"], slice_of, _leg_driven)
+    slices = sum_steps(instants, vehicle_day, ["event_timestamp"], slice_of, _leg_driven())
     return slices.groupBy(*vehicle_day).agg(F.sum("km").alias("tracked_km"))
 
 
@@ -115,15 +115,15 @@ def silences(events: DataFrame, longer_than: timedelta = MAX_SILENCE) -> DataFra
         F.max(F.struct(*EVENT_ORDER, "trip_id", "status", "zone", "fare")).alias("last"),
     )
     earlier = F.lag("last").over(Window.partitionBy("vehicle_id").orderBy("slice"))
-    start, end = F.col("earlier.event_timestamp"), F.col("first.event_timestamp")
+    start, end = "earlier.event_timestamp", "first.event_timestamp"
     same_trip = F.nullif("earlier.trip_id", F.lit("")) == F.col("first.trip_id")
     return (
         slices.withColumn("earlier", earlier)
         .where((F.col("earlier.status") != IDLE) & ~times.within(start, end, longer_than))
         .select(
             "vehicle_id",
-            start.alias("gap_start"),
-            end.alias("gap_end"),
+            F.col(start).alias("gap_start"),
+            F.col(end).alias("gap_end"),
             times.elapsed(start, end, times.MINUTE).alias("gap_minutes"),
             "earlier.trip_id",
             "earlier.zone",
@@ -158,7 +158,7 @@ def idle_episodes(events: DataFrame, threshold_minutes: float = IDLE_ALERT_MINUT
         )
         .withColumn("idle_since", F.max("last_work_at").over(before(forwards)))
         .withColumn("resumed_at", F.min("first_work.event_timestamp").over(so_far(backwards)))
-        .where(~times.within("idle_since", F.least("last_idle_at", "resumed_at"), threshold))
+        .where(~times.within("idle_since", "least(last_idle_at, resumed_at)", threshold))
         .select("vehicle_id", "slice", "first_work", "idle_since", "resumed_at")
     )
     return (

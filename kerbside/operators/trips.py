@@ -4,6 +4,8 @@ The fare of an event is a running meter, so a trip is worth its highest reading
 added up over events. Idle events keep showing the last reading but carry no trip id.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,14 @@ def report_date() -> Column:
 
 
 def trips_and_earnings(prefix: str = "") -> list[Column]:
-    """Aggregates that count and add up `fare`, given one row per trip."""
-    return [F.count("fare").alias(f"{prefix}trips"), money.total("fare").alias(f"{prefix}earnings")]
+    """Aggregates that count and add up the column <prefix>fare, given one row per trip."""
+    fare = f"{prefix}fare"
+    return [F.count(fare).alias(f"{prefix}trips"), money.total(fare).alias(f"{prefix}earnings")]
+
+
+def _highest_fare() -> Column:
+    """The fare of a group that has one trip id. It is null for the events without a trip."""
+    return F.expr("max(if(trip_id != '', fare, NULL)) AS fare")
 
 
 def best_readings(events: DataFrame, *carried: str) -> DataFrame:
@@ -65,12 +73,11 @@ def fare_percentiles(events: DataFrame) -> DataFrame:
 
 
 def _daily_fares(events: DataFrame) -> DataFrame:
-    by_day = trip_events(events).groupBy("vehicle_id", report_date(), "trip_id")
-    return by_day.agg(F.max("fare").alias("fare"))
+    return events.groupBy("vehicle_id", report_date(), "trip_id").agg(_highest_fare())
 
 
-def daily_revenue(events: DataFrame) -> DataFrame:
-    """Trips and earnings per vehicle and UTC day.
+def daily_activity(events: DataFrame) -> DataFrame:
+    """Trips and earnings for each vehicle and UTC day with an event.
 
     A day stands on its own: a trip over midnight counts on both days, each with that day's highest
     reading. Grouping by trip first spreads a hot vehicle id over all tasks.
@@ -78,6 +85,11 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     return _daily_fares(events).groupBy("vehicle_id", "report_date").agg(*trips_and_earnings())
 
 
+def daily_revenue(events: DataFrame) -> DataFrame:
+    """`daily_activity` for the vehicle-days with a trip."""
+    return daily_activity(trip_events(events))
+
+
 def _hour_start() -> Column:
     return times.period_start("event_timestamp", times.HOUR).alias("hour_start")
 
@@ -167,64 +179,44 @@ def zone_flows(events: DataFrame) -> DataFrame:
 
 def driver_days(events: DataFrame) -> DataFrame:
     """Vehicles used, trips, earnings, working span and mean trip speed per driver and day."""
-    on_trip = F.col("status") == ON_TRIP
-    trip = ["driver_id", "report_date", "vehicle_id", "trip_id"]
-    span = [
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    ]
-    readings = events.select(
-        F.coalesce(F.nullif("driver_id", F.lit("")), F.lit(UNKNOWN)).alias("driver_id"),
-        report_date(),
-        "vehicle_id",
-        "trip_id",
-        F.when(on_trip, F.col("message_id")).alias("message_id"),
-        F.when(on_trip, F.col("speed")).alias("speed"),
-        F.when(F.col("trip_id") != "", F.col("fare")).alias("fare"),
-        F.col("event_timestamp").alias("first_seen_at"),
-        F.col("event_timestamp").alias("last_seen_at"),
-    )
-    # Only the mean speed is sensitive to repeats, so only on_trip rows are told apart by message.
-    per_message = readings.groupBy(*trip, "message_id").agg(
-        F.max("fare").alias("fare"), F.max("speed").alias("speed"), *span
-    )
-    per_trip = per_message.groupBy(*trip).agg(
-        F.max("fare").alias("fare"),
-        F.sum("speed").alias("speed_sum"),
-        F.count("speed").alias("speeds"),
-        *span,
+    driver_day = ["driver_id", "report_date"]
+    driver = F.coalesce(F.nullif("driver_id", F.lit("")), F.lit(UNKNOWN))
+    driven = events.withColumns({"driver_id": driver, "report_date": report_date()})
+    work = (
+        driven.groupBy(*driver_day, "vehicle_id", "trip_id")
+        .agg(
+            _highest_fare(),
+            F.min("event_timestamp").alias("began"),
+            F.max("event_timestamp").alias("ended"),
+        )
+        .groupBy(*driver_day)
+        .agg(
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            *trips_and_earnings(),
+            F.min("began").alias("first_seen_at"),
+            F.max("ended").alias("last_seen_at"),
+        )
     )
-    return per_trip.groupBy("driver_id", "report_date").agg(
-        F.count_distinct("vehicle_id").alias("vehicles"),
-        *trips_and_earnings(),
-        *span,
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_trip_speed"),
+    # Only the mean is sensitive to repeats, so only its few columns are shuffled by message.
+    speeds = (
+        driven.where(F.col("status") == ON_TRIP)
+        .select(*driver_day, "message_id", "speed")
+        .distinct()
+        .groupBy(*driver_day)
+        .agg(F.avg("speed").alias("mean_trip_speed"))
     )
+    return work.join(speeds, driver_day, "left")
 
 
 def grain_comparison(events: DataFrame) -> DataFrame:
-    """Each day's trips and earnings as window metrics, final fares and daily revenue count them.
-
-    All three start from one pass over the events, which keeps the highest reading of each window.
-    """
-    window = times.period_number("event_timestamp", METRICS_WINDOW).alias("window")
-    has_trip = F.isnotnull("trip_id")
-    vehicle = F.when(has_trip, F.col("vehicle_id")).alias("vehicle_id")
-    finest = events.groupBy(report_date(), window, "zone", vehicle, "trip_id").agg(
-        F.max(F.when(has_trip, F.col("fare"))).alias("fare")
-    )
-    by_window = finest.groupBy("report_date", "window", "zone", "trip_id").agg(
-        F.max("fare").alias("fare")
-    )
-    by_day = finest.groupBy("report_date", "vehicle_id", "trip_id").agg(
-        F.max(F.when(F.col("trip_id") != "", F.col("fare"))).alias("fare")
-    )
-    by_trip = last_per_key(by_day.drop("vehicle_id"), ["trip_id"], ["fare", "report_date"])
-
-    def per_day(fares: DataFrame, prefix: str) -> DataFrame:
-        return fares.groupBy("report_date").agg(*trips_and_earnings(prefix))
-
-    grains = [per_day(by_window, "window_"), per_day(by_trip, "final_"), per_day(by_day, "daily_")]
-    stacked = union_all(grains)
-    figures = [F.zeroifnull(F.max(name)).alias(name) for name in stacked.columns[1:]]
-    return stacked.groupBy("report_date").agg(*figures)
+    """Each day's trips and earnings as window metrics, final fares and daily revenue count them."""
+    window = times.period_number("event_timestamp", METRICS_WINDOW)
+    in_windows = events.where(F.isnotnull("trip_id")).groupBy(report_date(), window, "zone", "trip_id")
+    by_day = _daily_fares(events).drop("vehicle_id")
+    grains = {
+        "window_": in_windows.agg(F.max("fare").alias("fare")),
+        "final_": last_per_key(by_day, ["trip_id"], ["fare", "report_date"]),
+        "daily_": by_day,
+    }
+    fares = union_all(grains[g].selectExpr("report_date", f"fare AS {g}fare") for g in grains)
+    return fares.groupBy("report_date").agg(*chain(*map(trips_and_earnings, grains)))

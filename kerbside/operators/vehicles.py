@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside import schemas
 from kerbside.domain import IDLE, IDLE_ALERT_MINUTES, VEHICLE_STATUSES
 from kerbside.functions import times
 from kerbside.operators import trips
@@ -57,26 +58,40 @@ def utilization(events: DataFrame) -> DataFrame:
     )
 
 
+def sightings(events: DataFrame) -> DataFrame:
+    """Each event as the state that it alone would give its vehicle."""
+    return events.selectExpr(
+        "vehicle_id",
+        "zone",
+        "status",
+        "event_timestamp AS last_seen_at",
+        "message_id",
+        f"if(status != '{IDLE}', event_timestamp, NULL) AS last_active_at",
+    )
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per vehicle, with its idle time, from `sightings` and from results of this function.
+
+    Both parts of a state are maxima, so neither order nor repeats matter.
+    """
+    merged = aggregate_by_id(
+        states,
+        ["vehicle_id"],
+        F.expr("max(struct(last_seen_at, message_id, zone, status)) AS latest"),
+        F.expr("max(last_active_at) AS last_active_at"),
+    ).select("vehicle_id", "latest.*", "last_active_at")
+    since_active = times.elapsed("last_active_at", "last_seen_at", times.MINUTE)
+    return merged.withColumn("idle_minutes", F.zeroifnull(since_active))
+
+
 def idle_times(events: DataFrame) -> DataFrame:
-    """How long each vehicle had been idle at its latest event. Also runs on a stream.
+    """How long each vehicle had been idle at its latest event.
 
     Idle time is counted from the last event that was not idle. It is 0 for a vehicle that is
     working, and for one that has never worked.
     """
-    state = aggregate_by_id(
-        events,
-        ["vehicle_id"],
-        F.max(F.struct(*EVENT_ORDER, "zone", "status")).alias("latest"),
-        F.max(F.when(F.col("status") != IDLE, F.col("event_timestamp"))).alias("last_active_at"),
-    ).select(
-        "vehicle_id",
-        "latest.zone",
-        "latest.status",
-        F.col("latest.event_timestamp").alias("last_seen_at"),
-        "last_active_at",
-    )
-    since_active = times.elapsed("last_active_at", "last_seen_at", times.MINUTE)
-    return state.withColumn("idle_minutes", F.zeroifnull(since_active))
+    return merge_states(sightings(events)).selectExpr(*schemas.names(schemas.IDLE_TIME))
 
 
 def check_idle_threshold(minutes: float) -> None:
@@ -106,19 +121,18 @@ def state_history(events: DataFrame, first: datetime, last: datetime) -> DataFra
     status and takes one from the old, and the counts are running sums of those changes. A vehicle
     has at most one change per snapshot, which bounds its window however many events it sent.
     """
-    almost_an_hour = times.HOUR - times.MICROSECOND
-    due = times.shifted(F.greatest("event_timestamp", F.lit(first)), almost_an_hour)
-    last_hour = times.period_number(F.lit(last), times.HOUR)
-    sightings = events.select(
+    just_before = f"greatest(event_timestamp, {times.literal(first)}) - INTERVAL 1 MICROSECOND"
+    last_hour = times.period_number(times.literal(last), times.HOUR)
+    due = events.select(
         "vehicle_id",
-        times.period_number(due, times.HOUR).alias("hour"),
+        (times.period_number(just_before, times.HOUR) + 1).alias("hour"),
         F.struct("zone", "status").alias("state"),
         *EVENT_ORDER,
     ).where(F.col("hour") <= last_hour)
 
     left_behind = F.lag("state").over(Window.partitionBy("vehicle_id").orderBy("hour"))
     changes = (
-        last_per_key(sightings, ["vehicle_id", "hour"], EVENT_ORDER)
+        last_per_key(due, ["vehicle_id", "hour"], EVENT_ORDER)
         .withColumn("left_behind", left_behind)
         .select("hour", F.stack(F.lit(2), "state", F.lit(1), "left_behind", F.lit(-1)))
         .toDF("hour", "state", "change")

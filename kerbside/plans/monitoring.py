@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.domain import OWN_SITE
 from kerbside.jobs import snapshot
 from kerbside.operators import alerts, expenses, gauges, series
 from kerbside.plans import period
@@ -43,9 +44,20 @@ def metrics_snapshot(
     return snapshot.refresh(groups, Warehouse.at(spark, warehouse))
 
 
+def fleet_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = period.GAUGES_AS_OF,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The alert rules that this fleet's own gauges breach right now, before any hold time."""
+    samples = gauges.as_samples(metrics_snapshot(spark, data_dir, now, warehouse), OWN_SITE, now)
+    return alerts.breaches(samples, Archive(spark, data_dir).rules()).drop("site", "sampled_at")
+
+
 def _samples_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     archive = Archive(spark, data_dir)
-    return archive.table("metric_samples"), archive.table("alert_rules")
+    return archive.table("metric_samples"), archive.rules()
 
 
 def alert_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ input in instalments, and are stopped and resumed from their checkpoint after ea
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from kerbside.operators import audits, expenses
 from kerbside.operators.profitability import PROFITABILITY_COLUMNS
 from kerbside.operators.rows import literal_rows, union_all
 from kerbside.plans import period
+from kerbside.session import side_by_side
 from kerbside.sources.archive import Archive
-from kerbside.sources.replay import Replay
+from kerbside.sources.replay import Replay, even_cuts
 from kerbside.streaming import earnings, ingest, profitability, states
 from kerbside.streaming.runner import Stream, run
+from kerbside.streaming.service import choose_streams
 from kerbside.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
@@ -44,11 +47,6 @@ def _replay(build: StreamBuilder, replay: Replay, warehouse: str | None) -> Ware
     return store
 
 
-def _telemetry_in(batches: int, spark: SparkSession, data_dir: str) -> Replay:
-    messages = Archive(spark, data_dir).json_table("telemetry_topic")
-    return Replay.evenly(messages, "received_at", batches)
-
-
 def telemetry_ingest_stream(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -77,7 +75,7 @@ def telemetry_dedupe_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Store each event once, although trackers resend messages and batches are replayed."""
-    replay = _telemetry_in(batches, spark, data_dir)
+    replay = Archive(spark, data_dir).even_replay("telemetry_topic", batches)
     return _replay(ingest.distinct_event_stream, replay, warehouse).distinct_events.read()
 
 
@@ -85,15 +83,15 @@ def vehicle_state_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep each vehicle's current state, idle time and idle alert up to date."""
-    replay = _telemetry_in(batches, spark, data_dir)
-    return _replay(states.vehicle_state_stream, replay, warehouse).vehicle_state.read()
+    replay = Archive(spark, data_dir).even_replay("telemetry_topic", batches)
+    return states.current_vehicles(_replay(states.vehicle_state_stream, replay, warehouse))
 
 
 def fleet_earnings_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep trips and earnings by zone and time of day current while the meters run."""
-    replay = _telemetry_in(batches, spark, data_dir)
+    replay = Archive(spark, data_dir).even_replay("telemetry_topic", batches)
     return earnings.current_earnings(_replay(earnings.earnings_stream, replay, warehouse))
 
 
@@ -104,9 +102,10 @@ def alert_state_stream(
     archive = Archive(spark, data_dir)
 
     def build(samples: DataFrame, store: Warehouse) -> Stream:
-        return states.alert_state_stream(samples, archive.table("alert_rules"), store)
+        return states.alert_state_stream(samples, archive.rules(), store)
 
-    replay = Replay.evenly(archive.table("metric_samples"), "sampled_at", batches)
+    history = archive.table("metric_samples")
+    replay = Replay.cut_at(history, "sampled_at", even_cuts(history, "sampled_at", batches))
     return _replay(build, replay, warehouse).alert_state.read()
 
 
@@ -116,9 +115,11 @@ def profitability_stream(
     """Load the archives, then keep the profitability table current from both topics."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     claims = expenses.accepted(archive.table("expense_raw"))
-    profitability.load_history(archive.events(), claims, store)
-
-    replays = [Replay.evenly(archive.json_table(t), "received_at", batches) for t in _TOPICS]
+    _, *replays = side_by_side(
+        spark,
+        partial(profitability.load_history, archive.events(), claims, store),
+        *[partial(archive.even_replay, topic, batches) for topic in _TOPICS],
+    )
     stream = profitability.profitability_stream(*(replay.stream() for replay in replays), store)
     for _ in zip(*(replay.deliveries() for replay in replays), strict=True):
         run([stream], replays[0].checkpoints)
@@ -177,8 +178,8 @@ def streaming_service_restart(
     new, so it has to equal the second.
     """
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
-    replays = [Replay.cut_at(archive.json_table(t), "received_at", [restart_at]) for t in _TOPICS]
-    streams = ingest.service_streams(*(replay.stream() for replay in replays), store)
+    replays = side_by_side(spark, *[partial(archive.replay, t, [restart_at]) for t in _TOPICS])
+    streams = choose_streams(*(replay.stream() for replay in replays), store)
     deliveries = zip(*(replay.deliveries() for replay in replays), strict=True)
 
     stock = []

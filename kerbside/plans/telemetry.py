@@ -1,7 +1,10 @@
 """Decoding, cleaning and auditing the telemetry feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.domain import STALE_AFTER
 from kerbside.operators import audits, telemetry, timelines
 from kerbside.sources.archive import Archive
 from kerbside.sources.topics import topic_at
@@ -63,6 +66,13 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.offset_gaps({n: archive.table(n) for n in ("telemetry_topic", "expense_topic")})
 
 
+def feed_outages(
+    spark: SparkSession, data_dir: str, longer_than: timedelta = STALE_AFTER
+) -> DataFrame:
+    """The periods in which the whole feed was silent, which make every vehicle's day look worse."""
+    return audits.feed_outages(Archive(spark, data_dir).events(), longer_than)
+
+
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of a tracker in the middle of a trip, which make a day look worse than it was."""
     return timelines.silences(Archive(spark, data_dir).events())

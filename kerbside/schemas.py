@@ -64,9 +64,9 @@ FARE_ENTRY = """
 
 EARNINGS = "report_date date, zone string, time_of_day string, trips bigint, earnings double"
 
-VEHICLE_STATE = """
+IDLE_TIME = """
     vehicle_id string, zone string, status string, last_seen_at timestamp,
-    last_active_at timestamp, idle_minutes double, idle_too_long boolean"""
+    last_active_at timestamp, idle_minutes double"""
 
 ALERT_STATE = """
     site string, rule_name string, label_set string, last_sampled_at timestamp, observed double,

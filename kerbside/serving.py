@@ -3,14 +3,16 @@
 Results come in the order in which people read them.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import IDLE_ALERT_MINUTES
 from kerbside.jobs import snapshot
-from kerbside.operators import reports, trips, vehicles
+from kerbside.operators import alerts, reports, trips, vehicles
+from kerbside.streaming.earnings import current_earnings
+from kerbside.streaming.states import current_vehicles
 from kerbside.warehouse import Warehouse
 
 
@@ -35,6 +37,23 @@ def idle_vehicles(warehouse: Warehouse, threshold: float = IDLE_ALERT_MINUTES) -
     return overdue.orderBy(F.desc("idle_minutes"), "vehicle_id")
 
 
+def window_metrics(warehouse: Warehouse, day: date | None = None) -> DataFrame:
+    """The closed five-minute windows of one day, by default the latest, newest first."""
+    table = warehouse.fleet_metrics
+    windows = table.read([day] if day else table.partitions()[-1:])
+    return windows.orderBy(F.desc("window_start"), "zone")
+
+
+def live_vehicles(warehouse: Warehouse) -> DataFrame:
+    """Every vehicle as the stream vehicle_state last saw it, longest idle first. Reads no events."""
+    return current_vehicles(warehouse).orderBy(F.desc("idle_minutes"), "vehicle_id")
+
+
+def live_earnings(warehouse: Warehouse) -> DataFrame:
+    """The earnings as the stream fleet_earnings last added them up. Reads no events."""
+    return current_earnings(warehouse).orderBy("zone", "time_of_day")
+
+
 def profitability(warehouse: Warehouse, limit: int = reports.DEFAULT_LISTING_ROWS) -> DataFrame:
     """The newest `limit` vehicle-days, from 1 to 100."""
     return reports.listing(_latest_days(warehouse, days=limit), limit).orderBy("seq_no")
@@ -74,3 +93,9 @@ def gauges(
         threshold_minutes=threshold,
     )
     return snapshot.refresh(groups, warehouse).orderBy("metric", "label_set")
+
+
+def active_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts that are firing or pending, oldest first."""
+    active = alerts.active(warehouse.alert_state.read())
+    return active.orderBy("alert_state", "active_since", *alerts.ALERT_KEY)

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.files import Folder
-from kerbside.operators.rows import last_per_key
+from kerbside.operators.rows import last_per_key, no_rows
 from kerbside.session import cached
 
 # Readers of a table skip the folders in it whose names begin with an underscore.
 _STAGING_PREFIX = "_staging-"
 _READY, _APPLIED = "_ready", "_applied"
 
+# Up to this many partitions, each task of an upsert writes a file to each, which saves a shuffle.
+_FEW_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -73,31 +76,25 @@ class Table:
         """Replace the partitions that `rows` fall into, and leave the others alone."""
         self._overwrite(self._balanced(self._conform(rows)))
 
-    def replace_partition(self, value: object, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition, even if there are none."""
-        content = rows.select(*[name for name in self._types if name != self.partitioning.column])
-        content.write.parquet(self._partition_folder(value).path, "overwrite")
-
     @property
     def _types(self) -> dict[str, str]:
         return schemas.types(self.schema) | {self.partitioning.column: self.partitioning.kind}
 
-    def _partition_folder(self, value: object) -> Folder:
-        return self.folder / f"{self.partitioning.column}={value}"
+    @property
+    def _stored_schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self._types.items())
 
     def _read_with_partition(self, partitions: Iterable[object] | None) -> DataFrame:
         stored = self.partitions()
         if partitions is not None:
             stored = sorted(set(stored) & set(map(str, partitions)))
-        return self._scan(self.folder, [self._partition_folder(value) for value in stored])
+        if not stored:
+            return no_rows(self.folder.spark, self._stored_schema)
+        folders = [self.folder / f"{self.partitioning.column}={value}" for value in stored]
+        return self._scan(self.folder, folders)
 
     def _scan(self, base: Folder, folders: Sequence[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types.items()]
-            return spark.range(1).selectExpr(*nulls).limit(0)
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
-        reader = spark.read.schema(schema).option("basePath", base.path)
+        reader = self.folder.spark.read.schema(self._stored_schema).option("basePath", base.path)
         return reader.parquet(*[folder.path for folder in folders])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -144,11 +141,11 @@ class KeyedTable(Table):
         self.recover()
         incoming = self._conform(rows)
         if not self.partitions():
-            return self._tally_while(self._merge, incoming, *figures)
+            return self._tally_while(self._fill, incoming, *figures)
         with cached(incoming):
             tally = self.tally(incoming, *figures)
             if tally.rows:
-                self._merge(incoming, set(tally.partitions) & set(self.partitions()))
+                self._merge(incoming, tally.partitions)
         return tally
 
     def insert(self, rows: DataFrame) -> None:
@@ -159,7 +156,8 @@ class KeyedTable(Table):
         """
         staging = self._new_staging()
         try:
-            self._stage(self._balanced(self._conform(rows)), staging)
+            writer = self._balanced(self._conform(rows)).write
+            writer.parquet(staging.path, partitionBy=self.partitioning.column)
             for partition in [name for name in staging.names() if "=" in name]:
                 (self.folder / partition).create()
                 for name in (staging / partition).names():
@@ -176,14 +174,21 @@ class KeyedTable(Table):
             if name.startswith(_STAGING_PREFIX) and (self.folder / name / _READY).exists():
                 self._apply(self.folder / name)
 
-    def _merge(self, incoming: DataFrame, at_stake: Iterable[str] = ()) -> None:
-        """Write the winner of each key among `incoming` and the stored partitions `at_stake`."""
-        rows = incoming.withColumn("_incoming", F.lit(True))
+    def _winners(self, incoming: DataFrame, at_stake: Iterable[str] = ()) -> DataFrame:
+        """The row that stays for each key of `incoming` and of the stored partitions `at_stake`."""
+        rows = incoming.selectExpr("*", "true AS _incoming")
         if at_stake:
             rows = rows.unionByName(self._read_with_partition(at_stake), allowMissingColumns=True)
-        winners = last_per_key(rows, self.keys, [*self.precedence, "_incoming"])
+        return last_per_key(rows, self.keys, [*self.precedence, "_incoming"]).drop("_incoming")
+
+    def _fill(self, incoming: DataFrame) -> None:
+        self._overwrite(self._balanced(self._winners(incoming)))
+
+    def _merge(self, incoming: DataFrame, partitions: Sequence[str]) -> None:
+        at_stake = set(partitions) & set(self.partitions())
+        merged = self._winners(incoming, at_stake)
         write = self._replace_safely if at_stake else self._overwrite
-        write(self._balanced(winners.drop("_incoming")))
+        write(self._balanced(merged) if len(partitions) > _FEW_PARTITIONS else merged)
 
     def _replace_safely(self, merged: DataFrame) -> None:
         """Replace partitions by way of a staging folder, which stays until the table has them.
@@ -193,7 +198,7 @@ class KeyedTable(Table):
         """
         staging = self._new_staging()
         try:
-            self._stage(merged, staging / "rows")
+            merged.write.parquet((staging / "rows").path)
         except Exception:
             staging.discard()
             raise
@@ -204,9 +209,6 @@ class KeyedTable(Table):
     def _new_staging(self) -> Folder:
         return self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
 
-    def _stage(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.partitionBy(self.partitioning.column).parquet(folder.path)
-
     def _apply(self, staging: Folder) -> None:
         self._overwrite(self._scan(staging / "rows", [staging / "rows"]))
         (staging / _READY).move_to(staging / _APPLIED)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.files import Folder
 from kerbside.operators import expenses, profitability, telemetry
+from kerbside.sources.replay import Replay, even_cuts
+from kerbside.sources.rules import read_rules
 from kerbside.sources.topics import FolderTopic
 
 # Spark gives a task at least this many bytes of a file, but compressed JSON takes so long to parse
@@ -42,6 +44,17 @@ class Archive:
         """A recorded topic as a stream, with all of its messages waiting at the start."""
         return self._on_all_cores(FolderTopic(self.path(topic)).stream(self.spark), topic)
 
+    def replay(self, topic: str, cuts: Sequence[datetime]) -> Replay:
+        """A recorded topic in instalments, a new one beginning at each of these arrival times."""
+        return Replay.cut_at(self.json_table(topic), "received_at", cuts)
+
+    def even_replay(self, topic: str, instalments: int) -> Replay:
+        """A recorded topic in that many instalments of about the same size."""
+        return self.replay(topic, even_cuts(self.table(topic), "received_at", instalments))
+
+    def rules(self) -> DataFrame:
+        return read_rules(self.spark, self.path("alert_rules"))
+
     def events(self, days: Sequence[date] | None = None) -> DataFrame:
         """The clean telemetry events."""
         raw = self.table("telemetry_raw")

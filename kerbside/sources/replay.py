@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,14 @@ from kerbside.functions import times
 from kerbside.session import new_folder
 from kerbside.sources.topics import stream_files
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+def even_cuts(rows: DataFrame, time: str, instalments: int) -> list[datetime]:
+    """The instants that cut the rows into instalments of about the same size."""
+    if instalments < 1:
+        raise ValueError(f"a replay needs at least one instalment, not {instalments}")
+    shares = [step / instalments for step in range(instalments)]
+    (starts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()
+    return [times.EPOCH + start * times.MICROSECOND for start in starts or [0] * instalments][1:]
 
 
 @dataclass(frozen=True)
@@ -33,16 +40,6 @@ class Replay:
         (folder / "inbox").create()
         return cls(folder, rows.schema.toDDL(), len(cuts) + 1)
 
-    @classmethod
-    def evenly(cls, rows: DataFrame, time: str, instalments: int) -> "Replay":
-        """Instalments of about the same size. Rows of one instant stay together."""
-        if instalments < 1:
-            raise ValueError(f"a replay needs at least one instalment, not {instalments}")
-        shares = [step / instalments for step in range(instalments)]
-        (starts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()
-        cuts = [_EPOCH + start * times.MICROSECOND for start in starts or [0] * instalments]
-        return cls.cut_at(rows, time, cuts[1:])
-
     @property
     def checkpoints(self) -> str:
         """Where streams save their progress through this replay, which means nothing to another."""

@@ -84,17 +84,6 @@ def expense_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     return Stream("vehicle_expenses", claims_in(messages), store)
 
 
-def service_streams(
-    telemetry_messages: DataFrame, expense_messages: DataFrame, warehouse: Warehouse
-) -> list[Stream]:
-    """The three streams that a running installation needs."""
-    return [
-        event_stream(telemetry_messages, warehouse),
-        metrics_stream(telemetry_messages, warehouse),
-        expense_stream(expense_messages, warehouse),
-    ]
-
-
 def distinct_event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     """Store each event id once, from its first message, however much later the others come.
 
@@ -117,7 +106,9 @@ def _add_first_arrivals(events: DataFrame, table: KeyedTable) -> Tally:
         days = table.tally(events).partitions
         if not days:
             return Tally()
-        known = table.read(days).select("event_id", arrival.alias("known"))
+        # A batch that is small enough is broadcast here, so the stored ids are not shuffled.
+        repeated = table.read(days).join(events.select("event_id"), "event_id", "left_semi")
+        known = repeated.select("event_id", arrival.alias("known"))
         news = materialized(
             first_per_key(events, ["event_id"], telemetry.ARRIVAL_ORDER)
             .join(known, "event_id", "left")

@@ -13,6 +13,7 @@ from kerbside.functions import times
 from kerbside.journal import STREAMING
 from kerbside.operators.diagnostics import JOB_STARTED
 from kerbside.session import is_local
+from kerbside.sinks.snapshots import Snapshot
 from kerbside.sinks.tables import KeyedTable, Table, Tally
 from kerbside.streaming.progress import ProgressLog
 
@@ -67,6 +68,9 @@ class Batch:
     def upsert(self, table: KeyedTable, rows: DataFrame) -> Tally:
         return self.logged("upsert", table.name, lambda: table.upsert(rows))
 
+    def replace(self, table: Snapshot, rows: DataFrame) -> Tally:
+        return self.logged("write", table.name, lambda: table.replace(rows))
+
 
 @dataclass(frozen=True)
 class Stream:

@@ -1,10 +1,16 @@
-"""Streams that keep one current row per vehicle or per alert."""
+"""Streams that keep one current row per vehicle or per alert.
+
+Every tracker and every series reports in nearly every batch, so the table is about as small as a
+batch and nearly all of it changes. It is merged with each batch and replaced, and is itself the
+stream's memory. Merging the same batch again changes nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import IDLE_ALERT_MINUTES
 from kerbside.operators import alerts, vehicles
+from kerbside.operators.rows import union_all
 from kerbside.streaming.ingest import events_in
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
@@ -13,30 +19,27 @@ from kerbside.warehouse import Warehouse
 def vehicle_state_stream(
     messages: DataFrame, warehouse: Warehouse, threshold_minutes: float = IDLE_ALERT_MINUTES
 ) -> Stream:
-    """Upsert the state, idle time and idle alert of each vehicle that a batch brings news of.
-
-    The stream's state is two maxima per vehicle, so no event is too late and order doesn't matter.
-    """
+    """Keep each vehicle's state, idle time and idle alert current. No event is too late."""
     vehicles.check_idle_threshold(threshold_minutes)
-    states = vehicles.idle_times(events_in(messages)).withColumn(
-        "idle_too_long", F.col("idle_minutes") > threshold_minutes
-    )
+    table, too_long = warehouse.vehicle_state, F.col("idle_minutes") > threshold_minutes
 
     def store(batch: Batch) -> None:
-        batch.upsert(warehouse.vehicle_state, batch.rows)
+        merged = vehicles.merge_states(union_all([table.read(), batch.rows]))
+        batch.replace(table, merged.withColumn("idle_too_long", too_long))
 
-    return Stream("vehicle_state", states, store, output_mode="update")
+    return Stream("vehicle_state", vehicles.sightings(events_in(messages)), store)
 
 
-def alert_state_stream(samples: DataFrame, rules: DataFrame, warehouse: Warehouse) -> Stream:
-    """Keep the state of every alert current. Samples have to come in order of time.
+def current_vehicles(warehouse: Warehouse) -> DataFrame:
+    """The stored state of every vehicle as of the last finished batch."""
+    return warehouse.vehicle_state.read().drop("message_id")
 
-    The stored table carries the running hold times from batch to batch and across restarts.
-    """
+
+def alert_state_stream(samples: DataFrame, rules: DataFrame, warehouse: Warehouse) -> Stream:
+    """Keep the state and the running hold time of every alert. Samples must come in time order."""
     table = warehouse.alert_state
 
     def store(batch: Batch) -> None:
-        table.recover()
-        batch.upsert(table, alerts.advance(table.read(), batch.rows, rules))
+        batch.replace(table, alerts.advance(table.read(), batch.rows, rules))
 
     return Stream("alert_state", samples, store)

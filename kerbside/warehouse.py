@@ -4,22 +4,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.files import Folder
 from kerbside.functions import times
-from kerbside.operators.alerts import ALERT_KEY
 from kerbside.operators.expenses import CLAIM_KEY, CLAIM_ORDER
 from kerbside.operators.profitability import VEHICLE_DAY
 from kerbside.operators.windows import METRICS_KEY
 from kerbside.session import new_folder
 from kerbside.sinks.exports import DailyExports
+from kerbside.sinks.snapshots import Snapshot
 from kerbside.sinks.tables import KeyedTable, Partitioning, Table
 
-# State tables have no date to be partitioned by. The number of shards is fixed once one has rows.
-STATE_SHARDS = 4
-
 _BY_REPORT_DATE = Partitioning("report_date", "date")
 
 
@@ -27,10 +23,6 @@ def _by_day_of(instant: str, name: str) -> Partitioning:
     return Partitioning(name, "date", times.utc_date(instant))
 
 
-def _by_hash_of(*keys: str) -> Partitioning:
-    return Partitioning("shard", "bigint", F.pmod(F.xxhash64(*keys), F.lit(STATE_SHARDS)))
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Everything lives in <root>/<name>, unless `locations` gives another path for that name."""
@@ -53,6 +45,9 @@ class Warehouse:
     def _keyed(self, name: str, schema: str, partitioning: Partitioning, **key) -> KeyedTable:
         return KeyedTable(name, self.folder(name), schema, partitioning, **key)
 
+    def _snapshot(self, name: str, schema: str) -> Snapshot:
+        return Snapshot(name, self.folder(name), schema)
+
     @property
     def checkpoints(self) -> str:
         """Where each stream saves its progress, in a subfolder with its name."""
@@ -105,14 +100,15 @@ class Warehouse:
         return self._table("daily_report_detail", schemas.REPORT_DETAIL, _BY_REPORT_DATE)
 
     @property
-    def vehicle_state(self) -> KeyedTable:
-        shards = _by_hash_of("vehicle_id")
-        return self._keyed("vehicle_state", schemas.VEHICLE_STATE, shards, keys=["vehicle_id"])
+    def vehicle_state(self) -> Snapshot:
+        """One row per vehicle, with the id of its latest message to settle ties with later ones."""
+        schema = f"{schemas.IDLE_TIME}, idle_too_long boolean, message_id bigint"
+        return self._snapshot("vehicle_state", schema)
 
     @property
-    def alert_state(self) -> KeyedTable:
-        shards = _by_hash_of(*ALERT_KEY)
-        return self._keyed("alert_state", schemas.ALERT_STATE, shards, keys=ALERT_KEY)
+    def alert_state(self) -> Snapshot:
+        """One row per site, rule and label set."""
+        return self._snapshot("alert_state", schemas.ALERT_STATE)
 
     @property
     def fare_ledger(self) -> Table:
@@ -125,8 +121,15 @@ class Warehouse:
         return self._table("daily_earnings", schemas.EARNINGS, _BY_REPORT_DATE)
 
     @property
-    def gauges(self) -> Table:
-        return self._table("metrics_snapshot", schemas.GAUGE, Partitioning("gauge_group", "string"))
+    def gauges(self) -> Snapshot:
+        """The latest value of every gauge."""
+        return self._snapshot("metrics_snapshot", schemas.GAUGE)
+
+    @property
+    def samples(self) -> Table:
+        """The history of the gauges."""
+        by_day = _by_day_of("sampled_at", "sample_date")
+        return self._table("metric_samples", schemas.INPUTS["metric_samples"], by_day)
 
     @property
     def expense_exports(self) -> DailyExports:
