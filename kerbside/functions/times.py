@@ -3,7 +3,8 @@
 Texts and instants are given as column names, or as SQL expressions.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -98,6 +99,11 @@ def utc_date(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(int({_start(instant, DAY)} div {micros(DAY)}))")
 
 
+def is_one_of(day: Column | str, days: Iterable[date]) -> Column:
+    """Compares day numbers, as PySpark cannot make a literal of a date before the year 1000."""
+    return F.unix_date(day).isin([(wanted - EPOCH.date()).days for wanted in days])
+
+
 def midnight(day: Column | str) -> Column:
     """The instant at which a UTC day begins."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY))

@@ -12,7 +12,7 @@ from kerbside.operators import trips
 from kerbside.operators.rows import literal_rows, with_computed
 from kerbside.session import cached, materialized
 
-# The operating area reaches this many degrees from the city centre. Pickups beyond it are bad fixes.
+# The operating area reaches this many degrees from the centre. Pickups beyond it are bad fixes.
 AREA_RADIUS = 0.05
 GRID_STEP = 1 / 30
 MAX_ITERATIONS = 20

@@ -1,4 +1,4 @@
-"""The chance that a vehicle loses money on a day, from a logistic regression on its earlier days."""
+"""The chance that a vehicle loses money on a day: a logistic regression on its earlier days."""
 
 from datetime import date
 

@@ -52,7 +52,7 @@ def reconcile(warehouse: Warehouse, report_date: date) -> DataFrame:
 
 
 def close(warehouse: Warehouse, roster: str, report_date: date | None = None) -> DataFrame:
-    """Reconcile and report one stored day, or all, once each has a claim per vehicle of `roster`."""
+    """Reconcile and report one stored day, or all, once each has as many claims as `roster`."""
     vehicles = warehouse.spark.read.schema(schemas.INPUTS["fleet_roster"]).parquet(roster)
     days = [report_date] if report_date else None
     return closing.report_complete_days(warehouse.events.read, vehicles, warehouse, days)

@@ -1,7 +1,7 @@
 """Alert rules, held as data, evaluated over scraped metric samples.
 
 An alert is one rule at one site for one label set. It is pending from the first breach, fires once
-the breach has lasted the rule's hold time, and starts afresh after a good sample or a missed scrape.
+the breach has lasted the rule's hold time, and starts afresh after a good sample or a missed one.
 """
 
 import operator
@@ -111,7 +111,8 @@ def _with_states(
         checks.withColumn("reach", reach), ALERT_KEY, "sampled_at", slice_of, "reach", "since"
     )
     held = times.elapsed("run_start", "sampled_at", times.SECOND) >= F.col("hold_seconds")
-    return runs.join(rules.select("rule_name", "hold_seconds", "severity"), "rule_name").withColumns(
+    about = rules.select("rule_name", "hold_seconds", "severity")
+    return runs.join(about, "rule_name").withColumns(
         {
             "active_since": F.when(breached, F.col("run_start")),
             "alert_state": F.when(~breached, INACTIVE).when(held, FIRING).otherwise(PENDING),
@@ -184,6 +185,7 @@ def advance(
         f"times_fired - bigint({firing}) AS fired_before",
     )
     checks = _with_states(union_all([remembered, unseen]), rules, max_gap, slice_length)
+    otherwise = f"if(active_since IS NULL, '{INACTIVE}', '{PENDING}')"
     return (
         checks.groupBy(*ALERT_KEY)
         .agg(
@@ -198,7 +200,7 @@ def advance(
             "last_sampled_at",
             "observed",
             "active_since",
-            f"if(is_firing, '{FIRING}', nvl2(active_since, '{PENDING}', '{INACTIVE}')) AS alert_state",
+            f"if(is_firing, '{FIRING}', {otherwise}) AS alert_state",
             "zeroifnull(fired_before) + fired AS times_fired",
         )
     )

@@ -9,8 +9,8 @@ from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP,
 from kerbside.functions import times
 from kerbside.functions.numbers import percentiles
 from kerbside.operators.rows import union_all
-from kerbside.operators.sequences import before, steps, sum_steps
-from kerbside.operators.telemetry import ARRIVAL_ORDER, EVENT_ORDER
+from kerbside.operators.sequences import steps, sum_steps, with_even_slices, with_max_before
+from kerbside.operators.telemetry import ARRIVAL_ORDER, EVENT_ORDER, clean
 from kerbside.operators.timelines import SLICE
 from kerbside.operators.trips import trip_events
 
@@ -22,42 +22,23 @@ def window_end() -> Column:
     return times.period_end("event_timestamp", METRICS_WINDOW)
 
 
-def late_events(
-    events: DataFrame,
-    lateness: timedelta = ALLOWED_LATENESS,
-    slice_length: timedelta = times.MINUTE,
-) -> DataFrame:
-    """The events whose window had closed when they arrived, each message once.
+def late_events(raw: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The valid messages whose window had closed when they arrived, each once.
 
     An event's watermark is the newest event time among all earlier arrivals, less the allowed
-    lateness: a running maximum over the whole feed. It is first taken over slices of arrival time.
-    Inside a slice, only the events that might be late or might raise it need to be put in order.
+    lateness: a running maximum over the whole feed. Arrivals come in bursts after an outage, so the
+    feed is sliced by quantiles rather than by the clock.
     """
-    arrivals = (
-        events.groupBy(*ARRIVAL_ORDER, "vehicle_id")
-        .agg(F.max("event_timestamp").alias("event_timestamp"))
-        .withColumn("slice", times.period_number("received_at", slice_length))
-        .where(F.isnotnull("slice"))
-    )
-    slices = (
-        arrivals.groupBy("slice")
-        .agg(F.max("event_timestamp").alias("newest_inside"))
-        .withColumn("newest_before", F.max("newest_inside").over(before(Window.orderBy("slice"))))
-    )
-    might_raise = F.isnull("newest_before") | (F.col("event_timestamp") > F.col("newest_before"))
-    highest_watermark = times.shifted(F.greatest("newest_before", "newest_inside"), -lateness)
-
-    inside = before(Window.partitionBy("slice").orderBy(*ARRIVAL_ORDER))
-    newest = F.greatest("newest_before", F.max("event_timestamp").over(inside))
+    messages = clean(raw).select(*ARRIVAL_ORDER, "vehicle_id", "event_timestamp").distinct()
+    arrivals = with_even_slices(messages, *ARRIVAL_ORDER, guide=raw)
     return (
-        arrivals.join(slices, "slice")
-        .where(might_raise | (window_end() <= highest_watermark))
+        with_max_before(arrivals, [], ARRIVAL_ORDER, F.col("slice"), "event_timestamp")
         .select(
             "message_id",
             "vehicle_id",
             "event_timestamp",
             window_end().alias("window_end"),
-            times.shifted(newest, -lateness).alias("watermark"),
+            times.shifted("max_before", -lateness).alias("watermark"),
         )
         .where(F.col("window_end") <= F.col("watermark"))
         .withColumn("behind_seconds", times.elapsed("event_timestamp", "watermark", times.SECOND))
@@ -124,7 +105,7 @@ def offset_gaps(topics: dict[str, DataFrame], slice_size: int = OFFSETS_PER_SLIC
 
 
 def feed_outages(events: DataFrame, longer_than: timedelta = STALE_AFTER) -> DataFrame:
-    """The periods in which no valid event arrived from any vehicle, which distort that day's profit.
+    """The periods in which no valid event arrived from any vehicle.
 
     No such period fits inside a slice as long as the limit, so only the ends of each slice are put
     in order: one row per minute by default, however large the fleet.

@@ -130,7 +130,7 @@ def _restarts(loops: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def crash_loops(loops: DataFrame, lines: DataFrame, store: str = DEFAULT_STORE) -> DataFrame:
-    """`repeated_failures`, with the restarts in between and the time of the write that got through."""
+    """`repeated_failures`, with the restarts in between and the write that got through."""
     recoveries = (
         _batch_records(lines, _writes(store))
         .join(loops, _BATCH_KEY)
@@ -141,7 +141,7 @@ def crash_loops(loops: DataFrame, lines: DataFrame, store: str = DEFAULT_STORE)
         union_all([loops, _restarts(loops, lines), recoveries])
         .groupBy(*_BATCH_KEY)
         .agg(
-            *[F.max(name).alias(name) for name in ("failures", "first_failed_at", "last_failed_at")],
+            *[F.max(name).alias(name) for name in loops.columns if name not in _BATCH_KEY],
             F.sum("restarts").alias("restarts"),
             F.min("recovered_at").alias("recovered_at"),
         )

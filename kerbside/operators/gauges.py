@@ -34,7 +34,7 @@ def _overall(rows: DataFrame, *samples: Column) -> DataFrame:
 
 
 def vehicle_states(states: DataFrame, threshold_minutes: float = IDLE_ALERT_MINUTES) -> DataFrame:
-    """From `vehicles.idle_times`: vehicles per zone and status, idle minutes, and the idle alert."""
+    """From `vehicles.idle_times`: vehicles per zone and status, idle minutes and their alert."""
     zones, zone, minutes = vehicles.zone_counts(states), F.col("zone"), F.col("idle_minutes")
     counts = [_sample(f"fleet_{n}", F.col(n), zone=zone) for n in zones.columns if n != "zone"]
     idle = _sample("vehicle_idle_minutes", minutes, vehicle_id=F.col("vehicle_id"), zone=zone)

@@ -108,7 +108,7 @@ def timeline(
 
 
 def error_summary(lines: DataFrame) -> DataFrame:
-    """Warnings and errors by their labels: how many, at how many sites, when, and the last message."""
+    """Warnings and errors by their labels: how many, at how many sites, when, and the last text."""
     severe = LEVELS[1:]
     named = {n: F.coalesce(F.nullif(n, F.lit("")), F.lit(UNKNOWN)) for n in ("service", "stage")}
     first_line = F.substring_index("error", "\n", 1).alias("error")

@@ -1,4 +1,4 @@
-"""Reconciliation: setting what each vehicle earned on a day against what it claimed to have cost."""
+"""Reconciliation: what each vehicle earned on a day against what it claimed to have cost."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def reconcile(events: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The vehicle-days that a new reconciliation adds, or whose earnings, cost or flag it changes."""
+    """The vehicle-days that are new, or whose earnings, cost or flag have changed."""
 
     def side(rows: DataFrame, prefix: str) -> DataFrame:
         return rows.select(

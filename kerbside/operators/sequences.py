@@ -9,11 +9,17 @@ carries what is needed across the borders; it sees only one or two rows per slic
 spread, never the result. Keys and slices must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_MIN_EVEN_SLICES = 128
+# Below this, a double can tell an instant from the point half a microsecond later.
+_EXACT_MICROS = 2**52
+
 
 def before(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -25,6 +31,29 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def with_even_slices(rows: DataFrame, instant: str, serial: str, guide: DataFrame) -> DataFrame:
+    """Add `slice`, which cuts the order by `instant`, then `serial`, into pieces of bounded size.
+
+    The cuts are quantiles of the same two columns in `guide`, any frame that is distributed like
+    `rows` and cheaper to read. An instant that is a cut is divided further by the serial numbers,
+    so even a burst that shares one instant is spread out.
+    """
+    slices = max(_MIN_EVEN_SLICES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    numbers = {"_at": F.unix_micros(instant).cast("double"), "_no": F.col(serial).cast("double")}
+    shares = [step / slices for step in range(1, slices)]
+    instants, serials = guide.withColumns(numbers).approxQuantile(list(numbers), shares, 1 / slices)
+    exact = {0.0, *(cut for cut in instants if abs(cut) < _EXACT_MICROS)}
+    # Each such cut gets a bucket to itself, and those buckets have the odd numbers.
+    around = exact | {cut + 0.5 for cut in exact}
+    buckets = Bucketizer(
+        splitsArray=[[-inf, *sorted(cuts), inf] for cuts in (around, {0.0, *serials})],
+        inputCols=list(numbers),
+        outputCols=["_period", "_part"],
+    )
+    number = f"zeroifnull(bigint(_period * {slices + 1} + _period % 2 * _part)) AS slice"
+    return buckets.transform(rows.withColumns(numbers)).selectExpr(*rows.columns, number)
+
+
 def _slice_key(keys: Sequence[str]) -> list[str]:
     """What names a slice. The leading hash settles most comparisons of the sort in eight bytes."""
     return ["_hash", *keys, "_slice"]
@@ -92,7 +121,8 @@ def sum_steps(
     """
 
     def row_where(marker: str) -> Column:
-        fields = [f"max(if({marker}, current.{n}, NULL)) AS {n}" for n in _fields(rows, keys, order)]
+        names = _fields(rows, keys, order)
+        fields = [f"max(if({marker}, current.{name}, NULL)) AS {name}" for name in names]
         return F.expr(f"struct({', '.join(fields)})")
 
     return (
@@ -139,23 +169,40 @@ def with_run_start(
     )
 
 
+def _with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_of: Column,
+    aggregate: Callable[[str], Column],
+    value: str,
+) -> DataFrame:
+    """Aggregate a value over the earlier rows `_inside` the slice, and those `_carried` into it."""
+    sliced, inside = _sliced(rows, keys, order, slice_of)
+    carried = (
+        sliced.groupBy(*_slice_key(keys))
+        .agg(aggregate(value).alias("_whole"))
+        .withColumn("_carried", aggregate("_whole").over(before(_across(keys))))
+    )
+    running = sliced.withColumn("_inside", aggregate(value).over(before(inside)))
+    return running.join(carried, _slice_key(keys))
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, amount: str
 ) -> DataFrame:
     """Add `total_before`: the sum of `amount` over the key's earlier rows."""
-    sliced = rows.withColumn("_slice", slice_of)
-    inside = before(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select(*keys, "_slice", F.sum("_total").over(before(_across(keys))).alias("_carried"))
-    )
-    total = F.zeroifnull("_carried") + F.zeroifnull("_inside")
-    return (
-        sliced.withColumn("_inside", F.sum(amount).over(inside))
-        .join(carried, [*keys, "_slice"])
-        .select(*rows.columns, total.alias("total_before"))
-    )
+    total = "zeroifnull(_carried) + zeroifnull(_inside) AS total_before"
+    running = _with_running(rows, keys, order, slice_of, F.sum, amount)
+    return running.selectExpr(*rows.columns, total)
+
+
+def with_max_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, value: str
+) -> DataFrame:
+    """Add `max_before`: the greatest `value` among the key's earlier rows, null for its first."""
+    most = "greatest(_carried, _inside) AS max_before"
+    return _with_running(rows, keys, order, slice_of, F.max, value).selectExpr(*rows.columns, most)
 
 
 def with_rank(rows: DataFrame, number: str, name: str) -> DataFrame:

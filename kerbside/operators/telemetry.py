@@ -106,7 +106,7 @@ def clean_days(raw: DataFrame, days: Sequence[date], area: ServiceArea = COLOMBO
     latest = date.fromordinal(min(max(days).toordinal() + 1, date.max.toordinal()))
     text = F.col("event_time")
     nearby = raw.where(text.between(f"{earliest}", f"{latest}T24") | text.startswith(" "))
-    return clean(nearby, area).where(times.utc_date("event_timestamp").isin(*days))
+    return clean(nearby, area).where(times.is_one_of(times.utc_date("event_timestamp"), days))
 
 
 def possibly_repeated(raw: DataFrame) -> DataFrame:

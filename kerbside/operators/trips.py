@@ -211,7 +211,8 @@ def driver_days(events: DataFrame) -> DataFrame:
 def grain_comparison(events: DataFrame) -> DataFrame:
     """Each day's trips and earnings as window metrics, final fares and daily revenue count them."""
     window = times.period_number("event_timestamp", METRICS_WINDOW)
-    in_windows = events.where(F.isnotnull("trip_id")).groupBy(report_date(), window, "zone", "trip_id")
+    with_trip = events.where(F.isnotnull("trip_id"))
+    in_windows = with_trip.groupBy(report_date(), window, "zone", "trip_id")
     by_day = _daily_fares(events).drop("vehicle_id")
     grains = {
         "window_": in_windows.agg(F.max("fare").alias("fare")),

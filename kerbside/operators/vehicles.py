@@ -71,7 +71,7 @@ def sightings(events: DataFrame) -> DataFrame:
 
 
 def merge_states(states: DataFrame) -> DataFrame:
-    """One state per vehicle, with its idle time, from `sightings` and from results of this function.
+    """One state per vehicle, with its idle time, from `sightings` and from earlier results.
 
     Both parts of a state are maxima, so neither order nor repeats matter.
     """

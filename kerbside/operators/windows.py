@@ -18,30 +18,42 @@ from kerbside.operators.telemetry import EVENT_ORDER, count_by_status
 METRICS_KEY = ("window_start", "window_end", "zone", "time_of_day")
 
 
-def members(events: DataFrame, length: timedelta = METRICS_WINDOW) -> DataFrame:
+def members(events: DataFrame, length: timedelta, *also_by: str) -> DataFrame:
     """Each vehicle's last status and each trip's highest fare per window, zone and time of day."""
-    is_trip = F.col("is_trip")
-    roles = F.when(F.isnull("trip_id"), F.lit([False])).otherwise(F.lit([False, True]))
-    member = F.when(is_trip, F.col("trip_id")).otherwise(F.col("vehicle_id"))
-    sightings = events.withColumn("is_trip", F.explode(roles)).withColumns(
-        {"member": member, "window": F.window("event_timestamp", times.interval(length))}
+    roles = F.expr("explode(if(trip_id IS NULL, array(false), array(false, true)))")
+    sightings = events.withColumn("is_trip", roles).withColumns(
+        {
+            "member": F.expr("if(is_trip, trip_id, vehicle_id)"),
+            "window_start": times.period_start("event_timestamp", length),
+        }
     )
+    is_trip = F.col("is_trip")
     return aggregate_by_id(
         sightings,
-        ["window", "zone", "time_of_day", "is_trip", "member"],
+        ["window_start", "zone", "time_of_day", "is_trip", "member", *also_by],
         F.max(F.when(~is_trip, F.struct(*EVENT_ORDER, "status")))["status"].alias("status"),
         F.max(F.when(is_trip, F.col("fare"))).alias("fare"),
     )
 
 
-def totals(window_members: DataFrame) -> DataFrame:
+def closed_members(events: DataFrame, length: timedelta, lateness: timedelta) -> DataFrame:
+    """The `members` of a stream, each window's once the newest event is `lateness` past its end.
+
+    Spark's watermark starts at 1970 and would drop the events of a clock that was reset to before
+    that. Their windows close together with the first one of 1970 instead.
+    """
+    watched = (
+        events.withColumn("clock", F.greatest("event_timestamp", F.lit(times.EPOCH)))
+        .withWatermark("clock", times.interval(lateness))
+        .withColumn("window", F.window("clock", times.interval(length)))
+    )
+    return members(watched, length, "window")
+
+
+def totals(window_members: DataFrame, length: timedelta) -> DataFrame:
     """Vehicles by status, trips and earnings, given all members of the windows."""
-    return window_members.groupBy(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "zone",
-        "time_of_day",
-    ).agg(
+    window_end = times.shifted("window_start", length).alias("window_end")
+    return window_members.groupBy("window_start", window_end, "zone", "time_of_day").agg(
         F.count_if(~F.col("is_trip")).alias("active_vehicles"),
         *count_by_status("vehicles"),
         F.count_if("is_trip").alias("trips"),
@@ -55,4 +67,4 @@ def fleet_metrics(events: DataFrame, length: timedelta = METRICS_WINDOW) -> Data
     A vehicle or trip counts in every window and zone in which it is seen, and a trip counts with
     its meter reading there. These figures therefore don't add up to the fleet's revenue.
     """
-    return totals(members(events, length))
+    return totals(members(events, length), length)

@@ -115,5 +115,5 @@ def driver_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def earnings_grain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why dashboards disagree: each day as window metrics, final fares and daily revenue count it."""
+    """Why dashboards disagree: each day as windows, final fares and daily revenue count it."""
     return trips.grain_comparison(Archive(spark, data_dir).events())

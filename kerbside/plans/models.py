@@ -32,7 +32,7 @@ def idle_vehicle_rebalancing(
 def unprofitable_next_day_model(
     spark: SparkSession, data_dir: str, first_scored: date = period.FIRST_SCORED_DAY
 ) -> DataFrame:
-    """The chance of a loss for each vehicle-day from `first_scored` on, learnt from earlier days."""
+    """The chance of a loss for each vehicle-day from `first_scored` on, learnt from the past."""
     return loss_risk.predict(Archive(spark, data_dir).profitability(), first_scored)
 
 
@@ -49,5 +49,5 @@ def zone_demand_forecast(
 
 
 def fuel_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's fuel cost beside what the fleet pays for that distance, flagging the excessive."""
+    """Each claim's fuel cost beside what the fleet pays for that distance, flagging excesses."""
     return fuel.outliers(Archive(spark, data_dir).claims())

@@ -61,7 +61,7 @@ def daily_close(
 def profitability_restatement(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store each day as it was first closed, reconcile again with all data, and list what changed."""
+    """Store each day as it was first closed, reconcile again with all data, and list changes."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     first = reconciliation.as_first_closed(archive.events(), archive.table("expense_raw"))
     reconciliation.store(first, store)

@@ -1,8 +1,8 @@
 """What each query returns, stated a second time as plain DuckDB SQL over the input tables.
 
 The statements take the most direct route, ignore scale and expect a session in UTC. The tests
-compare the Spark jobs with them. A statement may use another file's name as a table, and the
-shorthands below on a column.
+compare the Spark jobs with them. There is one folder for each module of queries. A statement may
+use any other file's name as a table, and the shorthands below on a column.
 """
 
 import re
@@ -28,7 +28,8 @@ _SHORTHANDS = {
 
 @cache
 def _files() -> dict[str, str]:
-    found = [file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")]
+    folders = [entry for entry in resources.files(__name__).iterdir() if entry.is_dir()]
+    found = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
     return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in found}
 
 

@@ -20,7 +20,7 @@ from kerbside.operators.rows import literal_rows, union_all
 from kerbside.plans import period
 from kerbside.session import side_by_side
 from kerbside.sources.archive import Archive
-from kerbside.sources.replay import Replay, even_cuts
+from kerbside.sources.replay import Replay
 from kerbside.streaming import earnings, ingest, profitability, states
 from kerbside.streaming.runner import Stream, run
 from kerbside.streaming.service import choose_streams
@@ -104,8 +104,7 @@ def alert_state_stream(
     def build(samples: DataFrame, store: Warehouse) -> Stream:
         return states.alert_state_stream(samples, archive.rules(), store)
 
-    history = archive.table("metric_samples")
-    replay = Replay.cut_at(history, "sampled_at", even_cuts(history, "sampled_at", batches))
+    replay = archive.even_replay("metric_samples", batches, time="sampled_at")
     return _replay(build, replay, warehouse).alert_state.read()
 
 
@@ -187,7 +186,8 @@ def streaming_service_restart(
         next(deliveries, None)
         run(streams, replays[0].checkpoints)
         stock += [(run_no, *table) for table in _stock_take(store).collect()]
-    return literal_rows(spark, stock, "run_no int, table_name string, row_count long, amount double")
+    schema = "run_no int, table_name string, row_count bigint, amount double"
+    return literal_rows(spark, stock, schema)
 
 
 def _stock_take(store: Warehouse) -> DataFrame:

@@ -46,7 +46,7 @@ def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that came after their window had closed, and that live metrics missed."""
-    return audits.late_events(Archive(spark, data_dir).events())
+    return audits.late_events(Archive(spark, data_dir).table("telemetry_raw"))
 
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def window_metrics(warehouse: Warehouse, day: date | None = None) -> DataFrame:
 
 
 def live_vehicles(warehouse: Warehouse) -> DataFrame:
-    """Every vehicle as the stream vehicle_state last saw it, longest idle first. Reads no events."""
+    """Every vehicle as the stream vehicle_state last saw it, longest idle first."""
     return current_vehicles(warehouse).orderBy(F.desc("idle_minutes"), "vehicle_id")
 
 

@@ -1 +1 @@
-"""Where results go: partitioned Parquet tables, snapshots, CSV exports and a relational database."""
+"""Where results go: Parquet tables and snapshots, CSV exports and a relational database."""

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.files import Folder
+from kerbside.functions import times
 from kerbside.operators import expenses, profitability, telemetry
 from kerbside.sources.replay import Replay, even_cuts
 from kerbside.sources.rules import read_rules
 from kerbside.sources.topics import FolderTopic
 
-# Spark gives a task at least this many bytes of a file, but compressed JSON takes so long to parse
+# Spark gives a task at least this many bytes of a file, but messages and samples compress so well
 # that far fewer are worth a task.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
-_JSON_WORTH_A_TASK = 96 * 1024
+_WORTH_A_TASK = 96 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,19 +39,21 @@ class Archive:
 
     def json_table(self, table: str) -> DataFrame:
         """A table of messages or log lines that are about to be parsed."""
-        return self._on_all_cores(self.table(table), table)
+        rows = self.table(table)
+        return self._on_all_cores(rows, table, by=rows.columns[0])
 
     def backlog(self, topic: str) -> DataFrame:
         """A recorded topic as a stream, with all of its messages waiting at the start."""
-        return self._on_all_cores(FolderTopic(self.path(topic)).stream(self.spark), topic)
+        messages = FolderTopic(self.path(topic)).stream(self.spark)
+        return self._on_all_cores(messages, topic, by="message_id")
 
-    def replay(self, topic: str, cuts: Sequence[datetime]) -> Replay:
-        """A recorded topic in instalments, a new one beginning at each of these arrival times."""
-        return Replay.cut_at(self.json_table(topic), "received_at", cuts)
+    def replay(self, table: str, cuts: Sequence[datetime], time: str = "received_at") -> Replay:
+        """A recorded table in instalments, a new one beginning at each of these instants."""
+        return Replay.cut_at(self._on_all_cores(self.table(table), table, by=time), time, cuts)
 
-    def even_replay(self, topic: str, instalments: int) -> Replay:
-        """A recorded topic in that many instalments of about the same size."""
-        return self.replay(topic, even_cuts(self.table(topic), "received_at", instalments))
+    def even_replay(self, table: str, instalments: int, time: str = "received_at") -> Replay:
+        """A recorded table in that many instalments of about the same size."""
+        return self.replay(table, even_cuts(self.table(table), time, instalments), time)
 
     def rules(self) -> DataFrame:
         return read_rules(self.spark, self.path("alert_rules"))
@@ -63,7 +66,7 @@ class Archive:
     def claims(self, days: Sequence[date] | None = None) -> DataFrame:
         """The claim that counts for each vehicle and day."""
         claims = expenses.current(self.table("expense_raw"))
-        return claims if days is None else claims.where(F.col("expense_date").isin(*days))
+        return claims if days is None else claims.where(times.is_one_of("expense_date", days))
 
     def profitability(self, days: Sequence[date] | None = None) -> DataFrame:
         """The reconciled vehicle-days."""
@@ -75,9 +78,9 @@ class Archive:
         (latest,) = accepted.agg(F.max("expense_date")).first()
         return self.profitability([latest] if latest else [])
 
-    def _on_all_cores(self, rows: DataFrame, table: str) -> DataFrame:
+    def _on_all_cores(self, rows: DataFrame, table: str, by: str) -> DataFrame:
         """Deal out a table with fewer splits than there are cores. A large one is not shuffled."""
         size = Folder(self.spark, self.path(table)).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_WORTH_A_TASK)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
         splits = size // _SMALLEST_SPLIT + 1
-        return rows.repartition(tasks, rows.columns[0]) if splits < tasks else rows
+        return rows.repartition(tasks, by) if splits < tasks else rows

@@ -34,7 +34,10 @@ STANDARD_RULES = (
     _rule("store_unreachable", "api_database_status == 0", 15, "critical"),
     _rule("api_unreachable", "up == 0", 15, "critical", labels="job=fleet-api"),
     _rule(
-        "stale_telemetry", f"telemetry_last_event_age_seconds > {STALE_AFTER.seconds}", 30, "critical"
+        "stale_telemetry",
+        f"telemetry_last_event_age_seconds > {STALE_AFTER.seconds}",
+        30,
+        "critical",
     ),
     _rule("stale_report", "profitability_last_run_age_seconds > 900", 60, "warning"),
     _rule("long_idle_vehicle", f"vehicle_idle_minutes > {IDLE_ALERT_MINUTES}", 10, "warning"),
@@ -69,6 +72,6 @@ def standard_rules(spark: SparkSession) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of rules. It is sent to every task if it is small, and else joined as usual."""
+    """A Parquet table of rules. It is sent to every task if it is small, else joined as usual."""
     rules = spark.read.schema(_SCHEMA).parquet(path)
     return F.broadcast(rules) if Folder(spark, path).size() <= MAX_BROADCAST_BYTES else rules

@@ -74,7 +74,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; `options` go to it, such as security settings."""
+    """A Kafka topic. Needs Spark's Kafka connector, which gets the `options`."""
 
     servers: str
     name: str

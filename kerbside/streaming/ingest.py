@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import ALLOWED_LATENESS, METRICS_WINDOW
-from kerbside.functions import times
 from kerbside.operators import expenses, telemetry, windows
 from kerbside.operators.rows import first_per_key
 from kerbside.session import cached, materialized
@@ -67,12 +66,12 @@ def metrics_stream(
     The state holds the members of open windows only. All members of a window leave it in the same
     batch, so they are counted there without any further state.
     """
-    events = events_in(messages).withWatermark("event_timestamp", times.interval(lateness))
+    closed = windows.closed_members(events_in(messages), window, lateness)
 
     def store(batch: Batch) -> None:
-        batch.upsert(warehouse.fleet_metrics, windows.totals(batch.rows))
+        batch.upsert(warehouse.fleet_metrics, windows.totals(batch.rows, window))
 
-    return Stream("fleet_metrics", windows.members(events, window), store)
+    return Stream("fleet_metrics", closed, store)
 
 
 def expense_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:

@@ -12,6 +12,8 @@ from math import inf, nan
 from random import Random
 
 from kerbside.operators.expenses import CLAIM_COLUMNS
+from kerbside.schemas import INPUTS, names
+from kerbside.sources.rules import STANDARD_RULES
 from tests.builders import at, claim, log_line, message, reading, rule, sample, text_line
 
 FLEET = ["V1", "V2", "V3", "v1", "Vé", 'V,"4"']
@@ -32,11 +34,11 @@ _READING_FAULTS = {
     "lon": [None, inf, 180.0, -180.0, -180.5, 0.0],
     "speed": _BAD_NUMBERS,
     "fare": _BAD_NUMBERS,
-    "event_time": [*_BAD_TIMES, "2019-04-07T00:00:00Z"],
+    "event_time": [*_BAD_TIMES, "2019-04-07T00:00:00Z", "1970-01-01T00:00:00+05:30"],
 }
 
 _CLAIM_FAULTS = {
-    "expense_id": [None, "", "E-shared", "E-shared"],
+    "expense_id": [None, ""],
     "vehicle_id": [None, "", " V1", "V9"],
     "fuel_cost": _BAD_NUMBERS,
     "maintenance_cost": _BAD_NUMBERS,
@@ -105,7 +107,8 @@ def _shift(random: Random, vehicle: str, start: datetime, end: datetime) -> list
             fare=random.choice(_AMOUNTS),
             event_time=_spelled(random, moment),
         )
-        rows += [_spoiled(random, row, _READING_FAULTS) for _ in range(random.choice([1] * 9 + [2]))]
+        sendings = random.choice([1] * 9 + [2])
+        rows += [_spoiled(random, row, _READING_FAULTS) for _ in range(sendings)]
         moment += timedelta(minutes=random.choice(_STEP_MINUTES))
         if random.random() < 0.2:
             moment = moment.replace(minute=moment.minute // 5 * 5, second=0, microsecond=0)
@@ -131,6 +134,7 @@ def _claims(random: Random, first: date, days: int) -> list[dict]:
                 row = claim(
                     vehicle,
                     day,
+                    expense_id=f"E{random.randrange(300)}",
                     fuel_cost=random.choice(_AMOUNTS),
                     maintenance_cost=random.choice([*_AMOUNTS, 400.0, 400.0, 900.0]),
                     distance_covered=random.choice([0.0, 12.5, 80.0, 300.0]),
@@ -206,7 +210,8 @@ def _log_lines(random: Random) -> list[dict]:
         text = log_line(**_spoiled(random, fields, _LOG_FAULTS))["line_text"]
         escaped = text.replace("ERROR", "\\u0045RROR").replace("http_", "\\u0068ttp_")
         odd = ["", "starting up", text[:-1], f"\t{text} \r", f"{text} ok", f"[{text}]", escaped]
-        text, site = random.choice([text] * 40 + odd), random.choice(["north", "north", "south", ""])
+        text = random.choice([text] * 40 + odd)
+        site = random.choice(["north", "north", "south", ""])
         lines += [text_line(text, site) for _ in range(random.choice([1] * 9 + [2]))]
     random.shuffle(lines)
     return lines
@@ -222,14 +227,15 @@ def _samples(random: Random) -> list[dict]:
             for metric, labels in random.sample(series, random.choice([9] * 9 + [3])):
                 if random.random() < 0.15:
                     values[metric, labels] = random.choice([0, 0, 5, 10, 20, 40, nan, inf, -inf])
-                rows.append(sample(second, values[metric, labels], metric, site=site, label_set=labels))
+                value = values[metric, labels]
+                rows.append(sample(second, value, metric, site=site, label_set=labels))
     return _with_copies(random, rows)
 
 
 def _rules() -> list[dict]:
     two_metrics = {"other_metric": "limit", "hold_seconds": 5}
     return [
-        *[rule(f"load {sign}", comparator=sign) for sign in (">", ">=", "<", "<=", "==", "!=", "=")],
+        *[rule(f"load {c}", comparator=c) for c in (">", ">=", "<", "<=", "==", "!=", "=")],
         rule("at once", hold_seconds=0, label_filter="", severity=None),
         rule("slowly", hold_seconds=60, label_filter="a=1", other_metric="limit"),
         rule("share", rule_kind="percent", threshold=100.0, **two_metrics),
@@ -239,6 +245,7 @@ def _rules() -> list[dict]:
         rule("half a rule", rule_kind="difference"),
         rule("unknown kind", rule_kind="ratio", **two_metrics),
         rule("unknown metric", metric="heat"),
+        *[dict(zip(names(INPUTS["alert_rules"]), row, strict=True)) for row in STANDARD_RULES],
     ]
 
 

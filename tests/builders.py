@@ -29,7 +29,8 @@ _serial = itertools.count(1)
 
 def at(moment: str) -> datetime:
     """A UTC instant. A bare time of day is on `DAY`."""
-    return datetime.fromisoformat(moment if "-" in moment else f"{DAY} {moment}").replace(tzinfo=UTC)
+    text = moment if "-" in moment else f"{DAY} {moment}"
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def reading(moment: str = "08:30", **changes: object) -> dict:

@@ -69,9 +69,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(_same(got[name], wanted[name]) for name in got), f"{got}\n!=\n{wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
-    """The frame has the columns, the types and the rows of the named statement."""
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> int:
+    """The frame has the columns, the types and the rows of the named statement. Counts them."""
     actual, expected = frame.toArrow(), run_sql(name, data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(_python_rows(actual), _python_rows(expected))
+    return actual.num_rows

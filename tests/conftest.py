@@ -12,8 +12,6 @@ from kerbside.session import CHECKPOINT_SETTING, build_session
 from kerbside.warehouse import Warehouse
 from tests import awkward, builders
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
