@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,7 +46,18 @@ class Folder:
         if target.exists() or not system.rename(path, target._open()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+
+@dataclass(frozen=True)
+class Staging(Folder):
+    """A folder that this run makes under a new name, and the only kind that it may remove."""
+
+    # Readers of a table skip the folders in it whose names begin with an underscore.
+    PREFIX = "_staging-"
+
+    @classmethod
+    def inside(cls, parent: Folder) -> "Staging":
+        return cls(parent.spark, f"{parent.path}/{cls.PREFIX}{uuid.uuid4().hex}")
+
     def discard(self) -> None:
-        """Remove a folder that the caller has just made under a name of its own."""
         system, path = self._open()
         system.delete(path, True)

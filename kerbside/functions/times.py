@@ -19,7 +19,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
+_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d++)?+"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -38,28 +38,27 @@ def parse_instant(text: str) -> Column:
     A bare cast would also accept a lone date, a lone time, one-digit fields or a zone name, so the
     shape has to be checked.
     """
-    return F.expr(f"coalesce({_utc_instant(text)}, {_any_instant(f'trim({text})')})")
+    in_utc = "current_timezone() IN ('UTC', 'Etc/UTC')"
+    well_formed = rf"{text} RLIKE r'\A *+{_DATE}[T ]{_CLOCK}{_OFFSET}? *+\z'"
+    zoned = f"if({in_utc} OR {text} RLIKE ':.*[Z+-]', {text}, rtrim({text}) || 'Z')"
+    usual = _usual_instant(text, zone=f"if({in_utc}, '', 'Z')")
+    return F.expr(f"try_cast(coalesce({usual}, if({well_formed}, {zoned}, NULL)) AS timestamp)")
 
 
-def _any_instant(text: str) -> str:
-    well_formed = rf"{text} RLIKE r'\A{_DATE}[T ]{_CLOCK}{_OFFSET}?\z'"
-    with_offset = f"if(substr({text}, 20) RLIKE '[Z+-]', {text}, {text} || 'Z')"
-    return f"if({well_formed}, try_cast({with_offset} AS timestamp), NULL)"
-
-
-def _utc_instant(text: str) -> str:
-    """The usual spellings without a regular expression, which would double the cost of a scan.
+def _usual_instant(text: str, zone: str) -> str:
+    """Text to cast for the two usual spellings, which saves a fifth of a scan's time on patterns.
 
     With a four-digit year, the seconds only end at character 19 if every field has two digits. The
     offset is swapped for zeros of the fraction, so that the cast refuses anything else after them.
     """
-    suffix = f"CASE WHEN endswith({text}, '+00:00') THEN 6 WHEN endswith({text}, 'Z') THEN 1 END"
-    length = f"octet_length({text}) - {suffix}"
-    has_fraction = f"{length} > 20 AND instr({text}, '.') = 20"
-    zeros = f"CASE WHEN {length} = 19 THEN '.0' WHEN {has_fraction} THEN '0000000' END"
-    zone = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
-    instant = f"try_cast(left({text}, {length}) || {zeros} || {zone} AS timestamp)"
-    return f"if({text} >= '1' AND instr({text}, '-') = 5, {instant}, NULL)"
+    return f"""
+        CASE WHEN endswith({text}, '+00:00') AND {text} >= '1' AND instr({text}, '-') = 5 THEN
+          CASE WHEN octet_length({text}) = 25
+                 THEN substr({text}, 1, 19) || '.0' || {zone}
+               WHEN octet_length({text}) = 32 AND instr({text}, '.') = 20
+                 THEN substr({text}, 1, 26) || '0000000' || {zone}
+          END
+        END"""
 
 
 def parse_date(text: str) -> Column:

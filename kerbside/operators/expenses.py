@@ -12,7 +12,7 @@ from kerbside import schemas
 from kerbside.domain import SERVICE_REQUIRED
 from kerbside.functions import json_text, money, times
 from kerbside.functions.numbers import is_quantity, parse_number
-from kerbside.operators.rows import aggregate_by_id, last_per_key, with_computed
+from kerbside.operators.rows import aggregate_by_id, last_per_key, repeated_keys, with_computed
 from kerbside.operators.telemetry import ARRIVAL_ORDER
 
 CLAIM_KEY = ("vehicle_id", "expense_date")
@@ -158,7 +158,6 @@ def _against_fleet_size(days: DataFrame, roster: DataFrame) -> DataFrame:
 
 def id_conflicts(claims: DataFrame) -> DataFrame:
     """The current claims whose expense id is also used for another vehicle or day."""
-    reused = claims.groupBy("expense_id").agg(F.count("*").alias("uses")).where("uses > 1")
-    return claims.join(reused, "expense_id").select(
+    return claims.join(repeated_keys(claims, "expense_id"), "expense_id").select(
         "expense_id", *CLAIM_KEY, operating_cost().alias("operating_cost"), "uses"
     )

@@ -44,6 +44,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "min")
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that occur more than once, with their `uses`, ready to be joined back.
+
+    Spark only splits a hot key in a join, or broadcasts a side, once it has measured both sides in
+    a shuffle. So the few values that remain are shuffled once more.
+    """
+    return rows.groupBy(key).agg(F.count("*").alias("uses")).where("uses > 1").hint("rebalance")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

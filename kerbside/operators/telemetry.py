@@ -12,7 +12,7 @@ from kerbside import schemas
 from kerbside.domain import COLOMBO, VEHICLE_STATUSES, ServiceArea
 from kerbside.functions import geo, json_text, times
 from kerbside.functions.numbers import is_quantity
-from kerbside.operators.rows import with_computed
+from kerbside.operators.rows import repeated_keys, with_computed
 
 # The order in which things happened, and the order in which we heard of them.
 EVENT_ORDER = ("event_timestamp", "message_id")
@@ -115,8 +115,7 @@ def possibly_repeated(raw: DataFrame) -> DataFrame:
     Most events are unique. Counting short hashes rules those out before anything is cleaned.
     """
     hashed = raw.withColumn("id_hash", F.expr(f"xxhash64({_IDENTITY})"))
-    repeated = hashed.groupBy("id_hash").count().where("count > 1")
-    return hashed.join(repeated, "id_hash", "left_semi").drop("id_hash")
+    return hashed.join(repeated_keys(hashed, "id_hash"), "id_hash", "left_semi").drop("id_hash")
 
 
 def rejects(raw: DataFrame) -> DataFrame:
@@ -129,6 +128,20 @@ def rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def event_position() -> Column:
+    """`EVENT_ORDER` as one number.
+
+    Spark aggregates numbers in a hash table, but has to sort all rows to aggregate structs.
+    """
+    micros = "CAST(unix_micros(event_timestamp) AS DECIMAL(18, 0))"
+    return F.expr(f"{micros} * {2**64}BD + message_id")
+
+
+def status_number() -> Column:
+    """The place of an event's status in `VEHICLE_STATUSES`, from 1."""
+    return F.expr(f"array_position(array{VEHICLE_STATUSES}, status)")
+
+
 def count_by_status(suffix: str) -> list[Column]:
     """Aggregates idle_<suffix>, enroute_<suffix> and on_trip_<suffix> over `status`."""
     return [

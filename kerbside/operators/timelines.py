@@ -13,7 +13,7 @@ from kerbside.domain import IDLE, IDLE_ALERT_MINUTES, MAX_SILENCE, ON_TRIP, VEHI
 from kerbside.functions import geo, times
 from kerbside.operators.rows import aggregate_by_id
 from kerbside.operators.sequences import before, so_far, sum_steps
-from kerbside.operators.telemetry import EVENT_ORDER
+from kerbside.operators.telemetry import EVENT_ORDER, status_number
 from kerbside.operators.trips import report_date
 from kerbside.operators.vehicles import check_idle_threshold
 
@@ -45,9 +45,8 @@ def time_in_status(events: DataFrame, slice_length: timedelta = SLICE) -> DataFr
     if times.DAY % slice_length:
         raise ValueError(f"a day is not a whole number of slices of {slice_length}")
     slice_of = times.period_number("event_timestamp", slice_length)
-    status_number = F.array_position(F.lit(list(VEHICLE_STATUSES)), F.col("status"))
     instants = events.groupBy("vehicle_id", "event_timestamp").agg(
-        F.max_by(status_number, "message_id").alias("status_number")
+        F.max_by(status_number(), "message_id").alias("status_number")
     )
     same_day = ["report_date", *VEHICLE_STATUSES]
     day_before = [F.date_sub("report_date", 1), *[f"{s}_the_day_before" for s in VEHICLE_STATUSES]]

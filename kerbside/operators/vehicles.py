@@ -11,23 +11,50 @@ from kerbside.functions import times
 from kerbside.operators import trips
 from kerbside.operators.rows import aggregate_by_id, last_per_key
 from kerbside.operators.sequences import so_far
-from kerbside.operators.telemetry import EVENT_ORDER, count_by_status
+from kerbside.operators.telemetry import EVENT_ORDER, count_by_status, event_position
 
 # Sketches keep the 2**13 smallest hashes: exact up to that many values, about 1% off beyond.
 _SKETCH_SIZE_LOG2 = 13
 
 
-def latest(events: DataFrame, *carried: str) -> DataFrame:
-    """The `carried` columns and the time of each vehicle's latest event, by event time."""
+def latest_state(events: DataFrame) -> DataFrame:
+    """The latest known driver, trip, status, position and speed of every vehicle, by event time."""
+    carried = ("driver_id", "trip_id", "status", "zone", "latitude", "longitude", "speed")
     narrow = events.select("vehicle_id", *carried, *EVENT_ORDER)
     return last_per_key(narrow, ["vehicle_id"], EVENT_ORDER).drop("message_id")
 
 
-def latest_state(events: DataFrame) -> DataFrame:
-    """The latest known driver, trip, status, position and speed of every vehicle."""
-    return latest(
-        events, "driver_id", "trip_id", "status", "zone", "latitude", "longitude", "speed"
+def sightings(events: DataFrame) -> DataFrame:
+    """When each vehicle was last seen in each zone and status: at most twelve rows per vehicle."""
+    last_seen = events.groupBy("vehicle_id", "zone", "status").agg(
+        F.max("event_timestamp").alias("last_seen_at"),
+        F.max_by("message_id", event_position()).alias("message_id"),
     )
+    return last_seen.selectExpr("*", f"if(status = '{IDLE}', NULL, last_seen_at) AS last_active_at")
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per vehicle, with its idle time, from `sightings` and from earlier results.
+
+    Both parts of a state are maxima, so neither order nor repeats matter.
+    """
+    merged = aggregate_by_id(
+        states,
+        ["vehicle_id"],
+        F.expr("max(struct(last_seen_at, message_id, zone, status)) AS latest"),
+        F.expr("max(last_active_at) AS last_active_at"),
+    ).select("vehicle_id", "latest.*", "last_active_at")
+    since_active = times.elapsed("last_active_at", "last_seen_at", times.MINUTE)
+    return merged.withColumn("idle_minutes", F.zeroifnull(since_active))
+
+
+def idle_times(events: DataFrame) -> DataFrame:
+    """How long each vehicle had been idle at its latest event.
+
+    Idle time is counted from the last event that was not idle. It is 0 for a vehicle that is
+    working, and for one that has never worked.
+    """
+    return merge_states(sightings(events)).selectExpr(*schemas.names(schemas.IDLE_TIME))
 
 
 def zone_counts(states: DataFrame) -> DataFrame:
@@ -39,7 +66,7 @@ def zone_counts(states: DataFrame) -> DataFrame:
 
 def state_by_zone(events: DataFrame) -> DataFrame:
     """Current vehicle counts per zone, each row with the idle percentage of the whole fleet."""
-    zones = zone_counts(latest(events, "zone", "status"))
+    zones = zone_counts(idle_times(events))
     idle_percent = F.try_divide(100 * F.sum("idle_vehicles"), F.sum("active_vehicles"))
     fleet = zones.agg(
         F.collect_list(F.struct(*zones.columns)).alias("zones"),
@@ -51,49 +78,13 @@ def state_by_zone(events: DataFrame) -> DataFrame:
 def utilization(events: DataFrame) -> DataFrame:
     """Current vehicles and idle ratio per zone, beside all trips and earnings recorded there."""
     return (
-        zone_counts(latest(events, "zone", "status"))
+        zone_counts(idle_times(events))
         .withColumn("idle_ratio", F.round(F.col("idle_vehicles") / F.col("active_vehicles"), 4))
         .join(trips.earnings_by(events, "zone"), "zone", "left")
         .fillna(0, ["trips", "earnings"])
     )
 
 
-def sightings(events: DataFrame) -> DataFrame:
-    """Each event as the state that it alone would give its vehicle."""
-    return events.selectExpr(
-        "vehicle_id",
-        "zone",
-        "status",
-        "event_timestamp AS last_seen_at",
-        "message_id",
-        f"if(status != '{IDLE}', event_timestamp, NULL) AS last_active_at",
-    )
-
-
-def merge_states(states: DataFrame) -> DataFrame:
-    """One state per vehicle, with its idle time, from `sightings` and from earlier results.
-
-    Both parts of a state are maxima, so neither order nor repeats matter.
-    """
-    merged = aggregate_by_id(
-        states,
-        ["vehicle_id"],
-        F.expr("max(struct(last_seen_at, message_id, zone, status)) AS latest"),
-        F.expr("max(last_active_at) AS last_active_at"),
-    ).select("vehicle_id", "latest.*", "last_active_at")
-    since_active = times.elapsed("last_active_at", "last_seen_at", times.MINUTE)
-    return merged.withColumn("idle_minutes", F.zeroifnull(since_active))
-
-
-def idle_times(events: DataFrame) -> DataFrame:
-    """How long each vehicle had been idle at its latest event.
-
-    Idle time is counted from the last event that was not idle. It is 0 for a vehicle that is
-    working, and for one that has never worked.
-    """
-    return merge_states(sightings(events)).selectExpr(*schemas.names(schemas.IDLE_TIME))
-
-
 def check_idle_threshold(minutes: float) -> None:
     if not minutes >= 0:
         raise ValueError(f"the idle threshold must be 0 minutes or more, not {minutes}")

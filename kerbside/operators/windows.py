@@ -10,10 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.domain import METRICS_WINDOW
+from kerbside.domain import METRICS_WINDOW, VEHICLE_STATUSES
 from kerbside.functions import money, times
-from kerbside.operators.rows import aggregate_by_id
-from kerbside.operators.telemetry import EVENT_ORDER, count_by_status
+from kerbside.operators.telemetry import event_position, status_number
 
 METRICS_KEY = ("window_start", "window_end", "zone", "time_of_day")
 
@@ -28,10 +27,9 @@ def members(events: DataFrame, length: timedelta, *also_by: str) -> DataFrame:
         }
     )
     is_trip = F.col("is_trip")
-    return aggregate_by_id(
-        sightings,
-        ["window_start", "zone", "time_of_day", "is_trip", "member", *also_by],
-        F.max(F.when(~is_trip, F.struct(*EVENT_ORDER, "status")))["status"].alias("status"),
+    key = ["window_start", "zone", "time_of_day", "is_trip", "member", *also_by]
+    return sightings.groupBy(*key).agg(
+        F.max_by(status_number(), F.when(~is_trip, event_position())).alias("status_number"),
         F.max(F.when(is_trip, F.col("fare"))).alias("fare"),
     )
 
@@ -55,7 +53,10 @@ def totals(window_members: DataFrame, length: timedelta) -> DataFrame:
     window_end = times.shifted("window_start", length).alias("window_end")
     return window_members.groupBy("window_start", window_end, "zone", "time_of_day").agg(
         F.count_if(~F.col("is_trip")).alias("active_vehicles"),
-        *count_by_status("vehicles"),
+        *[
+            F.count_if(F.col("status_number") == number).alias(f"{status}_vehicles")
+            for number, status in enumerate(VEHICLE_STATUSES, start=1)
+        ],
         F.count_if("is_trip").alias("trips"),
         money.total("fare").alias("earnings"),
     )

@@ -57,7 +57,7 @@ def fleet_alerts(
 
 def _samples_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     archive = Archive(spark, data_dir)
-    return archive.table("metric_samples"), archive.rules()
+    return archive.samples(), archive.rules()
 
 
 def alert_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def counter_rates(
     spark: SparkSession, data_dir: str, counter: str = series.REQUEST_COUNTER
 ) -> DataFrame:
     """A scraped counter as increases and rates per five minutes, allowing for restarts."""
-    return series.counter_rates(Archive(spark, data_dir).table("metric_samples"), counter)
+    return series.counter_rates(Archive(spark, data_dir).samples(), counter)
 
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric series condensed to one row per minute."""
-    return series.per_minute(Archive(spark, data_dir).table("metric_samples"))
+    return series.per_minute(Archive(spark, data_dir).samples())

@@ -1,6 +1,5 @@
 """Partitioned Parquet tables with writes that are safe to repeat. A table has one writer."""
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -8,12 +7,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.files import Folder
+from kerbside.files import Folder, Staging
 from kerbside.operators.rows import last_per_key, no_rows
 from kerbside.session import cached
 
-# Readers of a table skip the folders in it whose names begin with an underscore.
-_STAGING_PREFIX = "_staging-"
+# Marks in a staging folder: its rows are complete, and the table has them.
 _READY, _APPLIED = "_ready", "_applied"
 
 # Up to this many partitions, each task of an upsert writes a file to each, which saves a shuffle.
@@ -154,7 +152,7 @@ class KeyedTable(Table):
         A plain append would also commit what the tasks of a crashed one left behind, so the files
         are written to a staging folder and moved in.
         """
-        staging = self._new_staging()
+        staging = Staging.inside(self.folder)
         try:
             writer = self._balanced(self._conform(rows)).write
             writer.parquet(staging.path, partitionBy=self.partitioning.column)
@@ -171,7 +169,7 @@ class KeyedTable(Table):
         The staging folder belongs to the earlier run, so it is marked as applied and left there.
         """
         for name in self.folder.names():
-            if name.startswith(_STAGING_PREFIX) and (self.folder / name / _READY).exists():
+            if name.startswith(Staging.PREFIX) and (self.folder / name / _READY).exists():
                 self._apply(self.folder / name)
 
     def _winners(self, incoming: DataFrame, at_stake: Iterable[str] = ()) -> DataFrame:
@@ -196,7 +194,7 @@ class KeyedTable(Table):
         Spark removes a partition before it moves the new one in. Without a full copy elsewhere, a
         crash in between would lose stored rows.
         """
-        staging = self._new_staging()
+        staging = Staging.inside(self.folder)
         try:
             merged.write.parquet((staging / "rows").path)
         except Exception:
@@ -206,9 +204,6 @@ class KeyedTable(Table):
         self._apply(staging)
         staging.discard()
 
-    def _new_staging(self) -> Folder:
-        return self.folder / f"{_STAGING_PREFIX}{uuid.uuid4().hex}"
-
     def _apply(self, staging: Folder) -> None:
         self._overwrite(self._scan(staging / "rows", [staging / "rows"]))
         (staging / _READY).move_to(staging / _APPLIED)

@@ -55,6 +55,9 @@ class Archive:
         """A recorded table in that many instalments of about the same size."""
         return self.replay(table, even_cuts(self.table(table), time, instalments), time)
 
+    def samples(self) -> DataFrame:
+        return self._on_all_cores(self.table("metric_samples"), "metric_samples", by="sampled_at")
+
     def rules(self) -> DataFrame:
         return read_rules(self.spark, self.path("alert_rules"))
 
@@ -79,8 +82,8 @@ class Archive:
         return self.profitability([latest] if latest else [])
 
     def _on_all_cores(self, rows: DataFrame, table: str, by: str) -> DataFrame:
-        """Deal out a table with fewer splits than there are cores. A large one is not shuffled."""
+        """Deal out a table whose few splits would leave most cores idle. Others aren't shuffled."""
         size = Folder(self.spark, self.path(table)).size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
         splits = size // _SMALLEST_SPLIT + 1
-        return rows.repartition(tasks, by) if splits < tasks else rows
+        return rows.repartition(tasks, by) if 2 * splits <= tasks else rows

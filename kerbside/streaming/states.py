@@ -24,10 +24,10 @@ def vehicle_state_stream(
     table, too_long = warehouse.vehicle_state, F.col("idle_minutes") > threshold_minutes
 
     def store(batch: Batch) -> None:
-        merged = vehicles.merge_states(union_all([table.read(), batch.rows]))
+        merged = vehicles.merge_states(union_all([table.read(), vehicles.sightings(batch.rows)]))
         batch.replace(table, merged.withColumn("idle_too_long", too_long))
 
-    return Stream("vehicle_state", vehicles.sightings(events_in(messages)), store)
+    return Stream("vehicle_state", events_in(messages), store)
 
 
 def current_vehicles(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from kerbside.cli import QUERIES
 from kerbside.sources.archive import Archive
-from tests.builders import DAY
+from tests.builders import DAY, claim, drop_file, reading
 
 ORDERED_WORK = """
     vehicle_time_in_status distance_check trip_integrity_audit late_event_audit telemetry_gaps
@@ -36,12 +36,18 @@ def test_ordered_work_never_sorts_a_whole_key(spark, awkward_dir, plan_of, name)
     assert not re.search("CartesianProduct|NestedLoop|Python|collect_list|collect_set", plan)
 
 
-@pytest.mark.parametrize("name", ["vehicle_idle", "vehicle_latest_state", "trip_final_fare"])
+@pytest.mark.parametrize("name", ["vehicle_latest_state", "trip_final_fare", "expense_current"])
 def test_one_row_per_key_is_chosen_before_the_only_shuffle(spark, awkward_dir, plan_of, name):
     _, before_shuffle = plan_of(QUERIES[name](spark, awkward_dir)).split("Exchange")
     assert "partial_max" in before_shuffle
 
 
+def test_idle_times_reduce_the_events_without_sorting_them(spark, awkward_dir, plan_of):
+    *_, on_events = plan_of(QUERIES["vehicle_idle"](spark, awkward_dir)).split("Exchange")
+    assert "partial_max" in on_events
+    assert "Sort" not in on_events
+
+
 def test_a_scan_reads_only_what_the_query_needs(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["vehicle_daily_revenue"](spark, awkward_dir))
     assert not re.search("driver_id|received_at|message_id|sha2", plan)
@@ -61,3 +67,18 @@ def test_json_is_parsed_once(spark, awkward_dir, plan_of, name):
 def test_samples_are_never_shuffled_by_rule_or_metric_alone(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["alert_evaluation"](spark, awkward_dir))
     assert all("site#" in keys for keys in re.findall(r"Exchange hashpartitioning(.*)", plan))
+
+
+@pytest.mark.parametrize("name", ["duplicate_event_audit", "expense_id_conflicts"])
+def test_a_hot_key_is_split_when_counts_are_joined_back(spark, tmp_path, set_conf, plan_of, name):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = [reading()] * 500
+    for part in range(3):
+        drop_file(tmp_path / "telemetry_raw.parquet", "telemetry_raw", copies)
+        claims = [claim(f"V{part}-{n}", expense_id="unset") for n in range(500)]
+        drop_file(tmp_path / "expense_raw.parquet", "expense_raw", claims)
+    result = QUERIES[name](spark, str(tmp_path))
+    assert result.collect()
+    assert "skew=true" in plan_of(result)

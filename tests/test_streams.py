@@ -13,7 +13,7 @@ from kerbside.plans import streams as recorded
 from kerbside.sources.archive import Archive
 from kerbside.sources.topics import FolderTopic, stream_files
 from kerbside.streaming import earnings, ingest, profitability, states
-from kerbside.streaming.runner import run
+from kerbside.streaming.runner import ON_A_CLUSTER, run
 from kerbside.streaming.service import choose_streams
 from tests.builders import (
     DAY,
@@ -120,7 +120,10 @@ def test_a_new_checkpoint_never_overwrites_stored_events(warehouse, readings, co
     assert warehouse.events.read().count() == 2
 
 
-def test_a_closed_window_is_final_and_leaves_no_state(warehouse, readings):
+@pytest.mark.parametrize("settings", [{}, ON_A_CLUSTER], ids=["in_memory", "on_disk"])
+def test_a_closed_window_is_final_and_leaves_no_state(warehouse, readings, set_conf, settings):
+    for setting in settings.items():
+        set_conf(*setting)
     stream = ingest.metrics_stream(readings.messages, warehouse)
     readings.send(reading("08:01", fare=1.0), reading("08:06", fare=2.0), reading("08:15"))
     run([stream], warehouse.checkpoints)
