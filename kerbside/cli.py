@@ -119,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
 
     def value_of(parameter: inspect.Parameter) -> object:
@@ -130,7 +131,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return getattr(options, parameter.name)
 
     parameters = inspect.signature(options.command).parameters.values()
-    result = options.command(*map(value_of, parameters))
+    try:
+        result = options.command(*map(value_of, parameters))
+    except ValueError as refusal:
+        parser.error(str(refusal))
     if result is None:
         return
     if options.output:

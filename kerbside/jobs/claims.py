@@ -43,6 +43,14 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     store(expenses.accepted(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE), warehouse)
 
 
+def publish_lines(lines: DataFrame, topic: Topic) -> None:
+    """Publish the claim that counts for each vehicle and day among such lines."""
+    current = expenses.current(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE)
+    with cached(expenses.encode(current)) as messages:
+        topic.publish(messages)
+        BATCH.info("ingestion", "expenses_published", records=messages.count())
+
+
 def merge(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store current claims, and return the whole table with each row's `merge_action`.
 

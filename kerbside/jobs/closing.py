@@ -15,6 +15,8 @@ from kerbside.session import cached, materialized, side_by_side
 from kerbside.sources.topics import Topic
 from kerbside.warehouse import Warehouse
 
+REPORTED, INCOMPLETE = "reported", "incomplete"
+
 EventsOf = Callable[[Sequence[date]], DataFrame]
 
 
@@ -75,5 +77,5 @@ def report_complete_days(
         F.col("expense_date").alias("report_date"),
         "landed",
         "expected",
-        F.when(F.col("complete"), "reported").otherwise("incomplete").alias("outcome"),
+        F.when(F.col("complete"), REPORTED).otherwise(INCOMPLETE).alias("outcome"),
     ).join(results, "report_date", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside import schemas, serving
 from kerbside.domain import OWN_SITE
 from kerbside.jobs import claims, closing, reconciliation, snapshot
-from kerbside.operators import logs
+from kerbside.operators import logs, windows
 from kerbside.sinks.database import Database
 from kerbside.sources import text
 from kerbside.sources.rules import read_rules, standard_rules
@@ -40,11 +40,21 @@ def service(
     runner.run(chosen, warehouse.checkpoints, every)
 
 
+def publish_claims(spark: SparkSession, expense_topic: str, files: Sequence[str]) -> None:
+    """Send the valid claims in the depots' CSV files to the topic that the service reads."""
+    claims.publish_lines(text.numbered_lines(spark, files), topic_at(expense_topic))
+
+
 def load_claims(warehouse: Warehouse, files: Sequence[str]) -> None:
-    """Load the depots' CSV files into the expense table, dropping the lines that are invalid."""
+    """Load the depots' CSV files straight into the expense table, while no stream writes to it."""
     claims.load_lines(text.numbered_lines(warehouse.spark, files), warehouse)
 
 
+def backfill(warehouse: Warehouse, days: Sequence[date]) -> None:
+    """Recompute some days' window metrics with their late events, while no stream writes them."""
+    warehouse.fleet_metrics.upsert(windows.fleet_metrics(warehouse.events.read(days)))
+
+
 def reconcile(warehouse: Warehouse, report_date: date) -> DataFrame:
     """Reconcile one day from the stored events and claims, whether or not all have landed."""
     reconciliation.store(reconciliation.from_stored(warehouse, [report_date]), warehouse)
@@ -52,10 +62,16 @@ def reconcile(warehouse: Warehouse, report_date: date) -> DataFrame:
 
 
 def close(warehouse: Warehouse, roster: str, report_date: date | None = None) -> DataFrame:
-    """Reconcile and report one stored day, or all, once each has as many claims as `roster`."""
+    """Reconcile and report every stored day that has as many claims as `roster` has vehicles.
+
+    With `report_date` only that day is closed, and it is an error if its claims are incomplete.
+    """
     vehicles = warehouse.spark.read.schema(schemas.INPUTS["fleet_roster"]).parquet(roster)
     days = [report_date] if report_date else None
-    return closing.report_complete_days(warehouse.events.read, vehicles, warehouse, days)
+    outcomes = closing.report_complete_days(warehouse.events.read, vehicles, warehouse, days)
+    if report_date and outcomes.where(outcomes["outcome"] == closing.REPORTED).isEmpty():
+        raise RuntimeError(f"not all claims for {report_date} have landed yet")
+    return outcomes
 
 
 def monitor(

@@ -1,7 +1,7 @@
 """The streaming jobs, run over the recorded topics until they are drained.
 
-Each query returns the table that its stream keeps. Those with `batches` or `restart_at` get their
-input in instalments, and are stopped and resumed from their checkpoint after each.
+Each query returns the table that its stream keeps. Where the input has to be cut into instalments,
+the stream is stopped after each and resumed from its checkpoint.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions import money
 from kerbside.jobs import reconciliation
@@ -28,30 +29,31 @@ from kerbside.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
 
-StreamBuilder = Callable[[DataFrame, Warehouse], Stream]
+# Takes one streaming frame for each of its inputs, then the warehouse.
+StreamBuilder = Callable[..., Stream]
 
 _TOPICS = ("telemetry_topic", "expense_topic")
 
 
-def _drain(build: StreamBuilder, archive: Archive, topic: str, warehouse: str | None) -> Warehouse:
-    store = Warehouse.at(archive.spark, warehouse)
-    run([build(archive.backlog(topic), store)], store.checkpoints)
-    return store
+def _resume(streams: list[Stream], replays: list[Replay], instalment: int) -> list[StreamingQuery]:
+    """Deliver one more instalment of each replay, and run the streams until it is drained."""
+    for replay in replays:
+        replay.deliver(instalment)
+    return run(streams, replays[0].checkpoints)
 
 
-def _replay(build: StreamBuilder, replay: Replay, warehouse: str | None) -> Warehouse:
-    store = Warehouse.at(replay.folder.spark, warehouse)
-    stream = build(replay.stream(), store)
-    for _ in replay.deliveries():
-        run([stream], replay.checkpoints)
-    return store
+def _play(build: StreamBuilder, replays: list[Replay], store: Warehouse) -> None:
+    stream = build(*(replay.rows for replay in replays), store)
+    for instalment in range(max(replay.instalments for replay in replays)):
+        _resume([stream], replays, instalment)
 
 
 def telemetry_ingest_stream(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Stream the telemetry topic through decoding and cleaning into the event table."""
-    store = _drain(ingest.event_stream, Archive(spark, data_dir), "telemetry_topic", warehouse)
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    run([ingest.event_stream(archive.backlog("telemetry_topic"), store)], store.checkpoints)
     return store.events.read()
 
 
@@ -59,7 +61,8 @@ def fleet_metrics_stream(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Stream the telemetry topic into five-minute metrics, each window stored when it closes."""
-    store = _drain(ingest.metrics_stream, Archive(spark, data_dir), "telemetry_topic", warehouse)
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    run([ingest.metrics_stream(archive.backlog("telemetry_topic"), store)], store.checkpoints)
     return store.fleet_metrics.read()
 
 
@@ -67,7 +70,8 @@ def expense_ingest_stream(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Stream the expense topic into the table with one current claim per vehicle and day."""
-    store = _drain(ingest.expense_stream, Archive(spark, data_dir), "expense_topic", warehouse)
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    run([ingest.expense_stream(archive.backlog("expense_topic"), store)], store.checkpoints)
     return store.expenses.read().select(*expenses.CLAIM_COLUMNS)
 
 
@@ -75,37 +79,37 @@ def telemetry_dedupe_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Store each event once, although trackers resend messages and batches are replayed."""
-    replay = Archive(spark, data_dir).even_replay("telemetry_topic", batches)
-    return _replay(ingest.distinct_event_stream, replay, warehouse).distinct_events.read()
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    _play(ingest.distinct_event_stream, [archive.in_batches("telemetry_topic", batches)], store)
+    return store.distinct_events.read()
 
 
 def vehicle_state_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep each vehicle's current state, idle time and idle alert up to date."""
-    replay = Archive(spark, data_dir).even_replay("telemetry_topic", batches)
-    return states.current_vehicles(_replay(states.vehicle_state_stream, replay, warehouse))
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    _play(states.vehicle_state_stream, [archive.in_batches("telemetry_topic", batches)], store)
+    return states.current_vehicles(store)
 
 
 def fleet_earnings_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep trips and earnings by zone and time of day current while the meters run."""
-    replay = Archive(spark, data_dir).even_replay("telemetry_topic", batches)
-    return earnings.current_earnings(_replay(earnings.earnings_stream, replay, warehouse))
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    _play(earnings.earnings_stream, [archive.in_batches("telemetry_topic", batches)], store)
+    return earnings.current_earnings(store)
 
 
 def alert_state_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
 ) -> DataFrame:
     """Evaluate the alert rules on a stream of samples, keeping the state of every alert."""
-    archive = Archive(spark, data_dir)
-
-    def build(samples: DataFrame, store: Warehouse) -> Stream:
-        return states.alert_state_stream(samples, archive.rules(), store)
-
-    replay = archive.even_replay("metric_samples", batches, time="sampled_at")
-    return _replay(build, replay, warehouse).alert_state.read()
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    build = partial(states.alert_state_stream, rules=archive.rules())
+    _play(build, [archive.in_order("metric_samples", batches, time="sampled_at")], store)
+    return store.alert_state.read()
 
 
 def profitability_stream(
@@ -117,11 +121,9 @@ def profitability_stream(
     _, *replays = side_by_side(
         spark,
         partial(profitability.load_history, archive.events(), claims, store),
-        *[partial(archive.even_replay, topic, batches) for topic in _TOPICS],
+        *[partial(archive.in_batches, topic, batches) for topic in _TOPICS],
     )
-    stream = profitability.profitability_stream(*(replay.stream() for replay in replays), store)
-    for _ in zip(*(replay.deliveries() for replay in replays), strict=True):
-        run([stream], replays[0].checkpoints)
+    _play(profitability.profitability_stream, replays, store)
     return store.profitability.read().select(*PROFITABILITY_COLUMNS)
 
 
@@ -151,12 +153,13 @@ def fleet_metrics_late_data(
 
     Windows that were open carry on, and those that were closed stay as they were stored.
     """
-    store = Warehouse.at(spark, warehouse)
-    messages = Archive(spark, data_dir).json_table("telemetry_topic")
-    replay = Replay.cut_at(messages, "received_at", [restart_at])
-    stream = ingest.metrics_stream(replay.stream(), store)
-    (first_run,), _ = [run([stream], replay.checkpoints) for _ in replay.deliveries()]
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    replay = archive.replay("telemetry_topic", [restart_at])
+    stream = ingest.metrics_stream(replay.rows, store)
+    (first_run,) = _resume([stream], [replay], instalment=0)
+    _resume([stream], [replay], instalment=1)
 
+    messages = archive.json_table("telemetry_topic")
     reached = first_run.lastProgress.eventTime.get("watermark") if first_run.lastProgress else None
     is_late = audits.window_end() <= F.lit(reached).cast("timestamp")
     resumed_with = ingest.events_in(messages.where(F.col("received_at") >= F.lit(restart_at)))
@@ -178,13 +181,11 @@ def streaming_service_restart(
     """
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     replays = side_by_side(spark, *[partial(archive.replay, t, [restart_at]) for t in _TOPICS])
-    streams = choose_streams(*(replay.stream() for replay in replays), store)
-    deliveries = zip(*(replay.deliveries() for replay in replays), strict=True)
+    streams = choose_streams(*(replay.rows for replay in replays), store)
 
     stock = []
     for run_no in (1, 2, 3):
-        next(deliveries, None)
-        run(streams, replays[0].checkpoints)
+        _resume(streams, replays, instalment=run_no - 1)
         stock += [(run_no, *table) for table in _stock_take(store).collect()]
     schema = "run_no int, table_name string, row_count bigint, amount double"
     return literal_rows(spark, stock, schema)

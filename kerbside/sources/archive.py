@@ -42,21 +42,28 @@ class Archive:
         rows = self.table(table)
         return self._on_all_cores(rows, table, by=rows.columns[0])
 
-    def backlog(self, topic: str) -> DataFrame:
+    def backlog(self, topic: str, **options: str) -> DataFrame:
         """A recorded topic as a stream, with all of its messages waiting at the start."""
-        messages = FolderTopic(self.path(topic)).stream(self.spark)
+        messages = FolderTopic(self.path(topic), options).stream(self.spark)
         return self._on_all_cores(messages, topic, by="message_id")
 
     def replay(self, table: str, cuts: Sequence[datetime], time: str = "received_at") -> Replay:
         """A recorded table in instalments, a new one beginning at each of these instants."""
         return Replay.cut_at(self._on_all_cores(self.table(table), table, by=time), time, cuts)
 
-    def even_replay(self, table: str, instalments: int, time: str = "received_at") -> Replay:
-        """A recorded table in that many instalments of about the same size."""
-        return self.replay(table, even_cuts(self.table(table), time, instalments), time)
+    def in_order(self, table: str, batches: int, time: str = "received_at") -> Replay:
+        """A recorded table in that many batches of about the same size, strictly by `time`."""
+        return self.replay(table, even_cuts(self.table(table), time, batches), time)
 
-    def samples(self) -> DataFrame:
-        return self._on_all_cores(self.table("metric_samples"), "metric_samples", by="sampled_at")
+    def in_batches(self, topic: str, batches: int) -> Replay:
+        """A recorded topic in at least that many batches, for streams that take any order.
+
+        A topic with enough files is read where it lies. Only one with fewer is copied to be cut.
+        """
+        files = len(self.table(topic).inputFiles())
+        if not 0 < batches <= files:
+            return self.in_order(topic, batches)
+        return Replay.in_place(self.backlog(topic, maxFilesPerTrigger=str(files // batches)))
 
     def rules(self) -> DataFrame:
         return read_rules(self.spark, self.path("alert_rules"))

@@ -1,6 +1,6 @@
 """Recorded rows played back to a stream in instalments, in the order in which they happened."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,35 +24,39 @@ def even_cuts(rows: DataFrame, time: str, instalments: int) -> list[datetime]:
 
 @dataclass(frozen=True)
 class Replay:
-    """Instalments that wait in a folder, and the inbox that they are delivered to one by one."""
+    """A stream of recorded `rows`, and the instalments that still have to be delivered to it."""
 
+    rows: DataFrame
     folder: Folder
-    schema: str
     instalments: int
 
+    @classmethod
+    def in_place(cls, backlog: DataFrame) -> "Replay":
+        """A stream whose rows are all there already."""
+        return cls(backlog, _new_folder(backlog), instalments=1)
+
     @classmethod
     def cut_at(cls, rows: DataFrame, time: str, cuts: Sequence[datetime]) -> "Replay":
         """Begin a new instalment at each of these instants. One job writes them all, unshuffled."""
-        folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "replay"))
+        folder = _new_folder(rows)
         instalment = sum(((F.col(time) >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
         waiting = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
         waiting.parquet((folder / "waiting").path)
         (folder / "inbox").create()
-        return cls(folder, rows.schema.toDDL(), len(cuts) + 1)
+        delivered = stream_files(folder.spark, (folder / "inbox").path, rows.schema.toDDL())
+        return cls(delivered, folder, len(cuts) + 1)
 
     @property
     def checkpoints(self) -> str:
         """Where streams save their progress through this replay, which means nothing to another."""
         return (self.folder / "checkpoints").path
 
-    def stream(self) -> DataFrame:
-        """The rows delivered so far and from now on."""
-        return stream_files(self.folder.spark, (self.folder / "inbox").path, self.schema)
-
-    def deliveries(self) -> Iterator[int]:
-        """Deliver the next instalment each time this is advanced, and yield its number, from 1."""
-        for number in range(self.instalments):
-            waiting = self.folder / "waiting" / f"instalment={number}"
-            if waiting.exists():
-                waiting.move_to(self.folder / "inbox" / f"instalment-{number}")
-            yield number + 1
+    def deliver(self, number: int) -> None:
+        """Hand an instalment, counted from 0, to the stream. One beyond the last has no rows."""
+        waiting = self.folder / "waiting" / f"instalment={number}"
+        if waiting.exists():
+            waiting.move_to(self.folder / "inbox" / f"instalment-{number}")
+
+
+def _new_folder(rows: DataFrame) -> Folder:
+    return Folder(rows.sparkSession, new_folder(rows.sparkSession, "replay"))

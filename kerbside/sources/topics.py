@@ -6,7 +6,7 @@ Both kinds stream the same columns (`schemas.TOPIC`) and take rows with `msg_key
 import uuid
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def _settings(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers} | defaults | self.options
@@ -97,10 +97,14 @@ class KafkaTopic:
 
 
 def topic_at(address: str) -> Topic:
-    """The topic at kafka://host:port[,host:port]/name, or else in the folder of that name."""
-    parts = urlsplit(address)
+    """The topic at kafka://host:port[,host:port]/name, or else in the folder of that name.
+
+    Options for Spark may follow as in a URL, such as ?maxOffsetsPerTrigger=1000000.
+    """
+    place, _, query = address.partition("?")
+    parts, options = urlsplit(place), dict(parse_qsl(query, strict_parsing=True))
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(place, options)
     if not parts.netloc or not parts.path.strip("/"):
-        raise ValueError(f"expected kafka://host:port/topic, not {address!r}")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"))
+        raise ValueError(f"expected kafka://host:port/topic, not {place!r}")
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), options)

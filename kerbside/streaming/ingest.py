@@ -1,4 +1,7 @@
-"""The streams that turn the two topics into tables: events, window metrics and expenses."""
+"""The streams that turn the two topics into tables: events, window metrics and expenses.
+
+Invalid messages are dropped. A batch that is left empty writes no file and is not logged.
+"""
 
 from datetime import timedelta
 

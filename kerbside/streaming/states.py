@@ -35,7 +35,7 @@ def current_vehicles(warehouse: Warehouse) -> DataFrame:
     return warehouse.vehicle_state.read().drop("message_id")
 
 
-def alert_state_stream(samples: DataFrame, rules: DataFrame, warehouse: Warehouse) -> Stream:
+def alert_state_stream(samples: DataFrame, warehouse: Warehouse, rules: DataFrame) -> Stream:
     """Keep the state and the running hold time of every alert. Samples must come in time order."""
     table = warehouse.alert_state
 

@@ -35,8 +35,8 @@ def installation(spark, tmp_path_factory):
     (home / "depot.csv").write_text(f"{','.join(CLAIM_COLUMNS)}\nE2,V2,1.5,30,0,OK,{DAY},\n")
     streams = ["--streams", *ESSENTIAL, "vehicle_state", "fleet_earnings"]
     for command in (
+        ["publish_claims", claims, home / "depot.csv"],
         ["service", warehouse, telemetry, claims, *streams],
-        ["load_claims", warehouse, home / "depot.csv"],
         ["close", warehouse, roster, "--report-date", DAY],
     ):
         cli.main(["run", *map(str, command)])
@@ -68,6 +68,23 @@ def test_a_day_can_be_reconciled_on_its_own(installation, result_of):
     assert values_of(result_of("run", "reconcile", installation, DAY), "profit") == [(-31.5,), (7,)]
 
 
+def test_a_day_without_all_its_claims_cannot_be_closed(installation):
+    roster = str(installation.parent / "r")
+    with pytest.raises(RuntimeError, match="2026-03-02 have landed"):
+        cli.main(["run", "close", str(installation), roster, "--report-date", "2026-03-02"])
+
+
+def test_a_backfill_includes_the_windows_that_were_still_open(installation, result_of, tmp_path):
+    elsewhere = ["--location", f"fleet_metrics={tmp_path}"]
+    cli.main(["run", "backfill", str(installation), str(DAY), *elsewhere])
+    assert result_of("show", "window_metrics", installation, *elsewhere).count() == 3
+
+
+def test_a_depots_file_can_be_loaded_without_a_topic(installation, warehouse):
+    cli.main(["run", "load_claims", warehouse.root, str(installation.parent / "*.csv")])
+    assert values_of(warehouse.expenses.read(), "vehicle_id", "line_no") == [("V2", 2)]
+
+
 def test_monitoring_raises_alerts_once_they_have_held(installation, result_of):
     start = datetime.now(UTC) + timedelta(minutes=5)
     for seconds in (0, 30):
@@ -101,3 +118,9 @@ def test_the_timeline_merges_log_files(result_of, tmp_path):
 def test_a_query_prints_its_rows(spark, awkward_dir, capsys):
     cli.main(["query", "idle_alerts", awkward_dir, "--threshold", "800"])
     assert "P900" in capsys.readouterr().out
+
+
+def test_an_impossible_option_ends_with_a_usage_error(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["query", "profitability_listing", awkward_dir, "--limit", "101"])
+    assert "from 1 to 100" in capsys.readouterr().err

@@ -95,7 +95,7 @@ def test_hold_times_survive_a_restart_and_a_replay(spark, awkward_dir, warehouse
     samples = rows_of(archive.table("metric_samples"))
     drop_file(inbox, "metric_samples", [s for s in samples if s["sampled_at"] < at("08:31")])
     arriving = stream_files(spark, str(inbox), schemas.INPUTS["metric_samples"])
-    stream = states.alert_state_stream(arriving, archive.rules(), warehouse)
+    stream = states.alert_state_stream(arriving, warehouse, archive.rules())
 
     crash_after_storing(stream, warehouse.checkpoints)
     drop_file(inbox, "metric_samples", samples)
@@ -113,6 +113,15 @@ def test_stored_events_have_a_date_and_a_time_of_storing(spark, awkward_dir, war
     assert warehouse.events.partitions() == sorted(days)
 
 
+def test_a_topic_of_many_files_is_replayed_where_it_lies(spark, tmp_path, logged):
+    for time in ("11:00", "14:00", "12:00", "13:00"):
+        drop_file(tmp_path / "telemetry_topic.parquet", schemas.TOPIC, [message(reading(time))])
+    state = recorded.vehicle_state_stream(spark, str(tmp_path), batches=2)
+    assert values_of(state, "last_seen_at") == [(at("14:00"),)]
+    assert len(logged("query_started")) == 1
+    assert [log["input_rows"] for log in logged("query_progress")] == [2, 2]
+
+
 def test_a_new_checkpoint_never_overwrites_stored_events(warehouse, readings, costs, tmp_path):
     for inbox in (readings, costs):
         inbox.send(reading())
