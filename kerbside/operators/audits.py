@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP, STALE_AFTER
@@ -14,7 +14,7 @@ from kerbside.operators.telemetry import ARRIVAL_ORDER, EVENT_ORDER, clean
 from kerbside.operators.timelines import SLICE
 from kerbside.operators.trips import trip_events
 
-OFFSETS_PER_SLICE = 100_000
+OFFSETS_PER_SLICE = 20_000
 
 
 def window_end() -> Column:
@@ -107,16 +107,15 @@ def offset_gaps(topics: dict[str, DataFrame], slice_size: int = OFFSETS_PER_SLIC
 def feed_outages(events: DataFrame, longer_than: timedelta = STALE_AFTER) -> DataFrame:
     """The periods in which no valid event arrived from any vehicle.
 
-    No such period fits inside a slice as long as the limit, so only the ends of each slice are put
-    in order: one row per minute by default, however large the fleet.
+    No such period fits inside a span as long as the limit, so only the ends of each span matter.
     """
-    slices = events.groupBy(times.period_number("received_at", longer_than).alias("slice")).agg(
-        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_at")
+    spans = events.groupBy(times.period_number("received_at", longer_than).alias("span")).agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
     )
     return (
-        slices.withColumn("silent_since", F.lag("last_at").over(Window.orderBy("slice")))
+        steps(spans, [], ["span"], times.period_number("first_at", times.DAY))
+        .selectExpr("previous.last_at AS silent_since", "current.first_at AS resumed_at")
         .where(~times.within("silent_since", "resumed_at", longer_than))
-        .select("silent_since", "resumed_at")
         .withColumn("silent_seconds", times.elapsed("silent_since", "resumed_at", times.SECOND))
     )
 

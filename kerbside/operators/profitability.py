@@ -32,21 +32,21 @@ def reconcile(events: DataFrame, claims: DataFrame) -> DataFrame:
     earnings has no margin, so with no costs either it counts as profitable.
     """
     flag = F.when(expenses.needs_service(), SERVICE_REQUIRED).otherwise(SERVICE_OK)
-    status = (
-        F.when(F.col("profit") < 0, UNPROFITABLE)
-        .when(F.col("profit_margin") < AT_RISK_MARGIN, AT_RISK)
-        .otherwise(PROFITABLE)
-    )
-    days = (
-        _by_report_date(claims)
-        .withColumns({"operating_cost": expenses.operating_cost(), "service_flag": flag})
-        .join(trips.daily_revenue(events), VEHICLE_DAY, "left")
-        .withColumn("earnings", F.zeroifnull("earnings"))
-    )
+    status = f"""
+        CASE WHEN profit < 0 THEN '{UNPROFITABLE}'
+             WHEN profit_margin < {AT_RISK_MARGIN} THEN '{AT_RISK}'
+             ELSE '{PROFITABLE}' END"""
+    inputs = {
+        "earnings": F.zeroifnull("earnings"),
+        "operating_cost": expenses.operating_cost(),
+        "service_flag": flag,
+    }
+    days = _by_report_date(claims).join(trips.daily_revenue(events), VEHICLE_DAY, "left")
+    profit = money.subtract("earnings", "operating_cost")
     return (
-        with_computed(days, "profit", money.subtract("earnings", "operating_cost"))
+        with_computed(days.withColumns(inputs), "profit", profit)
         .withColumn("profit_margin", money.percent("profit", "earnings"))
-        .withColumn("profitability_status", status)
+        .withColumn("profitability_status", F.expr(status))
         .selectExpr(*PROFITABILITY_COLUMNS)
     )
 

@@ -65,18 +65,16 @@ def error_rates(requests: DataFrame) -> DataFrame:
 
 def latency_histogram(requests: DataFrame) -> DataFrame:
     """Per method and path, the number of requests at or below each bound, and their totals."""
-    buckets = [
-        F.struct(
-            F.lit(bound).alias("le"),
-            F.count_if(F.col("duration_ms") <= float(Decimal(bound) * 1000)).alias("requests"),
-        )
-        for bound in LATENCY_BOUNDS
-    ]
+    in_ms = {bound: Decimal(bound) * 1000 for bound in LATENCY_BOUNDS}
+    buckets = ", ".join(
+        f"struct('{bound}' AS le, count_if(duration_ms <= double('{ms}')) AS requests)"
+        for bound, ms in in_ms.items()
+    )
     return (
         _timed(requests)
         .groupBy("method", "path")
         .agg(
-            F.array(*buckets).alias("buckets"),
+            F.expr(f"array({buckets})").alias("buckets"),
             F.count("*").alias("total_requests"),
             (F.sum("duration_ms") / 1000).alias("total_seconds"),
         )

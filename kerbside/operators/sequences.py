@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _MIN_EVEN_SLICES = 128
+_PROBES_PER_SLICE = 100
+
 # Below this, a double can tell an instant from the point half a microsecond later.
 _EXACT_MICROS = 2**52
 
@@ -41,7 +43,9 @@ def with_even_slices(rows: DataFrame, instant: str, serial: str, guide: DataFram
     slices = max(_MIN_EVEN_SLICES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     numbers = {"_at": F.unix_micros(instant).cast("double"), "_no": F.col(serial).cast("double")}
     shares = [step / slices for step in range(1, slices)]
-    instants, serials = guide.withColumns(numbers).approxQuantile(list(numbers), shares, 1 / slices)
+    enough = min(1.0, _PROBES_PER_SLICE * slices / max(guide.count(), 1))
+    probes = guide.sample(enough, seed=0).withColumns(numbers)
+    instants, serials = probes.approxQuantile(list(numbers), shares, 1 / slices)
     exact = {0.0, *(cut for cut in instants if abs(cut) < _EXACT_MICROS)}
     # Each such cut gets a bucket to itself, and those buckets have the odd numbers.
     around = exact | {cut + 0.5 for cut in exact}

@@ -154,8 +154,7 @@ class KeyedTable(Table):
         """
         staging = Staging.inside(self.folder)
         try:
-            writer = self._balanced(self._conform(rows)).write
-            writer.parquet(staging.path, partitionBy=self.partitioning.column)
+            self._conform(rows).write.parquet(staging.path, partitionBy=self.partitioning.column)
             for partition in [name for name in staging.names() if "=" in name]:
                 (self.folder / partition).create()
                 for name in (staging / partition).names():

@@ -40,16 +40,16 @@ class Archive:
     def json_table(self, table: str) -> DataFrame:
         """A table of messages or log lines that are about to be parsed."""
         rows = self.table(table)
-        return self._on_all_cores(rows, table, by=rows.columns[0])
+        return self._on_all_cores(rows, table, rows.columns[0])
 
     def backlog(self, topic: str, **options: str) -> DataFrame:
         """A recorded topic as a stream, with all of its messages waiting at the start."""
         messages = FolderTopic(self.path(topic), options).stream(self.spark)
-        return self._on_all_cores(messages, topic, by="message_id")
+        return self._on_all_cores(messages, topic, "message_id")
 
     def replay(self, table: str, cuts: Sequence[datetime], time: str = "received_at") -> Replay:
         """A recorded table in instalments, a new one beginning at each of these instants."""
-        return Replay.cut_at(self._on_all_cores(self.table(table), table, by=time), time, cuts)
+        return Replay.cut_at(self._on_all_cores(self.table(table), table), time, cuts)
 
     def in_order(self, table: str, batches: int, time: str = "received_at") -> Replay:
         """A recorded table in that many batches of about the same size, strictly by `time`."""
@@ -88,9 +88,9 @@ class Archive:
         (latest,) = accepted.agg(F.max("expense_date")).first()
         return self.profitability([latest] if latest else [])
 
-    def _on_all_cores(self, rows: DataFrame, table: str, by: str) -> DataFrame:
+    def _on_all_cores(self, rows: DataFrame, table: str, *unique: str) -> DataFrame:
         """Deal out a table whose few splits would leave most cores idle. Others aren't shuffled."""
         size = Folder(self.spark, self.path(table)).size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
         splits = size // _SMALLEST_SPLIT + 1
-        return rows.repartition(tasks, by) if 2 * splits <= tasks else rows
+        return rows.repartition(tasks, *unique) if 2 * splits <= tasks else rows
