@@ -9,9 +9,8 @@ from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP,
 from kerbside.functions import times
 from kerbside.functions.numbers import percentiles
 from kerbside.operators.rows import union_all
-from kerbside.operators.sequences import steps, sum_steps, with_even_slices, with_max_before
+from kerbside.operators.sequences import SLICE, steps, sum_steps, with_even_slices, with_max_before
 from kerbside.operators.telemetry import ARRIVAL_ORDER, EVENT_ORDER, clean
-from kerbside.operators.timelines import SLICE
 from kerbside.operators.trips import trip_events
 
 OFFSETS_PER_SLICE = 20_000

@@ -10,12 +10,17 @@ spread, never the result. Keys and slices must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+SLICE = timedelta(hours=1)
+_SHORTEST_SLICE = SLICE / 1024
+_BYTES_PER_SLICE = 1024**3
+
 _MIN_EVEN_SLICES = 128
 _PROBES_PER_SLICE = 100
 
@@ -33,6 +38,17 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def slice_length_for(table_bytes: int) -> timedelta:
+    """A slice of time that one task can sort, even if a table of that size holds only one day.
+
+    It is an hour up to 24 GB and a few seconds at 100 TB, and always divides a day.
+    """
+    length = SLICE
+    while length > _SHORTEST_SLICE and length / timedelta(days=1) * table_bytes > _BYTES_PER_SLICE:
+        length /= 2
+    return length
+
+
 def with_even_slices(rows: DataFrame, instant: str, serial: str, guide: DataFrame) -> DataFrame:
     """Add `slice`, which cuts the order by `instant`, then `serial`, into pieces of bounded size.
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from kerbside.domain import IDLE, IDLE_ALERT_MINUTES, MAX_SILENCE, ON_TRIP, VEHICLE_STATUSES
 from kerbside.functions import geo, times
 from kerbside.operators.rows import aggregate_by_id
-from kerbside.operators.sequences import before, so_far, sum_steps
+from kerbside.operators.sequences import SLICE, before, so_far, sum_steps
 from kerbside.operators.telemetry import EVENT_ORDER, status_number
 from kerbside.operators.trips import report_date
 from kerbside.operators.vehicles import check_idle_threshold
 
-SLICE = timedelta(hours=1)
 MAX_PLAUSIBLE_KMH = 200
 OVERCLAIM_FACTOR = 1.5
 
@@ -91,9 +90,12 @@ def tracked_distance(events: DataFrame, slice_length: timedelta = SLICE) -> Data
     return slices.groupBy(*vehicle_day).agg(F.sum("km").alias("tracked_km"))
 
 
-def distance_check(events: DataFrame, claims: DataFrame) -> DataFrame:
+def distance_check(
+    events: DataFrame, claims: DataFrame, slice_length: timedelta = SLICE
+) -> DataFrame:
     """Each current claim's distance beside the tracked one, which is null without telemetry."""
-    tracked = tracked_distance(events).withColumnRenamed("report_date", "expense_date")
+    days = tracked_distance(events, slice_length)
+    tracked = days.withColumnRenamed("report_date", "expense_date")
     return (
         claims.select("vehicle_id", "expense_date", F.col("distance_covered").alias("claimed_km"))
         .join(tracked, ["vehicle_id", "expense_date"], "left")

@@ -66,7 +66,8 @@ def idle_episodes(
 
 def vehicle_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that each vehicle spent idle, enroute and on trips per day."""
-    return timelines.time_in_status(Archive(spark, data_dir).events())
+    archive = Archive(spark, data_dir)
+    return timelines.time_in_status(archive.events(), archive.event_slice())
 
 
 def distinct_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

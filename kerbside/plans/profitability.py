@@ -134,4 +134,4 @@ def unreconciled_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each vehicle claims for a day, beside what its positions show."""
     archive = Archive(spark, data_dir)
-    return timelines.distance_check(archive.events(), archive.claims())
+    return timelines.distance_check(archive.events(), archive.claims(), archive.event_slice())

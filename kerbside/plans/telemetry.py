@@ -80,4 +80,5 @@ def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that break what earnings rely on: a rising meter, ordered statuses, one vehicle."""
-    return audits.broken_trips(Archive(spark, data_dir).events())
+    archive = Archive(spark, data_dir)
+    return audits.broken_trips(archive.events(), archive.event_slice())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from kerbside import schemas
 from kerbside.files import Folder
 from kerbside.functions import times
 from kerbside.operators import expenses, profitability, telemetry
+from kerbside.operators.sequences import slice_length_for
 from kerbside.sources.replay import Replay, even_cuts
 from kerbside.sources.rules import read_rules
 from kerbside.sources.topics import FolderTopic
@@ -73,6 +74,10 @@ class Archive:
         raw = self.table("telemetry_raw")
         return telemetry.clean(raw) if days is None else telemetry.clean_days(raw, days)
 
+    def event_slice(self) -> timedelta:
+        """The `slice_length` that suits an archive of this size."""
+        return slice_length_for(self._size("telemetry_raw"))
+
     def claims(self, days: Sequence[date] | None = None) -> DataFrame:
         """The claim that counts for each vehicle and day."""
         claims = expenses.current(self.table("expense_raw"))
@@ -88,9 +93,12 @@ class Archive:
         (latest,) = accepted.agg(F.max("expense_date")).first()
         return self.profitability([latest] if latest else [])
 
+    def _size(self, table: str) -> int:
+        return Folder(self.spark, self.path(table)).size()
+
     def _on_all_cores(self, rows: DataFrame, table: str, *unique: str) -> DataFrame:
         """Deal out a table whose few splits would leave most cores idle. Others aren't shuffled."""
-        size = Folder(self.spark, self.path(table)).size()
+        size = self._size(table)
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
         splits = size // _SMALLEST_SPLIT + 1
         return rows.repartition(tasks, *unique) if 2 * splits <= tasks else rows

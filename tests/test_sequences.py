@@ -85,3 +85,9 @@ def test_even_slices_keep_the_order_and_split_a_burst(spark):
     slices = [number for *_, number in values_of(sliced, "at", "id", "slice")]
     assert [number for number, _ in groupby(slices)] == sorted(set(slices))
     assert max(Counter(slices).values()) < len(arrivals) / 30
+
+
+def test_slices_shrink_as_tables_grow_and_always_divide_a_day():
+    lengths = [sequences.slice_length_for(size) for size in (0, 10**10, 10**12, 10**14, 10**18)]
+    assert [round(length.total_seconds()) for length in lengths] == [3600, 3600, 56, 4, 4]
+    assert not any(timedelta(days=1) % length for length in lengths)

@@ -3,6 +3,7 @@
 import pytest
 
 from kerbside.cli import QUERIES
+from kerbside.files import Folder
 from kerbside.plans import sql
 from tests import builders
 from tests.compare import assert_matches_sql
@@ -15,6 +16,8 @@ MAIN = """
     fleet_metrics_stream vehicle_time_in_status fleet_state_history alert_episodes outage_diagnosis
 """.split()
 
+SLICED = ["vehicle_time_in_status", "distance_check", "trip_integrity_audit"]
+
 # These have rows to show, or files to write, even without any input.
 NEVER_IDLE = """
     data_freshness metrics_snapshot daily_report daily_report_export daily_close expense_merge
@@ -28,6 +31,12 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert assert_matches_sql(result, name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", SLICED)
+def test_with_the_slices_of_a_huge_archive(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(Folder, "size", lambda _: 10**14)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", MAIN)
 def test_on_sample_tables_in_another_time_zone(spark, sample_data, set_conf, name):
     set_conf("spark.sql.session.timeZone", "Asia/Kathmandu")
