@@ -51,7 +51,7 @@ def expense_merge(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """Store the archived claims, merge the topic's into them, and tell what became of each row."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     claim_jobs.store(expenses.accepted(archive.table("expense_raw")), store)
-    incoming = expenses.current(expenses.decode(archive.json_table("expense_topic")), Feed.TOPIC)
+    incoming = expenses.current(expenses.decode(archive.spread("expense_topic")), Feed.TOPIC)
     return claim_jobs.merge(incoming, store)
 
 

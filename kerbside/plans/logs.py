@@ -11,7 +11,7 @@ from kerbside.sources.archive import Archive
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Archive(spark, data_dir).json_table("log_lines")
+    return Archive(spark, data_dir).spread("log_lines")
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

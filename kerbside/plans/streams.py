@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions import money
 from kerbside.jobs import reconciliation
 from kerbside.journal import STREAMING
-from kerbside.operators import audits, expenses
+from kerbside.operators import audits, expenses, telemetry
 from kerbside.operators.profitability import PROFITABILITY_COLUMNS
 from kerbside.operators.rows import literal_rows, union_all
 from kerbside.plans import period
@@ -117,10 +117,11 @@ def profitability_stream(
 ) -> DataFrame:
     """Load the archives, then keep the profitability table current from both topics."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    events = telemetry.clean(archive.spread("telemetry_raw"))
     claims = expenses.accepted(archive.table("expense_raw"))
     _, *replays = side_by_side(
         spark,
-        partial(profitability.load_history, archive.events(), claims, store),
+        partial(profitability.load_history, events, claims, store),
         *[partial(archive.in_batches, topic, batches) for topic in _TOPICS],
     )
     _play(profitability.profitability_stream, replays, store)
@@ -159,7 +160,7 @@ def fleet_metrics_late_data(
     (first_run,) = _resume([stream], [replay], instalment=0)
     _resume([stream], [replay], instalment=1)
 
-    messages = archive.json_table("telemetry_topic")
+    messages = archive.spread("telemetry_topic")
     reached = first_run.lastProgress.eventTime.get("watermark") if first_run.lastProgress else None
     is_late = audits.window_end() <= F.lit(reached).cast("timestamp")
     resumed_with = ingest.events_in(messages.where(F.col("received_at") >= F.lit(restart_at)))

@@ -13,7 +13,7 @@ from kerbside.warehouse import Warehouse
 
 def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's JSON messages as typed fields; a broken message gives a row of nulls."""
-    return telemetry.decode(Archive(spark, data_dir).json_table("telemetry_topic"))
+    return telemetry.decode(Archive(spark, data_dir).spread("telemetry_topic"))
 
 
 def telemetry_clean(spark: SparkSession, data_dir: str) -> DataFrame:

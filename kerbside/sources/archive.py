@@ -38,8 +38,8 @@ class Archive:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.path(table))
 
-    def json_table(self, table: str) -> DataFrame:
-        """A table of messages or log lines that are about to be parsed."""
+    def spread(self, table: str) -> DataFrame:
+        """A table on all cores, for work that is costly per row, such as parsing JSON."""
         rows = self.table(table)
         return self._on_all_cores(rows, table, rows.columns[0])
 

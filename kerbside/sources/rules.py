@@ -1,10 +1,13 @@
 """Alert rules: the standard set, or an installation's own table of them."""
 
+from operator import attrgetter
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.domain import IDLE_ALERT_MINUTES, STALE_AFTER, UNPROFITABLE
+from kerbside.domain import IDLE_ALERT_MINUTES, UNPROFITABLE
 from kerbside.files import Folder
 from kerbside.operators.alerts import PLAIN
 from kerbside.operators.rows import literal_rows
@@ -14,61 +17,63 @@ MAX_BROADCAST_BYTES = 1024 * 1024
 _SCHEMA = schemas.INPUTS["alert_rules"]
 
 
-def _rule(
-    name: str,
-    condition: str,
-    hold_seconds: int,
-    severity: str,
-    kind: str = PLAIN,
-    other_metric: str | None = None,
-    labels: str | None = None,
-) -> tuple:
-    metric, comparator, threshold = condition.split()
-    about = name, kind, metric, other_metric, labels
-    return *about, comparator, float(threshold), hold_seconds, severity
+class Rule(NamedTuple):
+    """One row of a table of rules. `operators.alerts` tells what the kinds compute."""
+
+    rule_name: str
+    severity: str
+    metric: str
+    comparator: str
+    threshold: float
+    hold_seconds: int
+    label_filter: str | None = None
+    rule_kind: str = PLAIN
+    other_metric: str | None = None
 
 
-# The standard alerts: name, condition, seconds for which it has to hold, and severity.
+# The standard alerts: first on availability, then on freshness, then on the business.
 STANDARD_RULES = (
-    _rule("api_unhealthy", "api_health_status == 0", 15, "critical"),
-    _rule("store_unreachable", "api_database_status == 0", 15, "critical"),
-    _rule("api_unreachable", "up == 0", 15, "critical", labels="job=fleet-api"),
-    _rule(
-        "stale_telemetry",
-        f"telemetry_last_event_age_seconds > {STALE_AFTER.seconds}",
-        30,
-        "critical",
-    ),
-    _rule("stale_report", "profitability_last_run_age_seconds > 900", 60, "warning"),
-    _rule("long_idle_vehicle", f"vehicle_idle_minutes > {IDLE_ALERT_MINUTES}", 10, "warning"),
-    _rule(
+    Rule("api_unhealthy", "critical", "api_health_status", "==", 0, 15),
+    Rule("store_unreachable", "critical", "api_database_status", "==", 0, 15),
+    Rule("api_unreachable", "critical", "up", "==", 0, 15, label_filter="job=fleet-api"),
+    Rule("stale_telemetry", "critical", "telemetry_last_event_age_seconds", ">", 60, 30),
+    Rule("stale_report", "warning", "profitability_last_run_age_seconds", ">", 900, 60),
+    Rule("long_idle_vehicle", "warning", "vehicle_idle_minutes", ">", IDLE_ALERT_MINUTES, 10),
+    Rule(
         "high_idle_share",
-        "fleet_idle_vehicles > 60",
-        60,
         "warning",
-        kind="percent",
+        rule_kind="percent",
+        metric="fleet_idle_vehicles",
         other_metric="fleet_active_vehicles",
+        comparator=">",
+        threshold=60,
+        hold_seconds=60,
     ),
-    _rule(
+    Rule(
         "many_unprofitable",
-        "vehicles_by_profitability_status >= 5",
-        10,
         "warning",
-        labels=f"status={UNPROFITABLE}",
+        metric="vehicles_by_profitability_status",
+        label_filter=f"status={UNPROFITABLE}",
+        comparator=">=",
+        threshold=5,
+        hold_seconds=10,
     ),
-    _rule(
+    Rule(
         "fleet_loss",
-        "fleet_daily_earnings < 0",
-        10,
         "critical",
-        kind="difference",
+        rule_kind="difference",
+        metric="fleet_daily_earnings",
         other_metric="fleet_daily_operating_cost",
+        comparator="<",
+        threshold=0,
+        hold_seconds=10,
     ),
 )
 
 
 def standard_rules(spark: SparkSession) -> DataFrame:
-    return F.broadcast(literal_rows(spark, STANDARD_RULES, _SCHEMA))
+    rows = map(attrgetter(*schemas.names(_SCHEMA)), STANDARD_RULES)
+    return F.broadcast(literal_rows(spark, rows, _SCHEMA))
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,6 @@ from math import inf, nan
 from random import Random
 
 from kerbside.operators.expenses import CLAIM_COLUMNS
-from kerbside.schemas import INPUTS, names
 from kerbside.sources.rules import STANDARD_RULES
 from tests.builders import at, claim, log_line, message, reading, rule, sample, text_line
 
@@ -245,7 +244,7 @@ def _rules() -> list[dict]:
         rule("half a rule", rule_kind="difference"),
         rule("unknown kind", rule_kind="ratio", **two_metrics),
         rule("unknown metric", metric="heat"),
-        *[dict(zip(names(INPUTS["alert_rules"]), row, strict=True)) for row in STANDARD_RULES],
+        *[standard._asdict() for standard in STANDARD_RULES],
     ]
 
 

@@ -18,6 +18,9 @@ MAIN = """
 
 SLICED = ["vehicle_time_in_status", "distance_check", "trip_integrity_audit"]
 
+# These keep rows on the executors while they change a table.
+CACHING = ["expense_merge", "telemetry_dedupe_stream", "fleet_metrics_late_data"]
+
 # These have rows to show, or files to write, even without any input.
 NEVER_IDLE = """
     data_freshness metrics_snapshot daily_report daily_report_export daily_close expense_merge
@@ -37,6 +40,12 @@ def test_with_the_slices_of_a_huge_archive(spark, awkward_dir, monkeypatch, name
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", CACHING)
+def test_when_all_cached_rows_are_lost(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", MAIN)
 def test_on_sample_tables_in_another_time_zone(spark, sample_data, set_conf, name):
     set_conf("spark.sql.session.timeZone", "Asia/Kathmandu")
