@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from kerbside.journal import BATCH
 from kerbside.operators import expenses
-from kerbside.session import cached, materialized, side_by_side
+from kerbside.session import materialized, side_by_side
 from kerbside.sources.topics import Topic
 from kerbside.warehouse import Warehouse
 
 
 def send_out(claims: DataFrame, warehouse: Warehouse, topic: Topic) -> DataFrame:
-    """Write each day's CSV export of the current claims and publish them. Returns the messages."""
+    """Write each day's CSV export of the current claims and publish them. Returns the messages.
+
+    The claims are read several times, so they should be stored or `materialized`.
+    """
     exports = warehouse.expense_exports
-    with cached(claims):
-        per_day = claims.groupBy("expense_date").agg(
-            F.count("*").alias("records"),
-            F.count_if(expenses.needs_service()).alias("service_required"),
-        )
-        days, published, _ = side_by_side(
-            warehouse.spark,
-            per_day.collect,
-            lambda: topic.publish(expenses.encode(claims)),
-            lambda: exports.write(exports.named(claims).hint("rebalance", "export")),
-        )
+    per_day = claims.groupBy("expense_date").agg(
+        F.count("*").alias("records"),
+        F.count_if(expenses.needs_service()).alias("service_required"),
+    )
+    days, published, _ = side_by_side(
+        warehouse.spark,
+        per_day.collect,
+        lambda: topic.publish(expenses.encode(claims)),
+        lambda: exports.write(exports.named(claims).hint("rebalance", "export")),
+    )
     for day in sorted(days):
         path = exports.path(day["expense_date"])
         BATCH.info("ingestion", "expense_file_written", path=path, **day.asDict())
@@ -46,9 +48,9 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
 def publish_lines(lines: DataFrame, topic: Topic) -> None:
     """Publish the claim that counts for each vehicle and day among such lines."""
     current = expenses.current(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE)
-    with cached(expenses.encode(current)) as messages:
-        topic.publish(messages)
-        BATCH.info("ingestion", "expenses_published", records=messages.count())
+    messages = materialized(expenses.encode(current))
+    topic.publish(messages)
+    BATCH.info("ingestion", "expenses_published", records=messages.count())
 
 
 def merge(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -58,11 +60,11 @@ def merge(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table, key = warehouse.expenses, list(expenses.CLAIM_KEY)
     table.recover()
-    with cached(claims):
-        stored = table.read(table.tally(claims).partitions)
-        matches = stored.select(*key, F.lit("updated").alias("merge_action"))
-        actions = claims.select(*key).join(matches, key, "left")
-        actions = materialized(actions.fillna("inserted", ["merge_action"]))
-        store(claims, warehouse)
+    claims = materialized(claims)
+    stored = table.read(table.tally(claims).partitions)
+    matches = stored.select(*key, F.lit("updated").alias("merge_action"))
+    actions = claims.select(*key).join(matches, key, "left")
+    actions = materialized(actions.fillna("inserted", ["merge_action"]))
+    store(claims, warehouse)
     merged = table.read().join(actions, key, "left").fillna("kept", ["merge_action"])
     return merged.select(*expenses.CLAIM_COLUMNS, "merge_action")

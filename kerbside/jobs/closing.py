@@ -11,7 +11,7 @@ from kerbside.jobs import claims as claim_jobs
 from kerbside.jobs import reconciliation
 from kerbside.journal import BATCH
 from kerbside.operators import expenses, profitability, reports
-from kerbside.session import cached, materialized, side_by_side
+from kerbside.session import materialized, side_by_side
 from kerbside.sources.topics import Topic
 from kerbside.warehouse import Warehouse
 
@@ -32,6 +32,8 @@ def close_days(
 
     Every step handles all days at once, so a year takes no more Spark jobs than a day.
     """
+    with BATCH.task("validate_expenses"):
+        claims = materialized(claims)
 
     @BATCH.task("send_out_expenses")
     def send_out() -> None:
@@ -41,8 +43,7 @@ def close_days(
     def store() -> None:
         claim_jobs.store(claims, warehouse)
 
-    with cached(claims):
-        side_by_side(warehouse.spark, send_out, store)
+    side_by_side(warehouse.spark, send_out, store)
     return report_complete_days(events_of, roster, warehouse, days)
 
 

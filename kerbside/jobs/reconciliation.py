@@ -10,7 +10,7 @@ from kerbside.domain import PROFITABILITY_STATUSES, UNPROFITABLE
 from kerbside.functions import money, times
 from kerbside.journal import BATCH
 from kerbside.operators import expenses, profitability, reports
-from kerbside.session import cached, materialized, side_by_side
+from kerbside.session import materialized, side_by_side
 from kerbside.warehouse import Warehouse
 
 # A day is first reconciled this long after it ends.
@@ -60,25 +60,25 @@ def restate(days: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store a new reconciliation over the old one, and return the vehicle-days that changed."""
     table = warehouse.profitability
     table.recover()
-    with cached(days):
-        stored = table.read(table.tally(stamped(days)).partitions)
-        changes = materialized(profitability.changes(stored, days))
-        store(days, warehouse)
+    days = materialized(days)
+    stored = table.read(table.tally(stamped(days)).partitions)
+    changes = materialized(profitability.changes(stored, days))
+    store(days, warehouse)
     return changes
 
 
 def export_reports(days: DataFrame, warehouse: Warehouse, expected: Sequence[date] = ()) -> None:
     """Write each day's CSV report, least profitable vehicle first, replacing an earlier one.
 
-    An `expected` day without rows gets a report that is only a header.
+    An `expected` day without rows gets a report that is only a header. The rows are read several
+    times, so they should be stored or `materialized`.
     """
     exports = warehouse.reports
-    with cached(days):
-        ordered = exports.named(days).orderBy("export", *reports.REPORT_ORDER)
-        lines = ordered.withColumns({name: money.cents_text(name) for name in reports.FIGURES})
-        summary_rows, _ = side_by_side(
-            warehouse.spark, _summaries(days).collect, lambda: exports.write(lines)
-        )
+    ordered = exports.named(days).orderBy("export", *reports.REPORT_ORDER)
+    lines = ordered.withColumns({name: money.cents_text(name) for name in reports.FIGURES})
+    summary_rows, _ = side_by_side(
+        warehouse.spark, _summaries(days).collect, lambda: exports.write(lines)
+    )
     summaries = {row["report_date"]: row.asDict() for row in summary_rows}
     for day in set(expected) - set(summaries):
         exports.write_empty(day)

@@ -54,7 +54,8 @@ def with_even_slices(rows: DataFrame, instant: str, serial: str, guide: DataFram
 
     The cuts are quantiles of the same two columns in `guide`, any frame that is distributed like
     `rows` and cheaper to read. An instant that is a cut is divided further by the serial numbers,
-    so even a burst that shares one instant is spread out.
+    so even a burst that shares one instant is spread out. The quantiles are only estimated, which
+    affects the sizes of the slices but never the order.
     """
     slices = max(_MIN_EVEN_SLICES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
     numbers = {"_at": F.unix_micros(instant).cast("double"), "_no": F.col(serial).cast("double")}

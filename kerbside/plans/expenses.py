@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.jobs import claims as claim_jobs
 from kerbside.operators import expenses
 from kerbside.operators.expenses import CLAIM_COLUMNS, Feed
+from kerbside.session import materialized
 from kerbside.sources.archive import Archive
 from kerbside.sources.topics import topic_at
 from kerbside.warehouse import Warehouse
@@ -65,4 +66,5 @@ def daily_expense_feed(
     """Export the claims of one day, or of each, as CSV, and publish them keyed by vehicle."""
     store = Warehouse.at(spark, warehouse)
     claims = Archive(spark, data_dir).claims([expense_date] if expense_date else None)
-    return claim_jobs.send_out(claims, store, topic_at(topic or store.folder("expense_topic").path))
+    destination = topic_at(topic or store.folder("expense_topic").path)
+    return claim_jobs.send_out(materialized(claims), store, destination)

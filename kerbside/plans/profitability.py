@@ -38,7 +38,7 @@ def daily_report_export(
 ) -> DataFrame:
     """Write one day's report as CSV, least profitable vehicle first, and read it back."""
     store = Warehouse.at(spark, warehouse)
-    day = Archive(spark, data_dir).profitability([report_date])
+    day = materialized(Archive(spark, data_dir).profitability([report_date]))
     reconciliation.export_reports(day, store, expected=[report_date])
     return store.reports.read(report_date)
 

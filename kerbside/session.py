@@ -64,7 +64,10 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for a block that runs several actions on them."""
+    """Keep `rows` on the executors for a block that runs several actions on them.
+
+    Unlike `materialized` this leaves no files behind, so it suits the batches of a stream.
+    """
     if rows.is_cached:
         yield rows
         return
