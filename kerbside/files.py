@@ -20,6 +20,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def url(self) -> str:
+        """The path with the scheme of its file system, also where that is the default one."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)
@@ -41,6 +46,15 @@ class Folder:
         if not system.mkdirs(path):
             raise OSError(f"could not create {self.path}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a new file at the path."""
+        system, path = self._open()
+        stream = system.create(path, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         system, path = self._open()
         if target.exists() or not system.rename(path, target._open()[1]):
