@@ -9,7 +9,7 @@ cross-entropy of the scores, and differentiates the marginals by perturbation (D
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,8 @@ _KIND_OF = bytes(
 )
 _FEATURES = len(_KINDS) + 1 + 11
 
-_STEPS = 150
+_STEPS = 100
+_LEAST_SPREAD = 0.1
 _SHRINKAGE = 2e-4
 _NUDGE = 1e-4
 
@@ -102,6 +103,9 @@ class Lines:
         )
         return cls(features, pc.utf8_length(lines).to_numpy(), offsets)
 
+    def standardised(self, centre: np.ndarray | float, spread: np.ndarray | float) -> "Lines":
+        return replace(self, features=(self.features - centre) / spread)
+
     def follows(self) -> np.ndarray:
         """Whether each line has one before it in its text."""
         follows = np.ones(len(self.lengths), bool)
@@ -153,9 +157,14 @@ def forward_backward(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A bias, the transition weight, and weights for a line's own, previous and next features."""
+    """A bias, the transition weight, and weights for a line's own, previous and next features.
+
+    The weights apply to features less their `centre`, in units of their `spread`.
+    """
 
     parameters: np.ndarray
+    centre: np.ndarray | float = 0.0
+    spread: np.ndarray | float = 1.0
 
     @classmethod
     def fit(
@@ -183,9 +192,10 @@ class QualityModel:
         column = table["lines"].combine_chunks()
         cells = column.flatten().to_numpy().astype(float).reshape(-1, _FEATURES + 1)
         offsets = arrays.offsets_of(column.value_lengths().to_numpy() // (_FEATURES + 1))
-        lines = Lines(cells[:, :-1].copy(), cells[:, -1], offsets)
-        wanted = table["label"].to_numpy()
-        return cls(descend(lambda at: cls(at).gradient(lines, wanted), start, _STEPS, rate=0.3))
+        features, wanted = cells[:, :-1], table["label"].to_numpy()
+        scale = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
+        lines = Lines(features, cells[:, -1], offsets).standardised(*scale)
+        return cls(descend(lambda at: cls(at).gradient(lines, wanted), start, _STEPS, 0.1), *scale)
 
     def _chain(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         bias, transition = self.parameters[:2]
@@ -211,7 +221,7 @@ class QualityModel:
         return slope / len(wanted) + _SHRINKAGE * self.parameters
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        lines = Lines.of(texts)
+        lines = Lines.of(texts).standardised(self.centre, self.spread)
         good, _ = forward_backward(*self._chain(lines))
         scores = np.minimum(np.add.reduceat(good * lines.weights(), lines.offsets[:-1]), 1)
         line_scores = arrays.lists_of(good, lines.offsets)

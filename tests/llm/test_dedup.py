@@ -91,7 +91,11 @@ def test_exactly_the_heavy_digests_are_broadcast(spark):
 
 @pytest.mark.parametrize(
     "similarity, blocks",
-    [(Similarity(3, 85), Blocks()), (Similarity(3, 85), Blocks(7)), (Similarity(), Blocks(20, 900))],
+    [
+        (Similarity(3, 85), Blocks()),
+        (Similarity(3, 85), Blocks(7)),
+        (Similarity(), Blocks(20, 900)),
+    ],
 )
 def test_near_copies_lose_no_link_however_they_are_blocked(spark, similarity, blocks):
     boilerplate, chain = " ".join(words(60, "boilerplate")), words(400, "chain")
@@ -118,7 +122,8 @@ def test_a_link_that_only_crosses_blocks_is_found(spark, monkeypatch):
 
 def test_near_copies_among_odd_rows(spark):
     at_threshold = [f"w{number}" for number in range(22)]
-    rows = odd_rows() + [(200, LONG_TEXT + " more"), (201, " TWO\x0bwords\n"), (202, "É"), (203, "é")]
+    rows = odd_rows() + [(200, LONG_TEXT + " more"), (201, " TWO\x0bwords\n")]
+    rows += [(202, "É"), (203, "é")]
     rows += [(300 + cut, " ".join(at_threshold[cut:])) for cut in (0, 3, 7)]
     rows += [(400, odd_rows()[-2][1]), (401, odd_rows()[-3][1]), (402, odd_rows()[-4][1])]
     docs, similarity = with_clashes(table(spark, rows)), Similarity(3, 85)

@@ -95,9 +95,10 @@ def test_held_out_accuracy(spark, data_dir, query, truth, right, accuracy):
 
 def test_held_out_labels_have_no_influence(spark, sample_data, tmp_path):
     original = str(sample_data / "sf0.001")
+    flipped = "IF(crc32(string(doc_id)) % 4 = 2, 1 - {0}, {0})"
     changes = {
         "documents": {"lang": "IF(crc32(string(doc_id)) % 3 = 1, 'xx', lang)"},
-        "labels": {c: f"IF(crc32(string(doc_id)) % 4 = 2, 1 - {c}, {c})" for c in ("quality", "toxic")},
+        "labels": {label: flipped.format(label) for label in ("quality", "toxic")},
     }
     for name, columns in changes.items():
         rows = queries.read_table(spark, original, name)
