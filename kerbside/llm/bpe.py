@@ -22,6 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm import texts as arrays
 from kerbside.llm import tokenizer
+from kerbside.llm.tokenizer import BYTE_OF
 from kerbside.llm.workers import BATCH_BYTES, per_text, prepare
 
 _START = 0
@@ -29,13 +30,6 @@ _HAS_ARC = -1
 # A state's row is a list of pages, so a fresh copy shares all pages but one with its original.
 _PAGE = 64
 
-# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + number): byte for number, byte in enumerate(_UNPRINTABLE)
-}
-
 
 def _checked(definition: dict) -> dict:
     model, added = definition["model"], definition["added_tokens"]
@@ -44,7 +38,7 @@ def _checked(definition: dict) -> dict:
         model["type"] != "BPE"
         or any(map(model.get, variants))
         or tokenizer.steps_of(definition) != tokenizer.BYTE_LEVEL_STEPS
-        or not _BYTE_OF.keys() <= model["vocab"].keys()
+        or not BYTE_OF.keys() <= model["vocab"].keys()
         or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     ):
         raise ValueError("only plain byte-level BPE tokenizers can be compiled")
@@ -61,7 +55,7 @@ class Automaton:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._pre_split = ByteLevel(add_prefix_space=False)
-        self._byte_token = {symbol: vocabulary[symbol] for symbol in _BYTE_OF}
+        self._byte_token = {symbol: vocabulary[symbol] for symbol in BYTE_OF}
         self._length = [0] * (max(vocabulary.values()) + 1)
         for label, token in vocabulary.items():
             self._length[token] = len(label)
@@ -123,14 +117,11 @@ class Automaton:
                 ids += self.walk(word)
         return ids
 
-    def __call__(self, fragments: list[str]) -> list[list[int]]:
-        return [self.encode(fragment) for fragment in fragments]
-
 
 def automaton_encoder(path: str) -> tokenizer.Encoder:
     """Compile a tokenizer file. Raises ValueError unless it is plain byte-level BPE."""
     definition = tokenizer.read_definition(path)
-    return tokenizer.Encoder(definition, Automaton(definition))
+    return tokenizer.Encoder(definition, Automaton(definition).encode)
 
 
 def arc_labels(path: str) -> pa.Array:
@@ -138,7 +129,7 @@ def arc_labels(path: str) -> pa.Array:
     definition = _checked(tokenizer.read_definition(path))
     added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
     labels = added | {
-        token: bytes(map(_BYTE_OF.get, symbols))
+        token: bytes(map(BYTE_OF.get, symbols))
         for symbols, token in definition["model"]["vocab"].items()
         if token not in added
     }

@@ -83,11 +83,13 @@ class TokenFiles:
         rows = docs.select(F.col("doc_id").cast("bigint"), *metadata, "text")
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         kept = ["doc_id", *metadata, F.spark_partition_id().alias("shard")]
+        # Broadcast, the encoder stays in a worker from task to task, with the words it has seen.
+        shared = self.spark.sparkContext.broadcast(encoder)
 
         def encode_shard(batches: Batches) -> Batches:
             written = 0
             for batch in batches:
-                ids = encoder.ids(batch["text"])
+                ids = shared.value.ids(batch["text"])
                 borders = ids.offsets.to_numpy().astype(np.int64)
                 tokens = np.insert(ids.values.to_numpy(), borders[1:], end_id)
                 borders += np.arange(len(borders))

@@ -6,9 +6,10 @@ tokenizer would split anyway, and a worker remembers the ids of the fragments th
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from kerbside.llm import texts as arrays
 from kerbside.llm.workers import BATCH_BYTES, per_text
 
-TOKEN_IDS = pa.list_(pa.int32())
+_TOKEN_IDS = pa.list_(pa.int32())
 MEMORY_BYTES = 48 * 1024 * 1024
 
+# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
+BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
+    chr(0x100 + number): byte for number, byte in enumerate(_UNPRINTABLE)
+}
+
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _MARKS = ".,;:!?"
 _GAPS = " \n"
 # The bytes with which a whitespace character can begin in UTF-8.
@@ -62,8 +72,9 @@ def steps_of(definition: dict) -> list[dict]:
 
 def _splits_between_words(definition: dict) -> bool:
     def stands_alone(token: dict) -> bool:
-        reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not (reaches_out or token["normalized"] or set(token["content"]) & {*_MARKS, *_GAPS})
+        reaches_out = any(map(token.get, ("lstrip", "rstrip", "single_word", "normalized")))
+        content = token["content"]
+        return not (reaches_out or content.isalpha() or set(content) & {*_MARKS, *_GAPS})
 
     known = steps_of(definition) in (BYTE_LEVEL_STEPS, _LOWER_CASE_WORD_STEPS)
     return known and all(map(stands_alone, definition["added_tokens"]))
@@ -74,18 +85,18 @@ def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes batches of texts by way of `encode_fragments`, with the ids it gives a whole text.
+    """Encodes batches of texts by way of `encode_fragment`, with the ids it gives a whole text.
 
     The texts of a tokenizer that is not known to split between words are left in one piece.
     What is remembered takes at most `MEMORY_BYTES` and one batch.
     """
 
-    def __init__(self, definition: dict, encode_fragments: Callable[[list[str]], list]) -> None:
-        self._encode_fragments = encode_fragments
+    def __init__(self, definition: dict, encode_fragment: Callable[[str], list[int]]) -> None:
+        self._encode_fragment = encode_fragment
         self._may_cut = _splits_between_words(definition)
         added = bytes(token["content"].encode()[0] for token in definition["added_tokens"])
         self._not_a_word = _WHITESPACE_LEADS + added
-        self._seen, self._seen_ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_IDS)
+        self._seen, self._seen_ids = pa.array([], pa.large_binary()), pa.array([], _TOKEN_IDS)
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
@@ -124,37 +135,54 @@ class Encoder:
         rows[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._seen) + np.arange(len(new))
-        groups = batched(new.cast(pa.large_string()).to_pylist(), 1024)
-        new_ids = [pa.array(self._encode_fragments(list(group)), TOKEN_IDS) for group in groups]
         self._seen = pa.concat_arrays([self._seen, new])
-        self._seen_ids = pa.concat_arrays([self._seen_ids, *new_ids])
+        self._seen_ids = pa.concat_arrays([self._seen_ids, self._encode_each(new)])
         ids = self._seen_ids.take(rows)
         if self._seen.nbytes + self._seen_ids.nbytes > MEMORY_BYTES:
             self._seen, self._seen_ids = distinct, ids
         return ids
 
+    def _encode_each(self, fragments: pa.Array) -> pa.Array:
+        ids, ends = array("i"), [0]
+        for fragment in fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            ids.fromlist(self._encode_fragment(fragment))
+            ends.append(len(ids))
+        return arrays.lists_of(np.asarray(ids), np.array(ends))
+
 
 class _Library:
-    """Encodes with the `tokenizers` library, which each worker sets up when it is first needed."""
+    """Encodes with the `tokenizers` library, which each worker sets up when it is first needed.
+
+    The library spends most of its time before its model. In the two known families those steps
+    merely respell a word of Latin letters, so such a word goes to the model directly.
+    """
 
     def __init__(self, definition: dict) -> None:
         self._json = json.dumps(definition | {"truncation": None, "padding": None})
+        self._takes_words = _splits_between_words(definition)
+        self._lower_case = steps_of(definition) == _LOWER_CASE_WORD_STEPS
+        self._symbols = {byte: symbol for symbol, byte in BYTE_OF.items()}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark has given the other cores to other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._json)
 
-    def __call__(self, fragments: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
+    def encode(self, fragment: str) -> list[int]:
+        if not (self._takes_words and _LATIN_WORD.fullmatch(fragment)):
+            return self._tokenizer.encode(fragment, add_special_tokens=False).ids
+        word = fragment.lstrip().lower() if self._lower_case else fragment
+        symbols = word.encode().decode("latin-1").translate(self._symbols)
+        return [token.id for token in self._model.tokenize(symbols)]
 
 
 def library_encoder(path: str) -> Encoder:
     """The ids of the `tokenizers` library, without added special tokens, truncation or padding."""
     definition = read_definition(path)
-    return Encoder(definition, _Library(definition))
+    return Encoder(definition, _Library(definition).encode)
 
 
 def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:

@@ -55,6 +55,7 @@ def test_encoding_by_fragments_gives_the_ids_of_whole_texts(make, path, monkeypa
 
     check()
     triples = ["".join(parts) + "b" for parts in itertools.product(TRICKY, repeat=3)]
+    triples += [f"{letter} A{letter}" for letter in map(chr, range(0x250))]
     assert encoder.ids(pa.array(triples)).to_pylist() == library_ids(library, triples)
 
 
@@ -80,7 +81,8 @@ def test_the_automaton_applies_merges_by_rank_and_from_the_left(seed):
 def test_other_tokenizers_are_not_compiled_and_not_cut(tmp_path):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.automaton_encoder(WORDS)
-    path = changed(tmp_path, pre_tokenizer=tokenizer.BYTE_LEVEL_STEPS[0] | {"add_prefix_space": True})
+    prefixing = tokenizer.BYTE_LEVEL_STEPS[0] | {"add_prefix_space": True}
+    path = changed(tmp_path, pre_tokenizer=prefixing)
     texts = ["one, two.\nthree"]
     ids = tokenizer.library_encoder(path).ids(pa.array(texts))
     assert ids.to_pylist() == library_ids(Tokenizer.from_file(path), texts)
@@ -162,7 +164,8 @@ def test_token_files_have_their_layout_and_are_read_in_part(
 def test_the_length_profile_answers_like_the_lengths_themselves(spark, odd):
     texts = [prose(count, count) for count in range(0, 3000, 111)] + ODD_TEXTS
     encoder = tokenizer.library_encoder(BYTES)
-    parts = [token_counts.length_histogram(docs, encoder) for docs in (documents(spark, texts), odd)]
+    corpora = documents(spark, texts), odd
+    parts = [token_counts.length_histogram(docs, encoder) for docs in corpora]
     profile = token_counts.length_profile(parts[0].union(parts[1]))
     everything = texts + [text for _, text in odd_rows()]
     lengths = sorted(map(len, library_ids(Tokenizer.from_file(BYTES), everything)))
