@@ -1,78 +1,98 @@
-"""Strict reading and faithful writing of JSON objects."""
+"""Strict reading and faithful writing of JSON objects.
 
-from collections.abc import Sequence
+Spark's parser respells numbers, so that 1.50 comes back as 1.5, and takes "+INF" for one. It is
+therefore only shown strings: "a" is marked as "|a" and 1.50 as "1.50|" before a text is parsed. The
+parser checks the structure, at any depth, and the marks keep the spelling and the kind of a value.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false"}
+# Kinds of field. ANY_TEXT takes every value, as its JSON text unless it is a string.
+ANY_TEXT, STRING, INTEGER, NUMBER = "string", "only string", "bigint", "double"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FAITHFUL = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-# Pieces of valid JSON: any string, and a field name that spells no ASCII letter as an escape.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_PLAIN_NAME = r'"(?:[^"\\]++|\\(?!u00[4-7]).)*+"'
-_MAX_COPIED_DEPTH = 6
+_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|Infinity)|NaN"
+# A string that is cut off swallows the rest of the text, which leaves its object unclosed.
+_SCALAR = rf'"({_CONTENT})"?|(?=[-\dIN])(?<=[\s:,\[])({_NUMBER})(?=\s*+[,\]}}])'
+_MARKED_SCALAR = rf'(")\|({_CONTENT}")|"([^|]++)\|"'
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """The declared fields of a JSON object as a struct, or null if the text is anything else.
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _SCALAR, '"$2|$1"')
 
-    A field of the wrong type is null and the others are kept. On its own `from_json` stops after
-    the first value and ignores what follows, so the text is put into an envelope whose last field
-    is only reached if the object ended where the text does.
-    """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body struct<{schema}>, complete boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda candidate: candidate["complete"]), 0)["body"]
 
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKED_SCALAR, "$1$2$3")
 
-def string_value(variant: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for any other kind of value."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
+def _is_nested(value: Column) -> Column:
+    return value.startswith("{") | value.startswith("[")
 
-def encode_object(*fields: Column | str) -> Column:
-    """A JSON object with explicit nulls, and with instants in UTC to the microsecond."""
-    return F.to_json(F.struct(*fields), _FAITHFUL)
 
+def _read(value: Column, kind: str) -> Column:
+    """A field of that kind, given its marked value. It is null if the value is of another kind."""
+    string = F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+    bare = F.substring_index(value, "|", 1)
+    if kind == STRING:
+        return string
+    if kind == ANY_TEXT:
+        return string.when(_is_nested(value), _unmarked(value)).otherwise(bare)
+    quoted_number = F.when(value.isin("|NaN", "|Infinity", "|-Infinity"), string)
+    return quoted_number.otherwise(bare).try_cast(kind)
 
-def without_fields(text: Column, names: Sequence[str]) -> Column:
-    """The valid JSON object in `text` without the named top-level fields and its null ones.
 
-    The other fields are copied as they stand, which is fast and leaves 10.0 as 10.0. An object that
-    is too deeply nested for that, or that hides a name behind escapes, is decoded and written anew.
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_object(text: Column, kinds: Mapping[str, str]) -> Column:
+    """The declared fields of a JSON object as a struct, or null if the text is anything else.
+
+    On its own `from_json` stops after the first value and ignores what follows. So the text is
+    parsed as the first of exactly two elements. The second holds its hash, which it cannot forge.
     """
-    return F.coalesce(_copied_without(text, names), _rewritten_without(text, names))
+    seal = F.hash(text)
+    pair = F.concat(F.lit("["), _marked(text), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    schema = f"array<struct<{', '.join(f'`|{name}` string' for name in kinds)}, seal int>>"
+
+    def fields_of(parsed: Column) -> Column:
+        fields = [_read(parsed[0][f"|{name}"], kind).alias(name) for name, kind in kinds.items()]
+        is_sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
+        return F.when(is_sealed & F.get(parsed, 0).isNotNull(), F.struct(*fields))
 
+    return _given(F.from_json(pair, schema, _STRICT), fields_of)
 
-def _value_pattern() -> str:
-    nested = _STRING
-    for _ in range(_MAX_COPIED_DEPTH):
-        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    return rf"(?:{nested}|[\w.+-]++)"
 
+def encode_object(*fields: Column | str) -> Column:
+    """A JSON object with explicit nulls, and with instants in UTC to the microsecond."""
+    return F.to_json(F.struct(*fields), _FAITHFUL)
 
-def _copied_without(text: Column, names: Sequence[str]) -> Column:
-    """Match field after field. The result is null unless that leads up to the closing brace."""
-    value, colon, lead = _value_pattern(), r"\s*+:\s*+", r"[{,]\s*+"
-    dropped = rf'{lead}(?:"(?:{"|".join(names)})"{colon}{value}|{_STRING}{colon}null)'
-    kept = rf"{lead}{_PLAIN_NAME}{colon}{value}"
-    pieces = F.regexp_extract_all(text, F.lit(rf"\G\s*+(?:{dropped}|({kept}|\}}))"))
 
-    def joined(found: Column) -> Column:
-        fields = F.substr(F.array_join(F.array_remove(found, "}"), ""), F.lit(2))
-        whole = F.concat(F.lit("{"), F.ltrim(fields), F.lit("}"))
-        return F.when(F.array_contains(found, "}"), whole)
+def without_fields(text: Column, names: Sequence[str]) -> Column:
+    """The valid JSON object in `text` without the named top-level fields and its null ones."""
 
-    return F.transform(F.array(pieces), joined)[0]
+    def is_wanted(name: Column, value: Column) -> Column:
+        return ~name.isin(*(f"|{dropped}" for dropped in names)) & value.isNotNull()
 
+    def quoted(string: Column) -> Column:
+        return F.btrim(F.to_json(F.array(string)), F.lit("[]"))
 
-def _rewritten_without(text: Column, names: Sequence[str]) -> Column:
-    def wanted(name: Column, value: Column) -> Column:
-        return ~name.isin(*names) & ~F.is_variant_null(value)
+    def written(field: Column) -> Column:
+        value = field["value"]
+        as_it_is = F.when(_is_nested(value) | value.isin("true", "false"), value)
+        return F.concat(quoted(field["key"]), F.lit(":"), as_it_is.otherwise(quoted(value)))
 
-    return F.to_json(F.map_filter(F.from_json(text, "map<string,variant>", _STRICT), wanted))
+    fields = F.map_filter(F.from_json(_marked(text), "map<string,string>", _STRICT), is_wanted)
+    body = F.array_join(F.transform(F.map_entries(fields), written), ",")
+    return _unmarked(F.concat(F.lit("{"), body, F.lit("}")))

@@ -4,9 +4,9 @@ In floating point 0.1 + 0.2 exceeds 0.3, which would turn a day that broke even
 sum depends on the order in which tasks finish. So each amount is taken in its shortest decimal
 form, the arithmetic is exact, and only the result becomes a double again.
 
-Nearly all amounts are whole cents, and those are counted as integers. Only finer ones go through
-Spark's much slower decimal type. Amounts that are too large or too small for it are added in
-floating point instead of failing the job.
+Nearly all amounts are whole cents, and those reach their decimal form as integers rather than by
+way of text. Decimals have 18 places. What lies beyond them, an amount from 1e19 and a sum from 1e20
+are added in floating point instead of failing the job.
 
 Amounts are given as column names.
 """
@@ -14,7 +14,7 @@ Amounts are given as column names.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = "DECIMAL(33, 18)"
+_DECIMAL = "DECIMAL(37, 18)"
 _MILLIONTHS = 1_000_000
 
 
@@ -26,22 +26,19 @@ def _is_whole_cents(*amounts: str) -> str:
     return " AND ".join(f"abs({a}) < 1e11 AND {_cents(a)} / 100 = {a}" for a in amounts)
 
 
-def _fits_decimal(amount: str) -> str:
-    return f"{amount} = 0 OR (abs({amount}) >= 1e-9 AND abs({amount}) <= 1e14)"
-
-
 def _decimal(amount: str) -> str:
-    return f"if({_fits_decimal(amount)}, try_cast({amount} AS {_DECIMAL}), NULL)"
+    """The amount as a decimal, or null if that cannot hold all of its digits."""
+    decimal = f"try_cast({amount} AS {_DECIMAL})"
+    return f"if(double({decimal}) = {amount}, {decimal}, NULL)"
 
 
 def total(amount: str, over: str = "") -> Column:
     """The exact sum of a group, or of the frame of an OVER clause. It is 0 without amounts."""
-    cents = f"try_sum(if({_is_whole_cents(amount)}, bigint({_cents(amount)}), 0)) {over}"
-    finer = f"try_sum(if({_is_whole_cents(amount)}, NULL, {_decimal(amount)})) {over}"
-    outsized = f"sum(if({_fits_decimal(amount)}, 0, {amount})) {over}"
-    exact = f"coalesce(double({finer} + {cents} * 0.01), {cents} / 100) + {outsized}"
-    rough = f"sum({amount}) {over}"
-    return F.expr(f"coalesce(if(abs({rough}) < 1e13, {exact}, NULL), {rough}, 0)")
+    in_cents, finer = _is_whole_cents(amount), f"try_cast({amount} AS {_DECIMAL})"
+    cents = f"CAST(bigint({_cents(amount)}) AS DECIMAL(15)) * 0.01"
+    exact = f"try_sum(if({in_cents}, {cents}, {finer}))"
+    beyond = f"sum(if({in_cents}, 0, {amount} - coalesce(double({finer}), 0)))"
+    return F.expr(f"coalesce(double({exact} {over}) + {beyond} {over}, sum({amount}) {over}, 0)")
 
 
 def _combined(left: str, sign: str, right: str) -> Column:

@@ -1,4 +1,6 @@
-"""Checks and summaries of measured numbers."""
+"""Checks, spellings and summaries of measured numbers."""
+
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,9 @@ from pyspark.sql import functions as F
 # Percentiles are off by at most one rank in this many.
 PERCENTILE_ACCURACY = 2000
 
+# A double from 2**53 up is spelled out in groups of nine digits. The largest has 35 of them.
+_GROUP, _GROUPS = 10**9, 35
+
 _NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
@@ -24,6 +29,36 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def _all_digits(whole: Column) -> Column:
+    """The exact digits of a number from 2**53 up, by doubling its leading bits again and again."""
+    doublings = F.greatest(F.floor(F.log2(whole)) - 55, F.lit(0)).cast("int")
+    leading = F.lpad((whole / F.pow(F.lit(2), doublings)).cast("bigint"), 9 * _GROUPS, "0")
+    groups = F.regexp_extract_all(leading, F.lit(r"(\d{9})")).cast("array<int>")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, place: Column) -> Column:
+            carry = (2 * F.get(groups, place + 1) >= _GROUP).cast("int")
+            return 2 * group % _GROUP + F.coalesce(carry, F.lit(0))
+
+        return F.transform(groups, with_carry)
+
+    result = F.aggregate(F.array_repeat(F.lit(2), doublings), groups, doubled)
+    padded = F.array_join(F.transform(result, lambda group: F.lpad(group, 9, "0")), "")
+    return F.ltrim(padded, F.lit("0"))
+
+
+def fixed_point(number: Column, decimals: Column) -> Column:
+    """A double's exact value to so many decimals, halves to even, or else +Inf or -Inf."""
+    pattern = F.rpad(F.lit("0."), F.when(decimals > 0, decimals + 2).otherwise(1), "0")
+    sign, size = F.when(number < 0, "-").otherwise(""), F.abs(number)
+    # The formatter is exact for some 15 digits, so it only gets what exceeds an even number.
+    rest = F.call_function("format_number", size % 2, pattern)
+    small = (size - size % 2).cast("bigint") + F.left(rest, F.lit(1)).cast("int")
+    whole = F.when(size < 2**53, small.cast("string")).otherwise(_all_digits(size))
+    finite = F.when(size < inf, F.concat(sign, whole, F.substr(rest, F.lit(2))))
+    return finite.when(size == inf, F.when(number < 0, "-Inf").otherwise("+Inf"))
+
+
 def percentiles(number: Column | str, unit: str, *percents: int) -> list[Column]:
     """Aggregates named p50_<unit> and so on, all read from one mergeable sketch per group."""
     sketch = F.percentile_approx(number, [p / 100 for p in percents], PERCENTILE_ACCURACY)

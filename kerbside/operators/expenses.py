@@ -3,6 +3,8 @@
 Ids are compared exactly. A padded or re-cased vehicle id is another vehicle.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,11 @@ _CSV_CLAIM = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(CLAIM_COLUMNS) - 1}}}\z"
 
 
 class Feed(IntEnum):
-    """The ways a claim can reach us. A claim from a later member beats one from an earlier."""
+    """The ways a claim can reach us. A claim from a later member beats one from an earlier.
+
+    So the table doesn't depend on the order of the loads. A file corrects a claim of the archive or
+    the topic by being published to the topic.
+    """
 
     DEPOT_FILE = 0
     ARCHIVE = 1
@@ -42,7 +48,7 @@ def needs_service() -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """One raw claim per topic message. A broken message gives null in all eight fields."""
-    body = json_text.parse_object(F.col("msg_value"), schemas.EXPENSE_MESSAGE)
+    body = json_text.parse_object(F.col("msg_value"), schemas.types(schemas.EXPENSE_MESSAGE))
     return with_computed(messages, "body", body).select("message_id", "received_at", "body.*")
 
 
@@ -66,6 +72,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def of_days(raw: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The raw claims for some days, chosen by their text so that no others are parsed."""
+    return raw.where(F.trim("expense_date").isin([day.isoformat() for day in days]))
+
+
 def validate(raw: DataFrame) -> DataFrame:
     """Type every raw claim. `reject_reason` names the first column at fault, or is null."""
     rules = {name: F.isnotnull(name) for name in ("expense_id", "vehicle_id", "expense_date")}

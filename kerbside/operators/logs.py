@@ -17,7 +17,7 @@ RECORD_ORDER = ("ts", "line_id")
 LEVELS = ("INFO", "WARNING", "ERROR")
 
 # Kinds of field that `records` can add. A field that holds another kind of value is null.
-TEXT, INTEGER, NUMBER = "variant", "bigint", "double"
+TEXT, INTEGER, NUMBER = json_text.STRING, json_text.INTEGER, json_text.NUMBER
 
 DEFAULT_SINCE = timedelta(minutes=5)
 DEFAULT_TAIL = 40
@@ -40,23 +40,17 @@ def records(lines: DataFrame, **fields: str) -> DataFrame:
 
     A record is a complete JSON object with an event and a readable time. Other lines are skipped.
     """
-    declared = dict.fromkeys(("ts", *LABELS), "string") | fields
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in declared.items())
+    declared = dict.fromkeys(("ts", *LABELS), json_text.ANY_TEXT) | fields
     record = F.col("record")
-    parsed = with_computed(lines, "record", json_text.parse_object(_stripped_line(), schema))
-
-    def field(name: str) -> Column:
-        value = json_text.string_value(record[name]) if declared[name] == TEXT else record[name]
-        return value.alias(name)
-
+    parsed = with_computed(lines, "record", json_text.parse_object(_stripped_line(), declared))
     return (
         with_computed(parsed, "ts", times.parse_instant("record.ts"))
         .where(F.isnotnull("ts") & record["event"].isNotNull())
-        .select(*lines.columns, "ts", *[field(name) for name in (*LABELS, *fields)])
+        .select(*lines.columns, "ts", *[record[name].alias(name) for name in (*LABELS, *fields)])
     )
 
 
-def records_of(lines: DataFrame, events: Sequence[str], **fields: str) -> DataFrame:
+def records_of(lines: DataFrame, events: Sequence[str], /, **fields: str) -> DataFrame:
     """`records`, for some events only."""
     return records(_mentioning(lines, events), **fields).where(F.col("event").isin(*events))
 

@@ -28,19 +28,24 @@ _IDENTITY = f"concat_ws('|', {_VEHICLE}, event_time, coalesce(trip_id, ''), {_ST
 
 def decode(messages: DataFrame) -> DataFrame:
     """One raw row per topic message. A broken message gives null in all nine fields."""
-    body = json_text.parse_object(F.col("msg_value"), schemas.TELEMETRY_MESSAGE)
+    body = json_text.parse_object(F.col("msg_value"), schemas.types(schemas.TELEMETRY_MESSAGE))
     fields = with_computed(messages, "body", body).select("message_id", "received_at", "body.*")
     return fields.withColumnRenamed("timestamp", "event_time")
 
 
-def encode(raw: DataFrame) -> DataFrame:
+def encode(raw: DataFrame, *carried: Column) -> DataFrame:
     """One message per archived message id, keyed by vehicle; `decode` gives the raw row back."""
     value = json_text.encode_object(*_READINGS, F.col("event_time").alias("timestamp"))
     return raw.dropDuplicates(["message_id"]).select(
-        "message_id", F.col("vehicle_id").alias("msg_key"), value.alias("msg_value")
+        "message_id", F.col("vehicle_id").alias("msg_key"), value.alias("msg_value"), *carried
     )
 
 
+def status_or_other() -> Column:
+    """The cleaned status of a raw row, or "other" if it has none that is known."""
+    return F.expr(f"if({_STATUS} IN {VEHICLE_STATUSES}, {_STATUS}, 'other')")
+
+
 def _with_event_timestamp(raw: DataFrame) -> DataFrame:
     return with_computed(raw, "event_timestamp", times.parse_instant("event_time"))
 

@@ -120,6 +120,25 @@ def test_extreme_amounts_never_fail_a_sum(spark, amounts, total):
     assert applied(spark, "double", amounts, money.total("x")) == [total]
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 7])
+def test_huge_sums_are_exact_however_they_are_partitioned(spark, partitions):
+    for amount in ("400000000.01", "123456789012345.67", "1e-12"):
+        rows = spark.range(0, 30_000, 1, partitions).selectExpr(f"{amount}D AS x")
+        assert rows.agg(money.total("x")).first()[0] == float(30_000 * Decimal(amount))
+    assert applied(spark, "double", [1e17, 0.01, -1e17], money.total("x")) == [0.01]
+
+
+@pytest.mark.parametrize("decimals", [0, 2])
+def test_numbers_are_spelled_from_their_exact_binary_value(spark, decimals):
+    random = Random(6)
+    values = [0.0, 0.5, 1.5, 2.5, 0.125, 0.375, 2.675, 0.005, -0.005, 0.015, 1234567.891, 1e-300]
+    values += [2.0**53, 2.0**63, -1e23, 1.7976931348623157e308, 2.0**52 + 1, 123456789012345.67]
+    values += [random.uniform(-1, 1) * 10 ** random.randrange(20) for _ in range(300)]
+    texts = numbers.fixed_point(F.col("x"), F.lit(decimals))
+    expected = [f"{value:.{decimals}f}" for value in values] + ["+Inf", "-Inf"]
+    assert applied(spark, "double", [*values, math.inf, -math.inf], texts) == expected
+
+
 def test_percentages_and_cents_round_as_decimals_do(spark):
     shares = applied(spark, "double", [0.7, 0.0007, 0.0], money.percent("0.07D", "x"))
     assert shares == [10, 10000, None]
@@ -137,8 +156,10 @@ def test_only_decimal_numbers_are_numbers(spark):
 
 def test_only_a_complete_object_is_parsed(spark):
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1}}', '[{"n": 1}]', "{'n': 1}", "1", "", None]
+    broken += ['{"n": 1},"x":1', 'null,"body":{"n": 1}', "{},{}", '{},{"seal":0}]', "{}] x", "null"]
+    broken += ["{1: 2}", '{"n": 01}', '{"n": +1}', '{"n": 1.}', '{"t": "x\\1}', '{"t": "x, 1}']
     texts = ['{"n": [2], "t": 3}', *broken]
-    fields = json_text.parse_object(F.col("x"), "n double, t string")
+    fields = json_text.parse_object(F.col("x"), {"n": json_text.NUMBER, "t": json_text.ANY_TEXT})
     parsed = applied(spark, "string", texts, fields)
     assert parsed == [{"n": None, "t": "3"}] + [None] * len(broken)
 
@@ -166,3 +187,11 @@ def test_dropping_fields_keeps_all_others_whole(spark):
         fields = json.loads(text).items()
         expected = {n: v for n, v in fields if v is not None and n not in ("ts", "level")}
         assert json.loads(result) == expected
+
+
+@pytest.mark.parametrize("depth", [1, 7, 200])
+def test_values_keep_their_spelling_at_any_depth(spark, depth):
+    nested = '{"k":[' * depth + '1.50,"1.50|",{"a":1,"a":2}' + "]}" * depth
+    kept = f'"a":10.0,"b":NaN,"c":"NaN","d":"true","e":"[1]","deep":{nested}'
+    rest = json_text.without_fields(F.col("x"), ["ts"])
+    assert applied(spark, "string", [f'{{"ts":1,{kept}}}'], rest) == [f"{{{kept}}}"]
