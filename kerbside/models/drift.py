@@ -4,8 +4,6 @@ In each step a vehicle takes one of the rides that start in its cell. Now and th
 ride starts there, it is moved to any cell instead. The result is the walk's steady state.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +17,6 @@ FOLLOWS_A_RIDE = 0.85
 TOLERANCE = 1e-13
 MAX_STEPS = 200
 
-# Routes are pairs of cells, so their number grows with the area served and not with the rides.
-# Up to this many (about 12 MB) they are iterated in memory; beyond, by joins on the cluster.
-MAX_ROUTES_IN_MEMORY = 500_000
-
 # A cell is numbered by its row and its column, which is shifted to be positive.
 _COLUMNS = 1024 * CELLS_PER_DEGREE
 
@@ -39,11 +33,7 @@ def routes(events: DataFrame) -> DataFrame:
     return ends.groupBy(*cells).agg(F.count("*").alias("rides"))
 
 
-def steady_state(
-    events: DataFrame,
-    max_routes_in_memory: int = MAX_ROUTES_IN_MEMORY,
-    tolerance: float = TOLERANCE,
-) -> DataFrame:
+def steady_state(events: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each cell's pickups, drop-offs and long-run share of the vehicles."""
     links = materialized(routes(events))
     none = F.lit(0).cast("bigint")
@@ -53,11 +43,7 @@ def steady_state(
         .groupBy("cell")
         .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     )
-    if links.count() <= max_routes_in_memory:
-        shares = _shares_in_memory(links, tolerance)
-    else:
-        shares = _shares_by_joins(links, cells, tolerance)
-    return cells.join(shares, "cell").select(
+    return cells.join(_shares(links, cells, tolerance), "cell").select(
         F.floor(F.col("cell") / _COLUMNS).cast("int").alias("cell_y"),
         (F.pmod("cell", F.lit(_COLUMNS)) - _COLUMNS // 2).cast("int").alias("cell_x"),
         "pickups",
@@ -66,29 +52,13 @@ def steady_state(
     )
 
 
-def _shares_in_memory(links: DataFrame, tolerance: float) -> DataFrame:
-    origin, target, rides = (column.to_numpy() for column in links.toArrow().columns)
-    cells = np.union1d(origin, target)
-    origin, target = np.searchsorted(cells, origin), np.searchsorted(cells, target)
-    chance = FOLLOWS_A_RIDE * rides / np.bincount(origin, rides)[origin]
-
-    even = np.ones(len(cells)) / max(len(cells), 1)
-    shares = even
-    for _ in range(MAX_STEPS):
-        arrived = np.bincount(target, chance * shares[origin], len(cells))
-        earlier, shares = shares, arrived + (1 - arrived.sum()) * even
-        if np.abs(shares - earlier).sum() < tolerance:
-            break
-    return links.sparkSession.createDataFrame(pa.table({"cell": cells, "steady_share": shares}))
-
-
-def _shares_by_joins(links: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
+def _shares(links: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
     """A cell's share is what `arrived` by rides, plus an equal part of the rest."""
     chances = links.join(cells, F.col("origin") == F.col("cell")).select(
         "cell", "target", (FOLLOWS_A_RIDE * F.col("rides") / F.col("pickups")).alias("chance")
     )
     state = materialized(cells.select("cell", F.lit(0.0).alias("arrived")))
-    cell_count, arrived = state.count(), 0.0
+    cell_count, arrived = max(state.count(), 1), 0.0
     with cached(chances):
         for _ in range(MAX_STEPS):
             share = F.col("arrived") + (1 - arrived) / cell_count
@@ -101,7 +71,7 @@ def _shares_by_joins(links: DataFrame, cells: DataFrame, tolerance: float) -> Da
             )
             moved = F.abs(F.col("arrived") - F.col("earlier"))
             arrived, change = state.agg(F.sum("arrived"), F.sum(moved)).first()
-            if change < tolerance:
+            if change is None or change < tolerance:
                 break
     share = F.col("arrived") + (1 - arrived) / cell_count
     return state.select("cell", share.alias("steady_share"))

@@ -58,7 +58,7 @@ def test_the_steady_state_solves_the_linear_system(spark, awkward_dir):
     assert_same_rows(found, solved_steady_state(rides_in(awkward_dir)))
 
 
-def test_too_many_routes_for_memory_are_iterated_by_joins(spark):
+def test_the_walk_reaches_the_ends_of_the_map(spark):
     harbour, market, pole, date_line = (6.9, 79.8), (7.0, 79.9), (-90.0, -0.001), (0.0, -180.0)
     rides = [(harbour, market), (harbour, market), (harbour, pole), (market, date_line)]
     readings = [
@@ -66,9 +66,9 @@ def test_too_many_routes_for_memory_are_iterated_by_joins(spark):
         for number, ride in enumerate(rides)
         for moment, (lat, lon) in zip(("08:00", "08:10"), ride, strict=True)
     ]
-    found = drift.steady_state(events(spark, *readings), max_routes_in_memory=0, tolerance=1e-4)
+    found = drift.steady_state(events(spark, *readings))
     expected = [tuple(row.values()) for row in solved_steady_state(rides)]
-    np.testing.assert_allclose(values_of(found, "*"), expected, rtol=0, atol=1e-4)
+    np.testing.assert_allclose(values_of(found, "*"), expected, rtol=0, atol=1e-12)
 
 
 def test_transfers_fill_the_busiest_zone_first():
