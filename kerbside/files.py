@@ -41,6 +41,19 @@ class Folder:
         system, path = self._open()
         return system.getContentSummary(path).getLength()
 
+    def sizes_of(self, pattern: str) -> list[int]:
+        """The bytes in each file below the folder whose path from there matches the pattern."""
+        system, path = (self / pattern)._open()
+        return [entry.getLen() for entry in system.globStatus(path) or ()]
+
+    def read_bytes(self) -> bytes:
+        system, path = self._open()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create(self) -> None:
         system, path = self._open()
         if not system.mkdirs(path):

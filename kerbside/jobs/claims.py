@@ -40,15 +40,30 @@ def store(claims: DataFrame, warehouse: Warehouse) -> None:
     BATCH.info("storage", "expenses_stored", days=len(tally.partitions), rows=tally.rows)
 
 
+def _current_in(lines: DataFrame) -> DataFrame:
+    return expenses.current(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE)
+
+
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Store the valid claims in the numbered lines of the depots' CSV files."""
-    store(expenses.accepted(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE), warehouse)
+    """Store the valid claims in the numbered lines of the depots' CSV files.
+
+    Within a load the last line of the last file counts. It replaces a stored claim from the same
+    file, so a corrected file takes effect, and one from an earlier file. A stored claim from a
+    later file, the archive or the topic stays, and the log tells how many did.
+    """
+    table, claims = warehouse.expenses, _current_in(lines)
+    table.recover()
+    stored = table.read().select(*table.keys, F.struct(*table.precedence).alias("stored"))
+    met = claims.join(stored, list(table.keys))
+    outranked = met.where(F.col("stored") > F.struct(*table.precedence)).count()
+    tally = table.upsert(claims)
+    figures = {"days": len(tally.partitions), "rows": tally.rows - outranked}
+    BATCH.info("storage", "expenses_stored", **figures, outranked=outranked)
 
 
 def publish_lines(lines: DataFrame, topic: Topic) -> None:
     """Publish the claim that counts for each vehicle and day among such lines."""
-    current = expenses.current(expenses.parse_lines(lines), expenses.Feed.DEPOT_FILE)
-    messages = materialized(expenses.encode(current))
+    messages = materialized(expenses.encode(_current_in(lines)))
     topic.publish(messages)
     BATCH.info("ingestion", "expenses_published", records=messages.count())
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import PROFITABILITY_STATUSES, UNPROFITABLE
@@ -16,9 +16,6 @@ from kerbside.warehouse import Warehouse
 # A day is first reconciled this long after it ends.
 CLOSING_DELAY = timedelta(hours=2)
 
-# The log names this many of a day's unprofitable vehicles and counts them all; the report has each.
-NAMED_IN_LOG = 50
-
 
 def stamped(days: DataFrame) -> DataFrame:
     """Reconciled rows with the time of writing, as the profitability table holds them."""
@@ -33,6 +30,7 @@ def from_stored(warehouse: Warehouse, days: Collection[object] | None = None) ->
 def store(days: DataFrame, warehouse: Warehouse) -> None:
     """Upsert reconciled rows, and log their days, their number and the count per status."""
     tally = warehouse.profitability.upsert(stamped(days), *reports.status_counts())
+    warehouse.reconciliation_receipts.add(tally.rows)
     BATCH.info(
         "processing",
         "profitability_reconciled",
@@ -70,40 +68,33 @@ def restate(days: DataFrame, warehouse: Warehouse) -> DataFrame:
 def export_reports(days: DataFrame, warehouse: Warehouse, expected: Sequence[date] = ()) -> None:
     """Write each day's CSV report, least profitable vehicle first, replacing an earlier one.
 
-    An `expected` day without rows gets a report that is only a header. The rows are read several
-    times, so they should be stored or `materialized`.
+    Every unprofitable vehicle gets a warning in the warehouse's logs. A day's own log line has its
+    counts and says where those are. An `expected` day without rows gets a report that is only a
+    header. The rows are read several times, so they should be stored or `materialized`.
     """
-    exports = warehouse.reports
+    exports, lost = warehouse.reports, reports.has_status(UNPROFITABLE)
     ordered = exports.named(days).orderBy("export", *reports.REPORT_ORDER)
     lines = ordered.withColumns({name: money.cents_text(name) for name in reports.FIGURES})
-    summary_rows, _ = side_by_side(
-        warehouse.spark, _summaries(days).collect, lambda: exports.write(lines)
-    )
-    summaries = {row["report_date"]: row.asDict() for row in summary_rows}
-    for day in set(expected) - set(summaries):
-        exports.write_empty(day)
-        summaries[day] = dict(report_date=day, vehicles=0, unprofitable_count=0, unprofitable=[])
-    for day in sorted(summaries):
-        path = exports.path(day)
-        BATCH.info("serving", "profitability_report_exported", path=path, **summaries[day])
-
-
-def _summaries(days: DataFrame) -> DataFrame:
-    lost = reports.has_status(UNPROFITABLE)
-    place = F.row_number().over(Window.partitionBy("report_date").orderBy(*reports.REPORT_ORDER))
-    worst = (
-        days.where(lost)
-        .withColumn("place", place)
-        .where(F.col("place") <= NAMED_IN_LOG)
-        .groupBy("report_date")
-        .agg(reports.worst_first(UNPROFITABLE).alias("unprofitable"))
-    )
-    return (
-        days.groupBy("report_date")
-        .agg(F.count("*").alias("vehicles"), F.count_if(lost).alias("unprofitable_count"))
-        .join(worst, "report_date", "left")
-        .withColumn("unprofitable", F.coalesce("unprofitable", F.array()))
+    losers = days.where(lost).select("report_date", "vehicle_id", "profit")
+    counted, warnings, _ = side_by_side(
+        warehouse.spark,
+        days.groupBy("report_date").agg(F.count("*"), F.count_if(lost)).collect,
+        lambda: BATCH.warn_of_each(losers, "serving", "vehicle_unprofitable", warehouse.logs),
+        lambda: exports.write(lines),
     )
+    blank = [(day, 0, 0) for day in set(expected) - {day for day, *_ in counted}]
+    for day, vehicles, unprofitable in sorted([*counted, *blank]):
+        if not vehicles:
+            exports.write_empty(day)
+        BATCH.info(
+            "serving",
+            "profitability_report_exported",
+            path=exports.path(day),
+            report_date=day,
+            vehicles=vehicles,
+            unprofitable_count=unprofitable,
+            unprofitable_log=warnings,
+        )
 
 
 def deliver_report(days: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -6,20 +6,28 @@ Records go to the logger "kerbside", and to standard error as long as it has no
 import json
 import logging
 import sys
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbside.files import Folder
+from kerbside.functions.json_text import encode_object
+
 LOGGER = logging.getLogger("kerbside")
 LOGGER.setLevel(logging.INFO)
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Writes the records of one service."""
+    """Writes the records of one service, and with `copies` each also as a file in that folder."""
 
     service: str
+    copies: Folder | None = None
 
     def info(self, stage: str, event: str, **fields: object) -> None:
         self._write(logging.INFO, stage, event, fields)
@@ -39,15 +47,27 @@ class Journal:
             raise
         self.info("orchestration", "task_finished", task_id=task_id)
 
-    def _write(self, level: int, stage: str, event: str, fields: dict[str, object]) -> None:
-        header = dict(
+    def warn_of_each(self, rows: DataFrame, stage: str, event: str, logs: Folder) -> str:
+        """Let Spark write one warning per row, however many. Returns their new folder in `logs`."""
+        header = self._header(logging.WARNING, stage, event)
+        line = encode_object(*[F.lit(header[name]).alias(name) for name in header], *rows.columns)
+        path = (logs / f"{event}-{uuid.uuid4().hex}").path
+        rows.select(line).write.text(path)
+        return path
+
+    def _header(self, level: int, stage: str, event: str) -> dict[str, str]:
+        return dict(
             ts=datetime.now(UTC).isoformat(),
             level=logging.getLevelName(level),
             service=self.service,
             stage=stage,
             event=event,
         )
-        line = json.dumps(header | fields, default=str)
+
+    def _write(self, level: int, stage: str, event: str, fields: dict[str, object]) -> None:
+        line = json.dumps(self._header(level, stage, event) | fields, default=str)
+        if self.copies:
+            (self.copies / f"{uuid.uuid4().hex}.jsonl").write_bytes(f"{line}\n".encode())
         if LOGGER.handlers:
             LOGGER.log(level, line)
         else:
@@ -56,3 +76,4 @@ class Journal:
 
 BATCH = Journal("fleet-batch")
 STREAMING = Journal("fleet-streaming")
+PRODUCER = Journal("telemetry-producer")

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside import schemas, serving
-from kerbside.domain import OWN_SITE
-from kerbside.jobs import claims, closing, reconciliation, snapshot
-from kerbside.operators import logs, windows
+from kerbside.domain import OWN_SITE, UNKNOWN
+from kerbside.jobs import claims, closing, compaction, publishing, reconciliation, snapshot
+from kerbside.operators import alerts, logs, windows
+from kerbside.operators.rows import union_all
 from kerbside.sinks.database import Database
+from kerbside.sinks.ledgers import TARGET_FILE_BYTES
 from kerbside.sources import text
 from kerbside.sources.rules import read_rules, standard_rules
 from kerbside.sources.topics import topic_at
@@ -25,19 +28,37 @@ def service(
     every: timedelta | None = None,
     streams: Sequence[str] = ESSENTIAL,
     database_url: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
-    """Stream both topics into the event, metrics and expense tables, or run other `streams`.
+    """Stream both topics into the event, metrics, expense, vehicle and earnings tables.
 
     A topic is a folder or kafka://host:port/name. The streams resume where they stopped. They start
     a batch `every` so often, or without that drain what is waiting and stop. With `database_url`
-    one more stream copies the events to that JDBC database.
+    one more stream copies the events to that JDBC database. `state_partitions` spreads the state of
+    the window metrics, and is fixed by the first run.
     """
     telemetry = topic_at(telemetry_topic).stream(warehouse.spark)
     expenses = topic_at(expense_topic).stream(warehouse.spark)
     chosen = choose_streams(telemetry, expenses, warehouse, streams)
     if database_url:
         chosen.append(ingest.database_stream(telemetry, Database(database_url)))
-    runner.run(chosen, warehouse.checkpoints, every)
+    runner.run(chosen, warehouse.checkpoints, every, state_partitions)
+
+
+def compact(
+    warehouse: Warehouse, first_open_day: date | None = None, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small event files of the days before today, while no stream writes to the table."""
+    first_open_day = first_open_day or datetime.now(UTC).date()
+    return compaction.compact_events(warehouse, first_open_day, file_bytes)
+
+
+def publish_telemetry(spark: SparkSession, telemetry_topic: str, archive: str) -> None:
+    """Feed a Parquet archive of tracker messages to the topic, one day of arrival at a time."""
+    raw = spark.read.schema(schemas.INPUTS["telemetry_raw"]).parquet(archive)
+    topic = topic_at(telemetry_topic)
+    if refused := publishing.publish_by_day(raw, lambda _: topic):
+        raise RuntimeError(f"the topic refused {refused} of the batches; the log names them")
 
 
 def publish_claims(spark: SparkSession, expense_topic: str, files: Sequence[str]) -> None:
@@ -80,17 +101,27 @@ def monitor(
     max_gap: timedelta = timedelta(minutes=2),
     site: str = OWN_SITE,
     now: datetime | None = None,
+    texts: str | None = None,
 ) -> DataFrame:
     """Refresh the gauges, check the alert rules against them, and return the active alerts.
 
     Run it on a schedule. Hold times carry on from the previous run, unless that was more than
-    `max_gap` ago. `rules` is a Parquet table to use in place of the standard rules.
+    `max_gap` ago. `rules` is a Parquet table to use in place of the standard rules. A rule whose
+    gauges could not be computed is listed as well, in the state "unknown".
     """
     spark, now = warehouse.spark, now or datetime.now(UTC)
     checked = read_rules(spark, rules) if rules else standard_rules(spark)
-    serving.gauges(warehouse, now)
+    missing = snapshot.refresh(snapshot.kept_groups(warehouse, now), warehouse).missing
     snapshot.evaluate_alerts(checked, warehouse, site, now, max_gap)
-    return serving.active_alerts(warehouse)
+    unknown = alerts.unevaluated(checked, missing).select(
+        F.lit(site).alias("site"),
+        "rule_name",
+        "label_set",
+        F.lit(UNKNOWN).alias("alert_state"),
+        F.concat("rule_name", F.lit(" could not be evaluated")).alias("summary"),
+        F.lit("Its gauges failed. The log has the cause.").alias("description"),
+    )
+    return union_all([serving.active_alerts(warehouse, texts), unknown])
 
 
 def timeline(

@@ -5,6 +5,7 @@ the breach has lasted the rule's hold time, and starts afresh after a good sampl
 """
 
 import operator
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,12 @@ def _chosen_by(selector: str, choices: dict, *arguments: Column) -> Column:
     return F.coalesce(*cases)
 
 
+def needed_by(rules: DataFrame, samples: DataFrame) -> DataFrame:
+    """The samples of the metrics that some rule looks at."""
+    metrics = rules.select(F.explode(F.array("metric", "other_metric")).alias("metric"))
+    return samples.join(metrics, "metric", "left_semi")
+
+
 def _seen_by(rules: DataFrame, samples: DataFrame) -> DataFrame:
     wanted = "NOT isnan(sample_value) AND label_set = coalesce(label_filter, label_set)"
     return samples.join(rules, "metric").where(wanted)
@@ -93,6 +100,16 @@ def breaches(samples: DataFrame, rules: DataFrame) -> DataFrame:
     return conditions(samples, rules).where("breached").drop("breached").join(about, "rule_name")
 
 
+def unevaluated(rules: DataFrame, missing: Collection[str]) -> DataFrame:
+    """The rules that need one of the `missing` metrics, so that nobody knows whether they hold."""
+    needs_one = F.col("metric").isin(list(missing)) | (
+        F.col("other_metric").isin(list(missing)) & F.col("rule_kind").isin(*COMBINATIONS)
+    )
+    return rules.where(needs_one).selectExpr(
+        "rule_name", "'' AS label_set", "comparator", "threshold", "severity"
+    )
+
+
 def _checks(samples: DataFrame, rules: DataFrame) -> DataFrame:
     return conditions(samples, rules).selectExpr("*", "sampled_at AS since")
 

@@ -9,7 +9,13 @@ from kerbside.domain import ALLOWED_LATENESS, ENROUTE, METRICS_WINDOW, ON_TRIP,
 from kerbside.functions import times
 from kerbside.functions.numbers import percentiles
 from kerbside.operators.rows import union_all
-from kerbside.operators.sequences import SLICE, steps, sum_steps, with_even_slices, with_max_before
+from kerbside.operators.sequences import (
+    probes_of,
+    steps,
+    sum_steps,
+    with_even_slices,
+    with_max_before,
+)
 from kerbside.operators.telemetry import ARRIVAL_ORDER, EVENT_ORDER, clean
 from kerbside.operators.trips import trip_events
 
@@ -29,7 +35,7 @@ def late_events(raw: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataF
     feed is sliced by quantiles rather than by the clock.
     """
     messages = clean(raw).select(*ARRIVAL_ORDER, "vehicle_id", "event_timestamp").distinct()
-    arrivals = with_even_slices(messages, *ARRIVAL_ORDER, guide=raw)
+    arrivals = with_even_slices(messages, *ARRIVAL_ORDER, probes_of(raw))
     return (
         with_max_before(arrivals, [], ARRIVAL_ORDER, F.col("slice"), "event_timestamp")
         .select(
@@ -119,28 +125,34 @@ def feed_outages(events: DataFrame, longer_than: timedelta = STALE_AFTER) -> Dat
     )
 
 
-def broken_trips(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
-    """The trips whose meter fell, whose status went backwards, or that used several vehicles."""
-    on_trips = trip_events(events)
+def broken_trips(events: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    """The trips whose meter fell, whose status went backwards, or that used several vehicles.
+
+    The trips that are hot among `probes`, a sample of the events, are sliced by time and message.
+    """
+    probes = trip_events(probes_of(events) if probes is None else probes)
     stages = [(F.col("status") == status).alias(status) for status in (ENROUTE, ON_TRIP)]
-    readings = on_trips.select("trip_id", *EVENT_ORDER, *stages, "fare").distinct()
-    slice_of = times.period_number("event_timestamp", slice_length)
+    messages = trip_events(events).select("trip_id", "vehicle_id", *EVENT_ORDER, *stages, "fare")
+    messages = messages.distinct()
+    readings = with_even_slices(messages.drop("vehicle_id"), *EVENT_ORDER, probes, "trip_id")
     faults = {
         "fare_drops": F.expr("bigint(current.fare < previous.fare)"),
         "status_reversals": F.expr(f"bigint(previous.{ON_TRIP} AND current.{ENROUTE})"),
     }
     highest = F.max("current.fare").alias("max_fare")
     meters = (
-        sum_steps(readings, ["trip_id"], EVENT_ORDER, slice_of, faults, [highest])
+        sum_steps(readings, ["trip_id"], EVENT_ORDER, F.col("slice"), faults, [highest])
         .groupBy("trip_id")
         .agg(
             F.sum("fare_drops").alias("fare_drops"),
             F.sum("status_reversals").alias("status_reversals"),
             F.max("max_fare").alias("max_fare"),
-            F.max_by("last.fare", "last.event_timestamp").alias("last_fare"),
+            F.max_by("last.fare", "last.slice").alias("last_fare"),
         )
     )
-    vehicles = on_trips.groupBy("trip_id").agg(F.count_distinct("vehicle_id").alias("vehicles"))
+    # Counting the messages keeps both branches on one shuffle of them, and so on one scan.
+    uses = messages.groupBy("trip_id", "vehicle_id").count()
+    vehicles = uses.groupBy("trip_id").agg(F.count_if(F.col("count") > 0).alias("vehicles"))
     return (
         meters.join(vehicles, "trip_id")
         .where("fare_drops > 0 OR status_reversals > 0 OR vehicles > 1")

@@ -15,6 +15,7 @@ from kerbside.operators.sequences import with_total_before
 
 DEFAULT_STORE = "postgres"
 JOB_STARTED = "streaming_job_started"
+PUBLISHED, PUBLISH_FAILED = "telemetry_batch_published", "telemetry_batch_failed"
 
 _BATCH_KEY = ["site", "table_name", "batch_id"]
 
@@ -70,8 +71,8 @@ def stream_progress(lines: DataFrame) -> DataFrame:
 def outages(lines: DataFrame, store: str = DEFAULT_STORE) -> DataFrame:
     """Per site and minute: what was published and written, and the stage to blame, if any."""
     counted = {
-        "published": ["telemetry_batch_published"],
-        "publish_failures": ["telemetry_batch_failed"],
+        "published": [PUBLISHED],
+        "publish_failures": [PUBLISH_FAILED],
         "writes": _writes(store),
         "write_failures": _write_failures(store),
     }

@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import IDLE_ALERT_MINUTES, PROFITABILITY_STATUSES
 from kerbside.functions import money, times
-from kerbside.operators import reports, trips, vehicles
+from kerbside.operators import reports, vehicles
 from kerbside.operators.expenses import needs_service
 from kerbside.operators.rows import union_all
 
 RECENT = timedelta(seconds=60)
 
+# The metrics in each group of gauges. A group has one source, and is delivered or fails as a whole.
+GROUPS = {
+    "vehicles": """
+        fleet_active_vehicles fleet_idle_vehicles fleet_enroute_vehicles fleet_on_trip_vehicles
+        vehicle_idle_minutes vehicles_idle_too_long idle_alert_threshold_minutes""".split(),
+    "earnings": ["fleet_trips_total", "fleet_earnings_total"],
+    "profitability": """
+        vehicle_profit vehicle_profit_margin vehicles_by_profitability_status
+        vehicles_service_required fleet_daily_earnings fleet_daily_operating_cost
+        profitability_report_date_timestamp""".split(),
+    "telemetry_age": ["telemetry_last_event_age_seconds", "telemetry_events_last_minute"],
+    "report_age": ["profitability_last_run_age_seconds"],
+}
+
 
 def _sample(metric: str, value: Column, **labels: Column) -> Column:
     pairs = [F.concat(F.lit(f"{name}="), labels[name]) for name in sorted(labels)]
@@ -45,11 +59,11 @@ def vehicle_states(states: DataFrame, threshold_minutes: float = IDLE_ALERT_MINU
     return union_all([_per_row(zones, *counts), _per_row(states, idle), _overall(states, *alert)])
 
 
-def earnings(events: DataFrame) -> DataFrame:
-    """Trips and unrounded earnings per zone and time of day."""
+def earnings(totals: DataFrame) -> DataFrame:
+    """From the trips and unrounded earnings per zone and time of day."""
     labels = {name: F.col(name) for name in ("zone", "time_of_day")}
     return _per_row(
-        trips.earnings_by(events, *labels),
+        totals,
         _sample("fleet_trips_total", F.col("trips"), **labels),
         _sample("fleet_earnings_total", F.col("earnings"), **labels),
     )
@@ -88,18 +102,22 @@ def profitability(day: DataFrame) -> DataFrame:
 def freshness(stored_at: DataFrame, reconciled_at: DataFrame, now: datetime) -> DataFrame:
     """One row: how old the newest event and reconciliation are, and the events of the last minute.
 
-    Each frame has a single column of instants; those after `now` are ignored. Without any, an age
-    is infinite, so that the stale-data alerts fire on a system that has never had data.
+    Each frame begins with a column of instants; those after `now` are ignored. Without any, an age
+    is infinite, so that the stale-data alerts fire on a system that has never had data. A row of
+    `stored_at` stands for one event, or for as many as it has in a column `rows`.
     """
     moment = times.literal(now)
-    instants = union_all([stored_at.toDF("stored_at"), reconciled_at.toDF("reconciled_at")])
+    events = F.col("rows") if "rows" in stored_at.columns else F.lit(1)
+    stored = stored_at.select(stored_at[0].alias("stored_at"), events.alias("events"))
+    instants = union_all([stored, reconciled_at.select(reconciled_at[0].alias("reconciled_at"))])
+    recent = F.when(F.col("stored_at") > F.lit(now - RECENT), F.col("events"))
 
     def age(column: str) -> Column:
         return F.coalesce(times.elapsed(f"max({column})", moment, times.SECOND), F.lit(inf))
 
     return instants.where(f"coalesce(stored_at, reconciled_at) <= {moment}").agg(
         age("stored_at").alias("telemetry_last_event_age_seconds"),
-        F.count_if(F.col("stored_at") > F.lit(now - RECENT)).alias("telemetry_events_last_minute"),
+        F.zeroifnull(F.sum(recent)).alias("telemetry_events_last_minute"),
         age("reconciled_at").alias("profitability_last_run_age_seconds"),
     )
 

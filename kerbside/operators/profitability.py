@@ -26,7 +26,12 @@ def _by_report_date(claims: DataFrame) -> DataFrame:
 
 
 def reconcile(events: DataFrame, claims: DataFrame) -> DataFrame:
-    """Profit, margin and status for each current claim.
+    """Profit, margin and status for each current claim, by the rules of `settle`."""
+    return settle(trips.daily_revenue(events), claims)
+
+
+def settle(revenue: DataFrame, claims: DataFrame) -> DataFrame:
+    """Set each current claim against the earnings of its vehicle and day.
 
     The claims decide which vehicle-days exist: revenue without a claim gives no row. A day without
     earnings has no margin, so with no costs either it counts as profitable.
@@ -41,7 +46,7 @@ def reconcile(events: DataFrame, claims: DataFrame) -> DataFrame:
         "operating_cost": expenses.operating_cost(),
         "service_flag": flag,
     }
-    days = _by_report_date(claims).join(trips.daily_revenue(events), VEHICLE_DAY, "left")
+    days = _by_report_date(claims).join(revenue, VEHICLE_DAY, "left")
     profit = money.subtract("earnings", "operating_cost")
     return (
         with_computed(days.withColumns(inputs), "profit", profit)

@@ -10,17 +10,13 @@ spread, never the result. Keys and slices must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE = timedelta(hours=1)
-_SHORTEST_SLICE = SLICE / 1024
-_BYTES_PER_SLICE = 1024**3
-
 _MIN_EVEN_SLICES = 128
 _PROBES_PER_SLICE = 100
 
@@ -38,41 +34,50 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def slice_length_for(table_bytes: int) -> timedelta:
-    """A slice of time that one task can sort, even if a table of that size holds only one day.
+def _slice_count(rows: DataFrame) -> int:
+    return max(_MIN_EVEN_SLICES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
-    It is an hour up to 24 GB and a few seconds at 100 TB, and always divides a day.
-    """
-    length = SLICE
-    while length > _SHORTEST_SLICE and length / timedelta(days=1) * table_bytes > _BYTES_PER_SLICE:
-        length /= 2
-    return length
+
+def probes_of(rows: DataFrame) -> DataFrame:
+    """A sample for `with_even_slices`. Its size depends on the cluster, and not on the rows."""
+    share = _PROBES_PER_SLICE * _slice_count(rows) / max(rows.count(), 1)
+    return rows.sample(min(1.0, share), seed=0)
 
 
-def with_even_slices(rows: DataFrame, instant: str, serial: str, guide: DataFrame) -> DataFrame:
+def with_even_slices(
+    rows: DataFrame, instant: str, serial: str, probes: DataFrame, key: str | None = None
+) -> DataFrame:
     """Add `slice`, which cuts the order by `instant`, then `serial`, into pieces of bounded size.
 
-    The cuts are quantiles of the same two columns in `guide`, any frame that is distributed like
-    `rows` and cheaper to read. An instant that is a cut is divided further by the serial numbers,
-    so even a burst that shares one instant is spread out. The quantiles are only estimated, which
-    affects the sizes of the slices but never the order.
+    Only a `key` with more rows than a slice is cut; all rows of the others have slice 0. The cuts
+    are quantiles of the hot keys' `probes`. An instant that is a cut is divided further by the
+    serial numbers, so even a burst that shares one instant is spread out. The quantiles are only
+    estimated, which affects the sizes of the slices but never the order.
     """
-    slices = max(_MIN_EVEN_SLICES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    slices = _slice_count(rows)
+    owner = F.xxhash64(key) if key else F.lit(0)
     numbers = {"_at": F.unix_micros(instant).cast("double"), "_no": F.col(serial).cast("double")}
-    shares = [step / slices for step in range(1, slices)]
-    enough = min(1.0, _PROBES_PER_SLICE * slices / max(guide.count(), 1))
-    probes = guide.sample(enough, seed=0).withColumns(numbers)
-    instants, serials = probes.approxQuantile(list(numbers), shares, 1 / slices)
-    exact = {0.0, *(cut for cut in instants if abs(cut) < _EXACT_MICROS)}
+    drawn = probes.withColumns(numbers).select(owner.alias("_owner"), *numbers).toArrow()
+    owners, instants, serials = (column.to_numpy() for column in drawn.columns)
+    known, counts = np.unique(owners, return_counts=True)
+    hot = known[counts * slices > len(owners)]
+
+    def quantiles(values: np.ndarray) -> set[float]:
+        ordered = np.sort(values[np.isin(owners, hot)])
+        return {0.0, *ordered[:: max(1, len(ordered) // slices)].tolist()}
+
+    exact = {cut for cut in quantiles(instants) if abs(cut) < _EXACT_MICROS}
     # Each such cut gets a bucket to itself, and those buckets have the odd numbers.
     around = exact | {cut + 0.5 for cut in exact}
     buckets = Bucketizer(
-        splitsArray=[[-inf, *sorted(cuts), inf] for cuts in (around, {0.0, *serials})],
+        splitsArray=[[-inf, *sorted(cuts), inf] for cuts in (around, quantiles(serials))],
         inputCols=list(numbers),
         outputCols=["_period", "_part"],
     )
-    number = f"zeroifnull(bigint(_period * {slices + 1} + _period % 2 * _part)) AS slice"
-    return buckets.transform(rows.withColumns(numbers)).selectExpr(*rows.columns, number)
+    number = F.expr(f"bigint(_period * {2 * slices + 2} + _period % 2 * _part)")
+    slice_of = F.coalesce(F.when(owner.isin(hot.tolist()), number), F.lit(0))
+    bucketed = buckets.transform(rows.withColumns(numbers))
+    return bucketed.select(*rows.columns, slice_of.alias("slice"))
 
 
 def _slice_key(keys: Sequence[str]) -> list[str]:
@@ -238,4 +243,5 @@ def with_rank(rows: DataFrame, number: str, name: str) -> DataFrame:
     ranks = with_total_before(ties, [], [number], magnitude, "_ties").select(
         number, (F.col("total_before") + 1).alias(name)
     )
-    return rows.join(ranks, number).select(*rows.columns, name)
+    # Spark only splits a much-tied number in the join once it has measured both sides in a shuffle.
+    return rows.join(ranks.hint("rebalance"), number).select(*rows.columns, name)

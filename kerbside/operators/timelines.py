@@ -1,7 +1,7 @@
 """What happened between a vehicle's consecutive events: time spent, silences, distance.
 
 Unconfigured trackers share one vehicle id, so no operator here sorts a vehicle's events in one
-task. Each works on short slices of time and joins the slices up afterwards.
+task. Each works on slices of time and joins the slices up afterwards.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import IDLE, IDLE_ALERT_MINUTES, MAX_SILENCE, ON_TRIP, VEHICLE_STATUSES
 from kerbside.functions import geo, times
 from kerbside.operators.rows import aggregate_by_id
-from kerbside.operators.sequences import SLICE, before, so_far, sum_steps
+from kerbside.operators.sequences import before, probes_of, so_far, sum_steps, with_even_slices
 from kerbside.operators.telemetry import EVENT_ORDER, status_number
 from kerbside.operators.trips import report_date
 from kerbside.operators.vehicles import check_idle_threshold
@@ -36,17 +36,25 @@ def _time_held() -> dict[str, Column]:
     }
 
 
-def time_in_status(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
+def _instants(events: DataFrame, probes: DataFrame | None, *aggregates: Column) -> DataFrame:
+    """One row per vehicle and instant. Only the vehicles that are hot among `probes` are sliced."""
+    instants = events.groupBy("vehicle_id", "event_timestamp").agg(*aggregates)
+    probes = probes_of(events) if probes is None else probes
+    # An instant is one row by now, so there is nothing to tell apart within it.
+    whole, probes = (rows.withColumn("part", F.lit(0)) for rows in (instants, probes))
+    return with_even_slices(whole, "event_timestamp", "part", probes, "vehicle_id").drop("part")
+
+
+def time_in_status(events: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Minutes idle, enroute and on trips per vehicle and UTC day, and the share on trips.
 
-    A status holds until the vehicle's next event. A silence counts as no status at all.
+    A status holds until the vehicle's next event. A silence counts as no status at all. `probes` is
+    a sample of the events, for a caller who can draw it more cheaply than from them.
     """
-    if times.DAY % slice_length:
-        raise ValueError(f"a day is not a whole number of slices of {slice_length}")
-    slice_of = times.period_number("event_timestamp", slice_length)
-    instants = events.groupBy("vehicle_id", "event_timestamp").agg(
-        F.max_by(status_number(), "message_id").alias("status_number")
-    )
+    last_status = F.max_by(status_number(), "message_id").alias("status_number")
+    instants = _instants(events, probes, last_status)
+    # Neither number ever falls, so their sum changes wherever one does, and no slice has two days.
+    slice_of = times.period_number("event_timestamp", times.DAY) + F.col("slice")
     same_day = ["report_date", *VEHICLE_STATUSES]
     day_before = [F.date_sub("report_date", 1), *[f"{s}_the_day_before" for s in VEHICLE_STATUSES]]
     days = (
@@ -73,28 +81,29 @@ def _leg_driven() -> dict[str, Column]:
     return {"km": km * (times.within(_BEGAN, _ENDED, MAX_SILENCE) & plausible).cast("int")}
 
 
-def tracked_distance(events: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
+def tracked_distance(events: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Kilometres between consecutive positions per vehicle and UTC day.
 
     A leg over a silence or over midnight is left out, and so is a jump that no car could drive.
     """
     vehicle_day = ["vehicle_id", "report_date"]
-    instants = events.groupBy("vehicle_id", report_date(), "event_timestamp").agg(
+    instants = _instants(
+        events,
+        probes,
         F.min_by("latitude", "message_id").alias("first_lat"),
         F.min_by("longitude", "message_id").alias("first_lon"),
         F.max_by("latitude", "message_id").alias("last_lat"),
         F.max_by("longitude", "message_id").alias("last_lon"),
-    )
-    slice_of = times.period_number("event_timestamp", slice_length)
-    slices = sum_steps(instants, vehicle_day, ["event_timestamp"], slice_of, _leg_driven())
+    ).withColumn("report_date", report_date())
+    slices = sum_steps(instants, vehicle_day, ["event_timestamp"], F.col("slice"), _leg_driven())
     return slices.groupBy(*vehicle_day).agg(F.sum("km").alias("tracked_km"))
 
 
 def distance_check(
-    events: DataFrame, claims: DataFrame, slice_length: timedelta = SLICE
+    events: DataFrame, claims: DataFrame, probes: DataFrame | None = None
 ) -> DataFrame:
     """Each current claim's distance beside the tracked one, which is null without telemetry."""
-    days = tracked_distance(events, slice_length)
+    days = tracked_distance(events, probes)
     tracked = days.withColumnRenamed("report_date", "expense_date")
     return (
         claims.select("vehicle_id", "expense_date", F.col("distance_covered").alias("claimed_km"))

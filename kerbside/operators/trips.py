@@ -24,6 +24,17 @@ def trip_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("trip_id") != "")
 
 
+def in_both_roles(events: DataFrame) -> DataFrame:
+    """Each event for its vehicle, without a fare, and if it has a trip once more for that.
+
+    `member` is the id of the one or the other. So one aggregation in `FARE_ORDER`, over one scan,
+    finds the latest event of every vehicle and the best reading of every trip.
+    """
+    roles = F.expr("explode(if(trip_id != '', array(false, true), array(false)))")
+    member, fare = F.expr("if(is_trip, trip_id, vehicle_id)"), F.expr("if(is_trip, fare, NULL)")
+    return events.withColumn("is_trip", roles).withColumns({"member": member, "fare": fare})
+
+
 def report_date() -> Column:
     return times.utc_date("event_timestamp").alias("report_date")
 
@@ -72,8 +83,19 @@ def fare_percentiles(events: DataFrame) -> DataFrame:
     )
 
 
-def _daily_fares(events: DataFrame) -> DataFrame:
-    return events.groupBy("vehicle_id", report_date(), "trip_id").agg(_highest_fare())
+def top_fares(fares: DataFrame) -> DataFrame:
+    """The highest of the fares of each vehicle, `report_date` and trip."""
+    return fares.groupBy("vehicle_id", "report_date", "trip_id").agg(_highest_fare())
+
+
+def daily_fares(events: DataFrame) -> DataFrame:
+    """`top_fares` of events, by their UTC days."""
+    return top_fares(events.withColumn("report_date", report_date()))
+
+
+def revenue(fares: DataFrame) -> DataFrame:
+    """Trips and earnings for each vehicle and day, given their `top_fares`."""
+    return fares.groupBy("vehicle_id", "report_date").agg(*trips_and_earnings())
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
@@ -82,7 +104,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
     A day stands on its own: a trip over midnight counts on both days, each with that day's highest
     reading. Grouping by trip first spreads a hot vehicle id over all tasks.
     """
-    return _daily_fares(events).groupBy("vehicle_id", "report_date").agg(*trips_and_earnings())
+    return revenue(daily_fares(events))
 
 
 def daily_revenue(events: DataFrame) -> DataFrame:
@@ -101,12 +123,13 @@ def hourly_demand(events: DataFrame) -> DataFrame:
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Reporting vehicles, trips, earnings and trips per vehicle for each hour and zone."""
-    supply = events.groupBy(_hour_start(), "zone").agg(
-        F.count_distinct("vehicle_id").alias("vehicles")
-    )
+    seen = in_both_roles(events).select("is_trip", "member", _hour_start(), "zone", *FARE_ORDER)
+    # A vehicle counts in every hour and zone in which it reports, a trip only once.
+    placed = seen.selectExpr("*", "if(is_trip, NULL, struct(hour_start, zone)) AS place")
     return (
-        supply.join(hourly_demand(events), ["hour_start", "zone"], "left")
-        .fillna(0, ["trips", "earnings"])
+        last_per_key(placed, ["is_trip", "member", "place"], FARE_ORDER)
+        .groupBy("hour_start", "zone")
+        .agg(F.count_if(~F.col("is_trip")).alias("vehicles"), *trips_and_earnings())
         .withColumn("trips_per_vehicle", F.col("trips") / F.col("vehicles"))
     )
 
@@ -182,12 +205,23 @@ def driver_days(events: DataFrame) -> DataFrame:
     driver_day = ["driver_id", "report_date"]
     driver = F.coalesce(F.nullif("driver_id", F.lit("")), F.lit(UNKNOWN))
     driven = events.withColumns({"driver_id": driver, "report_date": report_date()})
-    work = (
-        driven.groupBy(*driver_day, "vehicle_id", "trip_id")
+    # Only the mean speed is sensitive to repeats, so only its events stay apart by message.
+    riding = F.col("status") == ON_TRIP
+    return (
+        driven.groupBy(*driver_day, "vehicle_id", "trip_id", F.when(riding, F.col("message_id")))
         .agg(
             _highest_fare(),
             F.min("event_timestamp").alias("began"),
             F.max("event_timestamp").alias("ended"),
+            F.max(F.when(riding, F.col("speed"))).alias("speed"),
+        )
+        .groupBy(*driver_day, "vehicle_id", "trip_id")
+        .agg(
+            _highest_fare(),
+            F.min("began").alias("began"),
+            F.max("ended").alias("ended"),
+            F.sum("speed").alias("speeds"),
+            F.count("speed").alias("readings"),
         )
         .groupBy(*driver_day)
         .agg(
@@ -195,25 +229,19 @@ def driver_days(events: DataFrame) -> DataFrame:
             *trips_and_earnings(),
             F.min("began").alias("first_seen_at"),
             F.max("ended").alias("last_seen_at"),
+            F.try_divide(F.sum("speeds"), F.sum("readings")).alias("mean_trip_speed"),
         )
     )
-    # Only the mean is sensitive to repeats, so only its few columns are shuffled by message.
-    speeds = (
-        driven.where(F.col("status") == ON_TRIP)
-        .select(*driver_day, "message_id", "speed")
-        .distinct()
-        .groupBy(*driver_day)
-        .agg(F.avg("speed").alias("mean_trip_speed"))
-    )
-    return work.join(speeds, driver_day, "left")
 
 
 def grain_comparison(events: DataFrame) -> DataFrame:
     """Each day's trips and earnings as window metrics, final fares and daily revenue count them."""
-    window = times.period_number("event_timestamp", METRICS_WINDOW)
-    with_trip = events.where(F.isnotnull("trip_id"))
-    in_windows = with_trip.groupBy(report_date(), window, "zone", "trip_id")
-    by_day = _daily_fares(events).drop("vehicle_id")
+    window = times.period_number("event_timestamp", METRICS_WINDOW).alias("window")
+    key = [report_date(), "trip_id", "vehicle_id", window, "zone"]
+    # All three grains begin with this aggregation, whose shuffle Spark then runs only once.
+    finest = events.groupBy(*key).agg(F.expr("max(nvl2(trip_id, fare, NULL)) AS fare"))
+    in_windows = finest.groupBy("report_date", "window", "zone", "trip_id")
+    by_day = top_fares(finest).drop("vehicle_id")
     grains = {
         "window_": in_windows.agg(F.max("fare").alias("fare")),
         "final_": last_per_key(by_day, ["trip_id"], ["fare", "report_date"]),

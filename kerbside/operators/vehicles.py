@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.domain import IDLE, IDLE_ALERT_MINUTES, VEHICLE_STATUSES
-from kerbside.functions import times
+from kerbside.functions import money, times
 from kerbside.operators import trips
-from kerbside.operators.rows import aggregate_by_id, last_per_key
+from kerbside.operators.rows import aggregate_by_id, last_per_key, union_all
 from kerbside.operators.sequences import so_far
 from kerbside.operators.telemetry import EVENT_ORDER, count_by_status, event_position
 
@@ -44,8 +44,35 @@ def merge_states(states: DataFrame) -> DataFrame:
         F.expr("max(struct(last_seen_at, message_id, zone, status)) AS latest"),
         F.expr("max(last_active_at) AS last_active_at"),
     ).select("vehicle_id", "latest.*", "last_active_at")
+    return _with_idle_minutes(merged)
+
+
+def _with_idle_minutes(states: DataFrame) -> DataFrame:
     since_active = times.elapsed("last_active_at", "last_seen_at", times.MINUTE)
-    return merged.withColumn("idle_minutes", F.zeroifnull(since_active))
+    return states.withColumn("idle_minutes", F.zeroifnull(since_active))
+
+
+def census(events: DataFrame) -> DataFrame:
+    """Every vehicle at its latest event and every trip at its best reading, from one scan."""
+    reading = F.struct(*trips.FARE_ORDER, "zone", "status", "time_of_day")
+    return aggregate_by_id(
+        trips.in_both_roles(events),
+        ["is_trip", "member"],
+        F.max(reading).alias("reading"),
+        F.expr(f"max(if(status = '{IDLE}', NULL, event_timestamp)) AS last_active_at"),
+    ).select("is_trip", "member", "reading.*", "last_active_at")
+
+
+def states_in(counted: DataFrame) -> DataFrame:
+    """The vehicles of a `census`, as `idle_times` gives them."""
+    names = {"member": "vehicle_id", "event_timestamp": "last_seen_at"}
+    states = _with_idle_minutes(counted.where("NOT is_trip").withColumnsRenamed(names))
+    return states.selectExpr(*schemas.names(schemas.IDLE_TIME))
+
+
+def earnings_in(counted: DataFrame) -> DataFrame:
+    """The trips of a `census` and their unrounded earnings, by zone and time of day."""
+    return counted.where("is_trip").groupBy("zone", "time_of_day").agg(*trips.trips_and_earnings())
 
 
 def idle_times(events: DataFrame) -> DataFrame:
@@ -77,11 +104,26 @@ def state_by_zone(events: DataFrame) -> DataFrame:
 
 def utilization(events: DataFrame) -> DataFrame:
     """Current vehicles and idle ratio per zone, beside all trips and earnings recorded there."""
+    parts = "if(is_trip, NULL, status) AS status", "bigint(is_trip) AS trips", "fare AS earnings"
+    return _per_zone(census(events).selectExpr("zone", *parts))
+
+
+def utilization_from(states: DataFrame, earnings: DataFrame) -> DataFrame:
+    """`utilization`, given one row per vehicle and the trips and earnings of the zones."""
+    return _per_zone(union_all([states.select("zone", "status"), earnings]))
+
+
+def _per_zone(parts: DataFrame) -> DataFrame:
     return (
-        zone_counts(idle_times(events))
-        .withColumn("idle_ratio", F.round(F.col("idle_vehicles") / F.col("active_vehicles"), 4))
-        .join(trips.earnings_by(events, "zone"), "zone", "left")
-        .fillna(0, ["trips", "earnings"])
+        parts.groupBy("zone")
+        .agg(
+            F.count("status").alias("active_vehicles"),
+            *count_by_status("vehicles"),
+            F.round(F.avg(F.expr(f"int(status = '{IDLE}')")), 4).alias("idle_ratio"),
+            F.zeroifnull(F.sum("trips")).alias("trips"),
+            money.total("earnings").alias("earnings"),
+        )
+        .where(F.col("active_vehicles") > 0)
     )
 
 
@@ -92,8 +134,13 @@ def check_idle_threshold(minutes: float) -> None:
 
 def idle_alerts(events: DataFrame, threshold_minutes: float = IDLE_ALERT_MINUTES) -> DataFrame:
     """The vehicles idle for strictly longer than the threshold, each row with their number."""
+    return idle_too_long(idle_times(events), threshold_minutes)
+
+
+def idle_too_long(states: DataFrame, threshold_minutes: float = IDLE_ALERT_MINUTES) -> DataFrame:
+    """`idle_alerts`, given the vehicles' `idle_times`."""
     check_idle_threshold(threshold_minutes)
-    overdue = idle_times(events).where(F.col("idle_minutes") > threshold_minutes)
+    overdue = states.where(F.col("idle_minutes") > threshold_minutes)
     return overdue.select(
         "vehicle_id",
         "zone",

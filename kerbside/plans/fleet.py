@@ -67,7 +67,7 @@ def idle_episodes(
 def vehicle_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that each vehicle spent idle, enroute and on trips per day."""
     archive = Archive(spark, data_dir)
-    return timelines.time_in_status(archive.events(), archive.event_slice())
+    return timelines.time_in_status(archive.events(), archive.event_probes())
 
 
 def distinct_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.domain import OWN_SITE
 from kerbside.jobs import snapshot
-from kerbside.operators import alerts, expenses, gauges, series
+from kerbside.operators import alerts, expenses, gauges, series, vehicles
+from kerbside.operators.messages import with_messages
+from kerbside.operators.rows import union_all
 from kerbside.plans import period
 from kerbside.session import materialized
 from kerbside.sources.archive import Archive
+from kerbside.sources.rules import alert_texts
 from kerbside.warehouse import Warehouse
 
 
@@ -28,6 +31,19 @@ def data_freshness(
     return snapshot.freshness(stored_at, reconciled_at, now)
 
 
+def _refreshed(archive: Archive, now: datetime, warehouse: str | None) -> snapshot.Refreshed:
+    census = snapshot.once(lambda: vehicles.census(archive.events()))
+    groups = snapshot.fleet_groups(
+        states=lambda: vehicles.states_in(census()),
+        earnings=lambda: vehicles.earnings_in(census()),
+        latest_day=snapshot.once(archive.latest_profitability),
+        stored_at=lambda: archive.events().select("received_at"),
+        reconciled_at=lambda: expenses.accepted(archive.table("expense_raw")).select("received_at"),
+        now=now,
+    )
+    return snapshot.refresh(groups, Warehouse.at(archive.spark, warehouse))
+
+
 def metrics_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -35,13 +51,7 @@ def metrics_snapshot(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Replace the stored vehicle, earnings, profitability and freshness gauges, and return them."""
-    archive = Archive(spark, data_dir)
-    groups = snapshot.fleet_groups(
-        events=archive.events,
-        latest_day=archive.latest_profitability,
-        ages=lambda: data_freshness(spark, data_dir, now),
-    )
-    return snapshot.refresh(groups, Warehouse.at(spark, warehouse))
+    return _refreshed(Archive(spark, data_dir), now, warehouse).samples
 
 
 def fleet_alerts(
@@ -50,9 +60,15 @@ def fleet_alerts(
     now: datetime = period.GAUGES_AS_OF,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """The alert rules that this fleet's own gauges breach right now, before any hold time."""
-    samples = gauges.as_samples(metrics_snapshot(spark, data_dir, now, warehouse), OWN_SITE, now)
-    return alerts.breaches(samples, Archive(spark, data_dir).rules()).drop("site", "sampled_at")
+    """The alert rules that this fleet's own gauges breach right now, before any hold time.
+
+    A rule whose gauges could not be computed has a row too, with `evaluated` false and no value.
+    """
+    archive = Archive(spark, data_dir)
+    (samples, missing), rules = _refreshed(archive, now, warehouse), archive.rules()
+    breached = alerts.breaches(gauges.as_samples(samples, OWN_SITE, now), rules)
+    rows = union_all([breached.drop("site", "sampled_at"), alerts.unevaluated(rules, missing)])
+    return rows.selectExpr("*", "observed IS NOT NULL AS evaluated")
 
 
 def _samples_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -70,6 +86,15 @@ def alert_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.evaluate(*_samples_and_rules(spark, data_dir))
 
 
+def alert_messages(spark: SparkSession, data_dir: str, texts: str | None = None) -> DataFrame:
+    """The summary and description of every pending or firing alert at every scrape.
+
+    `texts` is a file of JSON lines with templates to use in place of the standard ones.
+    """
+    active = alert_evaluation(spark, data_dir).where(f"alert_state != '{alerts.INACTIVE}'")
+    return with_messages(active, alert_texts(spark, texts)).drop("observed", "active_since")
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of fired alerts: when each became pending, fired and was resolved."""
     return alerts.episodes(*_samples_and_rules(spark, data_dir))

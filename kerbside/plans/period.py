@@ -16,3 +16,7 @@ FORECAST_FROM = datetime(2026, 2, 28, tzinfo=UTC)
 
 # Where the restart drills stop the streams.
 RESTART_AT = datetime(2026, 3, 3, 7, 2, 30, tzinfo=UTC)
+FIRST_OPEN_DAY = date(2026, 3, 3)
+
+# The day on which the publishing drill lets its topic be down.
+OUTAGE_DAY = date(2026, 2, 21)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.jobs import closing, reconciliation
 from kerbside.operators import profitability, reports, timelines
@@ -73,12 +74,13 @@ def profitability_listing(
 ) -> DataFrame:
     """The newest `limit` vehicle-days, from 1 to 100.
 
-    The claims alone decide which rows those are, so only their days are reconciled.
+    The claims alone decide which rows those are, so only those vehicles and days are reconciled.
     """
     archive = Archive(spark, data_dir)
-    listed = reports.newest(archive.claims(), "expense_date", limit).select("expense_date")
-    days = sorted({day for (day,) in listed.collect()})
-    return reports.listing(archive.profitability(days), limit)
+    listed = reports.newest(archive.claims(), "expense_date", limit).toArrow()
+    days, vehicles = (listed[name].unique().to_pylist() for name in ("expense_date", "vehicle_id"))
+    events = archive.events(days).where(F.col("vehicle_id").isin(vehicles))
+    return reports.listing(profitability.reconcile(events, spark.createDataFrame(listed)), limit)
 
 
 def daily_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -134,4 +136,4 @@ def unreconciled_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each vehicle claims for a day, beside what its positions show."""
     archive = Archive(spark, data_dir)
-    return timelines.distance_check(archive.events(), archive.claims(), archive.event_slice())
+    return timelines.distance_check(archive.events(), archive.claims(), archive.event_probes())

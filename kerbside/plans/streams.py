@@ -1,37 +1,32 @@
 """The streaming jobs, run over the recorded topics until they are drained.
 
-Each query returns the table that its stream keeps. Where the input has to be cut into instalments,
-the stream is stopped after each and resumed from its checkpoint.
+Each query returns the table that its stream keeps. Where the input has to come in order of time,
+it is cut into instalments, and the stream is stopped after each and resumed from its checkpoint.
 """
 
-from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.functions import money
-from kerbside.jobs import reconciliation
+from kerbside.functions import money, times
+from kerbside.jobs import compaction, reconciliation
 from kerbside.journal import STREAMING
-from kerbside.operators import audits, expenses, telemetry
+from kerbside.operators import alerts, expenses, telemetry
 from kerbside.operators.profitability import PROFITABILITY_COLUMNS
 from kerbside.operators.rows import literal_rows, union_all
 from kerbside.plans import period
-from kerbside.session import side_by_side
-from kerbside.sources.archive import Archive
-from kerbside.sources.replay import Replay
+from kerbside.session import materialized, new_folder, side_by_side
+from kerbside.sinks.ledgers import TARGET_FILE_BYTES
+from kerbside.sources.archive import BATCH_BYTES, Archive
+from kerbside.sources.replay import Replay, even_cuts
 from kerbside.streaming import earnings, ingest, profitability, states
 from kerbside.streaming.runner import Stream, run
-from kerbside.streaming.service import choose_streams
+from kerbside.streaming.service import INGESTING, choose_streams
 from kerbside.warehouse import Warehouse
 
-DEFAULT_BATCHES = 3
-
-# Takes one streaming frame for each of its inputs, then the warehouse.
-StreamBuilder = Callable[..., Stream]
-
 _TOPICS = ("telemetry_topic", "expense_topic")
 
 
@@ -42,10 +37,9 @@ def _resume(streams: list[Stream], replays: list[Replay], instalment: int) -> li
     return run(streams, replays[0].checkpoints)
 
 
-def _play(build: StreamBuilder, replays: list[Replay], store: Warehouse) -> None:
-    stream = build(*(replay.rows for replay in replays), store)
-    for instalment in range(max(replay.instalments for replay in replays)):
-        _resume([stream], replays, instalment)
+def _drain(stream: Stream) -> None:
+    """Run a stream over `Archive.in_batches`, whose progress means nothing to another replay."""
+    run([stream], new_folder(stream.rows.sparkSession, "replay"))
 
 
 def telemetry_ingest_stream(
@@ -76,55 +70,63 @@ def expense_ingest_stream(
 
 
 def telemetry_dedupe_stream(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, warehouse: str | None = None
 ) -> DataFrame:
     """Store each event once, although trackers resend messages and batches are replayed."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
-    _play(ingest.distinct_event_stream, [archive.in_batches("telemetry_topic", batches)], store)
+    _drain(ingest.distinct_event_stream(archive.in_batches("telemetry_topic", batch_bytes), store))
     return store.distinct_events.read()
 
 
 def vehicle_state_stream(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep each vehicle's current state, idle time and idle alert up to date."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
-    _play(states.vehicle_state_stream, [archive.in_batches("telemetry_topic", batches)], store)
+    _drain(states.vehicle_state_stream(archive.in_batches("telemetry_topic", batch_bytes), store))
     return states.current_vehicles(store)
 
 
 def fleet_earnings_stream(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, warehouse: str | None = None
 ) -> DataFrame:
     """Keep trips and earnings by zone and time of day current while the meters run."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
-    _play(earnings.earnings_stream, [archive.in_batches("telemetry_topic", batches)], store)
+    _drain(earnings.earnings_stream(archive.in_batches("telemetry_topic", batch_bytes), store))
     return earnings.current_earnings(store)
 
 
 def alert_state_stream(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, warehouse: str | None = None
 ) -> DataFrame:
-    """Evaluate the alert rules on a stream of samples, keeping the state of every alert."""
+    """Evaluate the alert rules on a stream of samples, keeping the state of every alert.
+
+    Recorded samples may lie in any order, so those that a rule needs are put into instalments.
+    """
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
-    build = partial(states.alert_state_stream, rules=archive.rules())
-    _play(build, [archive.in_order("metric_samples", batches, time="sampled_at")], store)
+    rules = archive.rules()
+    samples = alerts.needed_by(rules, archive.table("metric_samples"))
+    cuts = even_cuts(samples, "sampled_at", archive.batches("metric_samples", batch_bytes))
+    replay = Replay.cut_at(samples, "sampled_at", cuts)
+    stream = states.alert_state_stream(replay.rows, store, rules)
+    for instalment in range(replay.instalments):
+        _resume([stream], [replay], instalment)
     return store.alert_state.read()
 
 
 def profitability_stream(
-    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES, warehouse: str | None = None
 ) -> DataFrame:
     """Load the archives, then keep the profitability table current from both topics."""
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     events = telemetry.clean(archive.spread("telemetry_raw"))
     claims = expenses.accepted(archive.table("expense_raw"))
-    _, *replays = side_by_side(
+    _, *topics = side_by_side(
         spark,
         partial(profitability.load_history, events, claims, store),
-        *[partial(archive.in_batches, topic, batches) for topic in _TOPICS],
+        *[partial(archive.in_batches, topic, batch_bytes) for topic in _TOPICS],
     )
-    _play(profitability.profitability_stream, replays, store)
+    _drain(profitability.profitability_stream(*topics, store))
     return store.profitability.read().select(*PROFITABILITY_COLUMNS)
 
 
@@ -156,19 +158,55 @@ def fleet_metrics_late_data(
     """
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     replay = archive.replay("telemetry_topic", [restart_at])
-    stream = ingest.metrics_stream(replay.rows, store)
-    (first_run,) = _resume([stream], [replay], instalment=0)
-    _resume([stream], [replay], instalment=1)
-
-    messages = archive.spread("telemetry_topic")
-    reached = first_run.lastProgress.eventTime.get("watermark") if first_run.lastProgress else None
-    is_late = audits.window_end() <= F.lit(reached).cast("timestamp")
-    resumed_with = ingest.events_in(messages.where(F.col("received_at") >= F.lit(restart_at)))
-    events, late = resumed_with.agg(F.count("*"), F.count_if(is_late)).first()
+    (first_run,) = _resume([ingest.metrics_stream(replay.rows, store)], [replay], instalment=0)
+    watermark = first_run.lastProgress and first_run.lastProgress.eventTime.get("watermark")
+    reached = datetime.fromisoformat(watermark) if watermark else times.EPOCH
+
+    counting = ingest.metrics_stream(replay.rows, store, closed_until=reached)
+    (second_run,) = _resume([counting], [replay], instalment=1)
+    reports = (batch.observedMetrics.get(ingest.LATENESS) for batch in second_run.recentProgress)
+    counts = [report for report in reports if report]
+    events, late = (sum(count[name] for count in counts) for name in ("events", "late"))
     STREAMING.info("processing", "late_events_dropped", events=events, late=late, watermark=reached)
     return store.fleet_metrics.read()
 
 
+def event_table_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    first_open_day: date = period.FIRST_OPEN_DAY,
+    file_bytes: int = TARGET_FILE_BYTES,
+    restart_at: datetime = period.RESTART_AT,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Ingest the telemetry up to `restart_at` and then the rest, compacting after each run.
+
+    Returns each day's events, and its files before and after, for both runs.
+    """
+    archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
+    early = archive.table("telemetry_topic").where(F.col("received_at") < F.lit(restart_at))
+    batches = archive.batches("telemetry_topic", BATCH_BYTES)
+    cuts = [*even_cuts(early, "received_at", batches), restart_at]
+    replay = archive.replay("telemetry_topic", cuts)
+    stream, runs = ingest.event_stream(replay.rows, store), []
+    for run_no, instalments in enumerate([range(batches), [batches]], start=1):
+        for instalment in instalments:
+            _resume([stream], [replay], instalment)
+        files = compaction.compact_events(store, first_open_day, file_bytes)
+        days = store.events.read().groupBy(times.utc_date("event_timestamp").alias("event_date"))
+        counts = days.agg(F.count("*").alias("events"), F.count_distinct("event_id").alias("ids"))
+        runs.append(materialized(counts.join(files, "event_date").withColumn("run", F.lit(run_no))))
+    return union_all(runs).selectExpr(
+        "run AS run_no",
+        "event_date",
+        "closed",
+        "events",
+        "ids AS event_ids",
+        "files_before",
+        "files_after",
+    )
+
+
 def streaming_service_restart(
     spark: SparkSession,
     data_dir: str,
@@ -182,7 +220,7 @@ def streaming_service_restart(
     """
     archive, store = Archive(spark, data_dir), Warehouse.at(spark, warehouse)
     replays = side_by_side(spark, *[partial(archive.replay, t, [restart_at]) for t in _TOPICS])
-    streams = choose_streams(*(replay.rows for replay in replays), store)
+    streams = choose_streams(*(replay.rows for replay in replays), store, INGESTING)
 
     stock = []
     for run_no in (1, 2, 3):

@@ -1,13 +1,18 @@
 """Decoding, cleaning and auditing the telemetry feed."""
 
-from datetime import timedelta
+import uuid
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.domain import STALE_AFTER
+from kerbside.jobs import publishing
+from kerbside.journal import PRODUCER
 from kerbside.operators import audits, telemetry, timelines
+from kerbside.plans import period
 from kerbside.sources.archive import Archive
-from kerbside.sources.topics import topic_at
+from kerbside.sources.topics import Topic, topic_at
 from kerbside.warehouse import Warehouse
 
 
@@ -36,7 +41,32 @@ def telemetry_publish(
 ) -> DataFrame:
     """Replay the archive as keyed JSON messages into a folder or kafka://host:port/name."""
     destination = topic_at(topic or Warehouse.at(spark, warehouse).folder("telemetry_topic").path)
-    return destination.publish(telemetry.encode(Archive(spark, data_dir).table("telemetry_raw")))
+    return publishing.publish(Archive(spark, data_dir).table("telemetry_raw"), destination)
+
+
+def telemetry_publish_log(
+    spark: SparkSession,
+    data_dir: str,
+    outage_day: date = period.OUTAGE_DAY,
+    topic: str | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Publish the archive day by day, with the topic down for one day, and read the log back.
+
+    This is a drill. `kerbside run publish_telemetry` does the same without the outage.
+    """
+    store = Warehouse.at(spark, warehouse)
+    log = store.logs / f"publish-{uuid.uuid4().hex}"
+    log.create()
+
+    def connect(batch_date: str) -> Topic:
+        if batch_date == outage_day.isoformat():
+            raise ConnectionRefusedError(f"the topic is down for the batch of {batch_date}")
+        return topic_at(topic or store.folder("telemetry_topic").path)
+
+    raw = Archive(spark, data_dir).table("telemetry_raw")
+    publishing.publish_by_day(raw, connect, replace(PRODUCER, copies=log))
+    return publishing.read_log(log)
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +111,4 @@ def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that break what earnings rely on: a rising meter, ordered statuses, one vehicle."""
     archive = Archive(spark, data_dir)
-    return audits.broken_trips(archive.events(), archive.event_slice())
+    return audits.broken_trips(archive.events(), archive.event_probes())

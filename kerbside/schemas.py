@@ -58,11 +58,13 @@ REPORT_DETAIL = """
     vehicle_id string, report_date date, earnings double, operating_cost double, profit double,
     profit_margin double, service_flag string, profitability_status string"""
 
-FARE_ENTRY = """
+BEST_READING = """
     trip_id string, fare double, event_timestamp timestamp, message_id bigint, zone string,
-    time_of_day string, report_date date"""
+    time_of_day string"""
 
-EARNINGS = "report_date date, zone string, time_of_day string, trips bigint, earnings double"
+DAILY_FARE = "vehicle_id string, report_date date, trip_id string, fare double"
+
+EARNINGS = "zone string, time_of_day string, trips bigint, earnings double"
 
 IDLE_TIME = """
     vehicle_id string, zone string, status string, last_seen_at timestamp,
@@ -72,6 +74,8 @@ ALERT_STATE = """
     site string, rule_name string, label_set string, last_sampled_at timestamp, observed double,
     active_since timestamp, alert_state string, times_fired bigint"""
 
+ALERT_TEXT = "rule_name string, summary string, description string, decimals int"
+
 GAUGE = "metric string, label_set string, sample_value double"
 
 

@@ -1,6 +1,7 @@
 """The everyday questions, answered from the tables that the streams and the daily close keep.
 
-Results come in the order in which people read them.
+No answer reads the event table, so none gets slower as the history grows. Results come in the
+order in which people read them.
 """
 
 from datetime import UTC, date, datetime
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import IDLE_ALERT_MINUTES
 from kerbside.jobs import snapshot
-from kerbside.operators import alerts, reports, trips, vehicles
+from kerbside.operators import alerts, reports, vehicles
+from kerbside.operators.gauges import freshness as ages_at
+from kerbside.operators.messages import with_messages
+from kerbside.sources.rules import alert_texts
 from kerbside.streaming.earnings import current_earnings
 from kerbside.streaming.states import current_vehicles
 from kerbside.warehouse import Warehouse
@@ -23,17 +27,18 @@ def _latest_days(warehouse: Warehouse, days: int = 1) -> DataFrame:
 
 def utilization(warehouse: Warehouse) -> DataFrame:
     """Current vehicles by status, idle ratio, trips and earnings for each zone."""
-    return vehicles.utilization(warehouse.events.read()).orderBy("zone")
+    zones = vehicles.utilization_from(current_vehicles(warehouse), warehouse.earnings.read())
+    return zones.orderBy("zone")
 
 
 def earnings(warehouse: Warehouse) -> DataFrame:
     """Trips and earnings by zone and time of day, each trip once at its final fare."""
-    return trips.fleet_earnings(warehouse.events.read()).orderBy("zone", "time_of_day")
+    return current_earnings(warehouse).orderBy("zone", "time_of_day")
 
 
 def idle_vehicles(warehouse: Warehouse, threshold: float = IDLE_ALERT_MINUTES) -> DataFrame:
     """The vehicles that have been idle for more than `threshold` minutes, longest first."""
-    overdue = vehicles.idle_alerts(warehouse.events.read(), threshold)
+    overdue = vehicles.idle_too_long(current_vehicles(warehouse), threshold)
     return overdue.orderBy(F.desc("idle_minutes"), "vehicle_id")
 
 
@@ -50,8 +55,8 @@ def live_vehicles(warehouse: Warehouse) -> DataFrame:
 
 
 def live_earnings(warehouse: Warehouse) -> DataFrame:
-    """The earnings as the stream fleet_earnings last added them up. Reads no events."""
-    return current_earnings(warehouse).orderBy("zone", "time_of_day")
+    """The earnings before they are rounded to cents, as the stream fleet_earnings keeps them."""
+    return warehouse.earnings.read().orderBy("zone", "time_of_day")
 
 
 def profitability(warehouse: Warehouse, limit: int = reports.DEFAULT_LISTING_ROWS) -> DataFrame:
@@ -77,25 +82,24 @@ def latest_report_detail(warehouse: Warehouse) -> DataFrame:
 
 def freshness(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """How long ago an event was last stored and a day last reconciled."""
-    stored_at = warehouse.events.read().select("processed_at")
-    reconciled_at = warehouse.profitability.read().select("calculated_at")
-    return snapshot.freshness(stored_at, reconciled_at, now or datetime.now(UTC))
+    now = now or datetime.now(UTC)
+    receipts = warehouse.event_receipts, warehouse.reconciliation_receipts
+    return ages_at(*(each.latest(now) for each in receipts), now)
 
 
 def gauges(
     warehouse: Warehouse, now: datetime | None = None, threshold: float = IDLE_ALERT_MINUTES
 ) -> DataFrame:
     """Refresh the stored snapshot of all gauges, and return it."""
-    groups = snapshot.fleet_groups(
-        events=warehouse.events.read,
-        latest_day=lambda: _latest_days(warehouse),
-        ages=lambda: freshness(warehouse, now),
-        threshold_minutes=threshold,
-    )
-    return snapshot.refresh(groups, warehouse).orderBy("metric", "label_set")
+    groups = snapshot.kept_groups(warehouse, now or datetime.now(UTC), threshold)
+    return snapshot.refresh(groups, warehouse).samples.orderBy("metric", "label_set")
+
 
+def active_alerts(warehouse: Warehouse, texts: str | None = None) -> DataFrame:
+    """The alerts that are firing or pending, oldest first, each with a summary and a description.
 
-def active_alerts(warehouse: Warehouse) -> DataFrame:
-    """The alerts that are firing or pending, oldest first."""
+    `texts` is a file of JSON lines with templates to use in place of the standard ones.
+    """
     active = alerts.active(warehouse.alert_state.read())
-    return active.orderBy("alert_state", "active_since", *alerts.ALERT_KEY)
+    described = with_messages(active, alert_texts(warehouse.spark, texts))
+    return described.orderBy("alert_state", "active_since", *alerts.ALERT_KEY)

@@ -33,18 +33,26 @@ class Snapshot:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(self._slot(version).path)
 
-    def replace(self, rows: DataFrame) -> Tally:
+    def label(self) -> str:
+        """What the writer called the current version, so that it can tell a repeat."""
+        return max(self._marks(), default=(0, ""))[1]
+
+    def replace(self, rows: DataFrame, label: str = "") -> Tally:
         version, written = self._version() + 1, Observation()
         content = rows.selectExpr(*schemas.names(self.schema))
         counted = content.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(self._slot(version).path, "overwrite")
-        (self._slot(version) / f"{_VERSION_PREFIX}{version}").create()
+        (self._slot(version) / f"{_VERSION_PREFIX}{version}-{label}").create()
         return Tally.of(**written.get)
 
     def _slot(self, version: int) -> Folder:
         return self.folder / _SLOTS[version % len(_SLOTS)]
 
-    def _version(self) -> int:
+    def _marks(self) -> list[tuple[int, str]]:
+        """The number and the label of each complete version."""
         names = [name for slot in _SLOTS for name in (self.folder / slot).names()]
         marks = [n.removeprefix(_VERSION_PREFIX) for n in names if n.startswith(_VERSION_PREFIX)]
-        return max(map(int, marks), default=0)
+        return [(int(number), label) for number, _, label in (m.partition("-") for m in marks)]
+
+    def _version(self) -> int:
+        return max(self._marks(), default=(0, ""))[0]

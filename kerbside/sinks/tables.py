@@ -1,5 +1,6 @@
 """Partitioned Parquet tables with writes that are safe to repeat. A table has one writer."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +14,7 @@ from kerbside.session import cached
 
 # Marks in a staging folder: its rows are complete, and the table has them.
 _READY, _APPLIED = "_ready", "_applied"
+_PLAN = "plan.json"
 
 # Up to this many partitions, each task of an upsert writes a file to each, which saves a shuffle.
 _FEW_PARTITIONS = 8
@@ -59,8 +61,8 @@ class Table:
         return self._read_with_partition(partitions).selectExpr(*schemas.names(self.schema))
 
     def tally(self, rows: DataFrame, *figures: Column) -> Tally:
-        """Count rows that are meant for this table, without writing them."""
-        return Tally.of(**self._conform(rows).agg(*self._tallied(), *figures).first().asDict())
+        """Count rows, or just their keys, by this table's partitions, without writing them."""
+        return Tally.of(**self._placed(rows).agg(*self._tallied(), *figures).first().asDict())
 
     def append_load(self, rows: DataFrame, load: str) -> Tally:
         """Add rows under a name, in one pass without a shuffle.
@@ -74,6 +76,15 @@ class Table:
         """Replace the partitions that `rows` fall into, and leave the others alone."""
         self._overwrite(self._balanced(self._conform(rows)))
 
+    def recover(self) -> None:
+        """Finish a write that was interrupted while it replaced partitions.
+
+        The staging folder belongs to the earlier run, so it is marked as applied and left there.
+        """
+        for name in self.folder.names():
+            if name.startswith(Staging.PREFIX) and (self.folder / name / _READY).exists():
+                self._apply(self.folder / name)
+
     @property
     def _types(self) -> dict[str, str]:
         return schemas.types(self.schema) | {self.partitioning.column: self.partitioning.kind}
@@ -82,24 +93,27 @@ class Table:
     def _stored_schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self._types.items())
 
-    def _read_with_partition(self, partitions: Iterable[object] | None) -> DataFrame:
-        stored = self.partitions()
+    def _folder_of(self, partition: object) -> Folder:
+        return self.folder / f"{self.partitioning.column}={partition}"
+
+    def _read_with_partition(self, partitions: Iterable[object] | None, *more: str) -> DataFrame:
+        """`more` declares the columns that subfolders of the partitions are named by."""
+        stored, schema = self.partitions(), ", ".join([self._stored_schema, *more])
         if partitions is not None:
             stored = sorted(set(stored) & set(map(str, partitions)))
         if not stored:
-            return no_rows(self.folder.spark, self._stored_schema)
-        folders = [self.folder / f"{self.partitioning.column}={value}" for value in stored]
-        return self._scan(self.folder, folders)
+            return no_rows(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*[self._folder_of(value).path for value in stored])
 
-    def _scan(self, base: Folder, folders: Sequence[Folder]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self._stored_schema).option("basePath", base.path)
-        return reader.parquet(*[folder.path for folder in folders])
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.partitioning.computed_as is None:
+            return rows
+        return rows.withColumn(self.partitioning.column, self.partitioning.computed_as)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, including the partition column."""
-        if self.partitioning.computed_as is not None:
-            rows = rows.withColumn(self.partitioning.column, self.partitioning.computed_as)
-        return rows.selectExpr(*self._types)
+        return self._placed(rows).selectExpr(*self._types)
 
     def _tallied(self) -> list[Column]:
         partitions = F.collect_set(self.partitioning.column).cast("array<string>")
@@ -120,6 +134,30 @@ class Table:
         writer = rows.write.partitionBy(self.partitioning.column, *subfolders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
 
+    def _replace_safely(self, merged: DataFrame, plan: dict | None = None) -> None:
+        """Replace partitions by way of a staging folder, which stays until the table has them.
+
+        Spark removes a partition before it moves the new one in. Without a full copy elsewhere, a
+        crash in between would lose stored rows. The `plan` is kept with it for `_put_in_place`.
+        """
+        staging = Staging.inside(self.folder)
+        try:
+            merged.write.parquet((staging / "rows").path)
+            (staging / _PLAN).write_bytes(json.dumps(plan or {}).encode())
+        except Exception:
+            staging.discard()
+            raise
+        (staging / _READY).create()
+        self._apply(staging)
+        staging.discard()
+
+    def _apply(self, staging: Folder) -> None:
+        self._put_in_place(staging / "rows", json.loads((staging / _PLAN).read_bytes()))
+        (staging / _READY).move_to(staging / _APPLIED)
+
+    def _put_in_place(self, staged: Folder, plan: dict) -> None:
+        self._overwrite(self.folder.spark.read.schema(self._stored_schema).parquet(staged.path))
+
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
@@ -146,31 +184,6 @@ class KeyedTable(Table):
                 self._merge(incoming, tally.partitions)
         return tally
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows whose keys the caller knows to be new, without rewriting anything.
-
-        A plain append would also commit what the tasks of a crashed one left behind, so the files
-        are written to a staging folder and moved in.
-        """
-        staging = Staging.inside(self.folder)
-        try:
-            self._conform(rows).write.parquet(staging.path, partitionBy=self.partitioning.column)
-            for partition in [name for name in staging.names() if "=" in name]:
-                (self.folder / partition).create()
-                for name in (staging / partition).names():
-                    (staging / partition / name).move_to(self.folder / partition / name)
-        finally:
-            staging.discard()
-
-    def recover(self) -> None:
-        """Finish an upsert that was interrupted while it replaced partitions.
-
-        The staging folder belongs to the earlier run, so it is marked as applied and left there.
-        """
-        for name in self.folder.names():
-            if name.startswith(Staging.PREFIX) and (self.folder / name / _READY).exists():
-                self._apply(self.folder / name)
-
     def _winners(self, incoming: DataFrame, at_stake: Iterable[str] = ()) -> DataFrame:
         """The row that stays for each key of `incoming` and of the stored partitions `at_stake`."""
         rows = incoming.selectExpr("*", "true AS _incoming")
@@ -186,23 +199,3 @@ class KeyedTable(Table):
         merged = self._winners(incoming, at_stake)
         write = self._replace_safely if at_stake else self._overwrite
         write(self._balanced(merged) if len(partitions) > _FEW_PARTITIONS else merged)
-
-    def _replace_safely(self, merged: DataFrame) -> None:
-        """Replace partitions by way of a staging folder, which stays until the table has them.
-
-        Spark removes a partition before it moves the new one in. Without a full copy elsewhere, a
-        crash in between would lose stored rows.
-        """
-        staging = Staging.inside(self.folder)
-        try:
-            merged.write.parquet((staging / "rows").path)
-        except Exception:
-            staging.discard()
-            raise
-        (staging / _READY).create()
-        self._apply(staging)
-        staging.discard()
-
-    def _apply(self, staging: Folder) -> None:
-        self._overwrite(self._scan(staging / "rows", [staging / "rows"]))
-        (staging / _READY).move_to(staging / _APPLIED)

@@ -1,21 +1,24 @@
 """A folder of raw input tables, each a Parquet file or folder named <table>.parquet."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.files import Folder
-from kerbside.functions import times
 from kerbside.operators import expenses, profitability, telemetry
-from kerbside.operators.sequences import slice_length_for
-from kerbside.sources.replay import Replay, even_cuts
+from kerbside.operators.sequences import probes_of
+from kerbside.sources.replay import Replay, paced
 from kerbside.sources.rules import read_rules
 from kerbside.sources.topics import FolderTopic
 
+BATCH_BYTES = 16 * 1024**3
+MIN_BATCHES = 3
+
 # Spark gives a task at least this many bytes of a file, but messages and samples compress so well
 # that far fewer are worth a task.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
@@ -43,28 +46,25 @@ class Archive:
         rows = self.table(table)
         return self._on_all_cores(rows, table, rows.columns[0])
 
-    def backlog(self, topic: str, **options: str) -> DataFrame:
-        """A recorded topic as a stream, with all of its messages waiting at the start."""
-        messages = FolderTopic(self.path(topic), options).stream(self.spark)
+    def backlog(self, topic: str) -> DataFrame:
+        """A recorded topic as a stream, with all of its messages waiting for the first batch."""
+        messages = FolderTopic(self.path(topic)).stream(self.spark)
         return self._on_all_cores(messages, topic, "message_id")
 
-    def replay(self, table: str, cuts: Sequence[datetime], time: str = "received_at") -> Replay:
-        """A recorded table in instalments, a new one beginning at each of these instants."""
-        return Replay.cut_at(self._on_all_cores(self.table(table), table), time, cuts)
-
-    def in_order(self, table: str, batches: int, time: str = "received_at") -> Replay:
-        """A recorded table in that many batches of about the same size, strictly by `time`."""
-        return self.replay(table, even_cuts(self.table(table), time, batches), time)
+    def in_batches(self, topic: str, batch_bytes: int) -> DataFrame:
+        """A recorded topic as a stream of several batches, for streams that take any order."""
+        size = math.ceil(self._size(topic) / self.batches(topic, batch_bytes))
+        return paced(self.spark, self.path(topic), schemas.TOPIC, max(size, 1))
 
-    def in_batches(self, topic: str, batches: int) -> Replay:
-        """A recorded topic in at least that many batches, for streams that take any order.
+    def batches(self, table: str, batch_bytes: int) -> int:
+        """How many batches of at most `batch_bytes` a table makes, but at least `MIN_BATCHES`."""
+        if batch_bytes < 1:
+            raise ValueError(f"a batch needs at least one byte, not {batch_bytes}")
+        return max(MIN_BATCHES, math.ceil(self._size(table) / batch_bytes))
 
-        A topic with enough files is read where it lies. Only one with fewer is copied to be cut.
-        """
-        files = len(self.table(topic).inputFiles())
-        if not 0 < batches <= files:
-            return self.in_order(topic, batches)
-        return Replay.in_place(self.backlog(topic, maxFilesPerTrigger=str(files // batches)))
+    def replay(self, topic: str, cuts: Sequence[datetime]) -> Replay:
+        """A recorded topic in instalments, a new one beginning at each of these instants."""
+        return Replay.cut_at(self._on_all_cores(self.table(topic), topic), "received_at", cuts)
 
     def rules(self) -> DataFrame:
         return read_rules(self.spark, self.path("alert_rules"))
@@ -74,14 +74,14 @@ class Archive:
         raw = self.table("telemetry_raw")
         return telemetry.clean(raw) if days is None else telemetry.clean_days(raw, days)
 
-    def event_slice(self) -> timedelta:
-        """The `slice_length` that suits an archive of this size."""
-        return slice_length_for(self._size("telemetry_raw"))
+    def event_probes(self) -> DataFrame:
+        """A small sample of the clean events. No other row is parsed."""
+        return telemetry.clean(probes_of(self.table("telemetry_raw")))
 
     def claims(self, days: Sequence[date] | None = None) -> DataFrame:
         """The claim that counts for each vehicle and day."""
-        claims = expenses.current(self.table("expense_raw"))
-        return claims if days is None else claims.where(times.is_one_of("expense_date", days))
+        raw = self.table("expense_raw")
+        return expenses.current(raw if days is None else expenses.of_days(raw, days))
 
     def profitability(self, days: Sequence[date] | None = None) -> DataFrame:
         """The reconciled vehicle-days."""

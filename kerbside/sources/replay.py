@@ -1,10 +1,11 @@
-"""Recorded rows played back to a stream in instalments, in the order in which they happened."""
+"""Recorded rows played back to a stream: in batches of bounded size, or in order of time."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.files import Folder
@@ -13,6 +14,21 @@ from kerbside.session import new_folder
 from kerbside.sources.topics import stream_files
 
 
+def paced(spark: SparkSession, path: str, schema: str, batch_bytes: int) -> DataFrame:
+    """The recorded files at `path` as a stream with batches of about `batch_bytes`, in any order.
+
+    Files are read where they lie. Spark never divides one among batches, so those that are larger
+    than a batch, and only those, are cut into pieces in the shared folder first.
+    """
+    recorded, pieces = spark.read.schema(schema).parquet(path), new_folder(spark, "pieces")
+    rows_per_batch = math.ceil(recorded.count() * batch_bytes / max(Folder(spark, path).size(), 1))
+    too_large = F.col("_metadata.file_size") > batch_bytes
+    recorded.where(too_large).write.option("maxRecordsPerFile", rows_per_batch).parquet(pieces)
+    pace = {"maxBytesPerTrigger": str(batch_bytes)}
+    in_place = stream_files(spark, path, schema, **pace).where(~too_large)
+    return in_place.union(stream_files(spark, pieces, schema, **pace))
+
+
 def even_cuts(rows: DataFrame, time: str, instalments: int) -> list[datetime]:
     """The instants that cut the rows into instalments of about the same size."""
     if instalments < 1:
@@ -30,15 +46,10 @@ class Replay:
     folder: Folder
     instalments: int
 
-    @classmethod
-    def in_place(cls, backlog: DataFrame) -> "Replay":
-        """A stream whose rows are all there already."""
-        return cls(backlog, _new_folder(backlog), instalments=1)
-
     @classmethod
     def cut_at(cls, rows: DataFrame, time: str, cuts: Sequence[datetime]) -> "Replay":
         """Begin a new instalment at each of these instants. One job writes them all, unshuffled."""
-        folder = _new_folder(rows)
+        folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "replay"))
         instalment = sum(((F.col(time) >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
         waiting = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
         waiting.parquet((folder / "waiting").path)
@@ -56,7 +67,3 @@ class Replay:
         waiting = self.folder / "waiting" / f"instalment={number}"
         if waiting.exists():
             waiting.move_to(self.folder / "inbox" / f"instalment-{number}")
-
-
-def _new_folder(rows: DataFrame) -> Folder:
-    return Folder(rows.sparkSession, new_folder(rows.sparkSession, "replay"))

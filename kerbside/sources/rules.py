@@ -1,4 +1,4 @@
-"""Alert rules: the standard set, or an installation's own table of them."""
+"""Alert rules and their texts: the standard set, or an installation's own tables of them."""
 
 from operator import attrgetter
 from typing import NamedTuple
@@ -70,6 +70,43 @@ STANDARD_RULES = (
     ),
 )
 
+# For each standard rule: the templates of its summary and description, and its value's decimals.
+STANDARD_TEXTS = {
+    "api_unhealthy": ("API health check failed", "The API reports that it is not healthy.", 0),
+    "store_unreachable": ("API database unavailable", "The API cannot reach its tables.", 0),
+    "api_unreachable": ("API scrape target is down", "The API does not answer scrapes.", 0),
+    "stale_telemetry": (
+        "No telemetry received for over 1 minute",
+        "The newest event was stored {value_text} s ago. Check the producer, broker and streams.",
+        0,
+    ),
+    "stale_report": (
+        "Daily profitability reconciliation is stale",
+        "A day was last reconciled {value_text} s ago. Check the daily close.",
+        0,
+    ),
+    "long_idle_vehicle": (
+        "Vehicle {vehicle_id} idle for too long",
+        "{vehicle_id} has had no work for {value_text} minutes, and is waiting in {zone}.",
+        0,
+    ),
+    "high_idle_share": (
+        "More than 60% of the fleet is idle",
+        "{value_text}% of the active vehicles are waiting for work.",
+        0,
+    ),
+    "many_unprofitable": (
+        "{value_text} vehicles unprofitable on the latest day",
+        "They cost more than they earned. The daily report names them.",
+        0,
+    ),
+    "fleet_loss": (
+        "Fleet made a loss on the latest reconciled day",
+        "Earnings less operating costs came to {value_text}.",
+        2,
+    ),
+}
+
 
 def standard_rules(spark: SparkSession) -> DataFrame:
     rows = map(attrgetter(*schemas.names(_SCHEMA)), STANDARD_RULES)
@@ -77,6 +114,19 @@ def standard_rules(spark: SparkSession) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of rules. It is sent to every task if it is small, else joined as usual."""
-    rules = spark.read.schema(_SCHEMA).parquet(path)
-    return F.broadcast(rules) if Folder(spark, path).size() <= MAX_BROADCAST_BYTES else rules
+    """A Parquet table of rules."""
+    return _broadcast_if_small(spark.read.schema(_SCHEMA).parquet(path), path)
+
+
+def alert_texts(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The standard texts, or those in a file with one JSON line (`schemas.ALERT_TEXT`) per rule."""
+    if path:
+        return _broadcast_if_small(spark.read.json(path, schemas.ALERT_TEXT, mode="FAILFAST"), path)
+    rows = [(rule, *texts) for rule, texts in STANDARD_TEXTS.items()]
+    return F.broadcast(literal_rows(spark, rows, schemas.ALERT_TEXT))
+
+
+def _broadcast_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """A table is sent to every task if its files are small, and else joined as usual."""
+    is_small = Folder(rows.sparkSession, path).size() <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows

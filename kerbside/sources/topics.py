@@ -17,6 +17,10 @@ from kerbside.files import Folder
 # A Kafka message is identified by its partition, in the high bits, and its offset.
 _OFFSET_BITS = 48
 
+# Spark numbers the rows of a task in this many bits, and the task in the higher ones.
+_ROW_BITS = 33
+_PUBLISH_PREFIX = "from-partition-"
+
 
 class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -46,19 +50,39 @@ class FolderTopic:
         return stream_files(spark, self.path, schemas.TOPIC, **self.options)
 
     def publish(self, messages: DataFrame) -> DataFrame:
-        """Write the messages under a hidden name first, so that readers see all of them or none."""
-        spark, name = messages.sparkSession, f"messages-{uuid.uuid4().hex}"
-        hidden, visible = Folder(spark, self.path) / f"_{name}", Folder(spark, self.path) / name
+        """Write the messages under a hidden name first, so that readers see all of them or none.
+
+        Each task opens a new partition of the topic, so ids and offsets never repeat. Messages that
+        bring an id keep it. Of two publishers at the same moment, the slower one is refused.
+        """
+        spark = messages.sparkSession
+        topic = Folder(spark, self.path)
+        first = _next_partition(topic)
+        hidden, visible = topic / f"_{uuid.uuid4().hex}", topic / f"{_PUBLISH_PREFIX}{first:010}"
         stamps = {
-            "message_id": F.monotonically_increasing_id(),
+            "message_id": F.col("_number"),
+            "topic_partition": F.shiftright("_number", _ROW_BITS).cast("int"),
+            "topic_offset": F.col("_number") % 2**_ROW_BITS,
             "received_at": F.current_timestamp(),
         }
         missing = {name: stamp for name, stamp in stamps.items() if name not in messages.columns}
-        messages.withColumns(missing).write.parquet(hidden.path)
+        number = F.monotonically_increasing_id() + (first << _ROW_BITS)
+        stamped = messages.withColumn("_number", number).withColumns(missing).drop("_number")
+        stamped.write.parquet(hidden.path)
         hidden.move_to(visible)
         return spark.read.schema(messages.schema).parquet(visible.path)
 
 
+def _next_partition(topic: Folder) -> int:
+    """A publish is named after its first partition, and each of its files after the task."""
+    latest = [name for name in topic.names() if name.startswith(_PUBLISH_PREFIX)][-1:]
+    if not latest:
+        return 0
+    files = [name for name in (topic / latest[0]).names() if name.startswith("part-")]
+    last_task = max((int(name.split("-")[1]) for name in files), default=0)
+    return int(latest[0].removeprefix(_PUBLISH_PREFIX)) + last_task + 1
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the columns that the jobs expect."""
     partition_bits = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)

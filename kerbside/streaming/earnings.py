@@ -1,17 +1,17 @@
 """Live trips and earnings by zone and time of day, while the meters are still running.
 
 A trip counts at its best reading so far, so a better one has to take it out of the group where it
-was. The stream's state holds each trip's best reading and the days on which it was seen. A batch
-appends its trips' readings to a ledger, under each of those days, and adds up those days again. So
-old events are never read again, and a batch costs the same however long the history is.
+was. The best readings are a table, bucketed by trip, and the stream has no state. A batch looks up
+its own trips, moves the totals by the differences, and appends the readings that are better. It
+neither reads an old event nor adds up or rewrites a trip that it doesn't touch.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions import money, times
+from kerbside.functions import money
 from kerbside.operators import trips
-from kerbside.operators.rows import aggregate_by_id, last_per_key
+from kerbside.session import cached
 from kerbside.streaming.ingest import events_in
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
@@ -20,40 +20,46 @@ _PLACE = ("zone", "time_of_day")
 
 
 def earnings_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
-    """Post each batch to the fare ledger and bring the totals of its days up to date."""
-    ledger, totals = warehouse.fare_ledger, warehouse.daily_earnings
-    entries = aggregate_by_id(
-        trips.trip_events(events_in(messages)),
-        ["trip_id"],
-        F.max(F.struct(*trips.FARE_ORDER, *_PLACE)).alias("best"),
-        F.collect_set(times.utc_date("event_timestamp")).alias("days"),
-    ).select("trip_id", "best.*", F.explode("days").alias("report_date"))
+    """Keep each trip's best reading, and the totals over all trips.
+
+    The totals are replaced first and name their batch, so a replay doesn't move them again.
+    """
+    best, totals = warehouse.best_readings, warehouse.earnings
 
     def store(batch: Batch) -> None:
-        days = batch.append(ledger, batch.rows).partitions
-        if days:
-            totals.replace_partitions(_daily_totals(ledger.read(days)))
+        best.recover()
+        with cached(trips.best_readings(batch.rows, *_PLACE)) as readings:
+            buckets = best.tally(readings).partitions
+            if not buckets:
+                return
+            own = best.read(buckets).join(readings.select("trip_id"), "trip_id", "left_semi")
+            with cached(_improvements(readings, best.condense(own))) as better:
+                if totals.label() != batch.label:
+                    batch.replace(totals, _moved(totals.read(), better))
+                batch.append(best, best.gathered(better))
+        best.tidy(buckets)
 
-    return Stream("fleet_earnings", entries, store, output_mode="update")
+    return Stream("fleet_earnings", events_in(messages), store)
 
 
-def _daily_totals(entries: DataFrame) -> DataFrame:
-    """A trip counts on the day of its best reading. A day that lost all its trips shows zeros."""
-    counts_here = times.utc_date("event_timestamp") == F.col("report_date")
-    return (
-        last_per_key(entries, ["trip_id", "report_date"], trips.FARE_ORDER)
-        .withColumn("fare", F.when(counts_here, F.col("fare")))
-        .groupBy("report_date", *_PLACE)
-        .agg(*trips.trips_and_earnings())
-    )
+def _improvements(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """The readings that beat their trip's `earlier` one, which is null for a new trip."""
+    reading = F.struct(*trips.FARE_ORDER, *_PLACE)
+    met = readings.join(known.select("trip_id", reading.alias("earlier")), "trip_id", "left")
+    return met.where(F.isnull("earlier") | (reading > F.col("earlier")))
 
 
-def current_earnings(warehouse: Warehouse) -> DataFrame:
-    """The stored totals over all days as of the last finished batch, in cents."""
+def _moved(totals: DataFrame, improvements: DataFrame) -> DataFrame:
+    gained = "zone, time_of_day, 1L, fare"
+    lost = "earlier.zone, earlier.time_of_day, -1L, -earlier.fare"
     return (
-        warehouse.daily_earnings.read()
-        .where(F.col("trips") > 0)
+        totals.union(improvements.selectExpr(f"stack(2, {gained}, {lost})"))
         .groupBy(*_PLACE)
         .agg(F.sum("trips").alias("trips"), money.total("earnings").alias("earnings"))
-        .withColumn("earnings", money.to_cents("earnings"))
+        .where(F.col("trips") > 0)
     )
+
+
+def current_earnings(warehouse: Warehouse) -> DataFrame:
+    """The stored totals as of the last finished batch, in cents."""
+    return warehouse.earnings.read().withColumn("earnings", money.to_cents("earnings"))

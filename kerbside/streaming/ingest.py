@@ -3,20 +3,24 @@
 Invalid messages are dropped. A batch that is left empty writes no file and is not logged.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.domain import ALLOWED_LATENESS, METRICS_WINDOW
+from kerbside.functions import times
 from kerbside.operators import expenses, telemetry, windows
-from kerbside.operators.rows import first_per_key
-from kerbside.session import cached, materialized
+from kerbside.session import cached
 from kerbside.sinks.database import Database
-from kerbside.sinks.tables import KeyedTable, Tally
+from kerbside.sinks.ledgers import Ledger
+from kerbside.sinks.tables import Tally
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
 
+# The name under which a query's progress has its count of late events.
+LATENESS = "lateness"
+
 
 def events_in(messages: DataFrame) -> DataFrame:
     return telemetry.clean(telemetry.decode(messages))
@@ -31,11 +35,16 @@ def stamped(events: DataFrame) -> DataFrame:
     return events.withColumn("processed_at", F.current_timestamp())
 
 
+def store_events(batch: Batch, events: DataFrame, warehouse: Warehouse) -> None:
+    """Append a batch's events to the event table, and leave a receipt for them."""
+    warehouse.event_receipts.add(batch.append(warehouse.events, stamped(events)).rows)
+
+
 def event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     """Append every valid message to the event table, however late it is."""
 
     def store(batch: Batch) -> None:
-        batch.append(warehouse.events, stamped(batch.rows))
+        store_events(batch, batch.rows, warehouse)
 
     return Stream("telemetry_events", events_in(messages), store)
 
@@ -63,13 +72,19 @@ def metrics_stream(
     warehouse: Warehouse,
     window: timedelta = METRICS_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
+    closed_until: datetime | None = None,
 ) -> Stream:
     """Upsert each window's metrics once the newest valid event is `lateness` past its end.
 
     The state holds the members of open windows only. All members of a window leave it in the same
-    batch, so they are counted there without any further state.
+    batch, so they are counted there without any further state. Given the watermark that it resumes
+    with, as `closed_until`, the stream reports its `events` and the `late` ones among them.
     """
-    closed = windows.closed_members(events_in(messages), window, lateness)
+    events = events_in(messages)
+    if closed_until:
+        late = F.count_if(times.period_end("event_timestamp", window) <= F.lit(closed_until))
+        events = events.observe(LATENESS, F.count("*").alias("events"), late.alias("late"))
+    closed = windows.closed_members(events, window, lateness)
 
     def store(batch: Batch) -> None:
         batch.upsert(warehouse.fleet_metrics, windows.totals(batch.rows, window))
@@ -90,35 +105,31 @@ def distinct_event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     """Store each event id once, from its first message, however much later the others come.
 
     No watermark could bound that, so the table itself is the memory and the stream has no state. An
-    event id fixes the event's date, so a batch only looks at the ids of the dates that it touches.
+    event id fixes the event's instant, so a batch only looks at the ids of the hours it touches.
     """
     table = warehouse.distinct_events
 
     def store(batch: Batch) -> None:
-        batch.logged("write", table.name, lambda: _add_first_arrivals(batch.rows, table))
+        table.recover()
+        with cached(table.condense(batch.rows)) as events:
+            if hours := table.tally(events).partitions:
+                _add_first_arrivals(batch, events, table, hours)
 
     return Stream("distinct_events", events_in(messages), store)
 
 
-def _add_first_arrivals(events: DataFrame, table: KeyedTable) -> Tally:
-    """Append the unknown events. A partition is rewritten only for a message that was overtaken."""
-    arrival = F.struct(*telemetry.ARRIVAL_ORDER)
-    table.recover()
-    with cached(events):
-        days = table.tally(events).partitions
-        if not days:
-            return Tally()
-        # A batch that is small enough is broadcast here, so the stored ids are not shuffled.
-        repeated = table.read(days).join(events.select("event_id"), "event_id", "left_semi")
-        known = repeated.select("event_id", arrival.alias("known"))
-        news = materialized(
-            first_per_key(events, ["event_id"], telemetry.ARRIVAL_ORDER)
-            .join(known, "event_id", "left")
-            .where(F.isnull("known") | (arrival < F.col("known")))
-        )
-    written, overtaken = news.agg(F.count("*"), F.count("known")).first()
-    if overtaken:
-        table.upsert(news.where(F.isnotnull("known")))
-    if written > overtaken:
-        table.insert(news.where(F.isnull("known")))
-    return Tally(written, days)
+def _add_first_arrivals(batch: Batch, events: DataFrame, table: Ledger, hours: list[str]) -> None:
+    """Append the unknown events. An hour is rewritten at once only if a message was overtaken."""
+    arrival, seen = F.struct(*telemetry.ARRIVAL_ORDER), Observation()
+    stored = table.read_without(batch.label, hours)
+    # A batch that is small enough is broadcast here, so the stored ids are not shuffled.
+    repeated = stored.join(events.select("event_id"), "event_id", "left_semi")
+    overtaken = F.collect_set(F.when(F.isnotnull("known"), table.partitioning.computed_as))
+    news = (
+        events.join(repeated.select("event_id", arrival.alias("known")), "event_id", "left")
+        .where(F.isnull("known") | (arrival < F.col("known")))
+        .observe(seen, overtaken.alias("hours"))
+    )
+    if batch.append(table, table.gathered(news)).rows:
+        table.merge(seen.get["hours"])
+    table.tidy(hours)

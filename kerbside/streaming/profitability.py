@@ -5,42 +5,84 @@ from pyspark.sql import functions as F
 
 from kerbside.jobs import claims as claim_jobs
 from kerbside.jobs import reconciliation
+from kerbside.operators import profitability, trips
+from kerbside.operators.expenses import CLAIM_KEY
+from kerbside.operators.profitability import VEHICLE_DAY
 from kerbside.operators.rows import union_all
 from kerbside.session import cached, side_by_side
 from kerbside.streaming import ingest
 from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
 
+# Marks a table of fares that has those of all events stored before the stream began.
+_TAKEN_OVER = "_taken-over"
+
+
+def _fares_in(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.daily_fares.gathered(trips.daily_fares(trips.trip_events(events)))
+
+
+def _settled(fares: DataFrame, claims: DataFrame) -> DataFrame:
+    return profitability.settle(trips.revenue(trips.top_fares(fares)), claims)
+
 
 def load_history(events: DataFrame, claims: DataFrame, warehouse: Warehouse) -> None:
-    """Fill the event, expense and profitability tables from the archives."""
-    side_by_side(
+    """Fill the event, expense, fare and profitability tables from the archives."""
+    stored, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.events.append_load(ingest.stamped(events), "archive"),
         lambda: claim_jobs.store(claims, warehouse),
     )
-    reconciliation.store(reconciliation.from_stored(warehouse), warehouse)
+    warehouse.event_receipts.add(stored.rows)
+    _take_over_stored_events(warehouse)
+    days = _settled(warehouse.daily_fares.read(), warehouse.expenses.read())
+    reconciliation.store(days, warehouse)
+
+
+def _take_over_stored_events(warehouse: Warehouse) -> None:
+    fares = warehouse.daily_fares
+    fares.append_load(_fares_in(warehouse.events.read(), warehouse), "history")
+    (fares.folder / _TAKEN_OVER).create()
+
+
+def _reconciled_again(touched: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows of these vehicle-days, from their days' claims and their own buckets of fares."""
+    days = F.collect_set(F.col("report_date").cast("string")).alias("days")
+    where = warehouse.daily_fares.tally(touched, days)
+    keys = touched.select(*VEHICLE_DAY)
+    fares = warehouse.daily_fares.read(where.partitions).join(keys, VEHICLE_DAY, "left_semi")
+    claims = warehouse.expenses.read(where.figures["days"])
+    return _settled(fares, claims.join(keys.toDF(*CLAIM_KEY), list(CLAIM_KEY), "left_semi"))
 
 
 def profitability_stream(
     telemetry_messages: DataFrame, expense_messages: DataFrame, warehouse: Warehouse
 ) -> Stream:
-    """Store each batch's events and claims, then reconcile again the days that they touch.
+    """Store each batch's events and claims, then reconcile again the vehicle-days that they touch.
 
-    Both topics go through one query. So the tables keep a single writer, and no reconciliation can
-    be overwritten by one that started before it.
+    Earnings come from a table of each trip's highest fare per day, so no stored event is read, once
+    the first batch has taken over those that were there. Both topics go through one query. So the
+    tables keep a single writer, and no reconciliation is overwritten by one that started before it.
     """
+    fares = warehouse.daily_fares
 
     def store(batch: Batch) -> None:
+        if not (fares.folder / _TAKEN_OVER).exists():
+            _take_over_stored_events(warehouse)
         with cached(batch.rows) as news:
-            events, claims = side_by_side(
+            events, claims = _unwrapped(news, "event"), _unwrapped(news, "claim")
+            _, _, added = side_by_side(
                 warehouse.spark,
-                lambda: batch.append(warehouse.events, ingest.stamped(_unwrapped(news, "event"))),
-                lambda: batch.upsert(warehouse.expenses, _unwrapped(news, "claim")),
+                lambda: ingest.store_events(batch, events, warehouse),
+                lambda: batch.upsert(warehouse.expenses, claims),
+                lambda: batch.append(fares, _fares_in(events, warehouse)),
             )
-        if touched := {*events.partitions, *claims.partitions}:
-            reconciled = reconciliation.from_stored(warehouse, touched)
-            batch.upsert(warehouse.profitability, reconciliation.stamped(reconciled))
+            driven = trips.trip_events(events).select("vehicle_id", trips.report_date())
+            touched = driven.union(claims.select(*CLAIM_KEY)).distinct()
+            reconciled = reconciliation.stamped(_reconciled_again(touched, warehouse))
+            written = batch.upsert(warehouse.profitability, reconciled)
+        warehouse.reconciliation_receipts.add(written.rows)
+        fares.tidy(added.partitions)
 
     both = [
         _wrapped(ingest.events_in(telemetry_messages), "event"),

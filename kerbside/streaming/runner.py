@@ -18,8 +18,12 @@ from kerbside.sinks.tables import KeyedTable, Table, Tally
 from kerbside.streaming.progress import ProgressLog
 
 _POLL_SECONDS = 0.5
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# A cluster may start with hardly any executors, while its state has to be spread for good.
+MIN_STATE_PARTITIONS_ON_A_CLUSTER = 200
+
 # On a cluster, state is kept on the executors' disks, so that it may outgrow their memory.
 ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -69,7 +73,7 @@ class Batch:
         return self.logged("upsert", table.name, lambda: table.upsert(rows))
 
     def replace(self, table: Snapshot, rows: DataFrame) -> Tally:
-        return self.logged("write", table.name, lambda: table.replace(rows))
+        return self.logged("write", table.name, lambda: table.replace(rows, self.label))
 
 
 @dataclass(frozen=True)
@@ -97,12 +101,16 @@ class Stream:
 
 
 def run(
-    streams: Sequence[Stream], checkpoints: str, every: timedelta | None = None
+    streams: Sequence[Stream],
+    checkpoints: str,
+    every: timedelta | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Run the streams from where they last stopped, and return their finished queries.
 
     They drain what is waiting and stop, or with `every` they keep starting batches at that
-    interval. If one fails, the others are stopped and its error is raised.
+    interval. If one fails, the others are stopped and its error is raised. A new checkpoint keeps
+    for good the number of `state_partitions` that it starts with.
     """
     spark, names = streams[0].rows.sparkSession, [stream.name for stream in streams]
     log, queries = ProgressLog(names), []
@@ -111,7 +119,7 @@ def run(
         spark.streams.addListener(log)
         cleanup.callback(spark.streams.removeListener, log)
         cleanup.callback(log.flush)
-        with _stream_defaults(spark):
+        with _set_for_a_while(spark, stream_settings(spark, state_partitions)):
             for stream in streams:
                 queries.append(stream.start(checkpoints, every))
                 cleanup.callback(queries[-1].stop)
@@ -121,18 +129,25 @@ def run(
     return queries
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the queries started in this block, wherever the session names none.
+def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> dict[str, str]:
+    """What streams start with: defaults wherever the session names none, and `state_partitions`."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        defaults = ON_ONE_MACHINE | {_PARTITIONS: str(cores)}
+    else:
+        defaults = ON_A_CLUSTER | {_PARTITIONS: str(max(cores, MIN_STATE_PARTITIONS_ON_A_CLUSTER))}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return unset if state_partitions is None else unset | {_PARTITIONS: str(state_partitions)}
 
-    A checkpoint keeps for good the number of state partitions that it started with, so that is
-    sized by the cluster rather than left at Spark's fixed 200.
-    """
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults |= ON_ONE_MACHINE if is_local(spark) else ON_A_CLUSTER
+
+@contextmanager
+def _set_for_a_while(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query that starts in this block takes a copy of the settings with it."""
     with ExitStack() as restore:
-        for name, value in defaults.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        for name, value in settings.items():
+            if (earlier := spark.conf.get(name, None)) is None:
                 restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
         yield

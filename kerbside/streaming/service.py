@@ -8,8 +8,9 @@ from kerbside.streaming import earnings, ingest, profitability, states
 from kerbside.streaming.runner import Stream
 from kerbside.warehouse import Warehouse
 
-# What the daily close and the everyday questions need.
-ESSENTIAL = ("telemetry_events", "fleet_metrics", "vehicle_expenses")
+# What the daily close needs, and what the everyday questions need as well.
+INGESTING = ("telemetry_events", "fleet_metrics", "vehicle_expenses")
+ESSENTIAL = (*INGESTING, "vehicle_state", "fleet_earnings")
 
 # This stream stores events and claims itself, and a table has only one writer.
 _LIVE_PROFIT = "vehicle_profitability"

@@ -2,20 +2,30 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside import schemas
 from kerbside.files import Folder
 from kerbside.functions import times
+from kerbside.operators import trips
 from kerbside.operators.expenses import CLAIM_KEY, CLAIM_ORDER
 from kerbside.operators.profitability import VEHICLE_DAY
+from kerbside.operators.rows import first_per_key, last_per_key
+from kerbside.operators.telemetry import ARRIVAL_ORDER
 from kerbside.operators.windows import METRICS_KEY
 from kerbside.session import new_folder
 from kerbside.sinks.exports import DailyExports
+from kerbside.sinks.ledgers import Ledger
+from kerbside.sinks.receipts import Receipts
 from kerbside.sinks.snapshots import Snapshot
 from kerbside.sinks.tables import KeyedTable, Partitioning, Table
 
+# The parts into which the tables of trips are cut by hash. Their layout depends on it.
+BUCKETS = 8
+
 _BY_REPORT_DATE = Partitioning("report_date", "date")
 
 
@@ -23,6 +33,14 @@ def _by_day_of(instant: str, name: str) -> Partitioning:
     return Partitioning(name, "date", times.utc_date(instant))
 
 
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _by_part_of_day(name: str, day: Column, part: Column) -> Partitioning:
+    return Partitioning(name, "string", F.concat_ws("_", day.cast("string"), part.cast("string")))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Everything lives in <root>/<name>, unless `locations` gives another path for that name."""
@@ -45,6 +63,9 @@ class Warehouse:
     def _keyed(self, name: str, schema: str, partitioning: Partitioning, **key) -> KeyedTable:
         return KeyedTable(name, self.folder(name), schema, partitioning, **key)
 
+    def _ledger(self, name: str, schema: str, partitioning: Partitioning, **merging) -> Ledger:
+        return Ledger(name, self.folder(name), schema, partitioning, **merging)
+
     def _snapshot(self, name: str, schema: str) -> Snapshot:
         return Snapshot(name, self.folder(name), schema)
 
@@ -54,16 +75,31 @@ class Warehouse:
         return self.folder("checkpoints").path
 
     @property
-    def events(self) -> Table:
+    def logs(self) -> Folder:
+        """Where jobs keep the log records that are too many for their own output."""
+        return self.folder("logs")
+
+    @property
+    def events(self) -> Ledger:
         """Every valid telemetry message, repeats included."""
         schema = f"{schemas.EVENT}, processed_at timestamp"
-        return self._table("telemetry_events", schema, _by_day_of("event_timestamp", "event_date"))
+        return self._ledger("telemetry_events", schema, _by_day_of("event_timestamp", "event_date"))
+
+    @property
+    def event_receipts(self) -> Receipts:
+        return Receipts(self.folder("event_receipts"))
 
     @property
-    def distinct_events(self) -> KeyedTable:
-        """The first message of every event."""
-        by_day = _by_day_of("event_timestamp", "event_date")
-        return self._keyed("distinct_events", schemas.EVENT, by_day, keys=["event_id"])
+    def reconciliation_receipts(self) -> Receipts:
+        return Receipts(self.folder("reconciliation_receipts"))
+
+    @property
+    def distinct_events(self) -> Ledger:
+        """The first message of every event, by the hour in which it happened."""
+        hour = F.pmod(times.period_number("event_timestamp", times.HOUR), F.lit(24))
+        by_hour = _by_part_of_day("event_hour", times.utc_date("event_timestamp"), hour)
+        first = partial(first_per_key, keys=["event_id"], order=ARRIVAL_ORDER)
+        return self._ledger("distinct_events", schemas.EVENT, by_hour, condense=first)
 
     @property
     def quarantine(self) -> Table:
@@ -80,13 +116,14 @@ class Warehouse:
     @property
     def expenses(self) -> KeyedTable:
         """The claim that counts for each vehicle and day. It remembers where it came from, so an
-        outdated claim never replaces it, in whichever batch that arrives."""
+        outdated claim never replaces it, in whichever batch that arrives. Line numbers don't rank:
+        they mean nothing from one version of a file to the next."""
         return self._keyed(
             "vehicle_expenses",
             f"{schemas.CLAIM}, {schemas.CLAIM_ORIGIN}",
             Partitioning("expense_date", "date"),
             keys=CLAIM_KEY,
-            precedence=CLAIM_ORDER,
+            precedence=[name for name in CLAIM_ORDER if name != "line_no"],
         )
 
     @property
@@ -111,14 +148,22 @@ class Warehouse:
         return self._snapshot("alert_state", schemas.ALERT_STATE)
 
     @property
-    def fare_ledger(self) -> Table:
-        """Each trip's best reading after every batch, under every day on which it was seen."""
-        return self._table("fare_ledger", schemas.FARE_ENTRY, _BY_REPORT_DATE)
+    def best_readings(self) -> Ledger:
+        """Each trip's best reading, and until the next merge those that it beat."""
+        by_trip = Partitioning("bucket", "int", _bucket_of("trip_id"))
+        best = partial(last_per_key, keys=["trip_id"], order=trips.FARE_ORDER)
+        return self._ledger("best_readings", schemas.BEST_READING, by_trip, condense=best)
+
+    @property
+    def earnings(self) -> Snapshot:
+        """The trips and unrounded earnings of all best readings, by zone and time of day."""
+        return self._snapshot("fleet_earnings", schemas.EARNINGS)
 
     @property
-    def daily_earnings(self) -> Table:
-        """The trips and earnings of each day of the fare ledger."""
-        return self._table("daily_earnings", schemas.EARNINGS, _BY_REPORT_DATE)
+    def daily_fares(self) -> Ledger:
+        """The highest fare of each vehicle, day and trip, and until the next merge lower ones."""
+        by_vehicle = _by_part_of_day("day_bucket", F.col("report_date"), _bucket_of("vehicle_id"))
+        return self._ledger("daily_fares", schemas.DAILY_FARE, by_vehicle, condense=trips.top_fares)
 
     @property
     def gauges(self) -> Snapshot:

@@ -7,8 +7,8 @@ import pytest
 
 from kerbside import cli, schemas
 from kerbside.operators.expenses import CLAIM_COLUMNS
+from kerbside.sinks.ledgers import Ledger
 from kerbside.streaming import runner
-from kerbside.streaming.service import ESSENTIAL
 from tests.builders import DAY, claim, drop_file, idle, message, reading
 from tests.compare import values_of
 
@@ -33,10 +33,9 @@ def installation(spark, tmp_path_factory):
     drop_file(claims, schemas.TOPIC, [message(claim("V1"))])
     drop_file(roster, "fleet_roster", [{"vehicle_id": "V1"}, {"vehicle_id": "V2"}])
     (home / "depot.csv").write_text(f"{','.join(CLAIM_COLUMNS)}\nE2,V2,1.5,30,0,OK,{DAY},\n")
-    streams = ["--streams", *ESSENTIAL, "vehicle_state", "fleet_earnings"]
     for command in (
         ["publish_claims", claims, home / "depot.csv"],
-        ["service", warehouse, telemetry, claims, *streams],
+        ["service", warehouse, telemetry, claims],
         ["close", warehouse, roster, "--report-date", DAY],
     ):
         cli.main(["run", *map(str, command)])
@@ -98,12 +97,45 @@ def test_monitoring_raises_alerts_once_they_have_held(installation, result_of):
     ]
 
 
+def test_monitoring_and_questions_never_open_the_event_table(
+    installation, result_of, monkeypatch, tmp_path, logged
+):
+    monkeypatch.setattr(Ledger, "partitions", None)
+    apart = [f"--location={name}={tmp_path / name}" for name in ("alert_state", "metric_samples")]
+    assert result_of("run", "monitor", installation, *apart).count()
+    assert logged("gauge_refresh_failed") == []
+    for question in ("utilization", "earnings", "idle_vehicles", "freshness"):
+        assert result_of("show", question, installation).count()
+
+
+def test_monitoring_names_the_rules_that_it_cannot_evaluate(installation, result_of, tmp_path):
+    # A file that is corrupted on purpose.
+    day = tmp_path / "vehicle_profitability" / f"report_date={DAY}"
+    day.mkdir(parents=True)
+    (day / "part-0.parquet").write_text("torn")
+    tables = "vehicle_profitability", "alert_state", "metric_samples"
+    apart = [f"--location={name}={tmp_path / name}" for name in tables]
+    later = (datetime.now(UTC) + timedelta(minutes=5)).isoformat()
+    active = result_of("run", "monitor", installation, "--now", later, *apart)
+    assert values_of(active.where("rule_name NOT LIKE 'stale_r%'"), "alert_state", "summary") == [
+        ("pending", "More than 60% of the fleet is idle"),
+        ("pending", "No telemetry received for over 1 minute"),
+        ("pending", "Vehicle V1 idle for too long"),
+        ("unknown", "fleet_loss could not be evaluated"),
+        ("unknown", "many_unprofitable could not be evaluated"),
+    ]
+
+
+def test_the_event_table_can_be_compacted(installation, result_of):
+    assert values_of(result_of("run", "compact", installation), "*") == [(DAY, True, 1, 1)]
+
+
 def test_the_service_keeps_running_if_it_is_given_an_interval(spark, tmp_path, monkeypatch):
     calls = []
     monkeypatch.setattr(runner, "run", lambda _, *where_and_how: calls.append(where_and_how))
-    options = ["--every", "30s", "--location", "checkpoints=elsewhere"]
+    options = ["--every", "30s", "--location", "checkpoints=elsewhere", "--state-partitions", "64"]
     cli.main(["run", "service", *[str(tmp_path)] * 3, *options])
-    assert calls == [("elsewhere", timedelta(seconds=30))]
+    assert calls == [("elsewhere", timedelta(seconds=30), 64)]
 
 
 def test_the_timeline_merges_log_files(result_of, tmp_path):

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from kerbside import schemas
+from kerbside.jobs import claims as claim_jobs
 from kerbside.jobs import reconciliation, snapshot
-from kerbside.operators import expenses
+from kerbside.operators import expenses, logs
 from kerbside.operators.expenses import CLAIM_COLUMNS
 from kerbside.operators.profitability import PROFITABILITY_COLUMNS
 from kerbside.plans.expenses import daily_expense_feed, expense_file_load, expense_merge
@@ -20,8 +21,9 @@ from kerbside.plans.profitability import (
     profitability_restatement,
     reconcile_day,
 )
+from kerbside.sources import text
 from kerbside.sources.archive import Archive
-from tests.builders import DAY, claim, frame, reading, write_tables
+from tests.builders import DAY, claim, claims, frame, reading, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, values_of
 
 EVE = date(2026, 2, 28)
@@ -43,6 +45,13 @@ def csv_records(folder: str, header) -> list[dict]:
     return [dict(zip(header, line, strict=True)) for part in parts for line in part[1:]]
 
 
+def named_in(log: dict) -> list[str]:
+    """The vehicles that the warnings of an export name."""
+    parts = Path(log["unprofitable_log"]).glob("part-*")
+    lines = [line for part in parts for line in part.read_bytes().splitlines()]
+    return [json.loads(line)["vehicle_id"] for line in lines]
+
+
 def test_exports_and_messages_give_the_claims_back(spark, tmp_path, warehouse, logged):
     raw = [claim(name, service_flag=name or None, fuel_cost=0.1 + 0.2) for name in ODD_IDS]
     raw += [claim(day=EVE, service_flag="SERVICE_REQUIRED", generated_at=None, fuel_cost=1e21)]
@@ -89,12 +98,22 @@ def test_a_report_stays_in_order_over_its_parts(spark, tmp_path, warehouse, logg
     assert (lines[0]["profit"], lines[0]["profit_margin"]) == ("-2.68", "")
     assert values_of(read_back, "vehicle_id") == [(name,) for name in sorted(order)]
     (log,) = logged("profitability_report_exported")
-    assert (log["vehicles"], log["unprofitable"]) == (len(order), order[:-1])
+    assert (log["vehicles"], sorted(named_in(log))) == (len(order), sorted(order[:-1]))
 
     assert daily_report_export(spark, write_tables(tmp_path / "no"), DAY, warehouse.root).isEmpty()
     assert csv_parts(warehouse.reports.path(DAY)) == [[list(PROFITABILITY_COLUMNS)]]
 
 
+def test_the_log_names_every_unprofitable_vehicle(spark, tmp_path, warehouse, logged):
+    names = [f"V{number:03}" for number in range(200)]
+    raw = [*map(claim, names), claim("free", fuel_cost=0.0)]
+    daily_report_export(spark, write_tables(tmp_path / "in", expense_raw=raw), DAY, warehouse.root)
+    (log,) = logged("profitability_report_exported")
+    assert (log["unprofitable_count"], sorted(named_in(log))) == (200, names)
+    records = logs.records(text.log_lines(spark, [warehouse.logs.path], "here"))
+    assert values_of(records, "level", "event") == [("WARNING", "vehicle_unprofitable")] * 200
+
+
 def test_reconciling_a_day_twice_changes_only_its_time(spark, awkward_dir, warehouse, logged):
     expected = [r for r in sql_rows("reconcile_all_days", awkward_dir) if r["report_date"] == DAY]
     times = []
@@ -158,6 +177,28 @@ def test_loading_claims_twice_changes_none(spark, awkward_dir, warehouse, load):
     assert runs[0] == runs[1]
 
 
+def load_file(warehouse, name: str, **fuel_costs: float) -> list[tuple]:
+    """Load one depot's file, and return the stored fuel costs."""
+    texts = ["header", *(f"E,{v},{cost},0,0,OK,{DAY}," for v, cost in fuel_costs.items())]
+    lines = [dict(file_name=name, line_no=n, line_text=line) for n, line in enumerate(texts, 1)]
+    claim_jobs.load_lines(frame(warehouse.spark, "expense_files", lines), warehouse)
+    return values_of(warehouse.expenses.read(), "vehicle_id", "fuel_cost")
+
+
+def test_a_corrected_file_takes_effect_even_from_an_earlier_line(warehouse):
+    load_file(warehouse, "depot.csv", V1=5, V2=999)
+    for _ in range(2):
+        assert load_file(warehouse, "depot.csv", V2=20) == [("V1", 5), ("V2", 20)]
+
+
+def test_a_file_yields_to_later_files_and_to_the_other_feeds(spark, warehouse, logged):
+    claim_jobs.store(claims(spark, claim("V1", fuel_cost=1.0)), warehouse)
+    load_file(warehouse, "b.csv", V2=2)
+    assert load_file(warehouse, "a.csv", V1=7, V2=7, V3=7) == [("V1", 1), ("V2", 2), ("V3", 7)]
+    log = logged("expenses_stored")[-1]
+    assert (log["rows"], log["outranked"]) == (1, 2)
+
+
 def test_a_failed_gauge_group_leaves_no_stale_values(spark, warehouse, logged):
     def group(name):
         return lambda: frame(spark, schemas.GAUGE, [{"metric": name}])
@@ -167,7 +208,7 @@ def test_a_failed_gauge_group_leaves_no_stale_values(spark, warehouse, logged):
 
     snapshot.refresh({"a": group("old"), "b": group("b")}, warehouse)
     refreshed = snapshot.refresh({"a": group("new"), "b": broken}, warehouse)
-    assert values_of(refreshed, "metric") == [("new",)]
+    assert values_of(refreshed.samples, "metric") == [("new",)]
     assert [log["group"] for log in logged("gauge_refresh_failed")] == ["b"]
 
     with pytest.raises(RuntimeError, match="no group"):

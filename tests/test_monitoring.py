@@ -7,11 +7,12 @@ from math import inf
 import pytest
 
 from kerbside.operators import alerts, diagnostics, gauges, logs, series
-from kerbside.plans import period
+from kerbside.operators.messages import with_messages
+from kerbside.plans import monitoring, period
 from kerbside.plans.logs import log_parse, log_timeline
 from kerbside.sources.archive import Archive
-from kerbside.sources.rules import standard_rules
-from tests.builders import at, frame, log_line, rule, sample
+from kerbside.sources.rules import STANDARD_RULES, alert_texts, standard_rules
+from tests.builders import at, drop_file, frame, log_line, reading, rule, sample, text_line
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, values_of
 
 
@@ -42,6 +43,61 @@ def test_the_sample_installation_uses_the_standard_rules(spark, sample_data):
     assert_same_rows(rows_of(standard_rules(spark)), rows_of(installed))
 
 
+def test_stale_telemetry_is_reported_without_any_expense_data(spark, tmp_path):
+    drop_file(tmp_path / "telemetry_raw.parquet", "telemetry_raw", [reading()])
+    rules = [standard._asdict() for standard in STANDARD_RULES]
+    drop_file(tmp_path / "alert_rules.parquet", "alert_rules", rules)
+    assert values_of(monitoring.fleet_alerts(spark, str(tmp_path)), "rule_name", "evaluated") == [
+        ("fleet_loss", False),
+        ("many_unprofitable", False),
+        ("stale_report", False),
+        ("stale_telemetry", True),
+    ]
+
+
+def test_every_gauge_belongs_to_a_group(spark, awkward_dir):
+    delivered = values_of(monitoring.metrics_snapshot(spark, awkward_dir), "metric")
+    assert set(delivered) == {(name,) for group in gauges.GROUPS.values() for name in group}
+
+
+def test_messages_are_filled_with_labels_and_values(spark):
+    active = [
+        ("long_idle_vehicle", "vehicle_id= V,{zone}$1,zone=North", 180.5),
+        ("long_idle_vehicle", "old_vehicle_id=V2", inf),
+        ("many_unprofitable", "status=UNPROFITABLE", 1234.0),
+        ("fleet_loss", "", -2.675),
+        ("home {made}", "", 1.5),
+    ]
+    rows = spark.createDataFrame(active, "rule_name string, label_set string, observed double")
+    messages = rows_of(with_messages(rows, alert_texts(spark)))
+    assert [(row["value_text"], row["summary"]) for row in messages] == [
+        ("180", "Vehicle  V,{zone}$1 idle for too long"),
+        ("+Inf", "Vehicle  idle for too long"),
+        ("1234", "1234 vehicles unprofitable on the latest day"),
+        ("-2.67", "Fleet made a loss on the latest reconciled day"),
+        ("2", "home {made}"),
+    ]
+    assert all(row["value_text"] in row["summary"] + row["description"] for row in messages)
+    assert "North" in messages[0]["description"]
+
+
+def test_every_active_alert_gets_the_text_from_a_file(spark, awkward_dir, tmp_path):
+    text = {"rule_name": "slowly", "summary": "{a} at {value_text}", "decimals": 1}
+    (tmp_path / "texts.jsonl").write_text(json.dumps(text))
+    messages = monitoring.alert_messages(spark, awkward_dir, str(tmp_path / "texts.jsonl"))
+    key = [*alerts.ALERT_KEY, "sampled_at", "alert_state"]
+    active = [row for row in sql_rows("alert_evaluation", awkward_dir) if row["active_since"]]
+    assert values_of(messages, *key) == sorted(tuple(row[name] for name in key) for row in active)
+    summaries = set(values_of(messages.where("rule_name = 'slowly'"), "summary"))
+    assert {("1 at 20.0",)} <= summaries <= {("1 at 20.0",), ("1 at 40.0",), ("1 at +Inf",)}
+
+
+def test_a_line_with_more_than_one_object_is_no_record(spark):
+    whole = log_line("started")["line_text"]
+    texts = [whole, whole + ', "x": 1', f'null,"body":{whole}', f"{whole},{whole}"]
+    assert logs.parse(frame(spark, "log_lines", map(text_line, texts))).count() == 1
+
+
 def test_a_counter_that_fell_was_reset(spark):
     counts = {0: 100, 290: 130, 310: 4, 5000: 10}
     samples = frame(spark, "metric_samples", [sample(*count) for count in counts.items()])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kerbside.cli import QUERIES
+from kerbside.operators.sequences import with_rank
 from kerbside.sources.archive import Archive
 from tests.builders import DAY, claim, drop_file, reading
 
@@ -13,6 +14,11 @@ ORDERED_WORK = """
     idle_episodes alert_evaluation alert_episodes counter_rates vehicle_scorecard crash_loops
 """.split()
 
+ONE_SCAN = """
+    fleet_utilization trips_per_hour driver_daily_metrics earnings_grain_comparison
+    trip_integrity_audit
+""".split()
+
 
 @pytest.fixture
 def plan_of(set_conf, capsys):
@@ -48,6 +54,13 @@ def test_idle_times_reduce_the_events_without_sorting_them(spark, awkward_dir, p
     assert "Sort" not in on_events
 
 
+@pytest.mark.parametrize("name", ONE_SCAN)
+def test_the_archive_is_scanned_once(spark, awkward_dir, plan_of, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_scan_reads_only_what_the_query_needs(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["vehicle_daily_revenue"](spark, awkward_dir))
     assert not re.search("driver_id|received_at|message_id|sha2", plan)
@@ -82,3 +95,13 @@ def test_a_hot_key_is_split_when_counts_are_joined_back(spark, tmp_path, set_con
     result = QUERIES[name](spark, str(tmp_path))
     assert result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_a_much_tied_number_is_split_when_ranks_are_joined_back(spark, set_conf, plan_of):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    profits = spark.range(0, 9000, 1, 3).selectExpr("id", "double(greatest(id, 8990)) AS profit")
+    ranked = with_rank(profits, "profit", "rank")
+    assert len(ranked.collect()) == 9000
+    assert "skew=true" in plan_of(ranked)

@@ -115,3 +115,19 @@ def test_a_missing_day_ends_a_streak_but_does_not_stretch_a_week(spark):
         (3, -7, 0, True),
         (2, -12, -3, False),
     ]
+
+
+def test_a_days_cost_is_split_by_where_its_trips_ended(spark):
+    seen = events(
+        spark,
+        reading("08:00", fare=6.0),
+        reading("10:00", fare=6.0, lat=6.9),
+        reading("08:00", trip_id="T2", fare=2.0),
+        reading("21:00", trip_id="free", fare=0.0),
+    )
+    filed = claims(spark, claim(fuel_cost=4.0), claim("parked", fuel_cost=1.5))
+    assert values_of(profitability.by_zone(seen, filed).drop("report_date"), "*") == [
+        ("Colombo_Northeast", "morning_peak", 2, 1, 1),
+        ("Colombo_Southeast", "midday", 6, 3, 3),
+        ("unknown", "unknown", 0, 1.5, -1.5),
+    ]

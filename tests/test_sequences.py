@@ -81,13 +81,22 @@ def test_even_slices_keep_the_order_and_split_a_burst(spark):
         for second in seconds
     ]
     rows = frame(spark, "at timestamp, id bigint", arrivals)
-    sliced = sequences.with_even_slices(rows, "at", "id", guide=rows)
+    sliced = sequences.with_even_slices(rows, "at", "id", sequences.probes_of(rows))
     slices = [number for *_, number in values_of(sliced, "at", "id", "slice")]
     assert [number for number, _ in groupby(slices)] == sorted(set(slices))
     assert max(Counter(slices).values()) < len(arrivals) / 30
 
 
-def test_slices_shrink_as_tables_grow_and_always_divide_a_day():
-    lengths = [sequences.slice_length_for(size) for size in (0, 10**10, 10**12, 10**14, 10**18)]
-    assert [round(length.total_seconds()) for length in lengths] == [3600, 3600, 56, 4, 4]
-    assert not any(timedelta(days=1) % length for length in lengths)
+@pytest.mark.parametrize("size", [30_000, 900_000])
+def test_only_a_hot_key_is_sliced_however_large_the_table_is(spark, size):
+    stuck = "id % 3 = 0"
+    rows = spark.range(size).selectExpr(
+        "id",
+        f"if({stuck}, -1, id % 1000) AS key",
+        f"timestamp_seconds(if({stuck}, 1e9, 1e9 + id)) AS at",
+    )
+    sliced = sequences.with_even_slices(rows, "at", "id", sequences.probes_of(rows), "key")
+    slices = sliced.groupBy("key", "slice").count().collect()
+    hot = [row["count"] for row in slices if row["key"] == -1]
+    assert len(slices) - len(hot) == 1000
+    assert max(hot) < size / 100

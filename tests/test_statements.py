@@ -3,7 +3,7 @@
 import pytest
 
 from kerbside.cli import QUERIES
-from kerbside.files import Folder
+from kerbside.operators import sequences
 from kerbside.plans import sql
 from tests import builders
 from tests.compare import assert_matches_sql
@@ -35,8 +35,9 @@ def test_on_awkward_rows(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", SLICED)
-def test_with_the_slices_of_a_huge_archive(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(Folder, "size", lambda _: 10**14)
+@pytest.mark.parametrize("slices", [1, 100_000], ids=["no_key_is_hot", "every_key_is_hot"])
+def test_with_the_fewest_and_the_most_slices(spark, awkward_dir, monkeypatch, name, slices):
+    monkeypatch.setattr(sequences, "_slice_count", lambda _: slices)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 

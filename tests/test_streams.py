@@ -2,24 +2,32 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 from random import Random
+from types import SimpleNamespace
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside import schemas
 from kerbside.operators import diagnostics
 from kerbside.plans import streams as recorded
+from kerbside.session import shared_folder
+from kerbside.sinks import ledgers
+from kerbside.sinks.ledgers import Ledger
 from kerbside.sources.archive import Archive
 from kerbside.sources.topics import FolderTopic, stream_files
 from kerbside.streaming import earnings, ingest, profitability, states
-from kerbside.streaming.runner import ON_A_CLUSTER, run
-from kerbside.streaming.service import choose_streams
+from kerbside.streaming.runner import ON_A_CLUSTER, run, stream_settings
+from kerbside.streaming.service import INGESTING, choose_streams
 from tests.builders import (
     DAY,
     at,
     claim,
     drop_file,
+    events,
     frame,
     message,
     reading,
@@ -113,13 +121,103 @@ def test_stored_events_have_a_date_and_a_time_of_storing(spark, awkward_dir, war
     assert warehouse.events.partitions() == sorted(days)
 
 
-def test_a_topic_of_many_files_is_replayed_where_it_lies(spark, tmp_path, logged):
-    for time in ("11:00", "14:00", "12:00", "13:00"):
-        drop_file(tmp_path / "telemetry_topic.parquet", schemas.TOPIC, [message(reading(time))])
-    state = recorded.vehicle_state_stream(spark, str(tmp_path), batches=2)
-    assert values_of(state, "last_seen_at") == [(at("14:00"),)]
+def test_batches_are_bounded_by_bytes_and_only_a_larger_file_is_cut(spark, tmp_path, logged):
+    topic = tmp_path / "telemetry_topic.parquet"
+    for count in (1, 1, 1, 1, 1, 400):
+        drop_file(topic, schemas.TOPIC, [message(reading(fare=n / 7)) for n in range(count)])
+    small = sorted(file.stat().st_size for file in topic.iterdir())[-2]
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("pieces-*"))
+
+    assert recorded.vehicle_state_stream(spark, str(tmp_path), batch_bytes=3 * small).count() == 1
+
+    (pieces,) = set(shared.glob("pieces-*")) - earlier
+    assert spark.read.parquet(str(pieces)).count() == 400
+    batches = [log["input_rows"] for log in logged("query_progress")]
     assert len(logged("query_started")) == 1
-    assert [log["input_rows"] for log in logged("query_progress")] == [2, 2]
+    assert len(batches) >= 3 and sum(batches) == 405 and max(batches) < 200
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """The name of the table and the number of rows, each time that a part of a ledger is read."""
+    seen, read = [], Ledger._read_with_partition
+
+    def counting(table, partitions, *more):
+        rows = read(table, partitions, *more)
+        files = [urlsplit(file).path for file in rows.inputFiles()]
+        seen.append((table.name, sum(pq.read_metadata(file).num_rows for file in files)))
+        return rows
+
+    monkeypatch.setattr(Ledger, "_read_with_partition", counting)
+    return seen
+
+
+def test_no_batch_out_of_twenty_reads_its_whole_day(spark, warehouse, readings, costs, reads):
+    costs.send(*[claim(f"V{hour}") for hour in range(20)])
+    for hour in range(20):
+        ids = {"vehicle_id": f"V{hour}", "trip_id": f"T{hour}"}
+        readings.send(*[reading(f"{hour:02}:0{n}", fare=float(n), **ids) for n in range(5)])
+    one_by_one = FolderTopic(str(readings.folder), {"maxFilesPerTrigger": "1"}).stream(spark)
+    names = ["vehicle_profitability", "fleet_earnings", "distinct_events"]
+    streams = choose_streams(one_by_one, costs.messages, warehouse, names)
+    queries = run(streams, warehouse.checkpoints)
+
+    assert [query.lastProgress.batchId for query in queries] == [19] * 3
+    most = dict(sorted(reads))
+    assert most["telemetry_events"] == most["distinct_events"] == 0
+    assert 0 < most["daily_fares"] <= 6 and 0 < most["best_readings"] <= 6
+    assert values_of(warehouse.profitability.read(), "profit") == [(2,)] * 20
+    assert sum(amount for (amount,) in values_of(warehouse.earnings.read(), "earnings")) == 80
+    assert warehouse.distinct_events.read().count() == 100
+
+
+def test_a_running_trip_is_merged_into_one_row(warehouse, readings, costs, monkeypatch):
+    monkeypatch.setattr(ledgers, "LOADS_PER_MERGE", 2)
+    names = ["vehicle_profitability", "fleet_earnings"]
+    streams = choose_streams(readings.messages, costs.messages, warehouse, names)
+    costs.send(claim())
+    readings.send(reading(fare=3.0))
+    run(streams, warehouse.checkpoints)
+    readings.send(reading(fare=8.0))
+    for stream in streams:
+        crash_after_storing(stream, warehouse.checkpoints)
+    run(streams, warehouse.checkpoints)
+    for table in (warehouse.daily_fares, warehouse.best_readings):
+        assert values_of(table.read(), "fare") == [(8,)]
+    assert values_of(warehouse.earnings.read(), "trips", "earnings") == [(1, 8)]
+    assert values_of(warehouse.profitability.read(), "profit") == [(6,)]
+
+
+def test_a_crash_between_totals_and_readings_counts_no_trip_twice(warehouse, readings, monkeypatch):
+    stream = earnings.earnings_stream(readings.messages, warehouse)
+    readings.send(reading(fare=3.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Ledger, "append_load", None)
+        run([stream], warehouse.checkpoints)
+    readings.send(reading(fare=8.0))
+    run([stream], warehouse.checkpoints)
+    assert values_of(warehouse.earnings.read(), "trips", "earnings") == [(1, 8)]
+
+
+def test_live_profits_include_the_events_of_an_earlier_service(spark, warehouse, readings, costs):
+    warehouse.events.append_load(ingest.stamped(events(spark, reading(fare=9.0))), "earlier")
+    costs.send(claim())
+    stream = profitability.profitability_stream(readings.messages, costs.messages, warehouse)
+    run([stream], warehouse.checkpoints)
+    assert values_of(warehouse.profitability.read(), "profit") == [(7,)]
+
+
+def test_state_partitions_can_be_chosen_and_have_a_floor_on_a_cluster(spark, warehouse, readings):
+    readings.send(reading())
+    stream = ingest.metrics_stream(readings.messages, warehouse)
+    (query,) = run([stream], warehouse.checkpoints, state_partitions=2)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+    starting = SimpleNamespace(master="yarn", defaultParallelism=2)
+    settings = stream_settings(SimpleNamespace(conf={}, sparkContext=starting))
+    assert settings["spark.sql.shuffle.partitions"] == "200"
 
 
 def test_a_new_checkpoint_never_overwrites_stored_events(warehouse, readings, costs, tmp_path):
@@ -192,7 +290,7 @@ def test_only_the_days_with_news_are_reconciled_again(warehouse, readings, costs
 
 
 def test_the_service_logs_and_reads_nothing_twice(spark, warehouse, readings, costs, logged):
-    streams = choose_streams(readings.messages, costs.messages, warehouse)
+    streams = choose_streams(readings.messages, costs.messages, warehouse, INGESTING)
     readings.send(reading("08:00"), reading("09:00"), reading(status="towed"))
     costs.send(claim(fuel_cost=-1.0))
     for _ in range(2):

@@ -2,15 +2,15 @@
 
 from datetime import date
 from hashlib import sha256
-from math import inf, nan
+from math import inf, nan, radians
 
 import pytest
 
-from kerbside.operators import audits, telemetry, timelines, trips, vehicles, windows
+from kerbside.operators import audits, expenses, telemetry, timelines, trips, vehicles, windows
 from kerbside.plans import fleet
 from kerbside.plans.telemetry import telemetry_publish, telemetry_rejects
 from kerbside.sources.archive import Archive
-from tests.builders import DAY, at, events, frame, idle, message, reading
+from tests.builders import DAY, at, claim, claims, events, frame, idle, message, reading
 from tests.compare import assert_same_rows, rows_of, values_of
 
 
@@ -81,6 +81,24 @@ def test_a_wrongly_typed_field_spoils_only_itself(spark):
     assert fields == [(None, None, -inf, "17", "on_trip")]
 
 
+@pytest.mark.parametrize(
+    "decode, number", [(telemetry.decode, "speed"), (expenses.decode, "fuel_cost")]
+)
+def test_decoding_is_strict_and_keeps_spellings(spark, decode, number):
+    whole = f'{{"vehicle_id": "V1", "{number}": 2}}'
+    cases = {
+        whole: ("V1", 2),
+        whole + ',"x":1': (None, None),
+        'null,"body":' + whole: (None, None),
+        **{whole.replace("2", f'"{odd}"'): ("V1", None) for odd in ("+INF", "-INF", "+Infinity")},
+        whole.replace("2", "Infinity"): ("V1", inf),
+        **{whole.replace('"V1"', t): (t, 2) for t in ("1.50", "12345678901234567890.5", "[1e2]")},
+    }
+    sent = frame(spark, "telemetry_topic", [message(reading(), msg_value=text) for text in cases])
+    decoded = values_of(decode(sent), "message_id", "vehicle_id", number)
+    assert [row[1:] for row in decoded] == list(cases.values())
+
+
 def test_published_messages_decode_to_the_archive(spark, awkward_dir, tmp_path):
     returned = telemetry_publish(spark, awkward_dir, topic=str(tmp_path))
     on_topic = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
@@ -167,3 +185,47 @@ def test_an_event_is_late_once_the_watermark_reaches_the_end_of_its_window(spark
     assert values_of(found, "message_id", "watermark", "behind_seconds") == [
         (late["message_id"], at("08:05"), 60)
     ]
+
+
+def test_a_snapshot_includes_the_event_at_its_very_instant(spark):
+    seen = events(
+        spark,
+        reading("2026-02-01 00:00", vehicle_id="old"),
+        idle("09:00", vehicle_id="old", lat=6.9),
+        idle("09:00:00.000001", vehicle_id="new"),
+    )
+    history = vehicles.state_history(seen, at("08:00"), at("10:00"))
+    assert values_of(history, "snapshot_at", "zone", "active_vehicles", "idle_vehicles") == [
+        (at("08:00"), "Colombo_Northeast", 1, 0),
+        (at("09:00"), "Colombo_Southeast", 1, 1),
+        (at("10:00"), "Colombo_Northeast", 1, 1),
+        (at("10:00"), "Colombo_Southeast", 1, 1),
+    ]
+
+
+def test_only_short_and_plausible_legs_within_a_day_count(spark):
+    # A tenth of a degree along the equator is 11.1 km, and 222 km/h if it takes three minutes.
+    moments = ["08:00", "08:20", "08:40:00.000001", "08:43", "08:43", "23:55", "2026-03-02 00:05"]
+    rows = [reading(moment, lat=0.0, lon=step / 10) for step, moment in enumerate(moments)]
+    seen = events(spark, *rows, reading(vehicle_id="parked"))
+    claimed = {"V1": 16.7, "parked": 0.0, "silent": 9.0}
+    filed = claims(spark, *[claim(name, distance_covered=km) for name, km in claimed.items()])
+    checked = timelines.distance_check(seen, filed)
+    assert values_of(checked, "vehicle_id", "tracked_km", "overclaimed") == [
+        ("V1", pytest.approx(6371 * radians(0.1)), True),
+        ("parked", 0, False),
+        ("silent", None, None),
+    ]
+
+
+def test_a_trip_is_audited_in_order_of_time_then_message(spark):
+    stuck = [reading(fare=fare) for fare in (5.0, None, 7.0, 6.0)]
+    handed_over = [reading(trip_id="T2", vehicle_id=name) for name in ("V1", "V2")]
+    called_back = [reading("08:31", trip_id="T3", status="enroute"), reading(trip_id="T3")]
+    sound = [reading("08:31", trip_id="T4"), reading(trip_id="T4", status="enroute", fare=0.0)]
+    seen = events(spark, *stuck, *stuck, *handed_over, *called_back, *sound)
+    assert values_of(audits.broken_trips(seen), "*") == [
+        ("T1", 2, 0, 1, 7, 6),
+        ("T2", 0, 0, 2, 5, 5),
+        ("T3", 0, 1, 1, 5, 5),
+    ]
