@@ -20,7 +20,7 @@ _FAITHFUL = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|Infinity)|NaN"
 # A string that is cut off swallows the rest of the text, which leaves its object unclosed.
 _SCALAR = rf'"({_CONTENT})"?|(?=[-\dIN])(?<=[\s:,\[])({_NUMBER})(?=\s*+[,\]}}])'
