@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import texts as arrays
-from kerbside.llm.fitting import descend, sample_texts, sigmoid
+from kerbside.llm.fitting import descend, sample_texts
 from kerbside.llm.workers import per_text
 
 MAX_DOCUMENTS = 4_000
