@@ -40,7 +40,7 @@ def in_company(rows: DataFrame, key: str, member: str) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Rows of a few numbers, computed once and counted, as the small side of a join with texts.
+    """Keys of a fixed size, computed once and counted, as the small side of a join with texts.
 
     Up to `MAX_BROADCAST_ROWS` they are broadcast and the texts stay where they are. Beyond that
     both sides are shuffled.

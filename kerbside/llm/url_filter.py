@@ -10,6 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.joins import broadcast_if_few
 from kerbside.operators.rows import with_computed
 from kerbside.session import materialized
 
@@ -32,8 +33,9 @@ def _or_empty(column: str) -> Column:
 
 
 def _address() -> list[Column]:
+    """Host and path, and a hash of the id, which is never null and spreads a hot URL's copies."""
     host, path = (F.regexp_extract(_or_empty("url"), _URL, group) for group in (1, 2))
-    return [_ascii_lower(host).alias("host"), path.alias("path")]
+    return [F.xxhash64("page_id").alias("page"), _ascii_lower(host).alias("host"), path.alias("path")]
 
 
 def _with_hashes(rows: DataFrame, host: str, path: str, prefix_bytes: int) -> DataFrame:
@@ -94,16 +96,10 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame, prefix_bytes: int) -
     return best.select(*addresses.columns, "best.rule", "best.blocks")
 
 
-def _judged(pages: DataFrame, rules: DataFrame, default: str, prefix_bytes: int) -> DataFrame:
+def _blocks_by_default(default: str) -> bool:
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"a verdict is allow or block, not {default}")
-    # The id in the key keeps the copies of a hot URL apart, and its hash is never null.
-    key = [F.xxhash64("page_id").alias("page"), *_address()]
-    deciding = _deciding_rules(pages.select(*key), rules, prefix_bytes)
-    rows = pages.select(F.struct("*").alias("row"), *key)
-    blocks = F.coalesce("blocks", F.lit(default == BLOCK))
-    judged = rows.join(deciding, ["page", "host", "path"], "left")
-    return judged.withColumn("verdict", F.when(blocks, BLOCK).otherwise(ALLOW))
+    return default == BLOCK
 
 
 def judge_urls(
@@ -120,11 +116,22 @@ def judge_urls(
     host or a verdict is ignored, and one without a path fits all paths. Repeated pages and pages
     without an id are judged like any other.
     """
-    judged = _judged(pages.select("page_id", "url"), rules, default, prefix_bytes)
-    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+    blocks = F.coalesce("blocks", F.lit(_blocks_by_default(default)))
+    addresses = pages.select("page_id", *_address())
+    deciding = _deciding_rules(addresses.drop("page_id"), rules, prefix_bytes)
+    return addresses.join(deciding, ["page", "host", "path"], "left").select(
+        "page_id", "host", "path", "rule", F.when(blocks, BLOCK).otherwise(ALLOW).alias("verdict")
+    )
 
 
 def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The rows of `pages` to which `judge_urls` gives the verdict allow."""
-    judged = _judged(pages, rules, default, PREFIX_BYTES)
-    return judged.where(F.col("verdict") == ALLOW).select("row.*")
+    """The rows of `pages` to which `judge_urls` gives the verdict allow.
+
+    Only the exceptions to the default are joined back, so unless they are many, no page is moved.
+    """
+    blocked = _blocks_by_default(default)
+    key = F.unhex(F.sha2(F.concat_ws("#", "page", "host", "path"), 256)).alias("key")
+    deciding = _deciding_rules(pages.select(*_address()), rules, PREFIX_BYTES)
+    exceptions = broadcast_if_few(deciding.where(F.col("blocks") != blocked).select(key))
+    rows = pages.select(F.struct("*").alias("row"), *_address()).select("row", key)
+    return rows.join(exceptions, "key", "semi" if blocked else "anti").select("row.*")

@@ -63,6 +63,8 @@ def test_ties_and_incomplete_rules(spark):
     judged = url_filter.judge_urls(pages, spark.createDataFrame(rules, RULES))
     expected = [(0, "net/ab", "block"), (1, "b.net", "block"), (2, None, "allow")]
     assert bag(judged.select("page_id", "rule", "verdict")) == bag(expected)
+    only_one = spark.createDataFrame(rules[:1], RULES)
+    assert url_filter.allowed_pages(pages, only_one, default="block").collect() == pages.take(1)
     no_rules = spark.createDataFrame([], RULES)
     assert url_filter.allowed_pages(pages, no_rules, default="block").collect() == []
     with pytest.raises(PySparkException, match="not maybe"):
