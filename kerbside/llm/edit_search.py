@@ -54,11 +54,12 @@ def embed(windows: np.ndarray, walks: int) -> np.ndarray:
 def lsh_keys(windows: np.ndarray, walks: int) -> np.ndarray:
     """For each row, `_KEYS_PER_WALK` keys per walk, each from a few sampled coordinates."""
     shape = walks, _KEYS_PER_WALK, _SAMPLES_PER_KEY
-    sampled, factors = _random(2, *shape) >> 1, _random(3, *shape, 1)
+    # Coordinates are shares of the walk, so that trials with one size hold for its neighbours.
+    shares, factors = (_random(2, *shape) >> 32) / 2**32, _random(3, *shape, 1)
 
     def keys_of(some: np.ndarray) -> np.ndarray:
         embedding = embed(some, walks)
-        symbols = embedding[sampled % len(embedding), np.arange(walks)[:, None, None]]
+        symbols = embedding[(shares * len(embedding)).astype(int), np.arange(walks)[:, None, None]]
         return ((symbols + np.uint64(1)) * factors).sum(axis=2).reshape(-1, len(some)).T
 
     starts = range(0, len(windows), _WINDOWS_AT_ONCE)
@@ -109,8 +110,8 @@ def nearest_end(passage: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 class Tolerance:
     """What counts as a copy: a stretch that differs from a passage in `edit_percent` of its words.
 
-    `recall` is the least share of the copies with the most edits that is found; exact copies always
-    are. Items of fewer than `min_words` would occur by chance, and are not evidence of a leak.
+    `recall` is the share to find of the copies with that many random edits; exact copies are always
+    found. Items of fewer than `min_words` would occur by chance, and are not evidence of a leak.
     """
 
     edit_percent: int = 20

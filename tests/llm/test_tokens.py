@@ -161,6 +161,18 @@ def test_token_files_have_their_layout_and_are_read_in_part(
     assert "EqualTo(doc_id,77)" in plan and "token_ids" not in plan
 
 
+def test_the_page_indexes_spare_most_of_a_row_group(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.shuffle.partitions", 1)
+    files, layout = TokenFiles(spark, str(tmp_path / "files")), Layout(page_rows=10)
+    docs = documents(spark, [prose(20, number) for number in range(500)])
+    files.write(docs, tokenizer.library_encoder(WORDS), end_id=1, layout=layout)
+    one = files.documents().where("doc_id = 77")
+    assert len(one.collect()) == 1
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20
+
+
 def test_the_length_profile_answers_like_the_lengths_themselves(spark, odd):
     texts = [prose(count, count) for count in range(0, 3000, 111)] + ODD_TEXTS
     encoder = tokenizer.library_encoder(BYTES)
