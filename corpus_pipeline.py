@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.files import Folder, Staging
 from kerbside.llm import bpe
 from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.exact_dedup import drop_exact_duplicates
@@ -21,7 +22,7 @@ from kerbside.llm.near_dedup import drop_near_duplicates
 from kerbside.llm.queries import BYTE_TOKENIZER, read_table
 from kerbside.llm.shingles import Similarity
 from kerbside.llm.tokenizer import tokenizer_file
-from kerbside.session import build_session, new_folder
+from kerbside.session import build_session, shared_folder
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,12 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the documents in a folder. Their results stay in the shared folder."""
-    folder = new_folder(spark, "corpus")
+    """Apply `STAGES` to the documents in a folder. The last result stays in the shared folder."""
+    shared, previous = Folder(spark, shared_folder(spark)), None
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        written = Staging.inside(shared)
+        stage(spark, docs, sf_dir).write.parquet((written / name).path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.parquet((written / name).path), written
     return docs
 
 
