@@ -16,8 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def url(self) -> str:
@@ -34,7 +37,10 @@ class Folder:
         system, path = self._open()
         if not system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        # All paths come over in one call, where asking for each name would take three.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def size(self) -> int:
         """The bytes in all files at or below the path."""

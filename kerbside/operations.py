@@ -17,7 +17,7 @@ from kerbside.sources import text
 from kerbside.sources.rules import read_rules, standard_rules
 from kerbside.sources.topics import topic_at
 from kerbside.streaming import ingest, runner
-from kerbside.streaming.service import ESSENTIAL, choose_streams
+from kerbside.streaming.service import ESSENTIAL, choose_streams, compacting
 from kerbside.warehouse import Warehouse
 
 
@@ -29,17 +29,21 @@ def service(
     streams: Sequence[str] = ESSENTIAL,
     database_url: str | None = None,
     state_partitions: int | None = None,
+    compact_every: timedelta | None = None,
 ) -> None:
     """Stream both topics into the event, metrics, expense, vehicle and earnings tables.
 
     A topic is a folder or kafka://host:port/name. The streams resume where they stopped. They start
     a batch `every` so often, or without that drain what is waiting and stop. With `database_url`
     one more stream copies the events to that JDBC database. `state_partitions` spreads the state of
-    the window metrics, and is fixed by the first run.
+    the window metrics, and is fixed by the first run. With `compact_every` the service merges the
+    small event files of past days itself.
     """
     telemetry = topic_at(telemetry_topic).stream(warehouse.spark)
     expenses = topic_at(expense_topic).stream(warehouse.spark)
     chosen = choose_streams(telemetry, expenses, warehouse, streams)
+    if compact_every is not None:
+        chosen = [compacting(stream, warehouse, compact_every) for stream in chosen]
     if database_url:
         chosen.append(ingest.database_stream(telemetry, Database(database_url)))
     runner.run(chosen, warehouse.checkpoints, every, state_partitions)

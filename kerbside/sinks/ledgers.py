@@ -43,8 +43,7 @@ class Ledger(Table):
     def append_load(self, rows: DataFrame, load: str) -> Tally:
         self.recover()
         series, number = _series_and_number(load)
-        marks = [mark.rpartition("=") for mark in (self.folder / f"_{_MERGED}" / series).names()]
-        if taken_in := [partition for partition, _, last in marks if int(last) >= number]:
+        if taken_in := [name for name, last in self._last_merged(series).items() if last >= number]:
             partition = F.col(self.partitioning.column).cast("string")
             rows = self._conform(rows).where(~partition.isin(taken_in))
         return super().append_load(rows, load)
@@ -85,6 +84,21 @@ class Ledger(Table):
         names = self._folder_of(partition).names()
         return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
+    def _marks(self, series: str) -> Folder:
+        return self.folder / f"_{_MERGED}" / series
+
+    def _last_merged(self, series: str) -> dict[str, int]:
+        marks = (mark.rpartition("=") for mark in self._marks(series).names())
+        return {partition: int(number) for partition, _, number in marks}
+
+    def _mark(self, series: str, partition: str, number: int) -> None:
+        """Move the partition's one mark on, so that marks don't pile up."""
+        marks, earlier = self._marks(series), self._last_merged(series).get(partition)
+        if earlier is None:
+            (marks / f"{partition}={number}").create()
+        elif earlier < number:
+            (marks / f"{partition}={earlier}").move_to(marks / f"{partition}={number}")
+
     def _merge_one(self, partition: object, file_bytes: int) -> None:
         sizes = self.file_sizes(partition)
         files = min(len(sizes), math.ceil(sum(sizes) / file_bytes))
@@ -99,4 +113,4 @@ class Ledger(Table):
         writer = merged.repartition(plan["files"]).write.option("partitionOverwriteMode", "static")
         writer.parquet(self._folder_of(plan["partition"]).path, "overwrite", partitionBy="load")
         for series, number in plan["last_numbers"].items():
-            (self.folder / f"_{_MERGED}" / series / f"{plan['partition']}={number}").create()
+            self._mark(series, plan["partition"], number)

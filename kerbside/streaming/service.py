@@ -1,11 +1,15 @@
 """Choosing the streams of an installation by name."""
 
+import time
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from kerbside.jobs.compaction import compact_events
 from kerbside.streaming import earnings, ingest, profitability, states
-from kerbside.streaming.runner import Stream
+from kerbside.streaming.runner import Batch, Stream
 from kerbside.warehouse import Warehouse
 
 # What the daily close needs, and what the everyday questions need as well.
@@ -36,3 +40,21 @@ def choose_streams(
         raise ValueError(f"{_LIVE_PROFIT} runs in place of {' and '.join(sorted(rivals))}")
     chosen = [builders[name] for name in dict.fromkeys(names)]
     return [build(*messages, warehouse) for build, messages in chosen]
+
+
+def compacting(stream: Stream, warehouse: Warehouse, every: timedelta) -> Stream:
+    """Let the stream that writes the event table compact its past days, between two batches.
+
+    Any other stream is returned as it is, so the table keeps its single writer.
+    """
+    due = time.monotonic()
+
+    def store(batch: Batch) -> None:
+        nonlocal due
+        stream.store(batch)
+        if time.monotonic() >= due:
+            compact_events(warehouse, first_open_day=datetime.now(UTC).date())
+            due = time.monotonic() + every.total_seconds()
+
+    writes_events = stream.name in ("telemetry_events", _LIVE_PROFIT)
+    return replace(stream, store=store) if writes_events else stream

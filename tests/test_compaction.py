@@ -1,16 +1,17 @@
 """Compacting the event table. The events and the failures are made up for these tests."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
+from kerbside import operations, schemas
 from kerbside.jobs.compaction import compact_events
 from kerbside.plans import period
 from kerbside.plans.streams import event_table_compaction
 from kerbside.sinks.ledgers import Ledger
 from kerbside.streaming.ingest import stamped
-from tests.builders import DAY, events, reading, write_tables
+from tests.builders import DAY, drop_file, events, message, reading, write_tables
 from tests.compare import rows_of, sql_rows, values_of
 
 OPEN_DAY = date(2026, 3, 2)
@@ -80,6 +81,16 @@ def test_a_crash_halfway_loses_no_event(loaded, monkeypatch, next_step):
     assert len(files(loaded, DAY)) == 1
 
 
+def test_the_service_compacts_between_its_batches(loaded, tmp_path, logged):
+    for fare in (11.0, 12.0):
+        drop_file(tmp_path / "topic", schemas.TOPIC, [message(reading(fare=fare))])
+    topic, streams = f"{tmp_path}/topic?maxFilesPerTrigger=1", ["telemetry_events", "vehicle_state"]
+    operations.service(loaded, topic, topic, streams=streams, compact_every=timedelta(hours=1))
+    assert len(logged("events_compacted")) == 1
+    assert len(files(loaded, DAY)) == 2
+    assert fares(loaded) == [8, 8, 9, 9, 10, 10, 11, 12]
+
+
 def test_two_runs_with_compaction_store_every_event_once(spark, awkward_dir):
     outcome = rows_of(event_table_compaction(spark, awkward_dir))
     expected = {}
