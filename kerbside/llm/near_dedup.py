@@ -108,8 +108,9 @@ def _with_enough_in_common(texts: DataFrame, similarity: Similarity) -> DataFram
     This thins out, in linear time, neighbourhoods that merely share some boilerplate.
     """
     sets = per_text(texts.sparkSession, similarity.sets, "array<bigint>")
-    uses = texts.select("doc_id", sets.alias("shingles")).selectExpr(
-        "doc_id", "size(shingles) AS size", "explode_outer(shingles) AS shingle"
+    # Left in the plan, the sets would be moved down to the scan and made for all documents.
+    uses = materialized(texts.select("doc_id", sets.alias("shingles"))).selectExpr(
+        "doc_id", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     shared = in_company(uses, "shingle", "doc_id").groupBy("doc_id", "size").count()
     return shared.where(f"100 * count >= {similarity.percent}L * size").select("doc_id")
