@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from kerbside.llm import texts as arrays
 from kerbside.llm import tokenizer
 from kerbside.llm.tokenizer import BYTE_OF
-from kerbside.llm.workers import BATCH_BYTES, per_text, prepare
+from kerbside.llm.workers import per_text, prepare
 
 _START = 0
 _HAS_ARC = -1
@@ -178,5 +178,5 @@ def _there_and_back(encoder: tokenizer.Encoder, labels: pa.Array, texts: pa.Arra
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`encode` and then `decode`, in one visit to the Python workers."""
     both = partial(_there_and_back, automaton_encoder(tokenizer_path), arc_labels(tokenizer_path))
-    result = per_text(docs.sparkSession, both, "token_ids array<int>, decoded string", BATCH_BYTES)
+    result = per_text(docs.sparkSession, both, "token_ids array<int>, decoded string")
     return docs.withColumns({name: result[name] for name in ("token_ids", "decoded")})

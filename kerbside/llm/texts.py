@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Small enough for the arrays made from it to stay in the processor's cache.
-PIECE_BYTES = 1024 * 1024
+# The arrays that are made from a piece of text take up to some thirty times its size.
+PIECE_BYTES = 2 * 1024 * 1024
 
 SPACE = ord(" ")
 _ASCII_WHITESPACE = b"\t\n\x0b\x0c\r"
@@ -63,9 +63,9 @@ def sets_of(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return lists_of(np.delete(values, repeats), offsets - np.searchsorted(repeats, offsets))
 
 
-def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices, each of at most `piece_bytes` and one more text."""
-    begins = bytes_of(texts)[1][:-1] // piece_bytes
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices, each of at most `PIECE_BYTES` and one more text."""
+    begins = bytes_of(texts)[1][:-1] // PIECE_BYTES
     borders = np.flatnonzero(np.diff(begins)) + 1
     return (texts[first:end] for first, end in pairwise([0, *borders, len(texts)]))
 

@@ -20,10 +20,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from kerbside.llm import texts as arrays
-from kerbside.llm.workers import BATCH_BYTES, per_text
+from kerbside.llm.workers import per_text
 
-_TOKEN_IDS = pa.list_(pa.int32())
-MEMORY_BYTES = 48 * 1024 * 1024
+MEMORY_BYTES = 64 * 1024 * 1024
 
 # The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -84,6 +83,49 @@ def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
     return arrays.translated(data, bytes(code in members for code in range(256))).view(bool)
 
 
+class _Memory:
+    """Fragments with their ids, in flat buffers. They are found by hash, and confirmed in full."""
+
+    def __init__(self) -> None:
+        # Row 0 is the empty fragment, at the end of the hashes, so that every search finds a row.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._text, self._text_ends = bytearray(), array("q", [0, 0])
+        self._ids, self._id_ends = array("i"), array("i", [0, 0])
+
+    def size(self) -> int:
+        return sum(memoryview(buffer).nbytes for buffer in vars(self).values())
+
+    def ids_of(self, distinct: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+        """The ids of each fragment. Those that are new are encoded and remembered."""
+        data, ends = arrays.bytes_of(distinct)
+        hashes = arrays.span_hashes(data, ends[:-1], ends[1:])
+        ascending = np.argsort(hashes)
+        rows = np.empty(len(distinct), np.int32)
+        rows[ascending] = self._rows[np.searchsorted(self._hashes, hashes[ascending])]
+        new = ascending[self._differs(rows, distinct)[ascending]]
+        rows[new] = len(self._rows) + np.arange(len(new))
+        self._append(distinct.take(new), encode)
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        return arrays.lists_of(np.asarray(self._ids), np.asarray(self._id_ends)).take(rows)
+
+    def _differs(self, rows: np.ndarray, fragments: pa.Array) -> np.ndarray:
+        known = arrays.cut_at(np.asarray(self._text), np.asarray(self._text_ends))
+        return pc.not_equal(known.take(rows), fragments).to_numpy(zero_copy_only=False)
+
+    def _append(self, fragments: pa.Array, encode: Callable[[str], list[int]]) -> None:
+        ids, id_ends = array("i"), array("i")
+        for fragment in fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            ids.fromlist(encode(fragment))
+            id_ends.append(len(self._ids) + len(ids))
+        data, ends = arrays.bytes_of(fragments)
+        self._text_ends.frombytes((len(self._text) + ends[1:]).tobytes())
+        self._text += data.tobytes()
+        self._ids += ids
+        self._id_ends += id_ends
+
+
 class Encoder:
     """Encodes batches of texts by way of `encode_fragment`, with the ids it gives a whole text.
 
@@ -96,7 +138,7 @@ class Encoder:
         self._may_cut = _splits_between_words(definition)
         added = bytes(token["content"].encode()[0] for token in definition["added_tokens"])
         self._not_a_word = _WHITESPACE_LEADS + added
-        self._seen, self._seen_ids = pa.array([], pa.large_binary()), pa.array([], _TOKEN_IDS)
+        self._memory = _Memory()
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
@@ -130,24 +172,9 @@ class Encoder:
         return self._recall(coded.dictionary), coded.indices, borders
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        met = pc.index_in(self._seen, distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._seen) + np.arange(len(new))
-        self._seen = pa.concat_arrays([self._seen, new])
-        self._seen_ids = pa.concat_arrays([self._seen_ids, self._encode_each(new)])
-        ids = self._seen_ids.take(rows)
-        if self._seen.nbytes + self._seen_ids.nbytes > MEMORY_BYTES:
-            self._seen, self._seen_ids = distinct, ids
-        return ids
-
-    def _encode_each(self, fragments: pa.Array) -> pa.Array:
-        ids, ends = array("i"), [0]
-        for fragment in fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            ids.fromlist(self._encode_fragment(fragment))
-            ends.append(len(ids))
-        return arrays.lists_of(np.asarray(ids), np.array(ends))
+        if self._memory.size() > MEMORY_BYTES:
+            self._memory = _Memory()
+        return self._memory.ids_of(distinct, self._encode_fragment)
 
 
 class _Library:
@@ -187,11 +214,11 @@ def library_encoder(path: str) -> Encoder:
 
 def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add `token_ids` to every row, repeated or not. A null or empty text has an empty list."""
-    ids = per_text(docs.sparkSession, encoder.ids, "array<int>", BATCH_BYTES)
+    ids = per_text(docs.sparkSession, encoder.ids, "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
 def with_token_count(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add `n_tokens` to every row, repeated or not. A null or empty text has none."""
-    lengths = per_text(docs.sparkSession, encoder.lengths, "bigint", BATCH_BYTES)
+    lengths = per_text(docs.sparkSession, encoder.lengths, "bigint")
     return docs.withColumn("n_tokens", lengths)

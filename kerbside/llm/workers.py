@@ -14,7 +14,6 @@ from kerbside.files import Folder
 from kerbside.llm.texts import PIECE_BYTES, pieces
 from kerbside.session import new_folder
 
-BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
@@ -33,7 +32,7 @@ def _zipped(package: Path) -> bytes:
 def prepare(spark: SparkSession) -> None:
     """Send the package to the workers, and bound their batches unless the session already does."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, PIECE_BYTES)
     context, package = spark.sparkContext, Path(kerbside.__file__).parent
     # A package that is no folder came in an archive, which spark-submit has sent already.
     if context.applicationId not in _supplied_applications and package.is_dir():
@@ -48,13 +47,8 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
-def per_text(
-    spark: SparkSession,
-    compute: Callable[[pa.Array], pa.Array],
-    returns: str,
-    piece_bytes: int = PIECE_BYTES,
-) -> Column:
-    """`compute` applied to the `text` column, about `piece_bytes` of whole texts at a time.
+def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """`compute` applied to the `text` column, a bounded piece of whole texts at a time.
 
     The function is broadcast, so a worker unpacks the model behind it once for all of its tasks.
     """
@@ -63,7 +57,7 @@ def per_text(
 
     @F.arrow_udf(returns)
     def of_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(piece) for piece in pieces(texts, piece_bytes)])
+        return pa.concat_arrays([shared.value(piece) for piece in pieces(texts)])
 
     return of_text(whole_text())
 
