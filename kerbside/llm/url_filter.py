@@ -35,7 +35,8 @@ def _or_empty(column: str) -> Column:
 def _address() -> list[Column]:
     """Host and path, and a hash of the id, which is never null and spreads a hot URL's copies."""
     host, path = (F.regexp_extract(_or_empty("url"), _URL, group) for group in (1, 2))
-    return [F.xxhash64("page_id").alias("page"), _ascii_lower(host).alias("host"), path.alias("path")]
+    page = F.xxhash64("page_id").alias("page")
+    return [page, _ascii_lower(host).alias("host"), path.alias("path")]
 
 
 def _with_hashes(rows: DataFrame, host: str, path: str, prefix_bytes: int) -> DataFrame:
