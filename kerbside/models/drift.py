@@ -58,7 +58,9 @@ def _shares(links: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
         "cell", "target", (FOLLOWS_A_RIDE * F.col("rides") / F.col("pickups")).alias("chance")
     )
     state = materialized(cells.select("cell", F.lit(0.0).alias("arrived")))
-    cell_count, arrived = max(state.count(), 1), 0.0
+    cell_count, arrived = state.count(), 0.0
+    if not cell_count:
+        return state.withColumnRenamed("arrived", "steady_share")
     with cached(chances):
         for _ in range(MAX_STEPS):
             share = F.col("arrived") + (1 - arrived) / cell_count
@@ -71,7 +73,7 @@ def _shares(links: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
             )
             moved = F.abs(F.col("arrived") - F.col("earlier"))
             arrived, change = state.agg(F.sum("arrived"), F.sum(moved)).first()
-            if change is None or change < tolerance:
+            if change < tolerance:
                 break
     share = F.col("arrived") + (1 - arrived) / cell_count
     return state.select("cell", share.alias("steady_share"))
