@@ -180,6 +180,11 @@ class Words:
             runs = runs * _GOLDEN + following
         return mixed(runs)
 
+    def stems(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the first `size` bytes of each chosen word, or of as many as it has."""
+        starts = self._starts[chosen]
+        return span_hashes(self._data, starts, np.minimum(starts + size, self._ends[chosen]))
+
     def characters(self, text: int, first: int, end: int) -> tuple[int, int]:
         """The characters of a text, from and up to, that the words `first` up to `end` cover."""
         head = self._data[self._text_starts[text] : self._ends[end - 1]] & 0xC0 != 0x80

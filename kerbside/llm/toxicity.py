@@ -5,8 +5,10 @@ prior. The risk on clean text is thus the risk on unlabelled text less the prior
 confirmed toxic text. A model that overfits drives this estimate below zero, and whenever it does,
 training steps back up the estimate's slope (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The classifier is logistic in the words that a text holds. No weight is negative, so harmless words
-around an insult cannot dilute it, however many there are.
+The classifier is logistic in a text's cues: its words, and the stems that it uses in several forms.
+Stems carry over to inflections and compounds that no example holds, and tell a text that dwells on
+a term from one that mentions it. No weight is negative, so harmless words around an insult cannot
+dilute it, however many there are.
 """
 
 from dataclasses import dataclass
@@ -25,53 +27,77 @@ from kerbside.session import cached
 
 MAX_TOXIC = 10_000
 MAX_UNLABELLED = 30_000
-MAX_WORDS = 5_000
+MAX_CUES = 5_000
 
-# The log-likelihood ratio from which a word counts as more common in toxic texts.
+_STEM_BYTES = (4, 6)
+# Further forms of a stem add nothing, so that no single text can make a stem look telling.
+_MOST_FORMS = 4
+# The log-likelihood ratio from which a cue counts as more common in toxic texts.
 _EVIDENCE = 5.0
 _STEPS = 300
 # What a unit of weight costs, in missed toxic examples.
 _SPARSITY = 0.02
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
+def _cues(texts: pa.Array) -> pa.Array:
+    """Each text's hashed cues: every distinct word, and a stem once for each form but the first."""
     words = arrays.Words.without_punctuation(texts)
-    return arrays.sets_of(words.hashes.view(np.int64), words.offsets[:-1], words.offsets[1:])
-
-
-def _telling_words(sample: DataFrame, prior: float, most: int) -> np.ndarray:
-    """The sorted hashes of the words that lean most clearly towards the confirmed toxic texts."""
-    sizes = sample.groupBy("confirmed").agg(F.sum(F.size("words")).alias("uses")).collect()
+    owners = arrays.owners_of(words.offsets)
+    apart = arrays.mixed(owners.astype(np.uint64))
+    _, forms = np.unique(words.hashes + apart, return_index=True)
+    places, cues = [forms], [words.hashes[forms]]
+    for size in _STEM_BYTES:
+        stems = arrays.mixed(words.stems(forms, size) + np.uint64(size))
+        _, first, counts = np.unique(stems + apart[forms], return_index=True, return_counts=True)
+        repeated = first.repeat(np.minimum(counts, _MOST_FORMS) - 1)
+        places.append(forms[repeated])
+        cues.append(stems[repeated])
+    owners = owners[np.concatenate(places)]
+    by_text = np.concatenate(cues)[np.argsort(owners)].view(np.int64)
+    return arrays.lists_of(by_text, arrays.offsets_of(np.bincount(owners, minlength=len(texts))))
+
+
+def _uses(cues: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the place in `known` of every known cue, in an order that no batching alters."""
+    places = pc.index_in(cues.flatten(), pa.array(known)).fill_null(-1).to_numpy()
+    texts, places = cues.value_parent_indices().to_numpy()[places >= 0], places[places >= 0]
+    order = np.lexsort((places, texts))
+    return texts[order], places[order]
+
+
+def _telling_cues(sample: DataFrame, prior: float, most: int) -> np.ndarray:
+    """The sorted hashes of the cues that lean most clearly towards the confirmed toxic texts."""
+    sizes = sample.groupBy("confirmed").agg(F.sum(F.size("cues")).alias("uses")).collect()
     uses = {True: 0, False: 0} | {row.confirmed: row.uses for row in sizes}
     if not all(uses.values()):
         return np.zeros(0, np.int64)
     by_chance = uses[True] / (uses[True] + uses[False])
-    # The share of a word's uses in confirmed texts if half of all texts with the word are toxic.
+    # The share of a cue's uses in confirmed texts if half of all texts with the cue are toxic.
     if_half_toxic = uses[True] / (uses[True] + 2 * min(prior, 0.5) * uses[False])
-    counts = sample.select("confirmed", F.explode("words").alias("word")).groupBy("word")
+    counts = sample.select("confirmed", F.explode("cues").alias("cue")).groupBy("cue")
     counts = counts.agg(F.count("*").alias("n"), F.avg(F.expr("int(confirmed)")).alias("share"))
     evidence = F.expr(
         f"n * share * ln(share / {by_chance}D)"
         f" + coalesce(n * (1 - share) * ln((1 - share) / {1 - by_chance}D), 0)"
     )
     telling = counts.where((F.col("share") > if_half_toxic) & (evidence > _EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "word").limit(most).select("word").collect()
-    return np.sort(np.array([row.word for row in best], np.int64))
+    best = telling.orderBy(evidence.desc(), "cue").limit(most).select("cue").collect()
+    return np.sort(np.array([row.cue for row in best], np.int64))
 
 
 def _risk_gradient(
     parameters: np.ndarray,
     texts: np.ndarray,
-    words: np.ndarray,
+    cues: np.ndarray,
     confirmed: np.ndarray,
     prior: float,
 ) -> np.ndarray:
-    """The slope of the non-negative risk, where text `texts[i]` holds the word `words[i]`.
+    """The slope of the non-negative risk, where text `texts[i]` holds the cue `cues[i]`.
 
     The loss is the squared error of the score. It is bounded, so that chance differences between
     the two samples cannot outweigh all else, and it is least for true probabilities.
     """
-    scores = sigmoid(parameters[0] + np.bincount(texts, parameters[1:][words], len(confirmed)))
+    scores = sigmoid(parameters[0] + np.bincount(texts, parameters[1:][cues], len(confirmed)))
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
     if as_clean @ scores**2 >= 0:
@@ -79,15 +105,15 @@ def _risk_gradient(
     else:
         by_score = -as_clean * scores
     by_margin = 2 * by_score * scores * (1 - scores)
-    by_weight = np.bincount(words, by_margin[texts], len(parameters) - 1)
+    by_weight = np.bincount(cues, by_margin[texts], len(parameters) - 1)
     return np.concatenate([[by_margin.sum()], by_weight + _SPARSITY * as_toxic.max()])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are the `bias` plus the `weights` of the hashed `words` in it."""
+    """The log-odds of a text are the `bias` plus the `weights` of the hashed `cues` in it."""
 
-    words: np.ndarray
+    cues: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -99,12 +125,12 @@ class ToxicityModel:
         prior: float,
         max_toxic: int = MAX_TOXIC,
         max_unlabelled: int = MAX_UNLABELLED,
-        max_words: int = MAX_WORDS,
+        max_cues: int = MAX_CUES,
     ) -> "ToxicityModel":
         """Learn from `docs`, of which the share `prior` is toxic, and the ids of some that are.
 
         The samples are at most `max_toxic` confirmed and `max_unlabelled` arbitrary documents.
-        Spark counts their words, and only the uses of the `max_words` most telling are collected.
+        Spark counts their cues, and only the uses of the `max_cues` most telling are collected.
         Null and unknown ids are ignored, and repeated ones count once. With nothing to learn from,
         every text scores `prior`.
         """
@@ -116,33 +142,24 @@ class ToxicityModel:
         unlabelled = sample_texts(docs, docs.select("doc_id"), max_unlabelled)
         both = toxic.withColumn("confirmed", F.lit(True))
         both = both.union(unlabelled.withColumn("confirmed", F.lit(False)))
-        hashed = per_text(spark, _distinct_words, "array<bigint>").alias("words")
+        hashed = per_text(spark, _cues, "array<bigint>").alias("cues")
         with cached(both.select("confirmed", "doc_id", hashed)) as sample:
-            words = _telling_words(sample, prior, max_words)
-            if not len(words):
-                return cls(words, np.zeros(0), odds)
-            telling = F.expr(f"filter(words, word -> word IN ({'L, '.join(map(str, words))}L))")
-            table = sample.withColumn("words", telling).toArrow()
+            cues = _telling_cues(sample, prior, max_cues)
+            if not len(cues):
+                return cls(cues, np.zeros(0), odds)
+            telling = F.expr(f"filter(cues, cue -> cue IN ({'L, '.join(map(str, cues))}L))")
+            table = sample.withColumn("cues", telling).toArrow()
         table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
-        held = table["words"].combine_chunks()
-        gradient = partial(
-            _risk_gradient,
-            texts=held.value_parent_indices().to_numpy(),
-            words=np.searchsorted(words, held.flatten().to_numpy()),
-            confirmed=table["confirmed"].to_numpy(),
-            prior=prior,
-        )
-        zeros = np.zeros(len(words))
+        texts, held = _uses(table["cues"].combine_chunks(), cues)
+        confirmed = table["confirmed"].to_numpy()
+        gradient = partial(_risk_gradient, texts=texts, cues=held, confirmed=confirmed, prior=prior)
+        zeros = np.zeros(len(cues))
         fitted = descend(gradient, np.append(odds, zeros), _STEPS, 0.2, np.append(-np.inf, zeros))
-        return cls(words, fitted[1:], float(fitted[0]))
+        return cls(cues, fitted[1:], float(fitted[0]))
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        words = arrays.Words.without_punctuation(texts)
-        known = pc.index_in(words.hashes.view(np.int64), pa.array(self.words))
-        known = known.fill_null(-1).to_numpy()
-        uses = np.stack([arrays.owners_of(words.offsets)[known >= 0], known[known >= 0]])
-        text, word = np.unique(uses, axis=1)
-        return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[word], len(texts))))
+        text, cue = _uses(_cues(texts), self.cues)
+        return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[cue], len(texts))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

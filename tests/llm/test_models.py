@@ -1,6 +1,8 @@
 """Language, quality and toxicity models, on made-up languages, junk and insults."""
 
 import itertools
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -160,9 +162,30 @@ def test_toxicity_is_learned_without_clean_examples(spark, wary):
     assert max(*scores[100:200], scores[201]) < 0.3
 
 
+def test_unseen_forms_of_a_slur_are_caught_and_a_mention_is_not(spark):
+    def text(number: int, forms: int) -> str:
+        slurs = " ".join(f"{INSULTS[0]}{number}x{form}" for form in range(forms))
+        return f"{prose(40, number)} {slurs}"
+
+    docs = documents(spark, [text(n, {0: 4, 1: 1}.get(n % 5, 0)) for n in range(1000)])
+    confirmed = spark.range(0, 1000, 15).toDF("doc_id")
+    model = toxicity.ToxicityModel.fit(docs, confirmed, prior=0.2)
+    scores = model.predict(pa.array([text(5000 + n, n) for n in (0, 1, 4, 400)])).to_pylist()
+    assert max(scores[:2]) < 0.3 and min(scores[2:]) > 0.8
+
+
+def test_cues_equal_those_counted_one_by_one():
+    texts = ["", "Abcdef abcdefg, abcdx abc ABC", *(prose(n * 40, n) for n in range(1, 20))]
+    for text, cues in zip(texts, toxicity._cues(pa.array(texts)).to_pylist(), strict=True):
+        forms = set(re.findall("[a-z]+", text.lower()))
+        stems = Counter((size, form[:size]) for form in forms for size in (4, 6))
+        expected = [1] * len(forms) + [min(n, 4) - 1 for n in stems.values() if n > 1]
+        assert sorted(Counter(cues).values()) == sorted(expected)
+
+
 def test_a_negative_risk_is_undone():
     """Only the confirmed text has the word, so a large weight makes the clean risk negative."""
-    held = dict(texts=np.array([0]), words=np.array([0]), confirmed=np.arange(10) == 0, prior=0.3)
+    held = dict(texts=np.array([0]), cues=np.array([0]), confirmed=np.arange(10) == 0, prior=0.3)
     assert toxicity._risk_gradient(np.array([0.0, 0.0]), **held)[1] < 0
     assert toxicity._risk_gradient(np.array([-3.0, 4.0]), **held)[1] > 0
 
