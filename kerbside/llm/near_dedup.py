@@ -7,8 +7,10 @@
    candidate pair of those buckets, and no pair is ever listed.
 4. Neighbourhoods are verified on full sets, in blocks of bounded size that each include the pivot.
    A block returns only enough links to connect it. That settles a group of copies in linear time.
-5. Where a neighbourhood of several blocks is still in pieces, the documents outside its largest
-   piece meet all others, two blocks to a task. So no candidate is dropped, however hot its bucket.
+5. Where a neighbourhood of several blocks is still in pieces, an exact bound from the shingles that
+   each piece has to itself rules out the documents that cannot be linked to another piece.
+6. Of the rest, those outside the largest piece meet all others, two blocks to a task. So no
+   candidate is dropped, however hot its bucket.
 """
 
 from collections.abc import Iterator
@@ -102,25 +104,48 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     return placed.selectExpr(*seats).distinct().withColumn("label", F.col("doc_id"))
 
 
-def _with_enough_in_common(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the texts that have not too many shingles all to themselves to be linked.
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, each with the component that it is in so far as its `label`."""
+    known = members.join(components, F.col("doc_id") == F.col("node"), "left")
+    label = "nvl(component, doc_id) AS label"
+    return materialized(known.selectExpr("pivot", "doc_id", "n_shingles", label))
 
-    This thins out, in linear time, neighbourhoods that merely share some boilerplate.
-    """
-    sets = per_text(texts.sparkSession, similarity.sets, "array<bigint>")
+
+def _own_shingles(labelled: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's `size`, and how many of its shingles are its component's `own`, if not all."""
+    shingles = per_text(docs.sparkSession, similarity.sets, "array<bigint>").alias("shingles")
     # Left in the plan, the sets would be moved down to the scan and made for all documents.
-    uses = materialized(texts.select("doc_id", sets.alias("shingles"))).selectExpr(
-        "doc_id", "size(shingles) AS size", "explode(shingles) AS shingle"
+    sets = materialized(_texts_of(docs, labelled).select("doc_id", shingles))
+    labels = broadcast_if_few(labelled.select("doc_id", "label").distinct())
+    uses = sets.join(labels, "doc_id").selectExpr(
+        "doc_id", "label", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
-    shared = in_company(uses, "shingle", "doc_id").groupBy("doc_id", "size").count()
-    return shared.where(f"100 * count >= {similarity.percent}L * size").select("doc_id")
+    marked = with_aggregates(uses, "shingle", "doc_id", "min(label) < max(label) AS shared")
+    own = F.expr("greatest(size - count(*), 0) AS own")
+    return marked.where("shared").groupBy("doc_id", "size").agg(own)
 
 
-def _seats_across_blocks(members: DataFrame, components: DataFrame, blocks: Blocks) -> DataFrame:
+def _still_linkable(labelled: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may yet be linked to one of another component in their neighbourhood.
+
+    The own shingles of two such texts are in their union, but not in their intersection. In linear
+    time this parts texts that merely share boilerplate, and large groups that resemble each other.
+    """
+
+    def close_enough(own_of_partner: str) -> str:
+        return f"100 * (size - own) >= {similarity.percent}L * (size + {own_of_partner})"
+
+    hopeful = _own_shingles(labelled, docs, similarity).where(close_enough("0"))
+    rows = materialized(labelled.join(hopeful, "doc_id"))
+    rows = with_aggregates(rows, "pivot", "doc_id", "min(struct(own, label)) AS best")
+    runner_up = "min(IF(label = best.label, NULL, own)) AS runner_up"
+    rows = with_aggregates(rows, "pivot", "doc_id", runner_up)
+    linkable = rows.where(close_enough("IF(label = best.label, runner_up, best.own)"))
+    return materialized(linkable.select(*labelled.columns).distinct())
+
+
+def _seats_across_blocks(labelled: DataFrame, blocks: Blocks) -> DataFrame:
     """Tiles in which each stray, a member outside the main component, meets every other member."""
-    known = members.join(components, F.col("doc_id") == F.col("node"), "left")
-    labelled = known.selectExpr("pivot", "doc_id", "n_shingles", "nvl(component, doc_id) AS label")
-    labelled = materialized(labelled)
     sizes = labelled.groupBy("pivot", "label").count()
     mains = sizes.groupBy("pivot").agg(F.expr("max(struct(count, label)).label AS main"))
     marked = labelled.join(broadcast_if_few(mains), "pivot")
@@ -153,9 +178,10 @@ def _components(
     divided = members.where("blocks > 1")
     if divided.isEmpty():
         return components
-    hopeful = _with_enough_in_common(_texts_of(docs, divided), similarity)
-    seats = _seats_across_blocks(divided.join(hopeful, "doc_id", "semi"), components, blocks)
-    seats = materialized(seats)
+    unsettled = _still_linkable(_labelled(divided, components), docs, similarity)
+    if unsettled.isEmpty():
+        return components
+    seats = materialized(_seats_across_blocks(unsettled, blocks))
     links = _verified_links(seats, _texts_of(docs, seats), similarity)
     return connected_components(links.union(components))
 

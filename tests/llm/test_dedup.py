@@ -120,6 +120,33 @@ def test_a_link_that_only_crosses_blocks_is_found(spark, monkeypatch):
     assert bag(result.select("doc_id", "component_id")) == bag((n, n - n % 2) for n in range(60))
 
 
+def test_two_large_groups_that_resemble_each_other_are_never_paired_up(spark, monkeypatch):
+    """The groups have 86% of their shingles in common, which is a similarity of 0.75."""
+    common = words(180, "common")
+    texts = [" ".join(common + words(28, n % 2) + [f"own{n}"]) for n in range(300)]
+    monkeypatch.setattr(near_dedup, "_seats_across_blocks", lambda *_: pytest.fail("paired up"))
+    result = near_dedup.near_duplicates(documents(spark, texts), blocks=Blocks(documents=10))
+    assert bag(result.select("doc_id", "component_id")) == bag((n, n % 2) for n in range(300))
+
+
+def test_the_bound_keeps_both_ends_of_every_link_between_components(spark):
+    similarity, chance = Similarity(shingle_words=1, percent=80), random.Random(5)
+    members, sets = [], []
+    for pivot, label, _ in itertools.product(range(60), range(3), range(2)):
+        members.append((pivot, len(sets), 0, 3 * pivot + label))
+        own = {f"{pivot}-{label}-{n}" for n in range(chance.randint(0, 5))}
+        sets.append(own | {f"{pivot}-{n}" for n in range(chance.randint(14, 16))})
+    linked = {
+        one
+        for one, other in itertools.permutations(members, 2)
+        if one[3] != other[3]
+        and 5 * len(sets[one[1]] & sets[other[1]]) >= 4 * len(sets[one[1]] | sets[other[1]])
+    }
+    labelled = spark.createDataFrame(members, ["pivot", "doc_id", "n_shingles", "label"])
+    left = near_dedup._still_linkable(labelled, documents(spark, map(" ".join, sets)), similarity)
+    assert set() < linked <= set(bag(left)) < set(members)
+
+
 def test_near_copies_among_odd_rows(spark):
     at_threshold = [f"w{number}" for number in range(22)]
     rows = odd_rows() + [(200, LONG_TEXT + " more"), (201, " TWO\x0bwords\n")]
