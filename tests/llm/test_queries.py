@@ -84,7 +84,7 @@ def test_the_documents_with_a_benchmark_item_are_found(spark, data_dir):
     [
         (queries.language_predictions, "documents", "lang_pred = lang", 0.99),
         (queries.quality_scores, "labels", "predicted = quality", 0.97),
-        (queries.toxicity_scores, "labels", "predicted = toxic", 0.93),
+        (queries.toxicity_scores, "labels", "predicted = toxic", 0.97),
     ],
     ids=["language", "quality", "toxicity"],
 )
