@@ -5,7 +5,7 @@ Invalid messages are dropped. A batch that is left empty writes no file and is n
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import ALLOWED_LATENESS, METRICS_WINDOW
@@ -119,17 +119,19 @@ def distinct_event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
 
 
 def _add_first_arrivals(batch: Batch, events: DataFrame, table: Ledger, hours: list[str]) -> None:
-    """Append the unknown events. An hour is rewritten at once only if a message was overtaken."""
-    arrival, seen = F.struct(*telemetry.ARRIVAL_ORDER), Observation()
+    """Append the unknown events, and let a message that was overtaken replace the stored one.
+
+    Few events are known already. Short hashes rule out the others, so that only those few are
+    compared by their full ids, and Spark can broadcast them however large the batch is.
+    """
+    arrival, id_hash = F.struct(*telemetry.ARRIVAL_ORDER), F.xxhash64("event_id").alias("id_hash")
     stored = table.read_without(batch.label, hours)
-    # A batch that is small enough is broadcast here, so the stored ids are not shuffled.
-    repeated = stored.join(events.select("event_id"), "event_id", "left_semi")
-    overtaken = F.collect_set(F.when(F.isnotnull("known"), table.partitioning.computed_as))
-    news = (
-        events.join(repeated.select("event_id", arrival.alias("known")), "event_id", "left")
-        .where(F.isnull("known") | (arrival < F.col("known")))
-        .observe(seen, overtaken.alias("hours"))
-    )
-    if batch.append(table, table.gathered(news)).rows:
-        table.merge(seen.get["hours"])
+    known = stored.select(id_hash, "event_id", "load", arrival.alias("known"))
+    with (
+        table.set_aside(events.select(id_hash).join(known.select("id_hash"), "id_hash")) as shared,
+        table.set_aside(known.join(shared, "id_hash", "left_semi")) as repeated,
+    ):
+        batch.append(table, table.gathered(events.join(repeated, "event_id", "left_anti")))
+        overtaken = events.join(repeated, "event_id").where(arrival < F.col("known"))
+        batch.logged("upsert", table.name, lambda: table.amend(overtaken, "event_id"))
     table.tidy(hours)

@@ -172,6 +172,57 @@ def test_no_batch_out_of_twenty_reads_its_whole_day(spark, warehouse, readings,
     assert warehouse.distinct_events.read().count() == 100
 
 
+def test_an_overtaken_message_rewrites_only_the_load_of_its_resend(warehouse, readings):
+    stream = ingest.distinct_event_stream(readings.messages, warehouse)
+    table = Path(warehouse.distinct_events.folder.path)
+    readings.send(reading("08:10", fare=1.0))
+    run([stream], warehouse.checkpoints)
+    untouched = set(table.glob("event_hour=*/*/*.parquet"))
+    readings.send(reading(fare=9.0, received_at=at("09:30")), reading("09:30", fare=3.0))
+    run([stream], warehouse.checkpoints)
+    untouched |= set(table.glob("event_hour=*_9/*/*.parquet"))
+
+    readings.send(reading(fare=2.0))
+    run([stream], warehouse.checkpoints)
+
+    assert len(untouched) == 2 and all(file.exists() for file in untouched)
+    assert sorted(values_of(warehouse.distinct_events.read(), "fare")) == [(1,), (2,), (3,)]
+    assert not list(table.glob("_staging-*"))
+
+
+def test_a_crash_while_a_resend_is_replaced_loses_no_event(warehouse, readings, monkeypatch):
+    stream = ingest.distinct_event_stream(readings.messages, warehouse)
+    readings.send(reading("08:10", fare=1.0), reading(fare=9.0, received_at=at("09:30")))
+    run([stream], warehouse.checkpoints)
+    readings.send(reading(fare=2.0), reading("08:40", fare=3.0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Ledger, "_put_in_place", None)
+        run([stream], warehouse.checkpoints)
+    run([stream], warehouse.checkpoints)
+    assert sorted(values_of(warehouse.distinct_events.read(), "fare")) == [(1,), (2,), (3,)]
+
+
+def test_a_large_batch_is_not_shuffled_to_find_its_few_repeats(
+    warehouse, readings, set_conf, monkeypatch, capsys
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 8000)
+    gathered = Ledger.gathered
+
+    def explained(table, rows):
+        rows.explain()
+        return gathered(table, rows)
+
+    monkeypatch.setattr(Ledger, "gathered", explained)
+    stream = ingest.distinct_event_stream(readings.messages, warehouse)
+    for first in (0, 1999):
+        readings.send(*[reading(vehicle_id=f"V{first + n}") for n in range(2000)])
+        run([stream], warehouse.checkpoints)
+
+    plans = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
+    assert warehouse.distinct_events.read().count() == 3999
+
+
 def test_a_running_trip_is_merged_into_one_row(warehouse, readings, costs, monkeypatch):
     monkeypatch.setattr(ledgers, "LOADS_PER_MERGE", 2)
     names = ["vehicle_profitability", "fleet_earnings"]
