@@ -2,7 +2,7 @@
 
 from random import Random
 
-from kerbside.operators import trips
+from kerbside.operators import trips, vehicles
 from kerbside.operators.rows import last_per_key
 from kerbside.plans import fleet
 from tests.builders import events, reading
@@ -50,3 +50,15 @@ def test_the_best_reading_is_always_a_contender(spark):
 def test_trips_per_hour_sorts_no_events(spark, awkward_dir, capsys):
     fleet.trips_per_hour(spark, awkward_dir).explain()
     assert_events_are_reduced_unsorted(capsys.readouterr().out)
+
+
+def test_the_census_keeps_the_labels_of_each_best_reading(spark):
+    tied, member = much_tied_events(spark), ["is_trip", "member"]
+    columns = [*member, *trips.FARE_ORDER, "zone", "status", "time_of_day"]
+    expected = last_per_key(trips.in_both_roles(tied), member, trips.FARE_ORDER)
+    assert values_of(vehicles.census(tied), *columns) == values_of(expected, *columns)
+
+
+def test_utilization_sorts_no_events(spark, awkward_dir, capsys):
+    fleet.fleet_utilization(spark, awkward_dir).explain()
+    assert_events_are_reduced_unsorted(capsys.readouterr().out)
