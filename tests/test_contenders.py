@@ -2,11 +2,13 @@
 
 from random import Random
 
+from kerbside.jobs import snapshot
 from kerbside.operators import trips, vehicles
 from kerbside.operators.rows import last_per_key
-from kerbside.plans import fleet
+from kerbside.plans import fleet, monitoring
+from kerbside.session import materialized
 from tests.builders import events, reading
-from tests.compare import values_of
+from tests.compare import assert_matches_sql, values_of
 
 FARES = [0.0, 0.1 + 0.2, 0.3, 5.0, 5.001, 5.01, 99999.99, 100000.0, 1e300]
 MOMENTS = ["1969-12-31 23:59", "2026-02-28 23:59", "00:00", "08:30", "9999-12-30 12:00"]
@@ -62,3 +64,20 @@ def test_the_census_keeps_the_labels_of_each_best_reading(spark):
 def test_utilization_sorts_no_events(spark, awkward_dir, capsys):
     fleet.fleet_utilization(spark, awkward_dir).explain()
     assert_events_are_reduced_unsorted(capsys.readouterr().out)
+
+
+def test_refreshing_the_gauges_sorts_no_events(spark, awkward_dir, capsys, monkeypatch):
+    computed = []
+
+    def recorded(rows):
+        computed.append(rows.select("*"))
+        return materialized(rows)
+
+    monkeypatch.setattr(snapshot, "materialized", recorded)
+    gauges = monitoring.metrics_snapshot(spark, awkward_dir)
+    assert_matches_sql(gauges, "metrics_snapshot", awkward_dir)
+
+    (census,) = [rows for rows in computed if "is_trip" in rows.columns]
+    capsys.readouterr()
+    census.explain()
+    assert_events_are_reduced_unsorted(capsys.readouterr().out)
