profitability_stream: compute each intermediate result once

Symptom: Each batch's messages were read and parsed up to three times, its touched vehicle-days were derived three times, and the history's fares were aggregated twice.
Evidence: Three concurrent writes raced to fill one lazy cache, so on 0.10 GB of input the batches parsed 1,016,997 telemetry messages where the topic has 406,799.
Fix: Let the event write fill the cache before the other writes start, keep the touched keys for the batch, and condense the history's fares again only if the table had earlier ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1396 -> 1119 s, shuffle 0.76 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 13.47 -> 6.35 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 4376 -> 4147 s, shuffle 4.55 -> 3.23 GB, spill 23.75 -> 23.75 GB, read 67.64 -> 37.79 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1409 -> 1245 s, shuffle 0.96 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 13.57 -> 6.38 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -22,8 +22,8 @@ def _fares_in(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.daily_fares.gathered(trips.daily_fares(trips.trip_events(events)))
 
 
-def _settled(fares: DataFrame, claims: DataFrame) -> DataFrame:
-    return profitability.settle(trips.revenue(trips.top_fares(fares)), claims)
+def _settled(top_fares: DataFrame, claims: DataFrame) -> DataFrame:
+    return profitability.settle(trips.revenue(top_fares), claims)
 
 
 def load_history(events: DataFrame, claims: DataFrame, warehouse: Warehouse) -> None:
@@ -34,9 +34,13 @@ def load_history(events: DataFrame, claims: DataFrame, warehouse: Warehouse) ->
         lambda: claim_jobs.store(claims, warehouse),
     )
     warehouse.event_receipts.add(stored.rows)
+    fares = warehouse.daily_fares
+    fares.recover()
+    had_fares = bool(fares.partitions())
     _take_over_stored_events(warehouse)
-    days = _settled(warehouse.daily_fares.read(), warehouse.expenses.read())
-    reconciliation.store(days, warehouse)
+    # One load has only the highest fares. It takes an earlier one to have a trip's day twice.
+    highest = trips.top_fares(fares.read()) if had_fares else fares.read()
+    reconciliation.store(_settled(highest, warehouse.expenses.read()), warehouse)
 
 
 def _take_over_stored_events(warehouse: Warehouse) -> None:
@@ -52,7 +56,8 @@ def _reconciled_again(touched: DataFrame, warehouse: Warehouse) -> DataFrame:
     keys = touched.select(*VEHICLE_DAY)
     fares = warehouse.daily_fares.read(where.partitions).join(keys, VEHICLE_DAY, "left_semi")
     claims = warehouse.expenses.read(where.figures["days"])
-    return _settled(fares, claims.join(keys.toDF(*CLAIM_KEY), list(CLAIM_KEY), "left_semi"))
+    own_claims = claims.join(keys.toDF(*CLAIM_KEY), list(CLAIM_KEY), "left_semi")
+    return _settled(trips.top_fares(fares), own_claims)
 
 
 def profitability_stream(
@@ -71,16 +76,17 @@ def profitability_stream(
             _take_over_stored_events(warehouse)
         with cached(batch.rows) as news:
             events, claims = _unwrapped(news, "event"), _unwrapped(news, "claim")
-            _, _, added = side_by_side(
+            # This write fills the cache. Any that ran beside it would parse the messages again.
+            ingest.store_events(batch, events, warehouse)
+            _, added = side_by_side(
                 warehouse.spark,
-                lambda: ingest.store_events(batch, events, warehouse),
                 lambda: batch.upsert(warehouse.expenses, claims),
                 lambda: batch.append(fares, _fares_in(events, warehouse)),
             )
             driven = trips.trip_events(events).select("vehicle_id", trips.report_date())
-            touched = driven.union(claims.select(*CLAIM_KEY)).distinct()
-            reconciled = reconciliation.stamped(_reconciled_again(touched, warehouse))
-            written = batch.upsert(warehouse.profitability, reconciled)
+            with cached(driven.union(claims.select(*CLAIM_KEY)).distinct()) as touched:
+                reconciled = reconciliation.stamped(_reconciled_again(touched, warehouse))
+                written = batch.upsert(warehouse.profitability, reconciled)
         warehouse.reconciliation_receipts.add(written.rows)
         fares.tidy(added.partitions)
 

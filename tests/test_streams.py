@@ -10,11 +10,12 @@ from urllib.parse import urlsplit
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.operators import diagnostics
+from kerbside.operators import diagnostics, trips
 from kerbside.plans import streams as recorded
-from kerbside.session import shared_folder
+from kerbside.session import shared_folder, side_by_side
 from kerbside.sinks import ledgers
 from kerbside.sinks.ledgers import Ledger
 from kerbside.sources.archive import Archive
@@ -26,6 +27,7 @@ from tests.builders import (
     DAY,
     at,
     claim,
+    claims,
     drop_file,
     events,
     frame,
@@ -340,6 +342,75 @@ def test_only_the_days_with_news_are_reconciled_again(warehouse, readings, costs
     assert warehouse.events.read().count() == 1
 
 
+def counting(spark, kind):
+    """A column function that changes nothing, and the number of values that have passed it."""
+    passed = spark.sparkContext.accumulator(0)
+    return F.udf(lambda value: passed.add(1) or value, kind).asNondeterministic(), passed
+
+
+def test_a_batch_is_parsed_before_several_writes_share_it(
+    spark, warehouse, readings, costs, monkeypatch
+):
+    counted, parsed = counting(spark, "string")
+    parsed_by_then = []
+
+    def watched(*arguments):
+        parsed_by_then.append(parsed.value)
+        return side_by_side(*arguments)
+
+    monkeypatch.setattr(profitability, "side_by_side", watched)
+    topics = [t.messages.withColumn("msg_value", counted("msg_value")) for t in (readings, costs)]
+    readings.send(reading(fare=3.0), reading(fare=8.0))
+    costs.send(claim())
+    run([profitability.profitability_stream(*topics, warehouse)], warehouse.checkpoints)
+
+    assert parsed_by_then == [3] and parsed.value == 3
+    assert values_of(warehouse.profitability.read(), "profit") == [(6,)]
+
+
+def test_the_touched_days_of_a_batch_are_found_once(spark, warehouse, readings, costs, monkeypatch):
+    counted, dated = counting(spark, "date")
+    day = counted(trips.report_date()).alias("report_date")
+    monkeypatch.setattr(trips, "report_date", lambda: day)
+    readings.send(reading())
+    costs.send(claim())
+    stream = profitability.profitability_stream(readings.messages, costs.messages, warehouse)
+    run([stream], warehouse.checkpoints)
+    # Once for the event's fare, and once for its vehicle-day.
+    assert dated.value == 2
+
+
+def test_the_history_is_only_condensed_again_with_earlier_fares(
+    spark, warehouse, monkeypatch, capsys
+):
+    revenue = trips.revenue
+    monkeypatch.setattr(trips, "revenue", lambda fares: fares.explain() or revenue(fares))
+    archives = events(spark, reading(fare=3.0), reading(fare=4.0)), claims(spark, claim())
+    profitability.load_history(*archives, warehouse)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert values_of(warehouse.profitability.read(), "earnings") == [(4,)]
+
+    warehouse.daily_fares.append_load(trips.daily_fares(events(spark, reading(fare=9.0))), "live")
+    profitability.load_history(*archives, warehouse)
+    assert values_of(warehouse.profitability.read(), "earnings") == [(9,)]
+
+
+def test_live_profits_bear_null_ids_copies_and_empty_batches(warehouse, readings, costs):
+    stream = profitability.profitability_stream(readings.messages, costs.messages, warehouse)
+    readings.send(reading(vehicle_id=None, fare=50.0))
+    costs.send(claim(None))
+    run([stream], warehouse.checkpoints)
+    assert warehouse.profitability.partitions() == []
+
+    readings.send(*[reading(fare=9.0), reading(trip_id=None, fare=70.0)] * 2)
+    costs.send(*[claim(), claim("V2"), claim("V3", expense_date=None)] * 2)
+    run([stream], warehouse.checkpoints)
+    profits = values_of(warehouse.profitability.read(), "vehicle_id", "profit")
+    assert profits == [("V1", 7), ("V2", -2)]
+    assert warehouse.events.read().count() == 4
+
+
 def test_the_service_logs_and_reads_nothing_twice(spark, warehouse, readings, costs, logged):
     streams = choose_streams(readings.messages, costs.messages, warehouse, INGESTING)
     readings.send(reading("08:00"), reading("09:00"), reading(status="towed"))
