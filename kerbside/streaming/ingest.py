@@ -3,15 +3,18 @@
 Invalid messages are dropped. A batch that is left empty writes no file and is not logged.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import ALLOWED_LATENESS, METRICS_WINDOW
 from kerbside.functions import times
 from kerbside.operators import expenses, telemetry, windows
-from kerbside.session import cached
+from kerbside.session import broadcast_limit, cached
 from kerbside.sinks.database import Database
 from kerbside.sinks.ledgers import Ledger
 from kerbside.sinks.tables import Tally
@@ -21,6 +24,8 @@ from kerbside.warehouse import Warehouse
 # The name under which a query's progress has its count of late events.
 LATENESS = "lateness"
 
+_HASH_BYTES = 8
+
 
 def events_in(messages: DataFrame) -> DataFrame:
     return telemetry.clean(telemetry.decode(messages))
@@ -112,26 +117,67 @@ def distinct_event_stream(messages: DataFrame, warehouse: Warehouse) -> Stream:
     def store(batch: Batch) -> None:
         table.recover()
         with cached(table.condense(batch.rows)) as events:
-            if hours := table.tally(events).partitions:
+            if hours := _events_per_hour(events, table):
                 _add_first_arrivals(batch, events, table, hours)
 
     return Stream("distinct_events", events_in(messages), store)
 
 
-def _add_first_arrivals(batch: Batch, events: DataFrame, table: Ledger, hours: list[str]) -> None:
-    """Append the unknown events, and let a message that was overtaken replace the stored one.
+def _events_per_hour(events: DataFrame, table: Ledger) -> dict[str, int]:
+    hour = times.period_start("event_timestamp", times.HOUR).alias("event_timestamp")
+    counts = F.collect_list(F.struct(table.partitioning.column, "count")).alias("counts")
+    return dict(table.tally(events.groupBy(hour).count().coalesce(1), counts).figures["counts"])
 
-    Few events are known already. Short hashes rule out the others, so that only those few are
-    compared by their full ids, and Spark can broadcast them however large the batch is.
-    """
-    arrival, id_hash = F.struct(*telemetry.ARRIVAL_ORDER), F.xxhash64("event_id").alias("id_hash")
-    stored = table.read_without(batch.label, hours)
-    known = stored.select(id_hash, "event_id", "load", arrival.alias("known"))
-    with (
-        table.set_aside(events.select(id_hash).join(known.select("id_hash"), "id_hash")) as shared,
-        table.set_aside(known.join(shared, "id_hash", "left_semi")) as repeated,
-    ):
+
+def _add_first_arrivals(
+    batch: Batch, events: DataFrame, table: Ledger, hours: dict[str, int]
+) -> None:
+    """Append the unknown events, and let a message that was overtaken replace the stored one."""
+    stored_hours = {hour: hours[hour] for hour in table.partitions() if hour in hours}
+    with _possible_repeats(batch, events, table, stored_hours) as repeated:
         batch.append(table, table.gathered(events.join(repeated, "event_id", "left_anti")))
-        overtaken = events.join(repeated, "event_id").where(arrival < F.col("known"))
-        batch.logged("upsert", table.name, lambda: table.amend(overtaken, "event_id"))
+        if stored_hours:
+            overtaken = events.join(repeated, "event_id").where(_arrival() < F.col("known"))
+            batch.logged("upsert", table.name, lambda: table.amend(overtaken, "event_id"))
     table.tidy(hours)
+
+
+def _arrival() -> Column:
+    return F.struct(*telemetry.ARRIVAL_ORDER)
+
+
+@contextmanager
+def _possible_repeats(
+    batch: Batch, events: DataFrame, table: Ledger, hours: dict[str, int]
+) -> Iterator[DataFrame]:
+    """The id, load and `known` arrival of the stored events whose id's hash is in the batch too.
+
+    Few events are known already. Short hashes rule out the others, so that only those few are
+    compared by their full ids, and Spark can broadcast them however large the batch is. A quiet
+    hour is scanned once, against the batch's hashes for it. Those of a busy hour are too many to
+    broadcast, so an extra scan narrows them down first, and no full id is shuffled.
+    """
+    id_hash = F.xxhash64("event_id").alias("id_hash")
+
+    def both_sides(some_hours: list[str]) -> tuple[DataFrame, DataFrame]:
+        stored = table.read_without(batch.label, some_hours)
+        known = stored.select(id_hash, "event_id", "load", _arrival().alias("known"))
+        return known, table.falling_into(events, some_hours).select(id_hash)
+
+    quiet, busy = _quiet_and_busy(hours, broadcast_limit(events.sparkSession) // _HASH_BYTES)
+    known, hashes = both_sides(quiet)
+    found = known.join(F.broadcast(hashes), "id_hash", "left_semi")
+    with ExitStack() as staged:
+        if busy:
+            known, hashes = both_sides(busy)
+            shared = table.set_aside(hashes.join(known.select("id_hash"), "id_hash"))
+            found = found.union(known.join(staged.enter_context(shared), "id_hash", "left_semi"))
+        # Without any hours Spark knows that nothing is found, and drops it from joins.
+        yield staged.enter_context(table.set_aside(found)) if hours else found
+
+
+def _quiet_and_busy(hours: dict[str, int], most: int) -> tuple[list[str], list[str]]:
+    """The hours with the fewest events, up to `most` events in all, and the other hours."""
+    by_size = sorted(hours, key=hours.get)
+    quiet = sum(total <= most for total in accumulate(map(hours.get, by_size)))
+    return by_size[:quiet], by_size[quiet:]

@@ -1,5 +1,6 @@
 """Streams that stop, resume and repeat batches. The failures are made up for these tests."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -225,6 +226,41 @@ def test_a_large_batch_is_not_shuffled_to_find_its_few_repeats(
     assert warehouse.distinct_events.read().count() == 3999
 
 
+def test_an_hour_with_few_late_events_is_scanned_once(warehouse, readings, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 80)
+    scans, set_aside = [], Ledger.set_aside
+
+    def watched(table, rows):
+        scans.append(set(re.findall(r"event_hour=[\d-]+_(\d+)", " ".join(rows.inputFiles()))))
+        return set_aside(table, rows)
+
+    monkeypatch.setattr(Ledger, "set_aside", watched)
+    stream = ingest.distinct_event_stream(readings.messages, warehouse)
+    resent = {"fare": 9.0, "received_at": at("11:00")}
+    readings.send(reading("08:30", **resent), reading("09:30", **resent))
+    run([stream], warehouse.checkpoints)
+    readings.send(reading("08:30"), *[reading("09:30", vehicle_id=f"V{n}") for n in range(20)])
+    run([stream], warehouse.checkpoints)
+
+    # The first batch had nothing to look up.
+    assert scans == [{"9"}, {"8", "9"}]
+    assert values_of(warehouse.distinct_events.read(), "fare") == [(5,)] * 21
+
+
+@pytest.mark.parametrize("limit", [-1, 8, "10MB"])
+def test_distinct_events_bear_null_ids_copies_and_empty_batches(
+    warehouse, readings, set_conf, limit
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+    stream = ingest.distinct_event_stream(readings.messages, warehouse)
+    tripless, reset = reading(trip_id=None, fare=1.0), reading("1969-12-31 23:30", fare=2.0)
+    resent = reset | {"received_at": at("09:00"), "fare": 9.0}
+    for rows in ([tripless, resent], [reading(vehicle_id=None)], [tripless, reset, reading()]):
+        readings.send(*rows * 2)
+        run([stream], warehouse.checkpoints)
+    assert values_of(warehouse.distinct_events.read(), "fare") == [(1,), (2,), (5,)]
+
+
 def test_a_running_trip_is_merged_into_one_row(warehouse, readings, costs, monkeypatch):
     monkeypatch.setattr(ledgers, "LOADS_PER_MERGE", 2)
     names = ["vehicle_profitability", "fleet_earnings"]
