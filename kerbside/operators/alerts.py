alert_state_stream: shuffle an alert's scrapes once

Symptom: The stream wrote 67 MB and read 94 MB of shuffle for 2.7 MB of samples.
Evidence: Each batch shuffled its plain rules' samples to drop copies (about 5 MB), shuffled every scrape again by time slice (about 9 MB) and read that second shuffle twice.
Fix: Drop copies in the shuffle by alert and slice itself, and pass only the first and last scrape of each run or good stretch on to the search for runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 519 s, shuffle 0.73 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1800 -> 1392 s, shuffle 4.58 -> 2.75 GB, spill 1.03 -> 1.38 GB, read 0.73 -> 0.76 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 560 -> 530 s, shuffle 0.73 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,10 +5,10 @@ the breach has lasted the rule's hold time, and starts afresh after a good sampl
 """
 
 import operator
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions import times
@@ -16,6 +16,7 @@ from kerbside.operators.rows import union_all
 from kerbside.operators.sequences import with_run_start
 
 ALERT_KEY = ["site", "rule_name", "label_set"]
+_SCRAPE = ["sampled_at", "observed", "breached"]
 INACTIVE, PENDING, FIRING = "inactive", "pending", "firing"
 
 # Scrapes come every five seconds; a longer wait than this means that one was missed.
@@ -58,7 +59,8 @@ def _seen_by(rules: DataFrame, samples: DataFrame) -> DataFrame:
 
 def _plain_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
     seen = _seen_by(rules.where(F.col("rule_kind") == PLAIN), samples)
-    return seen.selectExpr(*ALERT_KEY, "sampled_at", "sample_value AS observed").distinct()
+    # Adding zero turns -0.0 into 0.0.
+    return seen.selectExpr(*ALERT_KEY, "sampled_at", "sample_value + 0 AS observed")
 
 
 def _combined_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
@@ -80,15 +82,17 @@ def _combined_values(samples: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def conditions(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def conditions(samples: DataFrame, rules: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Each alert's `observed` value at every scrape, and whether it `breached` the threshold.
 
     A plain rule follows each label set on its own; the other kinds sum over all label sets.
-    Repeated samples count once and NaN counts as absent.
+    Repeated samples count once and NaN counts as absent. With `keep_repeats` a plain rule has a row
+    for every copy, which saves a shuffle if the caller drops them in one of its own.
     """
+    plain = _plain_values(samples, rules)
     breached = _chosen_by("comparator", COMPARATORS, F.col("observed"), F.col("threshold"))
     return (
-        union_all([_plain_values(samples, rules), _combined_values(samples, rules)])
+        union_all([plain if keep_repeats else plain.distinct(), _combined_values(samples, rules)])
         .join(rules, "rule_name")
         .select(*ALERT_KEY, "sampled_at", "observed", breached.eqNullSafe(True).alias("breached"))
     )
@@ -110,20 +114,60 @@ def unevaluated(rules: DataFrame, missing: Collection[str]) -> DataFrame:
     )
 
 
-def _checks(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    return conditions(samples, rules).selectExpr("*", "sampled_at AS since")
+def _checks(scrapes: DataFrame) -> DataFrame:
+    return scrapes.selectExpr("*", "sampled_at AS since")
+
+
+def _by_slice(scrapes: DataFrame, slice_length: timedelta) -> DataFrame:
+    """One row per alert and `slice`, with the set of its `conditions` as `scrapes`.
+
+    Like `distinct` this drops copies before the shuffle, but ordered work on a slice then needs no
+    second one. A set is bounded by the scrapes in a slice, however large the batch is.
+    """
+    slice_of = times.period_number("sampled_at", slice_length).alias("slice")
+    once_each = F.collect_set(F.struct(*_SCRAPE)).alias("scrapes")
+    return scrapes.groupBy(*ALERT_KEY, slice_of).agg(once_each)
+
+
+def _ends_of_stretches(scrapes: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Of the `conditions` in each `slice`, those where a run or a good stretch begins or ends.
+
+    The rows in between decide neither the latest state nor whether a run fired. The first row of a
+    stretch stands for them: it lasts `until` the last one.
+    """
+    place = [*ALERT_KEY, "slice"]
+    # The leading hash settles most comparisons of the sort.
+    inside = Window.partitionBy(F.xxhash64(*place), *place).orderBy(*_SCRAPE)
+    breached, taken = F.col("breached"), F.col("sampled_at")
+
+    def joins_up(neighbour: Callable[[Column], Column]) -> Column:
+        gap = F.abs(F.unix_micros(neighbour(taken).over(inside)) - F.unix_micros(taken))
+        is_alike = neighbour(breached).over(inside).eqNullSafe(breached)
+        return is_alike & (~breached | (gap <= times.micros(max_gap)))
+
+    return (
+        scrapes.withColumns({"follows": joins_up(F.lag), "goes_on": joins_up(F.lead)})
+        .where("NOT (follows AND goes_on)")
+        .withColumn("until", F.when(F.col("goes_on"), F.lead(taken).over(inside)).otherwise(taken))
+        .select(*ALERT_KEY, *_SCRAPE, "until")
+    )
 
 
 def _with_states(
-    checks: DataFrame, rules: DataFrame, max_gap: timedelta, slice_length: timedelta
+    checks: DataFrame,
+    rules: DataFrame,
+    max_gap: timedelta,
+    slice_length: timedelta,
+    until: str = "sampled_at",
 ) -> DataFrame:
     """Add `active_since`, `alert_state` and `run_start`, counting a new run from column `since`.
 
-    The good sample that resolves a run still has that run's `run_start`.
+    A breach is known to last up to the column named by `until`. The good sample that resolves a
+    run still has that run's `run_start`.
     """
     slice_of = times.period_number("sampled_at", slice_length)
     breached, taken = F.col("breached"), F.col("sampled_at")
-    reach = F.when(breached, times.shifted(taken, max_gap)).otherwise(taken)
+    reach = F.when(breached, times.shifted(until, max_gap)).otherwise(taken)
     runs = with_run_start(
         checks.withColumn("reach", reach), ALERT_KEY, "sampled_at", slice_of, "reach", "since"
     )
@@ -144,7 +188,8 @@ def evaluate(
     slice_length: timedelta = SLICE,
 ) -> DataFrame:
     """The state of every alert at every scrape: inactive, pending or firing."""
-    return _with_states(_checks(samples, rules), rules, max_gap, slice_length).select(
+    checks = _checks(conditions(samples, rules))
+    return _with_states(checks, rules, max_gap, slice_length).select(
         *ALERT_KEY, "sampled_at", "observed", "severity", "active_since", "alert_state"
     )
 
@@ -159,7 +204,7 @@ def episodes(
     firing, resolves = f"alert_state = '{FIRING}'", "NOT breached AND run_start < sampled_at"
     began, ended = (f"{pick}(if({firing}, sampled_at, NULL))" for pick in ("min", "max"))
     return (
-        _with_states(_checks(samples, rules), rules, max_gap, slice_length)
+        _with_states(_checks(conditions(samples, rules)), rules, max_gap, slice_length)
         .where(f"({firing}) OR ({resolves})")
         .groupBy(*ALERT_KEY, F.col("run_start").alias("active_since"), "severity")
         .agg(
@@ -185,8 +230,9 @@ def advance(
     hold times carry on. Samples that a state already covers are ignored: a replay changes nothing.
     """
     unseen = (
-        _checks(samples, rules)
+        _by_slice(conditions(samples, rules, keep_repeats=True), slice_length)
         .join(states.select(*ALERT_KEY, "last_sampled_at"), ALERT_KEY, "left")
+        .select(*ALERT_KEY, "slice", "last_sampled_at", F.inline("scrapes"))
         .where("last_sampled_at IS NULL OR sampled_at > last_sampled_at")
         .drop("last_sampled_at")
     )
@@ -197,11 +243,13 @@ def advance(
         "observed",
         "active_since IS NOT NULL AS breached",
         "coalesce(active_since, last_sampled_at) AS since",
+        "last_sampled_at AS until",
         f"{firing} AS was_firing",
         # A run that is firing already is counted again below, so it is taken off here.
         f"times_fired - bigint({firing}) AS fired_before",
     )
-    checks = _with_states(union_all([remembered, unseen]), rules, max_gap, slice_length)
+    news = _checks(_ends_of_stretches(unseen, max_gap))
+    checks = _with_states(union_all([remembered, news]), rules, max_gap, slice_length, "until")
     otherwise = f"if(active_since IS NULL, '{INACTIVE}', '{PENDING}')"
     return (
         checks.groupBy(*ALERT_KEY)

@@ -2,10 +2,12 @@
 
 import json
 from datetime import timedelta
-from math import inf
+from math import inf, nan
+from random import Random
 
 import pytest
 
+from kerbside import schemas
 from kerbside.operators import alerts, diagnostics, gauges, logs, series
 from kerbside.operators.messages import with_messages
 from kerbside.plans import monitoring, period
@@ -38,6 +40,68 @@ def test_runs_carry_on_over_many_short_slices(spark, awkward_dir):
     assert_matches_sql(evaluated, "alert_evaluation", awkward_dir)
 
 
+def test_samples_are_shuffled_once_and_then_only_the_ends_of_stretches(spark, monkeypatch, capsys):
+    handed_on, with_run_start = [], alerts.with_run_start
+
+    def watched(rows, *arguments):
+        handed_on.append(rows)
+        return with_run_start(rows, *arguments)
+
+    monkeypatch.setattr(alerts, "with_run_start", watched)
+    loads = [sample(5 * n, 11 if n >= 100 else 3) for n in range(300)]
+    samples = frame(spark, "metric_samples", loads * 2)
+    rules = frame(spark, "alert_rules", [rule()]).hint("broadcast")
+    states = alerts.advance(frame(spark, schemas.ALERT_STATE, []).hint("broadcast"), samples, rules)
+    assert values_of(states, "active_since", "times_fired") == [(at("08:08:20"), 1)]
+
+    (checks,) = handed_on
+    assert checks.count() == 4
+    checks.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    # Only the sums of the combined rules are shuffled by their kind.
+    assert len([line for line in shuffles if "rule_kind" not in line]) == 1
+
+
+@pytest.mark.parametrize("slice_seconds", [7, 60, 1800])
+def test_advancing_in_batches_agrees_with_evaluating_every_scrape(spark, slice_seconds):
+    random, rows, second, load = Random(3), [], 0, 11
+    for _ in range(400):
+        second += random.choice([1, 2, 5, 5, 5, 5, 8, 9])
+        load = random.choice([load] * 5 + [3, 11])
+        rows.append(sample(second, load))
+    rules, states = frame(spark, "alert_rules", [rule()]), []
+    for batch in (rows[:150], rows[100:]):
+        inputs = frame(spark, schemas.ALERT_STATE, states), frame(spark, "metric_samples", batch)
+        advanced = alerts.advance(*inputs, rules, slice_length=timedelta(seconds=slice_seconds))
+        states = rows_of(advanced)
+
+    evaluated = rows_of(alerts.evaluate(frame(spark, "metric_samples", rows), rules))
+    (state,), latest = states, max(evaluated, key=lambda row: row["sampled_at"])
+    fired = {row["active_since"] for row in evaluated if row["alert_state"] == alerts.FIRING}
+    assert state["times_fired"] == len(fired) > 10
+    assert all(state[name] == latest[name] for name in ("observed", "active_since", "alert_state"))
+
+
+def test_advancing_bears_null_keys_copies_and_an_empty_batch(spark):
+    nulls = [sample(7, 3) | {name: None} for name in ("site", "metric", "label_set", "sampled_at")]
+    # A sample without a value is no breach, so it ends the first run.
+    nulls.append(sample(2, 3) | {"sample_value": None})
+    rows = [*[sample(second, 11) for second in (0, 5, 10, 15)], sample(12, nan), *nulls] * 2
+    rules, states = frame(spark, "alert_rules", [rule()] * 2), []
+    for batch in (rows, []):
+        inputs = frame(spark, schemas.ALERT_STATE, states), frame(spark, "metric_samples", batch)
+        states = rows_of(alerts.advance(*inputs, rules))
+        outcome = [(row["active_since"], row["alert_state"], row["times_fired"]) for row in states]
+        assert outcome == [(at("08:00:05"), alerts.FIRING, 1)]
+
+
+def test_a_negative_zero_is_observed_as_zero(spark):
+    samples = frame(spark, "metric_samples", [sample(0, -0.0)] * 2)
+    rules = frame(spark, "alert_rules", [rule()])
+    (state,) = rows_of(alerts.advance(frame(spark, schemas.ALERT_STATE, []), samples, rules))
+    assert str(state["observed"]) == "0.0"
+
+
 def test_the_sample_installation_uses_the_standard_rules(spark, sample_data):
     installed = Archive(spark, str(sample_data / "sf0.001")).rules()
     assert_same_rows(rows_of(standard_rules(spark)), rows_of(installed))
